@@ -22,6 +22,9 @@ MOMENT_COLUMNS = ["value_count", "value_sum", "value_squares"]
 _WIDE = "decimal(38,0)"
 _LARGEST_FACTOR_TERM = 10_000
 
+# A thousand times the relative error that a few operations on doubles can make.
+_ROUNDING_MARGIN = 1e-12
+
 
 def as_ratio(factor: Factor) -> Fraction:
     """A number of deviations as an exact ratio, read as it is written: 2.1 is 21/10."""
@@ -60,6 +63,10 @@ class Moments:
         """The moments held in a row's `MOMENT_COLUMNS`."""
         return cls(*map(F.col, MOMENT_COLUMNS))
 
+    def columns(self) -> dict[str, Column]:
+        """The expressions for `MOMENT_COLUMNS`."""
+        return dict(zip(MOMENT_COLUMNS, [self.count, self.total, self.squares], strict=True))
+
     def without(self, value: Column) -> Self:
         """The moments after one member has left. A null takes nothing away."""
         count, total, squares = (F.coalesce(term, F.lit(0)) for term in moment_terms(value).values())
@@ -84,33 +91,24 @@ class Moments:
         """Whether the mean is strictly less than `value`."""
         return self.total < self.count.cast(_WIDE) * value
 
-    def excludes(self, value: Column, factor: Factor) -> Column:
-        """Whether `value` lies strictly more than `factor` deviations from the mean, on either side."""
-        return self.excludes_at_ratio(value, *map(F.lit, as_ratio(factor).as_integer_ratio()))
-
-    def excludes_at_ratio(self, value: Column, p: Column, q: Column) -> Column:
-        """`excludes` for a factor p/q that may differ from row to row.
-
-        Doubles settle every case that is clear by a thousand times their rounding error, and whole-number
-        arithmetic settles the rest.
-        """
+    def may_exclude(self, value: Column, p: Column, q: Column) -> Column:
+        """A quick form of `excludes` in doubles, which says yes whenever rounding leaves any doubt."""
         weight = (p * p) / (q * q)
         point, mean = value.cast("double"), self.mean()
         mean_square = F.try_divide(self.squares.cast("double"), self.count)
-        excess = F.pow(point - mean, 2) - (mean_square - F.pow(mean, 2)) * weight
-        doubt = (point * point + mean_square) * ((weight + 1) * 1e-12)
-        return F.when(F.abs(excess) > doubt, excess > 0).otherwise(self._excludes_exactly(value, p * p, q * q))
+        doubt = (F.pow(point, 2) + mean_square) * ((weight + 1) * _ROUNDING_MARGIN)
+        return F.pow(point - mean, 2) + doubt >= (mean_square - F.pow(mean, 2)) * weight
 
-    def _excludes_exactly(self, value: Column, p2: Column, q2: Column) -> Column:
-        """The test in whole numbers alone.
+    def excludes(self, value: Column, p: Column, q: Column) -> Column:
+        """Whether `value` lies strictly more than p/q deviations from the mean, decided in whole numbers.
 
         With the count n, and the distance d, sum r and sum of squares s all measured from the rounded mean,
-        it reads q²(nd - r)² > p²(ns - r²). Rearranged to n * slack < (p² + q²)r², and with the slack held to
-        the range in which it can change the outcome, no term grows faster than n times a squared value. So
-        38 digits suffice even for an account with 10¹² extreme amounts.
+        the test is q²(nd - r)² > p²(ns - r²). Rearranged to n * slack < (p² + q²)r², and with the slack held
+        to the range in which it can change the outcome, no term grows faster than n times a squared value.
+        So 38 digits suffice even for an account with 10¹² extreme amounts.
         """
         centre, total, squares = self._centred()
-        count, distance = self.count.cast(_WIDE), value - centre
+        count, distance, p2, q2 = self.count.cast(_WIDE), value - centre, p * p, q * q
         slack = squares * p2 - (count * distance - total * 2) * distance * q2
         deciding_slack = F.greatest(F.least(slack, count * (p2 + q2)), F.lit(-1))
         return count * deciding_slack < total * total * (p2 + q2)

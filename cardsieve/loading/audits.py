@@ -53,7 +53,7 @@ def reconcile_load(checked: CheckedLines, amount_column: str | None = None) -> D
 
 def profile_fields(feed: Feed, lines: DataFrame) -> DataFrame:
     """Count blank, padded and distinct values per field, over all lines that have the right number of fields."""
-    fields = split_fields(F.rtrim("line", F.lit("\r")), feed.separator)
+    fields = split_fields(F.regexp_replace("line", r"\r+\z", ""), feed.separator)
     raw, value, uses = F.col("raw"), F.col("value"), F.col("uses")
     values = (
         lines.where(~is_header() & (F.size(fields) == len(feed.fields)))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from cardsieve.functions.fields import cast_field, clean_field, split_fields
 from cardsieve.operators.keys import first_per_key, last_per_key
+from cardsieve.operators.projections import with_columns_once
 from cardsieve.schemas import LOAD_ORDER
 from cardsieve.sources.feed_files import scan_feed, with_load_order
 from cardsieve.sources.scratch import materialize
@@ -93,10 +94,8 @@ class Feed:
         cleaned = self.split(lines).withColumns({name: F.when(fits, clean_field(F.col(name))) for name in self.fields})
         converted = cast_columns(cleaned.withColumns(self.derive()), self.schema)
         faults = {BLANK: is_blank(), WRONG_FIELD_COUNT: ~fits, **self.faults()}
-        verdict = F.struct(*self.schema.names, first_fault(faults).alias("reason"))
-        # Spark would push a later filter on the reason below these projections and parse each line again
-        # for every check. It pushes nothing through a generator.
-        return converted.select(*lines.columns, F.inline(F.array(verdict)))
+        verdict = {name: F.col(name) for name in self.schema.names} | {"reason": first_fault(faults)}
+        return with_columns_once(converted, verdict).select(*lines.columns, *verdict)
 
 
 @dataclass(frozen=True)

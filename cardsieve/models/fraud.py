@@ -29,15 +29,19 @@ SCORE_DIGITS = 8
 
 
 def train_classifier(labelled: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Fit a logistic regression of `is_fraud` on categorical `features`. Without both classes it is a constant."""
-    frauds, rows = labelled.agg(F.count_if("is_fraud"), F.count("*")).first()
-    if frauds in (0, rows):
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {int(frauds > 0)}D AS constant FROM __THIS__")])
+    """Fit a logistic regression of `is_fraud` on categorical `features`. Without both classes it is a constant.
+
+    Equal rows are folded into one weighted row first, so the iterations do not grow with the history.
+    """
+    examples = materialize(labelled.groupBy(*features, F.col("is_fraud").cast("double").alias("label")).count())
+    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, {highest or 0}D AS constant FROM __THIS__")])
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14),
-        LogisticRegression(regParam=0.001, maxIter=30),
+        LogisticRegression(weightCol="count", regParam=0.001, maxIter=30),
     ]
-    return Pipeline(stages=stages).fit(labelled.withColumn("label", F.col("is_fraud").cast("double")))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def with_scores(rows: DataFrame, model: PipelineModel) -> DataFrame:

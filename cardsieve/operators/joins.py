@@ -1,5 +1,6 @@
 """Joins whose hot keys adaptive execution is always able to split."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,9 @@ def lookup(
     ours, theirs = [F.col(key) for key in keys], [F.col(name) for name in renamed.values()]
     equal = [a.eqNullSafe(b) if match_nulls else a == b for a, b in zip(ours, theirs, strict=True)]
     in_our_types = [F.col(name).try_cast(facts.schema[key].dataType) for key, name in renamed.items()]
-    same_hash = F.hash(*ours) == F.hash(*in_our_types)
+    # Joins that follow each other have different columns, and so get different seeds.
+    seed = F.lit(zlib.crc32(repr((facts.columns, table.columns)).encode()))
+    same_hash = F.hash(seed, *ours) == F.hash(seed, *in_our_types)
     return facts.join(table.withColumnsRenamed(renamed), [*equal, same_hash], how).drop(*renamed.values())
 
 

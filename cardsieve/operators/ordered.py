@@ -18,10 +18,14 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# Slices are sized to give every core several, within these limits. The setting overrides the lower one.
 SLICE_ROWS_SETTING = "spark.cardsieve.minSliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+MIN_SLICE_ROWS = 10_000
+MAX_SLICE_ROWS = 2_000_000
+SLICES_PER_CORE = 8
 
-# Slices grow with the input so that there are never more cuts than this, which bounds both broadcasts.
+# On very large input slices grow further, so that there are about this many cuts at most. That bounds the
+# sample and both broadcasts.
 MAX_CUTS = 65_536
 SAMPLED_ROWS_PER_SLICE = 16
 
@@ -166,7 +170,8 @@ def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[Data
     """
     spark = rows.sparkSession
     total = rows.count()
-    slice_rows = max(int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), total / MAX_CUTS)
+    fair_share = min(total / (SLICES_PER_CORE * spark.sparkContext.defaultParallelism), MAX_SLICE_ROWS)
+    slice_rows = max(fair_share, int(spark.conf.get(SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))), total / MAX_CUTS)
     if total <= slice_rows:
         return None, 0
     step = min(SAMPLED_ROWS_PER_SLICE, int(slice_rows))

@@ -1,6 +1,8 @@
 """Merges in which later data replace stored rows. Until one finishes, readers see the table as it was."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import post_month
@@ -42,19 +44,15 @@ def merge_corrections(warehouse: Warehouse, table: PartitionedTable, checked: Ch
     quarantine(warehouse, checked.feed, checked.invalid(), checked.label())
     stored = table.read()
     incoming = materialize(checked.last_valid().select(*TRANSACTIONS.names, post_month()))
-    contested = materialize(stored.join(incoming, TRANSACTION_KEY, "left_semi").select(*stored.columns))
-    changes = materialize(upsert(contested, incoming, TRANSACTION_KEY).where(F.col("action") != "unchanged"))
-
-    left_behind = contested.join(changes, TRANSACTION_KEY, "left_semi")
-    touched = changes.select("post_month").union(left_behind.select("post_month")).distinct()
-    if months := [row.post_month for row in touched.collect()]:
-        month = F.col("post_month")
-        is_touched = month.isin([day for day in months if day]) | (month.isNull() & F.lit(None in months))
-        kept = stored.where(is_touched).join(changes, TRANSACTION_KEY, "left_anti")
-        table.replace_partitions(changes.drop("action").unionByName(kept), months, new_label())
+    # Of the months that the delivery cannot affect, only the keys are read.
+    old_places = materialize(stored.join(incoming, TRANSACTION_KEY, "left_semi").select(*TRANSACTION_KEY, "post_month"))
+    in_reach = _posted_in(_months(incoming, old_places))
+    merged = materialize(upsert(stored.where(in_reach), incoming, TRANSACTION_KEY))
 
-    merged = table.read().join(changes.select(*TRANSACTION_KEY, "action"), TRANSACTION_KEY, "left")
-    return merged.select(*stored.columns, F.coalesce("action", F.lit("unchanged")).alias("action"))
+    changes = merged.where(F.col("action") != "unchanged")
+    if changed_months := _months(changes, old_places.join(changes, TRANSACTION_KEY, "left_semi")):
+        table.replace_partitions(merged.where(_posted_in(changed_months)).drop("action"), changed_months, new_label())
+    return merged.unionByName(stored.where(~in_reach).withColumn("action", F.lit("unchanged")))
 
 
 def rescreen(warehouse: Warehouse, label: str, factor: Factor = DEFAULT_FACTOR) -> DataFrame:
@@ -72,3 +70,13 @@ def rescreen(warehouse: Warehouse, label: str, factor: Factor = DEFAULT_FACTOR)
             *ALERT_KEY, status.alias("status"), F.coalesce("transaction_amount", "old_amount").alias("transaction_amount")
         )
     return table.replace(alerts, label)
+
+
+def _months(rows: DataFrame, more_rows: DataFrame) -> list[date | None]:
+    both = rows.select("post_month").union(more_rows.select("post_month"))
+    return [row.post_month for row in both.distinct().collect()]
+
+
+def _posted_in(months: list[date | None]) -> Column:
+    month = F.col("post_month")
+    return F.when(month.isNull(), None in months).otherwise(month.isin([day for day in months if day]))

@@ -8,8 +8,9 @@ from cardsieve.functions.transactions import cents, is_debit
 from cardsieve.loading.loads import store_delivery, unseen_rows
 from cardsieve.loading.validation import CheckedLines
 from cardsieve.operators.joins import lookup, without_keys_of
+from cardsieve.operators.outliers import with_band
 from cardsieve.plans.stored_baselines import refresh_baselines
-from cardsieve.rules.baselines import DEFAULT_FACTOR, with_band
+from cardsieve.rules.baselines import DEFAULT_FACTOR
 from cardsieve.rules.screening import ALERT_KEY, one_row_per_rule, with_holders, with_verdicts
 from cardsieve.schemas import ACCOUNT_KEY
 from cardsieve.sources.scratch import materialize

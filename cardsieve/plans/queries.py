@@ -1,9 +1,6 @@
 """The batch jobs, run in a temporary warehouse on the tables in a data folder."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsieve.loading.feeds import ACCOUNT_FEED, TRANSACTION_FEED
 from cardsieve.loading.loads import append_transactions
@@ -16,7 +13,7 @@ from cardsieve.rules.screening import ALERT_KEY, AMOUNT_RULE, REPORT_TITLES
 from cardsieve.sources.database import Database
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.feed_files import restored
-from cardsieve.sources.reports import read_report
+from cardsieve.sources.reports import read_report, read_reports
 from cardsieve.sources.scratch import new_folder
 from cardsieve.sources.warehouse import Warehouse
 
@@ -25,10 +22,7 @@ def screen_feeds_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job, from the delivered files of both feeds to the lines of both reports."""
     data = Dataset(spark, data_dir)
     warehouse = screen_feeds(spark, restored(data.transaction_feed), restored(data.account_feed), new_folder(spark, "output"))
-    reports = (
-        read_report(spark, warehouse.report_path(rule)).select(F.lit(rule).alias("report"), "*") for rule in REPORT_TITLES
-    )
-    return reduce(DataFrame.unionByName, reports)
+    return read_reports(spark, [warehouse.report_path(rule) for rule in REPORT_TITLES])
 
 
 def sql_report(spark: SparkSession, data_dir: str) -> DataFrame:

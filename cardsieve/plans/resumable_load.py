@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from cardsieve.loading.loads import quarantine, unseen_rows
 from cardsieve.loading.validation import Feed
-from cardsieve.sources import files
+from cardsieve.schemas import FEED_ARCHIVE, LOAD_ORDER
 from cardsieve.sources.feed_files import list_feed_files
 from cardsieve.sources.lines import scan_lines
 from cardsieve.sources.scratch import materialize
@@ -49,10 +50,13 @@ class ResumableLoad:
         return len(run.paths)
 
     def run_until_done(self, max_files: int = DEFAULT_FILES_PER_RUN) -> DataFrame:
-        """Run until no file is left, and return the table."""
+        """Run until no file is left, and return the table, which is empty if no file has ever landed."""
         while self.run(max_files):
             pass
-        return self.table.read()
+        if self.table.exists():
+            return self.table.read()
+        columns = [*self.feed.schema, *(FEED_ARCHIVE[name] for name in LOAD_ORDER)]
+        return self.warehouse.spark.createDataFrame([], StructType(columns))
 
     def claim(self, max_files: int = DEFAULT_FILES_PER_RUN) -> Run | None:
         """The first step of a run: settle durably which files it loads."""
@@ -70,6 +74,6 @@ class ResumableLoad:
 
     def store(self, run: Run) -> None:
         """The second step of a run: write the rows and the refused lines of its files."""
-        checked = self.feed.check_scanned(scan_lines(self.warehouse.spark.read, [*map(files.literal, run.paths)]))
+        checked = self.feed.check_scanned(scan_lines(self.warehouse.spark.read, run.paths))
         added = self.table.append(unseen_rows(checked, self.table, run.label), run.label)
         quarantine(self.warehouse, self.feed, checked.rejects(added), run.label)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.clock import post_month
 from cardsieve.functions.moments import Moments, as_ratio
 from cardsieve.functions.transactions import amount_total, cents, is_debit
+from cardsieve.operators.outliers import outlying
 from cardsieve.rules.amounts import SHORT_HISTORY
 from cardsieve.rules.disputes import with_fraud_label
 from cardsieve.rules.screening import AMOUNT_RULE, LOCATION_RULE, VERDICTS, is_flagged, screen
@@ -55,10 +56,9 @@ def threshold_sweep(
     baseline = Moments.in_row()
     # Whatever a larger factor flags, the smallest flags too.
     candidates = with_fraud_label(screen(transactions, accounts, min(factors)).where("amount_alert"), disputes)
+    trials = candidates.withColumn("is_high", baseline.has_mean_below(cents())).select("*", F.inline(settings))
     figures = (
-        candidates.select("*", baseline.has_mean_below(cents()).alias("is_high"))
-        .select("*", F.inline(settings))
-        .where(baseline.excludes_at_ratio(cents(), F.col("p"), F.col("q")))
+        outlying(trials, cents(), baseline, (F.col("p"), F.col("q")))
         .groupBy("factor")
         .agg(
             F.count_if("is_high").alias("high_alerts"),

@@ -9,8 +9,9 @@ from cardsieve.functions.moments import Factor, Moments, as_ratio, moment_terms
 from cardsieve.functions.transactions import cents, is_debit, is_timed
 from cardsieve.operators.joins import lookup
 from cardsieve.operators.medians import doubled_medians
+from cardsieve.operators.outliers import with_band
 from cardsieve.operators.trailing import with_trailing_sums
-from cardsieve.rules.baselines import DEFAULT_FACTOR, debit_moments, outside_band, with_band
+from cardsieve.rules.baselines import DEFAULT_FACTOR, debit_moments, outliers_with_baseline, outside_band
 from cardsieve.schemas import ACCOUNT_KEY, TIME_ORDER, TRANSACTION_KEY
 from cardsieve.sources.scratch import materialize
 
@@ -24,33 +25,16 @@ def trailing_outliers(
 ) -> DataFrame:
     """Test each amount against only the debits of the `span` before it, so that no baseline sees the future."""
     timed = transactions.where(is_timed())
-    terms = moment_terms(cents())
+    with_history = with_trailing_sums(timed, ACCOUNT_KEY, TIME_ORDER, span, moment_terms(cents()), counted=is_debit())
     history = Moments.in_row()
-    return (
-        with_trailing_sums(timed, ACCOUNT_KEY, TIME_ORDER, span, terms, counted=is_debit())
-        .where((history.count >= min_history) & history.excludes(cents(), factor))
-        .select(
-            *TRANSACTION_KEY,
-            "transaction_amount",
-            history.count.alias("history_count"),
-            (history.mean() / 100).alias("history_mean"),
-        )
-    )
+    return outliers_with_baseline(with_history.where(history.count >= min_history), history, factor, "history")
 
 
 def leave_one_out_outliers(transactions: DataFrame, factor: Factor = DEFAULT_FACTOR, min_others: int = 2) -> DataFrame:
     """Test each debit against the account's other debits, so that it cannot widen its own baseline."""
-    others = Moments.in_row().without(cents())
-    return (
-        lookup(transactions.where(is_debit()), debit_moments(transactions), ACCOUNT_KEY)
-        .where((others.count >= min_others) & others.excludes(cents(), factor))
-        .select(
-            *TRANSACTION_KEY,
-            "transaction_amount",
-            others.count.alias("other_count"),
-            (others.mean() / 100).alias("other_mean"),
-        )
-    )
+    debits = lookup(transactions.where(is_debit()), debit_moments(transactions), ACCOUNT_KEY)
+    account = Moments.in_row()
+    return outliers_with_baseline(debits.where(account.count > min_others), account.without(cents()), factor, "other")
 
 
 def robust_outliers(transactions: DataFrame, factor: Factor = 5) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cardsieve.functions.moments import MOMENT_COLUMNS, Factor, Moments, as_ratio, moments_of
 from cardsieve.functions.transactions import cents, from_cents, is_debit
 from cardsieve.operators.joins import lookup
-from cardsieve.schemas import ACCOUNT_KEY
+from cardsieve.operators.outliers import outlying, with_band
+from cardsieve.schemas import ACCOUNT_KEY, TRANSACTION_KEY
 from cardsieve.sources.scratch import LoopState
 
 DEFAULT_FACTOR = 2
@@ -33,19 +34,19 @@ def account_baseline(transactions: DataFrame) -> DataFrame:
     return debit_moments(transactions).withColumns(baseline_figures()).drop(*MOMENT_COLUMNS)
 
 
-def with_band(moments: DataFrame, factor: Factor = DEFAULT_FACTOR) -> DataFrame:
-    """Add `band_low` and `band_high`: the least and the most cents that lie within `factor` deviations.
+def account_bands(transactions: DataFrame, factor: Factor = DEFAULT_FACTOR) -> DataFrame:
+    """The moments of each account that has debits, and its band of usual amounts in cents."""
+    return with_band(debit_moments(transactions), factor)
 
-    Working the exact limits out once per baseline leaves each transaction two integer comparisons. Doubles
-    find the cent nearest to each bound, and the exact test tells whether that cent is already beyond it.
-    """
-    stats, low, high = Moments.in_row(), F.col("band_low"), F.col("band_high")
-    reach = stats.deviation() * float(as_ratio(factor))
-    nearest = {"band_low": F.rint(stats.mean() - reach).cast("long"), "band_high": F.rint(stats.mean() + reach).cast("long")}
-    too_low = stats.excludes(low, factor) & ~stats.has_mean_below(low)
-    too_high = stats.excludes(high, factor) & stats.has_mean_below(high)
-    return moments.withColumns(nearest).withColumns(
-        {"band_low": low + too_low.cast("long"), "band_high": high - too_high.cast("long")}
+
+def outliers_with_baseline(rows: DataFrame, moments: Moments, factor: Factor, baseline_name: str) -> DataFrame:
+    """The key and amount of each transaction that is an outlier against `moments`, and their count and mean."""
+    baseline = Moments.in_row()
+    return outlying(rows, cents(), moments, factor).select(
+        *TRANSACTION_KEY,
+        "transaction_amount",
+        baseline.count.alias(f"{baseline_name}_count"),
+        (baseline.mean() / 100).alias(f"{baseline_name}_mean"),
     )
 
 

@@ -13,7 +13,7 @@ from cardsieve.operators.as_of import with_version_in_force
 from cardsieve.operators.joins import lookup
 from cardsieve.operators.ordered import OrderedGroups, latest, previous
 from cardsieve.operators.trailing import with_trailing_sums
-from cardsieve.rules.baselines import DEFAULT_FACTOR, debit_moments, with_band
+from cardsieve.rules.baselines import DEFAULT_FACTOR, account_bands
 from cardsieve.rules.screening import is_flagged, screening_profiles, with_verdicts
 from cardsieve.schemas import ACCOUNT_KEY, TIME_ORDER, TOTAL, TRANSACTION_KEY
 
@@ -120,7 +120,7 @@ def takeover_alerts(
     within: timedelta = timedelta(days=7),
 ) -> DataFrame:
     """Delivered debits that are unusually large for the account's `history` and follow a change of contact details."""
-    bands = with_band(debit_moments(history), factor)
+    bands = account_bands(history, factor)
     large = lookup(_timed_debits(delivered), bands, ACCOUNT_KEY).where(cents() > F.col("band_high"))
     debits = large.select(*TRANSACTION_KEY, "transaction_datetime", "transaction_amount")
     after_change = with_version_in_force(debits, contact_changes, ACCOUNT_KEY, TIME_ORDER, "changed_at")

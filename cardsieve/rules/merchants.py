@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.moments import Factor, Moments, moment_terms
 from cardsieve.functions.transactions import amount_total, has_merchant, is_debit, is_timed
 from cardsieve.operators.joins import lookup
+from cardsieve.operators.outliers import outlying
 from cardsieve.rules.baselines import DEFAULT_FACTOR
 from cardsieve.rules.disputes import fraud_keys
 from cardsieve.schemas import ACCOUNT_KEY, TRANSACTION_KEY
@@ -31,11 +32,13 @@ def volume_spikes(
         for name, term in moment_terms(today).items()
     }
     history = Moments.in_row()
-    return (
+    tested = (
         days.withColumns(sums | {"value_count": F.lit(history_days), "first_day": F.first("day").over(by_day)})
         .where((today >= min_debits) & (F.col("day") - F.col("first_day") >= history_days))
-        .where(history.has_mean_below(today) & history.excludes(today, factor))
-        .select("merchant_number", "spike_date", today, "debit_total", history.total.cast("long").alias("history_count"))
+        .where(history.has_mean_below(today))
+    )
+    return outlying(tested, today, history, factor).select(
+        "merchant_number", "spike_date", today, "debit_total", history.total.cast("long").alias("history_count")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.moments import Factor
 from cardsieve.functions.text import states_differ
 from cardsieve.operators.joins import lookup
-from cardsieve.rules.baselines import DEFAULT_FACTOR, debit_moments, outside_band, with_band
+from cardsieve.rules.baselines import DEFAULT_FACTOR, account_bands, outside_band
 from cardsieve.schemas import ACCOUNT_KEY, TRANSACTION_KEY
 from cardsieve.sources.reports import write_report
 
@@ -45,7 +45,7 @@ def with_holders(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def with_baselines(transactions: DataFrame, factor: Factor = DEFAULT_FACTOR) -> DataFrame:
     """The transactions of accounts that have debits, each with its account's moments and band."""
-    return lookup(transactions, with_band(debit_moments(transactions), factor), ACCOUNT_KEY)
+    return lookup(transactions, account_bands(transactions, factor), ACCOUNT_KEY)
 
 
 def away_from_home() -> Column:
@@ -84,7 +84,7 @@ def write_alert_report(alerts: DataFrame, rule: str, path: str) -> None:
 
 def screening_profiles(history: DataFrame, accounts: DataFrame, factor: Factor = DEFAULT_FACTOR) -> DataFrame:
     """One row per known account with all that both rules need, so that transactions are joined only once."""
-    return holders(accounts).join(with_band(debit_moments(history), factor), ACCOUNT_KEY, "left")
+    return holders(accounts).join(account_bands(history, factor), ACCOUNT_KEY, "left")
 
 
 def with_verdicts(rows: DataFrame) -> DataFrame:

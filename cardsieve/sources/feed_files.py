@@ -12,7 +12,8 @@ from cardsieve.sources import files
 from cardsieve.sources.lines import lines_before, number_lines, scan_lines
 from cardsieve.sources.scratch import new_folder
 
-LINES_PER_PIECE = 500_000
+MIN_LINES_PER_PIECE = 10_000
+MAX_LINES_PER_PIECE = 2_000_000
 
 _PIECE = r"/file_id=(-?\d+)/first_line=(-?\d+)/[^/]+$"
 _NUMBER_IN_NAME = r"/(?:%\p{XDigit}{2}|[^/\d])*+(\d+)[^/]*$"
@@ -36,12 +37,15 @@ def with_load_order(scanned: DataFrame) -> DataFrame:
     return number_lines(scanned, _locate_splits)
 
 
-def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def restore_files(archive: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
     """Add archived lines to `folder` as the text files they came from, so that they can be loaded again.
 
-    No task writes more than one piece of a file at a time. A line that the archive lacks becomes a blank
-    one, which loads ignore, so that every line keeps its number.
+    A large file is written in pieces, by default small enough to give every core several. A line that the
+    archive lacks becomes a blank one, which loads ignore, so that every line keeps its number.
     """
+    if lines_per_piece is None:
+        fair_share = archive.count() // (4 * archive.sparkSession.sparkContext.defaultParallelism)
+        lines_per_piece = min(max(fair_share, MIN_LINES_PER_PIECE), MAX_LINES_PER_PIECE)
     number = F.col("line_number")
     piece = Window.partitionBy("file_id", F.floor((number - 1) / lines_per_piece)).orderBy("line_number")
     missing = F.coalesce(number - F.lag(number).over(piece) - 1, F.lit(0)).cast("int")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from cardsieve.sources import files
 from cardsieve.sources.scratch import materialize
 
 _SPLIT = ["file_path", "split_start"]
@@ -17,7 +18,8 @@ _SPLIT = ["file_path", "split_start"]
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
     """Every `line` of the files under `path`, with its split. Only LF ends a line, so a CR before it stays."""
-    text = reader.format("text").schema("line string").options(lineSep="\n", recursiveFileLookup=True).load(path)
+    patterns = files.literal(path) if isinstance(path, str) else [*map(files.literal, path)]
+    text = reader.format("text").schema("line string").options(lineSep="\n", recursiveFileLookup=True).load(patterns)
     return text.select("line", "_metadata.file_path", F.col("_metadata.file_block_start").alias("split_start"))
 
 

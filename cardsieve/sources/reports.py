@@ -55,8 +55,13 @@ def write_report(
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a written report as `line_no`, counted from 1, and `line`."""
-    numbered = number_lines(scan_lines(spark.read, path), _locate_splits)
-    return numbered.select(F.col("line_number").alias("line_no"), "line")
+    return read_reports(spark, [path]).drop("report")
+
+
+def read_reports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of several reports, each with the name of its folder as `report`."""
+    numbered = number_lines(scan_lines(spark.read, list(paths)), _locate_splits)
+    return numbered.select("report", F.col("line_number").alias("line_no"), "line")
 
 
 def preview_report(spark: SparkSession, path: str, size: int = 20) -> str:
@@ -73,5 +78,5 @@ def _reading_order() -> list[str | Column]:
 
 
 def _locate_splits(splits: DataFrame) -> DataFrame:
-    # The window holds one row per split of the report, not its lines.
-    return splits.withColumn("first_line", 1 + lines_before(Window.orderBy(*_reading_order())))
+    named = splits.withColumn("report", F.regexp_extract("file_path", r"([^/]+)/(?:appended-\d+/)?[^/]+$", 1))
+    return named.withColumn("first_line", 1 + lines_before(Window.partitionBy("report").orderBy(*_reading_order())))

@@ -1,22 +1,39 @@
 """Working folders under `spark.checkpoint.dir`, where results outlive the executors that computed them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.sources import files
 
-# The folder that this process made for each Spark application. Nothing outside these is ever deleted.
-_own_roots: dict[str, str] = {}
+# This module deletes only folders whose names it made up itself.
+_PROCESS_FOLDER = f"cardsieve-{uuid4().hex}"
+_current_folder: ContextVar[str] = ContextVar("scratch_folder", default=_PROCESS_FOLDER)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nobody has used, which every executor can reach."""
-    application = spark.sparkContext.applicationId
-    if application not in _own_roots:
-        _own_roots[application] = f"{_shared_folder(spark).rstrip('/')}/cardsieve-{uuid4().hex}"
-    return f"{_own_roots[application]}/{purpose}-{uuid4().hex}"
+    return f"{_shared_folder(spark)}/{_current_folder.get()}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the working folders made within the block when it ends, after which no result may read them.
+
+    Working folders made outside any scope stay, because a lazy result may need them at any later time.
+    """
+    name = f"cardsieve-{uuid4().hex}"
+    folder = f"{_shared_folder(spark)}/{name}"
+    outer = _current_folder.set(name)
+    try:
+        yield
+    finally:
+        _current_folder.reset(outer)
+        _delete(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,12 +61,6 @@ class LoopState:
         return state
 
 
-def clear(spark: SparkSession) -> None:
-    """Delete the working folders of this run. DataFrames that read from them become unusable."""
-    if root := _own_roots.pop(spark.sparkContext.applicationId, None):
-        _delete(spark, root)
-
-
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is a local one, whose executors are threads."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -57,7 +68,7 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def _shared_folder(spark: SparkSession) -> str:
     if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        return folder
+        return folder.rstrip("/")
     if runs_in_one_process(spark):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")

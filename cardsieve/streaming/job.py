@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cardsieve.sources import files, scratch
 from cardsieve.sources.warehouse import Warehouse
 
 
@@ -47,7 +48,7 @@ class StreamJob(ABC):
         return (
             self.source()
             .writeStream.foreachBatch(self._process_numbered)
-            .option("checkpointLocation", self.warehouse.path(f"checkpoints/{self.name}"))
+            .option("checkpointLocation", self._checkpoint_folder())
             .trigger(**trigger)
             .start()
         )
@@ -55,6 +56,13 @@ class StreamJob(ABC):
     def catch_up(self) -> None:
         """Process all files that have landed since the last stop, and stop again."""
         self.start().awaitTermination()
+        spark = self.warehouse.spark
+        if not files.find(spark, self._checkpoint_folder(), "commits/*"):
+            # Nothing has ever landed. An empty batch gives readers empty tables rather than none.
+            self.process(spark.createDataFrame([], self.source().schema), f"{self.name}-empty")
+
+    def _checkpoint_folder(self) -> str:
+        return self.warehouse.path(f"checkpoints/{self.name}")
 
     def _reader(self) -> DataStreamReader:
         # By default a file is ignored if it was last modified a week before the newest one.
@@ -67,4 +75,5 @@ class StreamJob(ABC):
     def _process_numbered(self, batch: DataFrame, batch_number: int) -> None:
         # The query id lives as long as the checkpoint, so a fresh start cannot be mistaken for a replay.
         query_id = self.warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.process(batch, f"{self.name}-{query_id}-{batch_number}")
+        with scratch.scope(self.warehouse.spark):
+            self.process(batch, f"{self.name}-{query_id}-{batch_number}")

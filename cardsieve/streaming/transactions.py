@@ -17,7 +17,7 @@ from cardsieve.operators.joins import lookup
 from cardsieve.operators.keys import add_up
 from cardsieve.operators.ordered import OrderedGroups, running_sum
 from cardsieve.plans.stored_baselines import refresh_baselines
-from cardsieve.rules.baselines import DEFAULT_FACTOR, debit_moments, with_band
+from cardsieve.rules.baselines import DEFAULT_FACTOR, account_bands, outliers_with_baseline
 from cardsieve.rules.screening import ALERT_KEY, holders, one_row_per_rule, with_verdicts
 from cardsieve.schemas import ACCOUNT_KEY, LOAD_ORDER, TRANSACTION_KEY
 from cardsieve.sources.lines import scan_lines
@@ -55,7 +55,7 @@ class Screening(TransactionIngest):
     def process_added(self, added: DataFrame, label: str) -> None:
         warehouse = self.warehouse
         bands = warehouse.snapshot_table("fixed_bands")
-        bands.load_once(lambda: with_band(debit_moments(warehouse.transactions.read(before=label)), self.factor))
+        bands.load_once(lambda: account_bands(warehouse.transactions.read(before=label), self.factor))
         profiles = holders(warehouse.accounts.read()).join(bands.read(), ACCOUNT_KEY, "left")
         alerts = one_row_per_rule(with_verdicts(lookup(added, profiles, ACCOUNT_KEY)))
         columns = [*ALERT_KEY, "name", "merchant_name", "merchant_state", "transaction_amount"]
@@ -85,12 +85,7 @@ class RunningAmountAlerts(TransactionIngest):
         timeline = OrderedGroups.of(materialize(steps), ACCOUNT_KEY, LOAD_ORDER)
         running = timeline.add(**{name: running_sum(name) for name in MOMENT_COLUMNS}).rows
         history = Moments.in_row().without(own_debit)
-        alerts = running.where(F.isnotnull("tran_number") & history.excludes(cents(), self.factor)).select(
-            *TRANSACTION_KEY,
-            "transaction_amount",
-            history.count.alias("history_count"),
-            (history.mean() / 100).alias("history_mean"),
-        )
+        alerts = outliers_with_baseline(running.where(F.isnotnull("tran_number")), history, self.factor, "history")
         self.warehouse.append_table("running_alerts").append(alerts, label)
 
     def result(self) -> DataFrame:
