@@ -35,7 +35,7 @@ def predict_categories(merchants: DataFrame, model_path: str) -> DataFrame:
 
     agreeing = F.col("count") - category.eqNullSafe(recorded).cast("int")
     reliability = agreeing / (F.col("total") - recorded.isNotNull().cast("int") + DOUBT)
-    strength = F.when(agreeing > 0, F.struct(-reliability, category))
+    strength = F.when(agreeing > 0, F.struct(F.col("fragment") == "", -reliability, category))
     predictions = materialize(
         lookup(fragments, model, ["fragment"], "left")
         .groupBy(*named.columns)

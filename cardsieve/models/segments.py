@@ -27,17 +27,18 @@ def account_features(screened: DataFrame) -> DataFrame:
 
 
 def account_segments(screened: DataFrame, model_path: str, segments: int = 8) -> DataFrame:
-    """Each account's unscaled features and its `segment`. The scaling and the centres go to `model_path`."""
+    """Each account's unscaled features and its `segment`.
+
+    The scaling and the centres go to `model_path`. If all accounts are alike, their means are the only centre.
+    """
     accounts = materialize(account_features(screened))
     values = accounts.unpivot([], FEATURES, "feature", "value")
     spreads = values.groupBy("feature").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation"))
-    scaling = {row.feature: row for row in publish(spreads, f"{model_path}/scaling").collect()}
-    if not scaling:
+    stored = publish(spreads, f"{model_path}/scaling").collect()
+    varying = {row.feature: (F.col(row.feature) - row.mean) / row.deviation for row in stored if row.deviation > _NO_SPREAD}
+    if not varying:
         return accounts.withColumn("segment", F.lit(0))
-    scaled = [
-        (F.col(name) - scaling[name].mean) / scaling[name].deviation if scaling[name].deviation > _NO_SPREAD else F.lit(0.0)
-        for name in FEATURES
-    ]
+    scaled = [varying.get(name, F.lit(0.0)) for name in FEATURES]
     points = accounts.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.005, seed=0).fit(points)
     model.save(f"{model_path}/centres")

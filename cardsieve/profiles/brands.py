@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from cardsieve.functions.fields import COUNTRY_SUFFIX
 from cardsieve.functions.transactions import has_merchant
 from cardsieve.operators.joins import lookup
-from cardsieve.operators.keys import last_per_key
 from cardsieve.profiles.merchants import MERCHANT_KEY
 from cardsieve.sources.scratch import materialize
 
@@ -92,12 +91,20 @@ def _spellings(transactions: DataFrame, descriptors: DataFrame) -> DataFrame:
 
 
 def _leading_names(spellings: DataFrame) -> DataFrame:
-    """Each merchant's most used first word, extended to the name that descriptors repeatedly give with it."""
-    repeated_uses = F.when(F.col("whole_uses") > 1, F.col("whole_uses"))
-    first_words = spellings.groupBy(*MERCHANT_KEY, F.substring_index("name", " ", 1).alias("word")).agg(
-        F.sum("uses").alias("uses"), F.max_by("name", F.struct(repeated_uses, "uses", "name")).alias("leading_name")
+    """Each merchant's most used first word, extended to the name that descriptors repeatedly give with it.
+
+    A word too short for a brand, like the "SQ" of "SQ *JOES CAFE", yields to whatever descriptors repeat.
+    """
+    repeated = F.when(F.col("whole_uses") > 1, F.col("whole_uses"))
+    first_words = spellings.groupBy(*MERCHANT_KEY, F.substring_index("name", " ", 1)).agg(
+        F.sum("uses").alias("word_uses"),
+        F.max(repeated).alias("repeated"),
+        F.max_by("name", F.struct(repeated, "uses", "name")).alias("full_name"),
     )
-    return last_per_key(first_words, MERCHANT_KEY, ["uses", "word"]).select(*MERCHANT_KEY, "leading_name")
+    most_used = F.max_by("full_name", F.struct("word_uses", "full_name"))
+    best_described = F.max_by("full_name", F.struct("repeated", "word_uses", "full_name"))
+    leading = F.when(F.length(most_used) >= MIN_BRAND_LENGTH, most_used).otherwise(best_described)
+    return first_words.groupBy(*MERCHANT_KEY).agg(leading.alias("leading_name"))
 
 
 def _completions(spellings: DataFrame, leading: DataFrame) -> DataFrame:

@@ -5,14 +5,17 @@ from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardsieve import schemas
+from cardsieve.sources.tables import Table
 
 NOON = datetime(2024, 3, 9, 12)
 
@@ -144,3 +147,21 @@ def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[Non
                 spark.conf.set(name, before[name])
             else:
                 spark.conf.unset(name)
+
+
+class StagedStop(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stopping_before(table_name: str) -> Iterator[None]:
+    """Make a job stop just before it writes the named table, and require that it does."""
+    commit = Table._commit
+
+    def commit_or_stop(table: Table, *arguments):
+        if table.path.endswith(f"/{table_name}") and "quarantine" not in table.path.removesuffix(table_name):
+            raise StagedStop("staged stop")
+        return commit(table, *arguments)
+
+    with patch.object(Table, "_commit", commit_or_stop), pytest.raises(Exception, match="staged stop"):
+        yield
