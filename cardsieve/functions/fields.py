@@ -25,7 +25,9 @@ def split_fields(line: Column, separator: str = ",") -> Column:
 
 def clean_field(field: Column) -> Column:
     """Remove spaces and line endings from both ends. Tabs and inner spaces stay."""
-    return F.btrim(field, F.lit(PADDING))
+    # Trimming a set of characters is several times slower than trimming spaces, and few fields need it.
+    has_line_ending = field.contains("\r") | field.contains("\n")
+    return F.when(has_line_ending, F.btrim(field, F.lit(PADDING))).otherwise(F.trim(field))
 
 
 def cast_field(field: Column, data_type: DataType) -> Column:
@@ -40,12 +42,12 @@ def cast_field(field: Column, data_type: DataType) -> Column:
 def parse_transaction_time(field: Column) -> Column:
     """Read MMDDYYYY, any one character and a clock time within the next nine characters."""
     clock = if_matches(clean_field(F.substring(field, 10, 9)), CLOCK_TIME)
-    return F.concat(_iso_date(F.substring(field, 1, 8)), F.lit(" "), clock).try_cast("timestamp_ntz")
+    return F.concat(_iso_date(field), F.lit(" "), clock).try_cast("timestamp_ntz")
 
 
 def parse_post_date(field: Column) -> Column:
     """Read MMDDYYYY, restoring the leading zero that a seven-character date has lost."""
-    return F.when(F.length(field) >= 7, _iso_date(F.lpad(field, 8, "0")).try_cast("date"))
+    return _iso_date(F.when(F.length(field) == 7, F.concat(F.lit("0"), field)).otherwise(field)).try_cast("date")
 
 
 def parse_amount(field: Column) -> Column:
@@ -75,5 +77,6 @@ def compose_holder_name(last_name: Column, first_name: Column) -> Column:
 
 
 def _iso_date(text: Column) -> Column:
-    year = F.substring(if_matches(text, MMDDYYYY), 5, 4)
+    """The date that `text` starts with, as YYYY-MM-DD."""
+    year = F.when(text.rlike(rf"\A{MMDDYYYY}"), F.substring(text, 5, 4))
     return F.concat(year, F.lit("-"), F.substring(text, 1, 2), F.lit("-"), F.substring(text, 3, 2))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 Factor = int | float | str | Decimal | Fraction
 
 MOMENT_COLUMNS = ["value_count", "value_sum", "value_squares"]
+CENTRED_COLUMNS = ["value_count", "centre", "centred_sum", "centred_squares"]
 
 _WIDE = "decimal(38,0)"
 _LARGEST_FACTOR_TERM = 10_000
@@ -78,43 +79,68 @@ class Moments:
 
     def deviation(self) -> Column:
         """The population standard deviation, as a double; exactly 0 if all values are equal."""
-        _, total, squares = self._centred()
-        offset = total.cast("double") / self.count
-        return F.sqrt(squares.cast("double") / self.count - offset * offset)
-
-    def deviations_to(self, value: Column) -> Column:
-        """How many deviations `value` lies above the mean; null if the deviation is 0."""
-        excess = (self.count.cast(_WIDE) * value - self.total).cast("double")
-        return F.try_divide(excess, self.deviation() * self.count)
+        return self.centred().deviation()
 
     def has_mean_below(self, value: Column) -> Column:
         """Whether the mean is strictly less than `value`."""
         return self.total < self.count.cast(_WIDE) * value
 
     def may_exclude(self, value: Column, p: Column, q: Column) -> Column:
-        """A quick form of `excludes` in doubles, which says yes whenever rounding leaves any doubt."""
+        """A quick form of `CentredMoments.excludes` in doubles, which says yes whenever rounding leaves any doubt."""
         weight = (p * p) / (q * q)
         point, mean = value.cast("double"), self.mean()
         mean_square = F.try_divide(self.squares.cast("double"), self.count)
         doubt = (F.pow(point, 2) + mean_square) * ((weight + 1) * _ROUNDING_MARGIN)
         return F.pow(point - mean, 2) + doubt >= (mean_square - F.pow(mean, 2)) * weight
 
+    def centred(self) -> "CentredMoments":
+        """The same set, measured from its rounded mean."""
+        centre = F.rint(self.mean()).cast("long")
+        total = self.total - self.count.cast(_WIDE) * centre
+        return CentredMoments(self.count, centre, total, self.squares - (self.total + total) * centre)
+
+
+@dataclass(frozen=True)
+class CentredMoments:
+    """A set's count and rounded mean, and the sum and sum of squares of its values' distances from that centre.
+
+    These figures are as small as the spread allows, so doubles lose no digits to large amounts.
+    """
+
+    count: Column
+    centre: Column
+    total: Column
+    squares: Column
+
+    @classmethod
+    def in_row(cls) -> Self:
+        """The figures held in a row's `CENTRED_COLUMNS`."""
+        return cls(*map(F.col, CENTRED_COLUMNS))
+
+    def columns(self) -> dict[str, Column]:
+        """The expressions for `CENTRED_COLUMNS`."""
+        return dict(zip(CENTRED_COLUMNS, [self.count, self.centre, self.total, self.squares], strict=True))
+
+    def deviation(self) -> Column:
+        """The population standard deviation, as a double; exactly 0 if all values are equal."""
+        return F.sqrt(self.squares.cast("double") / self.count - F.pow(self._mean_distance(), 2))
+
+    def deviations_to(self, value: Column) -> Column:
+        """How many deviations `value` lies above the mean; null if the deviation is 0."""
+        return F.try_divide(value - self.centre - self._mean_distance(), self.deviation())
+
     def excludes(self, value: Column, p: Column, q: Column) -> Column:
         """Whether `value` lies strictly more than p/q deviations from the mean, decided in whole numbers.
 
-        With the count n, and the distance d, sum r and sum of squares s all measured from the rounded mean,
-        the test is q²(nd - r)² > p²(ns - r²). Rearranged to n * slack < (p² + q²)r², and with the slack held
-        to the range in which it can change the outcome, no term grows faster than n times a squared value.
-        So 38 digits suffice even for an account with 10¹² extreme amounts.
+        With the count n, the value's distance d from the centre, the sum r and the sum of squares s, the test
+        is q²(nd - r)² > p²(ns - r²). Rearranged to n * slack < (p² + q²)r², and with the slack held to the
+        range in which it can change the outcome, no term grows faster than n times a squared value. So 38
+        digits suffice even for an account with 10¹² extreme amounts.
         """
-        centre, total, squares = self._centred()
-        count, distance, p2, q2 = self.count.cast(_WIDE), value - centre, p * p, q * q
-        slack = squares * p2 - (count * distance - total * 2) * distance * q2
+        count, distance, p2, q2 = self.count.cast(_WIDE), value - self.centre, p * p, q * q
+        slack = self.squares * p2 - (count * distance - self.total * 2) * distance * q2
         deciding_slack = F.greatest(F.least(slack, count * (p2 + q2)), F.lit(-1))
-        return count * deciding_slack < total * total * (p2 + q2)
+        return count * deciding_slack < self.total * self.total * (p2 + q2)
 
-    def _centred(self) -> tuple[Column, Column, Column]:
-        """The rounded mean, and the sum and sum of squares of the distances from it."""
-        centre = F.rint(self.mean()).cast("long")
-        total = self.total - self.count.cast(_WIDE) * centre
-        return centre, total, self.squares - (self.total + total) * centre
+    def _mean_distance(self) -> Column:
+        return self.total.cast("double") / self.count

@@ -5,8 +5,6 @@ import logging
 from pyspark.sql import DataFrame
 
 from cardsieve.loading.validation import CheckedLines, Feed
-from cardsieve.operators.joins import without_keys_of
-from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import INITIAL_LOAD, AppendTable, Table
 from cardsieve.sources.warehouse import Warehouse
 
@@ -26,38 +24,26 @@ def load_feed(warehouse: Warehouse, table: Table, feed: Feed, path: str) -> bool
     """Create `table` from the files at `path`, unless it exists. Tells whether it was loaded now."""
 
     def accepted_rows() -> DataFrame:
-        checked = feed.check_files(warehouse.spark, path)
+        accepted, refused = feed.check_files(warehouse.spark, path).admit()
         # The table is written last, because its existence tells a restart that all of this is done.
-        quarantine(warehouse, feed, checked.rejects(), INITIAL_LOAD)
-        return checked.table_rows()
+        quarantine(warehouse, feed, refused, INITIAL_LOAD)
+        return accepted
 
     loaded = table.load_once(accepted_rows)
     log.info("%s table: %s", feed.name, "loaded" if loaded else "exists and is left as it is")
     return loaded
 
 
-def unseen_rows(checked: CheckedLines, table: Table, label: str) -> DataFrame:
-    """The first valid line of each key that `table` lacked before the write `label`, with its load order."""
-    delivered = materialize(checked.first_valid())
-    if not table.exists(before=label):
-        return delivered
-    return materialize(without_keys_of(delivered, table.read(before=label), checked.feed.key))
-
-
-def store_delivery(warehouse: Warehouse, table: AppendTable, checked: CheckedLines, added: DataFrame, label: str) -> None:
-    """Append the rows `added` and quarantine all other lines, once per label. Stored rows are never rewritten."""
-    quarantine(warehouse, checked.feed, checked.rejects(added), label)
-    table.append(added.select(*checked.feed.schema.names), label)
-
-
 def append_delivery(warehouse: Warehouse, table: AppendTable, checked: CheckedLines, label: str) -> DataFrame:
-    """Store the lines whose keys are new to `table`, and return them with their load order.
+    """Append the lines whose keys are new to `table` and quarantine all others, once per label.
 
-    They are returned even if an earlier attempt stored them, so that a job can go on from here after a stop.
+    Returns the appended rows even if an earlier attempt stored them, so that a job can go on from here after a stop.
     """
-    added = unseen_rows(checked, table, label)
-    store_delivery(warehouse, table, checked, added, label)
-    return added
+    if label in table.labels():
+        return table.written(label)
+    accepted, refused = checked.admit(table.read() if table.exists() else None)
+    quarantine(warehouse, checked.feed, refused, label)
+    return table.append(accepted, label)
 
 
 def append_transactions(warehouse: Warehouse, checked: CheckedLines) -> int:

@@ -7,7 +7,7 @@ from cardsieve.loading.feeds import ACCOUNT_FEED, TRANSACTION_FEED
 from cardsieve.loading.loads import append_transactions, load_feed, quarantine
 from cardsieve.loading.validation import Feed
 from cardsieve.operators.joins import without_keys_of
-from cardsieve.schemas import TRANSACTION_KEY
+from cardsieve.schemas import LOAD_ORDER, TRANSACTION_KEY
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.feed_files import restored
 from cardsieve.sources.scratch import materialize
@@ -19,14 +19,14 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered transaction files into a typed table with one row per key."""
     warehouse = Warehouse.temporary(spark)
     load_feed(warehouse, warehouse.transactions, TRANSACTION_FEED, restored(Dataset(spark, data_dir).transaction_feed))
-    return warehouse.transactions.read()
+    return warehouse.transactions.read().drop(*LOAD_ORDER)
 
 
 def ingest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered account files into a typed table with one row per account."""
     warehouse = Warehouse.temporary(spark)
     load_feed(warehouse, warehouse.accounts, ACCOUNT_FEED, restored(Dataset(spark, data_dir).account_feed))
-    return warehouse.accounts.read()
+    return warehouse.accounts.read().drop(*LOAD_ORDER)
 
 
 def append_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def append_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.temporary(spark, data.transactions)
     append_transactions(warehouse, TRANSACTION_FEED.check(data.transaction_feed).materialized())
-    return warehouse.transactions.read()
+    return warehouse.transactions.read().drop(*LOAD_ORDER)
 
 
 def transaction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,5 +80,5 @@ def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quarantined(feed: Feed, archive: DataFrame) -> DataFrame:
-    refused = feed.check(archive).materialized().rejects()
+    refused = feed.check(archive).materialized().admit().refused
     return quarantine(Warehouse.temporary(archive.sparkSession), feed, refused, INITIAL_LOAD)

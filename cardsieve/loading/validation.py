@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.functions.fields import cast_field, clean_field, split_fields
+from cardsieve.operators.joins import lookup
 from cardsieve.operators.keys import first_per_key, last_per_key
 from cardsieve.operators.projections import with_columns_once
 from cardsieve.schemas import LOAD_ORDER
@@ -93,11 +94,18 @@ class Feed:
         # In a line with too many or too few fields, no field can be trusted to be what its position says.
         cleaned = self.split(lines).withColumns({name: F.when(fits, clean_field(F.col(name))) for name in self.fields})
         converted = cast_columns(cleaned.withColumns(self.derive()), self.schema)
-        faults = {BLANK: is_blank(), WRONG_FIELD_COUNT: ~fits, **self.faults()}
+        faults = {BLANK: ~fits & is_blank(), WRONG_FIELD_COUNT: ~fits, **self.faults()}
         verdict = {name: F.col(name) for name in self.schema.names} | {"reason": first_fault(faults)}
         return with_columns_once(converted, verdict).select(*lines.columns, *verdict)
 
 
+class Admission(NamedTuple):
+    """What a table's key makes of a delivery: the rows to store, with their places, and the quarantine rows."""
+
+    accepted: DataFrame
+    refused: DataFrame
+
+
 @dataclass(frozen=True)
 class CheckedLines:
     """Feed lines with their place, the table's columns, and a `reason` that is null if the line is sound."""
@@ -131,11 +139,11 @@ class CheckedLines:
 
     def first_valid(self) -> DataFrame:
         """Each key's first valid line, which is the one that a load keeps. An invalid line claims no key."""
-        return first_per_key(self._valid_rows(), self.feed.key, LOAD_ORDER)
+        return first_per_key(self._for_table(self.valid()), self.feed.key, LOAD_ORDER)
 
     def last_valid(self) -> DataFrame:
         """Each key's last valid line, which is the one that a merge keeps."""
-        return last_per_key(self._valid_rows(), self.feed.key, LOAD_ORDER)
+        return last_per_key(self._for_table(self.valid()), self.feed.key, LOAD_ORDER)
 
     def table_rows(self) -> DataFrame:
         """The table that a load of these lines gives."""
@@ -145,18 +153,28 @@ class CheckedLines:
         """Quarantine rows for the lines that fail validation."""
         return self._for_quarantine(self.data_lines().where(F.col("reason").isNotNull()))
 
-    def rejects(self, loaded: DataFrame | None = None) -> DataFrame:
-        """Quarantine rows for the invalid lines and for the valid ones whose key was taken.
+    def admit(self, stored: DataFrame | None = None) -> Admission:
+        """Accept each key's first valid line, unless a `stored` row holds that key, and refuse all other lines.
 
-        `loaded` holds the places of the lines that were stored. By default these are the first valid lines.
+        Only keys and places are shuffled to find the contested keys. If those are few enough for Spark to
+        broadcast, the lines themselves never move. They are read several times, so materialize them first.
         """
-        if loaded is None:
-            loaded = first_per_key(self.valid().select(*self.feed.key, *LOAD_ORDER), self.feed.key, LOAD_ORDER)
-        repeats = self.valid().join(loaded.select(*LOAD_ORDER), LOAD_ORDER, "left_anti")
-        return self.invalid().unionByName(self._for_quarantine(repeats.withColumn("reason", F.lit(DUPLICATE_KEY))))
-
-    def _valid_rows(self) -> DataFrame:
-        return self.valid().select(*self.feed.schema.names, *LOAD_ORDER)
+        key, place, winner = list(self.feed.key), F.struct(*LOAD_ORDER), F.col("winner")
+        claims = self.valid().select(*key, *LOAD_ORDER)
+        if stored is not None:
+            # A stored row claims its key without a place, which puts it before every line.
+            held = stored.select(*key).join(claims.select(*key).distinct(), key, "left_semi")
+            claims = claims.unionByName(held, allowMissingColumns=True)
+        winners = claims.groupBy(*key).agg(F.min(place).alias("winner"), F.count("*").alias("claims"))
+        judged = lookup(self.valid(), materialize(winners.where(F.col("claims") > 1)), key, "left")
+        repeats = judged.where(winner != place).withColumn("reason", F.lit(DUPLICATE_KEY))
+        return Admission(
+            accepted=self._for_table(judged.where(winner.isNull() | (winner == place))),
+            refused=self.invalid().unionByName(self._for_quarantine(repeats)),
+        )
+
+    def _for_table(self, lines: DataFrame) -> DataFrame:
+        return lines.select(*self.feed.schema.names, *LOAD_ORDER)
 
     def _for_quarantine(self, lines: DataFrame) -> DataFrame:
         return lines.select(*LOAD_ORDER, "reason", *self.feed.evidence)

@@ -1,7 +1,8 @@
 """Connectivity in graphs whose nodes are linked through shared groups.
 
 The input `links` has one row per `node` and `group`. All nodes of a group are neighbors, but these pairs are
-never listed, so a group may hold any share of the nodes.
+never listed, so a group may hold any share of the nodes. A node must belong to few groups. The loops run over
+the groups and the nodes that bridge them, and the other nodes join in once at the end.
 """
 
 from functools import reduce
@@ -10,38 +11,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.operators.joins import lookup
+from cardsieve.operators.keys import first_per_key
 from cardsieve.sources.scratch import LoopState, materialize
 
+_NEAREST = ["hops", "source"]
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` that has a neighbor, with its `component`, named by the least node in it.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014), whose number of passes grows with the logarithm of a chain's length.
+    Each group is represented by its least node, its hub. The hubs are joined by alternating the large-star and
+    small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), whose number of
+    passes grows with the logarithm of a chain's length.
     """
-    hubs = links.groupBy("group").agg(F.min("node").alias("low"))
-    stars = lookup(links, hubs, ["group"]).select(F.col("node").alias("high"), "low")
+    groups = links.groupBy("group").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
+    memberships = lookup(links, groups.where(F.col("size") > 1), ["group"])
+    nodes = materialize(memberships.groupBy("node").agg(F.min("hub").alias("low"), F.collect_set("hub").alias("hubs")))
+    bridges = nodes.select(F.explode("hubs").alias("high"), "low").where(F.col("high") != F.col("low"))
     loop = LoopState()
-    edges = loop.advance(stars.where(F.col("high") != F.col("low")).distinct())
+    edges = loop.advance(bridges.distinct())
     while not _are_separate_stars(edges):
         edges = loop.advance(_small_star(loop.advance(_large_star(edges))))
-    centres = edges.select(F.col("low").alias("high"), "low").distinct()
-    return edges.unionByName(centres).toDF("node", "component")
+    centres = edges.select(F.col("high").alias("low"), F.col("low").alias("centre"))
+    return lookup(nodes, centres, ["low"], "left").select("node", F.coalesce("centre", "low").alias("component"))
 
 
 def hops_from_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `node` that the `sources` reach, with its `hops` to the nearest `source`, the least one on a tie.
 
-    This is a breadth-first search. A neighbor of one level lies at most one level back, so each step looks
-    at the last two levels rather than at everything visited.
+    This is a breadth-first search over the groups. A neighbor of one level lies at most one level back, so each
+    step looks at the last two levels rather than at everything visited.
     """
-    levels = [materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))]
+    memberships = links.groupBy("node").agg(F.sort_array(F.collect_set("group")).alias("groups"))
+    bridges = memberships.where(F.size("groups") > 1).select("groups").distinct()
+    bridges = materialize(bridges.withColumn("group", F.explode("groups")))
+    starts = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
+    one_further = [(F.col("hops") + 1).alias("hops"), "source"]
+
+    offers = lookup(links, starts, ["node"]).select("group", *one_further)
+    levels = [materialize(first_per_key(offers, ["group"], _NEAREST))]
     while not levels[-1].isEmpty():
-        groups = lookup(links, levels[-1], ["node"]).groupBy("group").agg(F.min("source").alias("source"))
-        unvisited = lookup(links, reduce(DataFrame.union, levels[-2:]).select("node"), ["node"], "left_anti")
-        reached = lookup(unvisited, groups, ["group"]).groupBy("node").agg(F.min("source").alias("source"))
-        levels.append(materialize(reached.select("node", F.lit(len(levels)).alias("hops"), "source")))
-    return reduce(DataFrame.union, levels)
+        offers = lookup(bridges, levels[-1], ["group"]).select(F.explode("groups").alias("group"), *one_further)
+        nearest = first_per_key(reduce(DataFrame.union, levels[-2:], offers), ["group"], _NEAREST)
+        levels.append(materialize(nearest.where(F.col("hops") > len(levels))))
+    reached = lookup(links, reduce(DataFrame.union, levels), ["group"]).drop("group")
+    return first_per_key(starts.unionByName(reached), ["node"], _NEAREST)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -131,14 +131,16 @@ class OrderedGroups:
 
     def add(self, **measures: Measure) -> Self:
         """Add one column per measure. Call again for measures that read these columns."""
-        slices = [*self._keys, "_slice"] if self._is_cut else self._keys
+        # Being a partition column lets the filter on cut groups in `_carried` pass below earlier windows.
+        slices = [*self._keys, "_in_cut_group", "_slice"] if self._is_cut else self._keys
         rows = self._rows.withColumns({name: m.over(slices, self._order) for name, m in measures.items()})
         if self._is_cut:
             combined = {
                 name: m.combine(F.col(name), F.col("_carried")[name]).cast(rows.schema[name].dataType)
                 for name, m in measures.items()
             }
-            rows = _with_bounded(rows, self._carried(measures), slices).withColumns(combined).drop("_carried")
+            rows = _with_bounded(rows, self._carried(measures), [*self._keys, "_slice"])
+            rows = rows.withColumns(combined).drop("_carried")
         return replace(self, _rows=rows)
 
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:

@@ -6,24 +6,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.moments import Factor, Moments, as_ratio
+from cardsieve.functions.moments import CentredMoments, Factor, Moments, as_ratio
 from cardsieve.operators.projections import with_columns_once
 
 
 def with_band(moments: DataFrame, factor: Factor) -> DataFrame:
-    """Add `band_low` and `band_high`, the least and greatest whole numbers within `factor` deviations.
+    """Add `CENTRED_COLUMNS`, and `band_low` and `band_high`, the outermost whole numbers within `factor` deviations.
 
     That leaves each tested value two integer comparisons. Doubles find the whole number nearest to each
     bound, and the exact test tells whether it is already beyond the bound.
     """
-    ratio, stats = as_ratio(factor), Moments.in_row()
+    ratio, stats, centred = as_ratio(factor), Moments.in_row(), CentredMoments.in_row()
     p, q = map(F.lit, ratio.as_integer_ratio())
-    low, high, reach = F.col("band_low"), F.col("band_high"), stats.deviation() * float(ratio)
-    nearest = {"band_low": stats.mean() - reach, "band_high": stats.mean() + reach}
-    too_low = ~stats.has_mean_below(low) & stats.may_exclude(low, p, q) & stats.excludes(low, p, q)
-    too_high = stats.has_mean_below(high) & stats.may_exclude(high, p, q) & stats.excludes(high, p, q)
+    low, high = F.col("band_low"), F.col("band_high")
+    mean, reach = stats.mean(), centred.deviation() * float(ratio)
+    nearest = {"band_low": F.rint(mean - reach).cast("long"), "band_high": F.rint(mean + reach).cast("long")}
+    too_low = ~stats.has_mean_below(low) & centred.excludes(low, p, q)
+    too_high = stats.has_mean_below(high) & centred.excludes(high, p, q)
     return with_columns_once(
-        moments.withColumns({name: F.rint(bound).cast("long") for name, bound in nearest.items()}),
+        moments.withColumns(stats.centred().columns()).withColumns(nearest),
         {"band_low": low + too_low.cast("long"), "band_high": high - too_high.cast("long")},
     )
 
@@ -34,5 +35,6 @@ def outlying(rows: DataFrame, value: Column, moments: Moments, factor: Factor |
     A factor that differs from row to row is given as its numerator and denominator.
     """
     p, q = factor if isinstance(factor, tuple) else map(F.lit, as_ratio(factor).as_integer_ratio())
-    candidates = with_columns_once(rows.where(moments.may_exclude(value, p, q)), {"_value": value, **moments.columns()})
-    return candidates.where(Moments.in_row().excludes(F.col("_value"), p, q)).drop("_value")
+    candidates = rows.where(moments.may_exclude(value, p, q)).withColumns({"_value": value, **moments.columns()})
+    centred = with_columns_once(candidates, Moments.in_row().centred().columns())
+    return centred.where(CentredMoments.in_row().excludes(F.col("_value"), p, q)).drop("_value")

@@ -67,7 +67,9 @@ def rescreen(warehouse: Warehouse, label: str, factor: Factor = DEFAULT_FACTOR)
         earlier = table.read(before=label).withColumnsRenamed({"status": "was", "transaction_amount": "old_amount"})
         status = F.when(F.isnull("status"), "cleared").when(F.col("was") != "cleared", "kept").otherwise("raised")
         alerts = alerts.join(earlier, ALERT_KEY, "full").select(
-            *ALERT_KEY, status.alias("status"), F.coalesce("transaction_amount", "old_amount").alias("transaction_amount")
+            *ALERT_KEY,
+            status.alias("status"),
+            F.coalesce("transaction_amount", "old_amount").alias("transaction_amount"),
         )
     return table.replace(alerts, label)
 

@@ -5,41 +5,44 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.moments import MOMENT_COLUMNS, Factor, moments_of
 from cardsieve.functions.transactions import cents, is_debit
-from cardsieve.loading.loads import store_delivery, unseen_rows
+from cardsieve.loading.loads import append_transactions
 from cardsieve.loading.validation import CheckedLines
-from cardsieve.operators.joins import lookup, without_keys_of
+from cardsieve.operators.joins import lookup
 from cardsieve.operators.outliers import with_band
 from cardsieve.plans.stored_baselines import refresh_baselines
 from cardsieve.rules.baselines import DEFAULT_FACTOR
 from cardsieve.rules.screening import ALERT_KEY, one_row_per_rule, with_holders, with_verdicts
 from cardsieve.schemas import ACCOUNT_KEY
-from cardsieve.sources.scratch import materialize
+from cardsieve.sources.tables import INITIAL_LOAD
 from cardsieve.sources.warehouse import Warehouse
 
 ALERTS_TABLE = "delivery_alerts"
 
 
 def screen_deliveries(warehouse: Warehouse, checked: CheckedLines, factor: Factor = DEFAULT_FACTOR) -> DataFrame:
-    """Append the new transactions of any number of files, and add their alerts to the table that is returned.
+    """Append the new transactions of any number of files, and add their alerts to the table that is returned."""
+    append_transactions(warehouse, checked)
+    screen_appended(warehouse, factor)
+    return warehouse.append_table(ALERTS_TABLE).read()
 
-    The alerts are stored before the transactions. So a stop between the two leaves the transactions new for
-    the next run, whichever files that takes, and the alert table's key keeps it from doubling anything.
+
+def screen_appended(warehouse: Warehouse, factor: Factor = DEFAULT_FACTOR) -> None:
+    """Screen the transactions that any job has appended since this was last done.
+
+    The alerts bear the label of the last append that they cover. So no transaction is tested twice, and those
+    that a stopped run left behind are tested by the next one.
     """
-    label, alert_table = checked.label(), warehouse.append_table(ALERTS_TABLE)
-    if label not in alert_table.labels() or label not in warehouse.transactions.labels():
-        added = unseen_rows(checked, warehouse.transactions, label)
-        alerts = alerts_per_file(added, refresh_baselines(warehouse, before=label), warehouse.accounts.read(), factor)
-        if alert_table.exists(before=label):
-            alerts = without_keys_of(materialize(alerts), alert_table.read(before=label), ALERT_KEY)
-        alert_table.append(alerts, label)
-        store_delivery(warehouse, warehouse.transactions, checked, added, label)
-    return alert_table.read()
+    transactions, alerts = warehouse.transactions, warehouse.append_table(ALERTS_TABLE)
+    if appends := transactions.labels_since([INITIAL_LOAD, *alerts.labels()]):
+        added, baselines = transactions.written(*appends), refresh_baselines(warehouse, before=appends[0])
+        alerts.append(alerts_per_file(added, baselines, warehouse.accounts.read(), factor), appends[-1])
 
 
 def alerts_per_file(added: DataFrame, baselines: DataFrame, accounts: DataFrame, factor: Factor) -> DataFrame:
     """Screen each added transaction against `baselines` plus the debits of its own and all earlier files."""
     per_file = added.groupBy(*ACCOUNT_KEY, "file_id").agg(*moments_of(F.when(is_debit(), cents())))
-    stored = baselines.select(*ACCOUNT_KEY, *MOMENT_COLUMNS).join(per_file, ACCOUNT_KEY, "left_semi")
+    touched = added.select(*ACCOUNT_KEY).distinct()
+    stored = baselines.select(*ACCOUNT_KEY, *MOMENT_COLUMNS).join(touched, ACCOUNT_KEY, "left_semi")
     # However busy an account is, its window holds one row per file. The stored baseline has none and is first.
     so_far = Window.partitionBy(*ACCOUNT_KEY).orderBy(F.asc_nulls_first("file_id"))
     running = per_file.unionByName(stored, allowMissingColumns=True).withColumns(

@@ -1,13 +1,11 @@
-"""Loading a landing folder over many runs, any of which may be cut short."""
+"""Loading a landing folder of transaction files over many runs, any of which may be cut short."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from cardsieve.loading.loads import quarantine, unseen_rows
-from cardsieve.loading.validation import Feed
-from cardsieve.schemas import FEED_ARCHIVE, LOAD_ORDER
+from cardsieve.loading.feeds import TRANSACTION_FEED
+from cardsieve.loading.loads import append_delivery
 from cardsieve.sources.feed_files import list_feed_files
 from cardsieve.sources.lines import scan_lines
 from cardsieve.sources.scratch import materialize
@@ -25,20 +23,18 @@ class Run:
 
 
 class ResumableLoad:
-    """Loads each key's first valid line, with its `file_id` and `line_number`, exactly once.
+    """Appends each new key's first valid line to the warehouse's transactions exactly once.
 
     A run records which files it claims before it writes anything, and records them as finished last. A run
     that finds an unfinished claim takes over the same files under the same label, so it skips the writes
     that went through and repeats the others.
     """
 
-    def __init__(self, warehouse: Warehouse, feed: Feed, landing_folder: str) -> None:
+    def __init__(self, warehouse: Warehouse, landing_folder: str) -> None:
         self.warehouse = warehouse
-        self.feed = feed
         self.landing_folder = landing_folder
-        self.table = warehouse.append_table(f"loads/{feed.name}/rows")
-        self.claimed_files = warehouse.append_table(f"loads/{feed.name}/claimed_files")
-        self.finished_files = warehouse.append_table(f"loads/{feed.name}/finished_files")
+        self.claimed_files = warehouse.append_table("claimed_files")
+        self.finished_files = warehouse.append_table("finished_files")
 
     def run(self, max_files: int = DEFAULT_FILES_PER_RUN) -> int:
         """Resume an unfinished run, or load the next files in order. Returns their number, 0 if all are done."""
@@ -50,13 +46,11 @@ class ResumableLoad:
         return len(run.paths)
 
     def run_until_done(self, max_files: int = DEFAULT_FILES_PER_RUN) -> DataFrame:
-        """Run until no file is left, and return the table, which is empty if no file has ever landed."""
+        """Run until no file is left, and return the table, which is empty if nothing has ever been loaded."""
         while self.run(max_files):
             pass
-        if self.table.exists():
-            return self.table.read()
-        columns = [*self.feed.schema, *(FEED_ARCHIVE[name] for name in LOAD_ORDER)]
-        return self.warehouse.spark.createDataFrame([], StructType(columns))
+        table = self.warehouse.transactions
+        return table.written(*table.labels())
 
     def claim(self, max_files: int = DEFAULT_FILES_PER_RUN) -> Run | None:
         """The first step of a run: settle durably which files it loads."""
@@ -74,6 +68,5 @@ class ResumableLoad:
 
     def store(self, run: Run) -> None:
         """The second step of a run: write the rows and the refused lines of its files."""
-        checked = self.feed.check_scanned(scan_lines(self.warehouse.spark.read, run.paths))
-        added = self.table.append(unseen_rows(checked, self.table, run.label), run.label)
-        quarantine(self.warehouse, self.feed, checked.rejects(added), run.label)
+        checked = TRANSACTION_FEED.check_scanned(scan_lines(self.warehouse.spark.read, run.paths))
+        append_delivery(self.warehouse, self.warehouse.transactions, checked, run.label)

@@ -15,23 +15,22 @@ def refresh_baselines(warehouse: Warehouse, before: str | None = None) -> DataFr
     A version of the baselines bears the label of the last append that it covers. Only later appends are read,
     and none is ever counted twice. `added_count` is the number of debits that this refresh merged in.
     """
-    appends = warehouse.transactions.labels(before)
-    if not appends:
-        raise FileNotFoundError(f"there is no table at {warehouse.transactions.path}")
-    table = warehouse.snapshot_table("baselines")
-    versions = set(table.labels())
-    covered = max((count for count, label in enumerate(appends, start=1) if label in versions), default=0)
-    if covered == len(appends):
-        return table.written(appends[-1])
+    transactions, baselines = warehouse.transactions, warehouse.snapshot_table("baselines")
+    appends, pending = transactions.labels(before), transactions.labels_since(baselines.labels(), before)
+    covered = appends[: len(appends) - len(pending)]
+    if covered and not pending:
+        return baselines.written(covered[-1])
 
-    fresh = debit_moments(warehouse.transactions.written(*appends[covered:]))
+    fresh = debit_moments(transactions.written(*pending))
     nothing_added = F.lit(0).cast("long")
-    if not covered:
-        return table.replace(fresh.withColumn("added_count", nothing_added), appends[-1])
-    stored = table.written(appends[covered - 1]).withColumn("added_count", nothing_added)
-    merged = (
-        stored.unionByName(fresh.withColumn("added_count", F.col("value_count")))
-        .groupBy(*ACCOUNT_KEY)
-        .agg(*merged_moments(), F.sum("added_count").alias("added_count"))
-    )
-    return table.replace(merged, appends[-1])
+    if covered:
+        merged = (
+            baselines.written(covered[-1])
+            .withColumn("added_count", nothing_added)
+            .unionByName(fresh.withColumn("added_count", F.col("value_count")))
+            .groupBy(*ACCOUNT_KEY)
+            .agg(*merged_moments(), F.sum("added_count").alias("added_count"))
+        )
+    else:
+        merged = fresh.withColumn("added_count", nothing_added)
+    return baselines.replace(merged, pending[-1]) if pending else merged

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.moments import Moments
+from cardsieve.functions.moments import CentredMoments
 from cardsieve.functions.transactions import amount_total, cents
 from cardsieve.operators.keys import top_per_key
 from cardsieve.operators.ordered import OrderedGroups, previous, running_count
@@ -24,7 +24,7 @@ def combined_alerts(flagged: DataFrame) -> DataFrame:
         "merchant_name",
         "merchant_state",
         *VERDICTS,
-        F.when(F.col("amount_alert"), Moments.in_row().deviations_to(cents())).alias("deviations"),
+        F.when(F.col("amount_alert"), CentredMoments.in_row().deviations_to(cents())).alias("deviations"),
     )
 
 

@@ -68,3 +68,8 @@ DISPUTES = (
 )
 
 STATES = StructType().add("state", StringType()).add("neighbors", ArrayType(StringType()))
+
+
+def with_origin(schema: StructType) -> StructType:
+    """`schema` followed by the place of the feed line that a row came from."""
+    return StructType([*schema, *(FEED_ARCHIVE[name] for name in LOAD_ORDER)])

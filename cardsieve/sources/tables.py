@@ -10,6 +10,8 @@ tables resume between any two of them. Each table has one writer at a time.
 import re
 from collections.abc import Callable, Iterable
 from datetime import date
+from functools import reduce
+from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -21,11 +23,12 @@ INITIAL_LOAD = "initial"
 
 _COMMIT = re.compile(r"commit=(\d+)-([\w.-]+)")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_HISTORY = "<history>"
 
 
 def publish(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Write a result that is always recomputed whole as a plain Parquet folder, and read it back."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    """Write a finished result as a plain Parquet folder that must not exist yet, and read it back."""
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -35,12 +38,19 @@ def new_label() -> str:
 
 
 class Table:
-    """A folder of labelled commits. Subclasses say how the commits make up the table."""
+    """A folder of labelled commits. Subclasses say how the commits make up the table.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    A column of `schema` that a commit lacks reads as null. `history` stands in for the first load: its rows are
+    read where they lie instead of being copied.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | None = None, history: DataFrame | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
-        self._known_schemas: dict[str, StructType] = {}
+        self._schema = schema
+        self._history = history
 
     def exists(self, before: str | None = None) -> bool:
         """Whether any write has finished, or had before the one labelled `before`."""
@@ -50,8 +60,22 @@ class Table:
         """The labels of the finished writes, or of those before the one labelled `before`, oldest first."""
         return list(self._commits(before))
 
+    def labels_since(self, known: Iterable[str], before: str | None = None) -> list[str]:
+        """The `labels` that follow the last `known` one: what a table derived from this one has yet to take in."""
+        known = set(known)
+        return list(takewhile(lambda label: label not in known, reversed(self.labels(before))))[::-1]
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table's rows, or the rows it had before the write labelled `before`."""
+        folders = list(self._commits(before).values())
+        if not folders:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self._assemble(folders)
+
     def written(self, *labels: str) -> DataFrame:
-        """The table as these writes alone make it."""
+        """The table as these writes alone make it. Without any, a table that has a schema is empty."""
+        if not labels:
+            return self.spark.range(0).to(self._schema)
         commits = self._commits()
         return self._assemble([commits[label] for label in labels])
 
@@ -62,13 +86,6 @@ class Table:
         self._commit(make_rows(), INITIAL_LOAD)
         return True
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table's rows, or the rows it had before the write labelled `before`."""
-        folders = list(self._commits(before).values())
-        if not folders:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._assemble(folders)
-
     def _assemble(self, folders: list[str]) -> DataFrame:
         raise NotImplementedError
 
@@ -77,7 +94,7 @@ class Table:
 
     def _commits(self, before: str | None = None) -> dict[str, str]:
         """The folder of each finished write, by label."""
-        commits = {}
+        commits = {} if self._history is None else {INITIAL_LOAD: _HISTORY}
         for marker in files.find(self.spark, self.path, "commit=*/_SUCCESS"):
             name = _COMMIT.match(marker)
             if name[2] == before:
@@ -97,16 +114,18 @@ class Table:
             files.touch(self.spark, f"{folder}/{marker}")
         writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("append").parquet(folder)
-        self._known_schemas[folder] = rows.schema
+        self._schema = self._schema or rows.schema
         return folder
 
-    def _reader(self, folder: str) -> DataFrameReader:
-        """A reader for files like those in `folder`. Stating a known schema saves the job that would infer it."""
-        schema = self._known_schemas.get(folder)
-        return self.spark.read.schema(schema) if schema else self.spark.read
+    def _reader(self) -> DataFrameReader:
+        """Stating a known schema saves the job that would infer it."""
+        return self.spark.read.schema(self._schema) if self._schema else self.spark.read
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        return self._reader(folders[-1]).parquet(*map(files.literal, folders))
+        parts = [self._history.to(self._schema or self._history.schema)] if _HISTORY in folders else []
+        if own := [files.literal(folder) for folder in folders if folder != _HISTORY]:
+            parts.append(self._reader().parquet(*own))
+        return reduce(DataFrame.unionByName, parts)
 
 
 class AppendTable(Table):
@@ -152,6 +171,6 @@ class PartitionedTable(Table):
             for folder in folders
             for partition in files.find(self.spark, folder, f"{self.column}=*")
         }
-        reader = self._reader(folders[-1]).option("basePath", self.path)
+        reader = self._reader().option("basePath", self.path)
         rows = reader.parquet(*map(files.literal, current.values() or folders)).drop("commit")
         return rows.withColumn(self.column, rows[self.column].cast("date"))

@@ -1,43 +1,44 @@
 """Where the jobs keep their tables and reports. All of them share one layout, so they can follow each other."""
 
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.schemas import ACCOUNTS, TRANSACTIONS, with_origin
 from cardsieve.sources.scratch import new_folder
 from cardsieve.sources.tables import AppendTable, SnapshotTable
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder on shared storage with one subfolder per table."""
+    """A folder on shared storage with one subfolder per table.
+
+    The transactions and the accounts may start from a history that is kept elsewhere and is never written to.
+    Each of their rows has the `file_id` and `line_number` that it was loaded from, or nulls.
+    """
 
     spark: SparkSession
     folder: str
+    transaction_history: DataFrame | None = None
+    account_history: DataFrame | None = None
 
     @classmethod
     def temporary(
         cls, spark: SparkSession, transactions: DataFrame | None = None, accounts: DataFrame | None = None
     ) -> Self:
         """A new warehouse in scratch space that starts from the given history, for trying a job out."""
-        warehouse = cls(spark, new_folder(spark, "warehouse"))
-        if transactions is not None:
-            warehouse.transactions.load_once(lambda: transactions)
-        if accounts is not None:
-            warehouse.accounts.load_once(lambda: accounts)
-        return warehouse
-
-    @cached_property
+        return cls(spark, new_folder(spark, "warehouse"), transactions, accounts)
+
+    @property
     def transactions(self) -> AppendTable:
         """One row per account and transaction number."""
-        return self.append_table("transactions")
+        return AppendTable(self.spark, self.path("transactions"), with_origin(TRANSACTIONS), self.transaction_history)
 
-    @cached_property
+    @property
     def accounts(self) -> SnapshotTable:
         """One row per account."""
-        return self.snapshot_table("accounts")
+        return SnapshotTable(self.spark, self.path("accounts"), with_origin(ACCOUNTS), self.account_history)
 
     def quarantine(self, feed_name: str) -> AppendTable:
         """The lines of a feed that were refused, with the reasons."""

@@ -25,12 +25,9 @@ class AccountUpsert(StreamJob):
     def process(self, batch: DataFrame, label: str) -> None:
         checked = ACCOUNT_FEED.check_scanned(batch)
         quarantine(self.warehouse, ACCOUNT_FEED, checked.invalid(), label)
-        merged = upsert(self._accounts(before=label), checked.last_valid(), ACCOUNT_KEY, version=LOAD_ORDER)
-        self.warehouse.accounts.replace(merged.drop("action"), label)
+        accounts = self.warehouse.accounts
+        merged = upsert(accounts.read(before=label), checked.last_valid(), ACCOUNT_KEY, version=LOAD_ORDER)
+        accounts.replace(merged.drop("action"), label)
 
     def result(self) -> DataFrame:
-        return self._accounts().select(*ACCOUNTS.names, F.col("file_id").alias("source_file_id"))
-
-    def _accounts(self, before: str | None = None) -> DataFrame:
-        stored = self.warehouse.accounts.read(before)
-        return stored.withColumns({name: F.lit(None).cast("long") for name in LOAD_ORDER if name not in stored.columns})
+        return self.warehouse.accounts.read().select(*ACCOUNTS.names, F.col("file_id").alias("source_file_id"))

@@ -42,7 +42,7 @@ class TransactionIngest(StreamJob):
         """For subclasses: do more with the transactions that a batch added, which carry their load order."""
 
     def result(self) -> DataFrame:
-        return self.warehouse.transactions.read()
+        return self.warehouse.transactions.read().drop(*LOAD_ORDER)
 
 
 @dataclass

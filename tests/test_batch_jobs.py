@@ -165,15 +165,15 @@ def test_alerts_are_cleared_and_raised_again_as_a_holder_moves(spark):
     assert statuses_after_move("HI", "wednesday") == {1: "kept", 2: "raised"}
 
 
-@pytest.mark.parametrize("stop", ["rows", "quarantine/transactions", "finished_files"])
+@pytest.mark.parametrize("stop", ["transactions", "quarantine/transactions", "finished_files"])
 def test_a_resumed_load_loses_and_doubles_nothing(spark, tmp_path, stop):
     deliver(tmp_path / "day 9.csv", [transaction_line(number=1), "made-up broken line"])
-    load = ResumableLoad(Warehouse.temporary(spark), TRANSACTION_FEED, str(tmp_path))
+    load = ResumableLoad(Warehouse.temporary(spark), str(tmp_path))
     with stopping_before(stop):
         load.run()
     deliver(tmp_path / "day 10.csv", [transaction_line(number=1), transaction_line(number=2)])
 
     assert [load.run() for _ in range(3)] == [1, 1, 0]
-    assert values(load.table.read(), "tran_number", "file_id", "line_number") == [(1, 9, 2), (2, 10, 3)]
+    assert values(load.warehouse.transactions.read(), "tran_number", "file_id", "line_number") == [(1, 9, 2), (2, 10, 3)]
     refused = load.warehouse.quarantine("transactions").read()
     assert values(refused, "file_id", "line_number", "reason") == [(9, 3, "field_count"), (10, 2, "duplicate_key")]

@@ -80,7 +80,9 @@ def test_the_first_valid_line_wins_and_every_other_is_accounted_for(spark):
     checked = TRANSACTION_FEED.check(archive(spark, files))
     assert values(checked.table_rows(), "transaction_amount") == [2]
     assert values(checked.last_valid(), "transaction_amount") == [3]
-    assert values(checked.rejects(), "file_id", "line_number", "reason") == [
+    accepted, refused = checked.admit()
+    assert values(accepted) == values(checked.first_valid())
+    assert values(refused, "file_id", "line_number", "reason") == [
         (1, 2, "transaction_amount"),
         (1, 5, "field_count"),
         (2, 2, "duplicate_key"),
