@@ -36,7 +36,10 @@ def fit_amount_model(debits: DataFrame, model_path: str) -> None:
     level = F.log(publish(median, f"{model_path}/level").scalar())
     residual = F.col("residual")
     rows = _with_keys(debits).select(
-        "account_number", "merchant_number", "merchant_category", (F.log("transaction_amount") - level).alias("residual")
+        "account_number",
+        "merchant_number",
+        "merchant_category",
+        (F.log("transaction_amount") - level).alias("residual"),
     )
     loop = LoopState()
     for name, (key, half_weight) in LEVELS.items():
@@ -65,8 +68,10 @@ def expected_amounts(transactions: DataFrame, cutoff: date, model_path: str) ->
     guesses = {"mean_log_error": "expected_amount", "median_guess_log_error": "median_amount"}
     predicted = with_expected_amounts(debits.where(~is_past), model_path)
     predicted = materialize(predicted.select(*TRANSACTION_KEY, "transaction_amount", *guesses.values()))
-    errors = (F.avg(F.abs(F.log(F.col("transaction_amount") / F.col(guess)))).alias(name) for name, guess in guesses.items())
-    report_quality(debits.sparkSession, model_path, **predicted.agg(F.count("*").alias("scored_rows"), *errors).first().asDict())
+    amount = F.col("transaction_amount")
+    errors = (F.avg(F.abs(F.log(amount / F.col(guess)))).alias(name) for name, guess in guesses.items())
+    quality = predicted.agg(F.count("*").alias("scored_rows"), *errors).first()
+    report_quality(debits.sparkSession, model_path, **quality.asDict())
     return predicted.drop("median_amount")
 
 

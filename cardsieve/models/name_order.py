@@ -51,7 +51,8 @@ def repair_name_order(accounts: DataFrame, valid_lines: DataFrame) -> DataFrame:
 def _word_evidence(records: DataFrame, latest: DataFrame) -> DataFrame:
     """Per account, the log odds that the other accounts' use of its words gives to a swap."""
     is_given_name = F.col("is_first") != (F.col("email_says") > 0)
-    own = materialize(_clues(records).groupBy(*ACCOUNT_KEY, "clue").agg(F.avg(is_given_name.cast("int")).alias("own_vote")))
+    own_vote = F.avg(is_given_name.cast("int")).alias("own_vote")
+    own = materialize(_clues(records).groupBy(*ACCOUNT_KEY, "clue").agg(own_vote))
     votes = own.groupBy("clue").agg(F.sum("own_vote").alias("given_votes"), F.count("*").alias("voters"))
     as_given = F.col("given_votes") - F.col("own_vote")
     as_family = F.col("voters") - 1 - as_given
@@ -79,7 +80,8 @@ def _email_verdict() -> Column:
     mailbox = F.translate(F.lower(F.trim("email_address")), "._-", "")
 
     def spells(given: Column, family: Column) -> Column:
-        found = mailbox.startswith(F.concat(F.left(given, F.lit(1)), family)) | mailbox.startswith(F.concat(given, family))
+        initial = F.left(given, F.lit(1))
+        found = mailbox.startswith(F.concat(initial, family)) | mailbox.startswith(F.concat(given, family))
         return F.when(found, 1).otherwise(0)
 
     return spells(second, first) - spells(first, second)

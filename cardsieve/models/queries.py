@@ -27,7 +27,8 @@ def fraud_scores(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTO
 def alert_triage_scores(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """The rule alerts from `cutoff` on, ordered so that investigators see the likeliest fraud first."""
     data = Dataset(spark, data_dir)
-    return fraud.triage_scores(data.transactions, data.accounts, data.disputes, cutoff, new_folder(spark, "triage-model"))
+    model_path = new_folder(spark, "triage-model")
+    return fraud.triage_scores(data.transactions, data.accounts, data.disputes, cutoff, model_path)
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def account_segments(screened: DataFrame, model_path: str, segments: int = 8) ->
     values = accounts.unpivot([], FEATURES, "feature", "value")
     spreads = values.groupBy("feature").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation"))
     stored = publish(spreads, f"{model_path}/scaling").collect()
-    varying = {row.feature: (F.col(row.feature) - row.mean) / row.deviation for row in stored if row.deviation > _NO_SPREAD}
+    varying = {name: (F.col(name) - mean) / deviation for name, mean, deviation in stored if deviation > _NO_SPREAD}
     if not varying:
         return accounts.withColumn("segment", F.lit(0))
     scaled = [varying.get(name, F.lit(0.0)) for name in FEATURES]

@@ -29,7 +29,9 @@ def identifiers(accounts: DataFrame) -> DataFrame:
 def shared_identifiers(accounts: DataFrame) -> DataFrame:
     """Each identifier that an account shares, shown only as its kind, its lowest holder and its number of holders."""
     held = identifiers(accounts)
-    groups = held.groupBy("kind", "value").agg(F.min("account_number").alias("group_id"), F.count("*").alias("group_size"))
+    groups = held.groupBy("kind", "value").agg(
+        F.min("account_number").alias("group_id"), F.count("*").alias("group_size")
+    )
     return lookup(held, groups.where(F.col("group_size") > 1), ["kind", "value"]).drop("value")
 
 

@@ -25,7 +25,8 @@ def risk_propagation(transactions: DataFrame, disputes: DataFrame, steps: int =
 def dense_core(flagged: DataFrame, min_degree: int = 3) -> DataFrame:
     """The largest set of accounts and merchants in which each has alerts with at least `min_degree` others."""
     core = bipartite.core_edges(_payments(flagged).distinct(), min_degree)
-    return _as_nodes({side: bipartite.degrees(core, side) for side in NODE_TYPES}).withColumnRenamed("degree", "core_degree")
+    members = _as_nodes({side: bipartite.degrees(core, side) for side in NODE_TYPES})
+    return members.withColumnRenamed("degree", "core_degree")
 
 
 def alert_communities(flagged: DataFrame) -> DataFrame:
@@ -38,7 +39,9 @@ def alert_communities(flagged: DataFrame) -> DataFrame:
     edges = bipartite.communities(_payments(flagged).groupBy(*NODE_TYPES).agg(F.count("*").alias("weight")))
     inside = F.when(F.col("left_community") == F.col("right_community"), F.col("weight")).otherwise(0)
     counts = [F.sum("weight").alias("alert_count"), F.sum(inside).alias("inside_alerts")]
-    nodes = _as_nodes({side: edges.groupBy(side, F.col(f"{side}_community").alias("label")).agg(*counts) for side in NODE_TYPES})
+    nodes = _as_nodes(
+        {side: edges.groupBy(side, F.col(f"{side}_community").alias("label")).agg(*counts) for side in NODE_TYPES}
+    )
     is_account = F.col("node_type") == NODE_TYPES["left"]
     groups = nodes.groupBy("label").agg(
         F.min(F.when(is_account, F.col("node_id").try_cast("long"))).alias("community_id"),
@@ -49,7 +52,9 @@ def alert_communities(flagged: DataFrame) -> DataFrame:
     return lookup(nodes, groups, ["label"]).drop("label")
 
 
-def similar_spending(transactions: DataFrame, threshold: Fraction = Fraction(7, 10), min_merchants: int = 5) -> DataFrame:
+def similar_spending(
+    transactions: DataFrame, threshold: Fraction = Fraction(7, 10), min_merchants: int = 5
+) -> DataFrame:
     """All pairs of accounts whose debits go to nearly the same merchants, as when one party operates both."""
     visits = _payments(transactions.where(is_debit())).toDF("set", "item")
     return similar_sets(visits, threshold, min_merchants).toDF("account_a", "account_b", "shared_count", "similarity")

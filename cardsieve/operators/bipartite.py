@@ -108,7 +108,8 @@ def _move_nodes(edges: DataFrame, side: str, other: str, total: int) -> DataFram
     volumes = edges.groupBy(community).agg(F.sum("weight").alias("volume"))
     loss = F.col(f"{side}_weight") * (F.col("volume") / total) - F.col("pull")
     choice = F.min_by("community", F.struct(loss, "community")).alias(f"{side}_community")
-    return lookup(edges.drop(f"{side}_community"), lookup(pull, volumes, ["community"]).groupBy(side).agg(choice), [side])
+    choices = lookup(pull, volumes, ["community"]).groupBy(side).agg(choice)
+    return lookup(edges.drop(f"{side}_community"), choices, [side])
 
 
 def _merge_communities(edges: DataFrame, total: int) -> DataFrame:
@@ -123,7 +124,8 @@ def _merge_communities(edges: DataFrame, total: int) -> DataFrame:
     expected = (F.col("own_left") * F.col("partner_right") + F.col("partner_left") * F.col("own_right")) / total
     loss = expected - F.col("weight")
     wishes = pairs.where(loss < 0).groupBy(own).agg(F.min_by(partner, F.struct(loss, partner)).alias("partner"))
-    couples = wishes.groupBy(F.greatest(own, partner).alias("absorbed"), F.least(own, partner).alias("survivor")).count()
+    couple = [F.greatest(own, partner).alias("absorbed"), F.least(own, partner).alias("survivor")]
+    couples = wishes.groupBy(*couple).count()
     mergers = materialize(couples.where(F.col("count") == 2).drop("count"))
     for label in ("left_community", "right_community"):
         edges = lookup(edges, mergers.withColumnRenamed("absorbed", label), [label], "left")

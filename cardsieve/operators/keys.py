@@ -53,7 +53,8 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version:
     """
     values = F.struct(*(name for name in stored.columns if name not in keys))
     old, new = F.col("_old"), F.col("_new")
-    both = stored.select(*keys, values.alias("_old")).join(incoming.select(*keys, values.alias("_new")), list(keys), "full")
+    offered = incoming.select(*keys, values.alias("_new"))
+    both = stored.select(*keys, values.alias("_old")).join(offered, list(keys), "full")
     kept = F.coalesce(new, old)
     if version:
         old_version, new_version = (F.struct(*(side[name].alias(name) for name in version)) for side in (old, new))

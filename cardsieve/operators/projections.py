@@ -14,4 +14,5 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     pushes nothing through a generator, so the columns are passed through one that emits a single row.
     """
     computed = rows.withColumns(dict(columns))
-    return computed.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(F.struct(*columns))))
+    untouched = [name for name in rows.columns if name not in columns]
+    return computed.select(*untouched, F.inline(F.array(F.struct(*columns))))

@@ -60,7 +60,9 @@ def _candidates(members: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     ranked = OrderedGroups.of(items, ["set"], ["users", "item"]).add(position=running_count()).rows
     size, rest = F.col("size"), F.col("rest")
     starts = materialize(
-        ranked.select("item", "set", size, "bitmap", (size - F.col("position") + 1).alias("rest")).where(rest * q >= size * p)
+        ranked.withColumn("rest", size - F.col("position") + 1)
+        .where(rest * q >= size * p)
+        .select("item", "set", size, "bitmap", rest)
     )
 
     def as_side(rows: DataFrame, side: str) -> DataFrame:

@@ -21,7 +21,8 @@ from cardsieve.sources.warehouse import Warehouse
 def screen_feeds_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job, from the delivered files of both feeds to the lines of both reports."""
     data = Dataset(spark, data_dir)
-    warehouse = screen_feeds(spark, restored(data.transaction_feed), restored(data.account_feed), new_folder(spark, "output"))
+    transaction_files, account_files = restored(data.transaction_feed), restored(data.account_feed)
+    warehouse = screen_feeds(spark, transaction_files, account_files, new_folder(spark, "output"))
     return read_reports(spark, [warehouse.report_path(rule) for rule in REPORT_TITLES])
 
 

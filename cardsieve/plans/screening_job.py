@@ -6,7 +6,13 @@ from cardsieve.functions.moments import Factor, as_ratio
 from cardsieve.loading.feeds import ACCOUNT_FEED, TRANSACTION_FEED
 from cardsieve.loading.loads import load_feed
 from cardsieve.rules.baselines import DEFAULT_FACTOR
-from cardsieve.rules.screening import AMOUNT_RULE, LOCATION_RULE, amount_outliers, location_mismatches, write_alert_report
+from cardsieve.rules.screening import (
+    AMOUNT_RULE,
+    LOCATION_RULE,
+    amount_outliers,
+    location_mismatches,
+    write_alert_report,
+)
 from cardsieve.sources import files
 from cardsieve.sources.reports import preview_report
 from cardsieve.sources.scratch import materialize

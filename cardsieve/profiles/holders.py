@@ -8,7 +8,13 @@ from cardsieve.operators.joins import lookup
 from cardsieve.schemas import ACCOUNT_KEY
 
 # Each standard column and the raw one that it comes from.
-SOURCES = {"state_code": "state", "zip5": "zip", "birth_date": "dob", "email": "email_address", "mobile": "mobile_number"}
+SOURCES = {
+    "state_code": "state",
+    "zip5": "zip",
+    "birth_date": "dob",
+    "email": "email_address",
+    "mobile": "mobile_number",
+}
 
 
 def standardize_details(accounts: DataFrame, states: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ MERCHANT_KEY = ["merchant_number"]
 def usual_details(transactions: DataFrame) -> DataFrame:
     """Each merchant's most frequent name, state and category, each chosen on its own, and its number of names."""
     upper_cased = [F.upper(name).alias(name) for name in ("merchant_name", "merchant_state")]
-    counts = materialize(transactions.where(has_merchant()).groupBy(*MERCHANT_KEY, *upper_cased, "merchant_category").count())
+    details = transactions.where(has_merchant()).groupBy(*MERCHANT_KEY, *upper_cased, "merchant_category")
+    counts = materialize(details.count())
     names, states, categories = (
         most_frequent(counts, MERCHANT_KEY, detail, "count")
         for detail in ("merchant_name", "merchant_state", "merchant_category")

@@ -49,7 +49,9 @@ def threshold_sweep(
     ratios = {factor: as_ratio(factor) for factor in factors}
     settings = F.array(
         *(
-            F.struct(F.lit(factor).alias("factor"), F.lit(ratio.numerator).alias("p"), F.lit(ratio.denominator).alias("q"))
+            F.struct(
+                F.lit(factor).alias("factor"), F.lit(ratio.numerator).alias("p"), F.lit(ratio.denominator).alias("q")
+            )
             for factor, ratio in ratios.items()
         )
     )
@@ -74,7 +76,9 @@ def threshold_sweep(
 def blind_spots(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """The active accounts that a rule silently passes over, once per reason, with the money at stake."""
     activity = transactions.groupBy(*ACCOUNT_KEY).agg(
-        F.count("*").alias("transaction_count"), amount_total().alias("total_amount"), F.count_if(is_debit()).alias("debits")
+        F.count("*").alias("transaction_count"),
+        amount_total().alias("total_amount"),
+        F.count_if(is_debit()).alias("debits"),
     )
     known = accounts.select(*ACCOUNT_KEY, F.isnotnull("state").alias("has_state"))
     reasons = F.array(

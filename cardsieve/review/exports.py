@@ -48,7 +48,9 @@ def audit_sample(screened: DataFrame, size: int = 50) -> DataFrame:
     Those with the lowest SHA-256 of "account:number" are drawn, so an auditor can repeat the draw.
     """
     amount, location = map(F.col, VERDICTS)
-    outcome = F.when(amount & location, "both").when(amount, AMOUNT_RULE).when(location, LOCATION_RULE).otherwise("none")
+    outcome = (
+        F.when(amount & location, "both").when(amount, AMOUNT_RULE).when(location, LOCATION_RULE).otherwise("none")
+    )
     stratum = ["outcome", "post_month"]
     population = materialize(screened.select(*TRANSACTION_KEY, outcome.alias("outcome"), post_month()))
     tickets = population.withColumn("ticket", F.sha2(F.concat_ws(":", *TRANSACTION_KEY), 256))

@@ -42,7 +42,8 @@ def merchant_alert_rates(screened: DataFrame) -> DataFrame:
         )
         .withColumn("alert_rate", F.col("flagged_count") / F.col("transaction_count"))
     )
-    return with_rank(materialize(merchants), "risk_rank", [-F.col("alert_rate"), -F.col("flagged_count"), "merchant_number"])
+    riskiest_first = [-F.col("alert_rate"), -F.col("flagged_count"), "merchant_number"]
+    return with_rank(materialize(merchants), "risk_rank", riskiest_first)
 
 
 def alert_cube(screened: DataFrame) -> DataFrame:
@@ -54,7 +55,10 @@ def alert_cube(screened: DataFrame) -> DataFrame:
     counts = ["transaction_count", "amount_alerts", "location_alerts"]
     # The cube copies each of its input rows eight times, so it starts from the finest cells.
     cells = screened.groupBy(
-        post_month(), F.upper("home_state").alias("home_state"), "merchant_category", _account_if_flagged().alias("account")
+        post_month(),
+        F.upper("home_state").alias("home_state"),
+        "merchant_category",
+        _account_if_flagged().alias("account"),
     ).agg(F.count("*").alias("transaction_count"), *alert_counts(), amount_total(is_flagged()).alias("flagged_total"))
     cube = cells.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"),

@@ -15,7 +15,7 @@ from cardsieve.sources.scratch import materialize
 
 
 def combined_alerts(flagged: DataFrame) -> DataFrame:
-    """Each flagged transaction with the rules that fired and, for an amount alert, its signed distance in deviations."""
+    """Each flagged transaction with the rules that fired and, for an amount alert, its distance in deviations."""
     return flagged.select(
         *TRANSACTION_KEY,
         "name",

@@ -61,7 +61,9 @@ def robust_outliers(transactions: DataFrame, factor: Factor = 5) -> DataFrame:
     )
 
 
-def peer_outliers(transactions: DataFrame, factor: Factor = DEFAULT_FACTOR, max_history: int = SHORT_HISTORY) -> DataFrame:
+def peer_outliers(
+    transactions: DataFrame, factor: Factor = DEFAULT_FACTOR, max_history: int = SHORT_HISTORY
+) -> DataFrame:
     """Test the debits of accounts with a short history against all debits in the same merchant category."""
     debits = transactions.where(is_debit())
     short = debits.groupBy(*ACCOUNT_KEY).count().where(F.col("count") <= max_history)

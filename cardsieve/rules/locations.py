@@ -79,7 +79,9 @@ def stale_home_states(
     )
 
 
-def rapid_state_changes(transactions: DataFrame, states: DataFrame, within: timedelta = timedelta(hours=1)) -> DataFrame:
+def rapid_state_changes(
+    transactions: DataFrame, states: DataFrame, within: timedelta = timedelta(hours=1)
+) -> DataFrame:
     """Impossible travel: consecutive debits, close in time, in real states that share no border."""
     debits = transactions.where(is_debit() & is_timed())
     placed = debits.select(*ACCOUNT_KEY, *TIME_ORDER, F.upper("merchant_state").alias("state"))

@@ -120,7 +120,8 @@ def takeover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusually large debits in the week after an account's e-mail address or phone number changed."""
     data = Dataset(spark, data_dir)
     changes = contact_changes(data.accounts, ACCOUNT_FEED.check(data.account_feed).valid())
-    return behaviour.takeover_alerts(data.transactions, TRANSACTION_FEED.check(data.transaction_feed).table_rows(), changes)
+    delivered = TRANSACTION_FEED.check(data.transaction_feed).table_rows()
+    return behaviour.takeover_alerts(data.transactions, delivered, changes)
 
 
 def merchant_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,10 @@ def monthly_reach_sketches(transactions: DataFrame) -> DataFrame:
         .groupBy("merchant_number", F.year(time).alias("year"), F.month(time).alias("month"), "account_number")
         .count()
         .groupBy("merchant_number", F.format_string("%04d-%02d", "year", "month").alias("period"))
-        .agg(F.sum("count").alias("transaction_count"), F.hll_sketch_agg("account_number", REACH_PRECISION).alias("accounts"))
+        .agg(
+            F.sum("count").alias("transaction_count"),
+            F.hll_sketch_agg("account_number", REACH_PRECISION).alias("accounts"),
+        )
     )
 
 

@@ -19,7 +19,8 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_merchant_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many accounts used each merchant per month and overall, from stored monthly sketches."""
-    monthly = publish(estimates.monthly_reach_sketches(Dataset(spark, data_dir).transactions), new_folder(spark, "reach"))
+    sketches = estimates.monthly_reach_sketches(Dataset(spark, data_dir).transactions)
+    monthly = publish(sketches, new_folder(spark, "reach"))
     return estimates.reach_estimates(monthly.unionByName(estimates.merged_reach_sketches(monthly, "all")))
 
 

@@ -28,7 +28,11 @@ def fixed_width_line(cells: Sequence[Column], width: int = CELL_WIDTH) -> Column
 
 
 def write_report(
-    rows: DataFrame, path: str, titles: Sequence[str] | None = None, mode: ReportMode = "replace", width: int = CELL_WIDTH
+    rows: DataFrame,
+    path: str,
+    titles: Sequence[str] | None = None,
+    mode: ReportMode = "replace",
+    width: int = CELL_WIDTH,
 ) -> None:
     """Write `rows`, in the order they have, below one line of `titles`, which default to the column names.
 
@@ -49,7 +53,8 @@ def write_report(
         earlier = sum(name.startswith("appended-") for name in present)
         lines.write.text(f"{path}/appended-{earlier + 1:05d}")
     else:
-        title = spark.range(1, numPartitions=1).select(fixed_width_line([F.lit(text) for text in titles], width).alias("line"))
+        title_line = fixed_width_line([F.lit(text) for text in titles], width)
+        title = spark.range(1, numPartitions=1).select(title_line.alias("line"))
         title.union(lines).write.mode("overwrite").text(path)
 
 

@@ -15,7 +15,7 @@ from cardsieve.streaming.job import StreamJob
 
 @dataclass
 class AccountUpsert(StreamJob):
-    """Keeps each account at its newest valid line. Rows remember their line, so an older file cannot undo a newer one."""
+    """Keeps each account at its newest valid line. Rows remember theirs, so an older file cannot undo a newer one."""
 
     name = "account-upsert"
 

@@ -146,7 +146,8 @@ class DisputeMatches(StreamJob):
             table.replace(self._match(waiting, charges.read()), label)
             return
         earlier = table.read(before=label)
-        waiting = waiting.join(earlier, "dispute_id", "left_anti").union(earlier.where(~F.col("matched")).select(*_DISPUTE))
+        unmatched = earlier.where(~F.col("matched")).select(*_DISPUTE)
+        waiting = waiting.join(earlier, "dispute_id", "left_anti").union(unmatched)
         table.replace(earlier.where("matched").unionByName(self._match(waiting, charges.read())), label)
 
     def result(self) -> DataFrame:

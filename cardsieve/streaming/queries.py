@@ -62,7 +62,8 @@ def stream_dispute_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dispute with whether it contests a transaction of the 60 days before it."""
     data = Dataset(spark, data_dir)
     job = DisputeMatches(Warehouse.temporary(spark), new_folder(spark, "landing"))
-    for transactions, disputes in zip(_by_posting(data.transactions), in_waves(data.disputes, F.col("dispute_id")), strict=True):
+    waves = zip(_by_posting(data.transactions), in_waves(data.disputes, F.col("dispute_id")), strict=True)
+    for transactions, disputes in waves:
         land_rows(transactions, job.transactions_folder)
         land_rows(disputes, job.disputes_folder)
         job.catch_up()

@@ -131,4 +131,5 @@ class LateTransactions(TransactionIngest):
             files = files.unionByName(earlier_days.agg(F.max("newest").alias("newest")), allowMissingColumns=True)
         # The window holds one row per file of the batch, after one for all earlier batches.
         before = Window.orderBy(F.asc_nulls_first("file_id")).rowsBetween(Window.unboundedPreceding, -1)
-        return materialize(files.select("file_id", (F.max("newest").over(before) - F.lit(self.allowance)).alias("cutoff")))
+        cutoff = F.max("newest").over(before) - F.lit(self.allowance)
+        return materialize(files.select("file_id", cutoff.alias("cutoff")))

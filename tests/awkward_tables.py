@@ -18,13 +18,15 @@ HOME_STATES = ["OR", "OR", "OR", "WA", "or", "ÓR", "TX", "", "OR ", " wa ", Non
 MERCHANT_STATES = ["OR"] * 8 + ["WA", "wa", "WÁ", "or", "TX", "HI", "42", "H "]
 MERCHANT_NUMBERS = ["007", "07", "7", "8", "9", "A1", "a1", "B ", "Ü", "", None]
 MERCHANT_NAMES = ["ACME", "Acme", "ZP*ACME", 'A"B\\', "TAB\tBED", "Café🛒", "N" * 40, "", None]
-AMOUNTS = ["10.00"] * 12 + ["0.00", "2.00", "2.01", "1.50", "0.75", "-5.00", "25.00", "60.00", "100.00", "99.99", "1000.00"]
-NAMES = ["Ada Quill", "Quill Ada", "ada  quill ", "Adá Quill", "Ada Quil", "AdaQuill", "Quill Eda", "Bo Li Wu", " ", "", None]
+AMOUNTS = ["10.00"] * 12 + "0.00 2.00 2.01 1.50 0.75 -5.00 25.00 60.00 100.00 99.99 1000.00".split()
+LOOKALIKE_NAMES = ["Ada Quill", "Quill Ada", "ada  quill ", "Adá Quill", "Ada Quil", "AdaQuill", "Quill Eda"]
+NAMES = [*LOOKALIKE_NAMES, "Bo Li Wu", " ", "", None]
 
 # The first anchor lies in the hour that New York skips when daylight saving starts.
 ANCHOR_DAYS = [0, 0, 3, 27, 28, 30, 60, 90, 91, 120, 121, 180]
 ANCHORS = [datetime(2024, 3, 10, 2) + timedelta(days=days) for days in ANCHOR_DAYS]
-OFFSETS = [timedelta(seconds=seconds) for seconds in (0, 0, 0.5, 120, 240.5, 600, 1200, 1800.5, 3600, 3600.5, 14400, 86400)]
+OFFSET_SECONDS = [0, 0, 0.5, 120, 240.5, 600, 1200, 1800.5, 3600, 3600.5, 14400, 86400]
+OFFSETS = [timedelta(seconds=seconds) for seconds in OFFSET_SECONDS]
 
 BROKEN_TRANSACTION_FIELDS = {
     "account": ["", "7O", "1.0", "9" * 19, " +008 ", "\t8", "٨"],
@@ -107,7 +109,9 @@ def _account(dice: random.Random, number: int) -> dict:
         "zip": dice.choice(["9730", "97301", " 97301-0042", "9730-0042", "none", "", None]),
         "dob": dice.choice(["1/1/1900"] * 4 + ["02/29/1980", "2/29/1981", "1/2/80", "1/1/0000", " 1/1/0001", "", None]),
         "ssn": dice.choice([f"000-00-00{shared()}", f"0000000{shared()}", f"{shared()}", "n/a", None]),
-        "email_address": dice.choice([f"u{shared()}@mail.example", f" U{shared()}@Mail.Example", f"{number}@b@C", "", None]),
+        "email_address": dice.choice(
+            [f"u{shared()}@mail.example", f" U{shared()}@Mail.Example", f"{number}@b@C", "", None]
+        ),
         "mobile_number": dice.choice([f"(555) 010-00{shared()}", f"55501000{shared()}", f"1{shared()}", "", None]),
     }
 
@@ -147,7 +151,9 @@ def _feed(dice: random.Random, make_line, lines_per_file: int) -> list[dict]:
         for number in range(1, 2 if file_id == 12 else lines_per_file):
             line = dice.choice([make_line(dice, received_at)] * 30 + ["", "  ", "\t", "header"])
             if dice.random() > 0.03 and (file_id, number) != (9, 1):
-                rows.append({"file_id": file_id, "line_number": number, "received_at": received_at, "line": line + ending})
+                rows.append(
+                    {"file_id": file_id, "line_number": number, "received_at": received_at, "line": line + ending}
+                )
     dice.shuffle(rows)
     return rows
 

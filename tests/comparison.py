@@ -27,7 +27,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
     with connect(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
     actual = result.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert all(map(_same, ours.values(), theirs.values())), f"{ours} is not {theirs}"
@@ -35,7 +35,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
 
 
 def _sorted_rows(table) -> list[dict]:
-    return sorted(table.to_pylist(), key=lambda row: repr([cell for cell in row.values() if not isinstance(cell, float)]))
+    return sorted(
+        table.to_pylist(), key=lambda row: repr([cell for cell in row.values() if not isinstance(cell, float)])
+    )
 
 
 def _same(ours, theirs) -> bool:

@@ -37,7 +37,8 @@ AWAY = "INN SPOKANE WA"
 def feeds(tmp_path) -> tuple[str, str]:
     lines = [transaction_line(number=number) for number in range(5, 10)]
     lines += [transaction_line(number=10, amount="1070-", descriptor=AWAY), transaction_line(2, 1, descriptor=AWAY)]
-    return deliver(tmp_path / "transactions.csv", lines, "\r\n"), deliver(tmp_path / "account_info.csv", [account_line()])
+    transaction_file = deliver(tmp_path / "transactions.csv", lines, "\r\n")
+    return transaction_file, deliver(tmp_path / "accounts.csv", [account_line()])
 
 
 def report_cells(folder: Path) -> list[list[str]]:
@@ -84,23 +85,29 @@ def test_an_invalid_statement_leaves_the_report_as_it_was(spark, tmp_path):
 def test_commands_follow_each_other_in_one_warehouse(spark, tmp_path, feeds, awkward_dir, capsys):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     place = ["--warehouse", warehouse.folder]
-    (tmp_path / "count.sql").write_text("SELECT count(*), max(state) FROM transactions JOIN account_info USING (account_number)")
+    (tmp_path / "count.sql").write_text(
+        "SELECT count(*), max(state) FROM transactions JOIN account_info USING (account_number)"
+    )
+    first_night = deliver(tmp_path / "day_1.csv", [transaction_line(1, 11, descriptor=AWAY)])
     deliver(tmp_path / "landing" / "day_2.csv", [transaction_line(number=12)])
     database = Database.from_session(spark)
 
     main(["screen", "--transactions", feeds[0], "--accounts", feeds[1], *place])
-    main(["nightly", "--transactions", deliver(tmp_path / "day_1.csv", [transaction_line(1, 11, descriptor=AWAY)]), *place])
+    main(["nightly", "--transactions", first_night, *place])
     main(["stream", "ingest", "--landing", str(tmp_path / "landing"), *place])
     main(["merge-accounts", "--accounts", deliver(tmp_path / "moves.csv", [account_line(state="WA")]), *place])
     main(["rescreen", "--label", "today", "--factor", "9", *place])
-    main(["sql", str(tmp_path / "count.sql"), "--report", "count", "--titles", "Rows", "Home", "--preview", "1", *place])
+    main(
+        ["sql", str(tmp_path / "count.sql"), "--report", "count", "--titles", "Rows", "Home", "--preview", "1", *place]
+    )
     with settings(spark, {f"{SETTINGS_PREFIX}url": database.url}):
         main(["database", "--factor", "9", *place])
     main(["query", "threshold_sweep", "--data", awkward_dir, "--output", str(tmp_path / "sweep")])
 
     assert capsys.readouterr().out.split() == ["Rows", "Home", "8", "WA"]
     assert values(warehouse.append_table(nightly.ALERTS_TABLE).read(), *ALERT_KEY) == [("location", 1, 11)]
-    for alerts in (warehouse.snapshot_table(merges.ALERTS_TABLE).read(), database.read(spark, database_job.ALERTS_TABLE, ALERT_KEY)):
+    in_database = database.read(spark, database_job.ALERTS_TABLE, ALERT_KEY)
+    for alerts in (warehouse.snapshot_table(merges.ALERTS_TABLE).read(), in_database):
         assert values(alerts, "tran_number") == [5, 6, 7, 8, 9, 12]
     assert spark.read.parquet(str(tmp_path / "sweep")).count() == 6
 
@@ -115,7 +122,9 @@ def test_nightly_alerts_do_not_depend_on_how_files_are_grouped_or_where_a_run_st
         checked = TRANSACTION_FEED.check(archive(spark, {file_id: files[file_id] for file_id in file_ids}))
         return values(nightly.screen_deliveries(warehouse, checked), "rule", "tran_number", "file_id")
 
-    steady, troubled = (Warehouse.temporary(spark, transactions(spark, [debit(10)]), accounts(spark, 1)) for _ in range(2))
+    steady, troubled = (
+        Warehouse.temporary(spark, transactions(spark, [debit(10)]), accounts(spark, 1)) for _ in range(2)
+    )
     run(steady, 1)
     with stopping_before("transactions"):
         run(troubled, 1)
@@ -138,12 +147,16 @@ def test_a_correction_moves_a_row_and_leaves_other_months_untouched(spark):
     history = [debit(post_date=date(2023, 1, 5)), debit(post_date=date(2023, 2, 5)), debit(post_date=None)]
     warehouse = Warehouse.temporary(spark)
     table = merges.monthly_transactions(warehouse, transactions(spark, history))
-    checked = TRANSACTION_FEED.check(archive(spark, {1: [transaction_line(number=number) for number in (2, 3, 4, "x")]}))
+    checked = TRANSACTION_FEED.check(
+        archive(spark, {1: [transaction_line(number=number) for number in (2, 3, 4, "x")]})
+    )
     with stopping_before(merges.MONTHLY_TABLE):
         merges.merge_corrections(warehouse, table, checked)
 
     merged = merges.merge_corrections(warehouse, table, checked)
-    assert values(merged, "tran_number", "action") == [(1, "unchanged"), (2, "updated"), (3, "updated"), (4, "inserted")]
+    actions = dict(values(merged, "tran_number", "action"))
+    assert actions == {1: "unchanged", 2: "updated", 3: "updated", 4: "inserted"}
+    assert merged.count() == 4
     assert values(table.read()) == values(merged.drop("action"))
     files = sorted(table.read().inputFiles())
     assert {path.split("/")[-2] for path in files if "-initial/" in path} == {"post_month=2023-01-01"}
@@ -154,7 +167,9 @@ def test_a_correction_moves_a_row_and_leaves_other_months_untouched(spark):
 
 
 def test_alerts_are_cleared_and_raised_again_as_a_holder_moves(spark):
-    warehouse = Warehouse.temporary(spark, transactions(spark, [debit(), debit(merchant_state="WA")]), accounts(spark, 1))
+    warehouse = Warehouse.temporary(
+        spark, transactions(spark, [debit(), debit(merchant_state="WA")]), accounts(spark, 1)
+    )
 
     def statuses_after_move(state: str, label: str) -> dict[int, str]:
         merges.merge_accounts(warehouse, ACCOUNT_FEED.check(archive(spark, {1: [account_line(state=state)]})))
@@ -174,6 +189,7 @@ def test_a_resumed_load_loses_and_doubles_nothing(spark, tmp_path, stop):
     deliver(tmp_path / "day 10.csv", [transaction_line(number=1), transaction_line(number=2)])
 
     assert [load.run() for _ in range(3)] == [1, 1, 0]
-    assert values(load.warehouse.transactions.read(), "tran_number", "file_id", "line_number") == [(1, 9, 2), (2, 10, 3)]
+    loaded = load.warehouse.transactions.read()
+    assert values(loaded, "tran_number", "file_id", "line_number") == [(1, 9, 2), (2, 10, 3)]
     refused = load.warehouse.quarantine("transactions").read()
     assert values(refused, "file_id", "line_number", "reason") == [(9, 3, "field_count"), (10, 2, "duplicate_key")]

@@ -12,7 +12,10 @@ from tests.support import frame
 
 CASES = {
     "clean": (fields.clean_field, {"  a  b \r": "a  b", "\ta": "\ta", "\r \r": "", "a\rb": "a\rb"}),
-    "split": (fields.split_fields, {"a,,b,": ["a", "", "b", ""], '"a,b"': ['"a', 'b"'], "a\\,b": ["a\\", "b"], "": [""]}),
+    "split": (
+        fields.split_fields,
+        {"a,,b,": ["a", "", "b", ""], '"a,b"': ['"a', 'b"'], "a\\,b": ["a\\", "b"], "": [""]},
+    ),
     "split on a bar": (lambda line: fields.split_fields(line, "|"), {"a|b,c": ["a", "b,c"]}),
     "time": (
         fields.parse_transaction_time,
@@ -78,7 +81,10 @@ CASES = {
             "X": None,
         },
     ),
-    "name": (fields.extract_merchant_name, {"BIG BOX OR": "BIG", "ACME\t\tSALEM OR": "ACME\t\tSALEM", "ACMEOR": "ACMEOR"}),
+    "name": (
+        fields.extract_merchant_name,
+        {"BIG BOX OR": "BIG", "ACME\t\tSALEM OR": "ACME\t\tSALEM", "ACMEOR": "ACMEOR"},
+    ),
     "int": (
         lambda field: fields.cast_field(field, IntegerType()),
         {"+007": 7, "-2147483648": -(2**31), "2147483648": None, "1.0": None, "\t1": None, "٧": None, "": None},

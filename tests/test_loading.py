@@ -113,5 +113,7 @@ def test_an_append_keeps_stored_rows_and_a_repeat_adds_nothing(spark):
     lines = [transaction_line(number=1, amount="5"), transaction_line(number=2, amount="6")]
     added = [append_transactions(warehouse, TRANSACTION_FEED.check(archive(spark, {day: lines}))) for day in (1, 1, 2)]
     assert added == [1, 0, 0]
-    assert values(warehouse.transactions.read(), "transaction_amount", "post_date") == [(1, None), (6, date(2023, 5, 18))]
+    stored = warehouse.transactions.read()
+    assert values(stored, "transaction_amount", "post_date") == [(1, None), (6, date(2023, 5, 18))]
+    assert values(stored, "file_id", "line_number") == [(None, None), (1, 3)]
     assert values(warehouse.quarantine("transactions").read(), "file_id", "line_number") == [(1, 2), (2, 2), (2, 3)]

@@ -33,7 +33,8 @@ def is_later(column: str = "transaction_datetime", days: int = 0):
 
 
 def keys(data_dir: str, condition: str) -> list[tuple]:
-    return sorted(sql_rows(data_dir, expand("SELECT account_number, tran_number FROM {{screened_transactions}} WHERE ") + condition))
+    statement = expand("SELECT account_number, tran_number FROM {{screened_transactions}} WHERE ") + condition
+    return sorted(sql_rows(data_dir, statement))
 
 
 def area_under_roc(scored, data_dir: str) -> float:
@@ -66,7 +67,8 @@ def test_a_fraud_score_rests_on_no_later_dispute_or_transaction(spark, awkward_d
 def test_without_known_fraud_all_scores_are_equal(spark, awkward_dir, tmp_path):
     data = Dataset(spark, awkward_dir)
     disputes = data.disputes.where(is_later("reported_at"))
-    assert set(values(fraud.fraud_scores(data.transactions, data.accounts, disputes, CUTOFF, str(tmp_path)), "score")) == {0}
+    scores = fraud.fraud_scores(data.transactions, data.accounts, disputes, CUTOFF, str(tmp_path))
+    assert set(values(scores, "score")) == {0}
 
 
 def test_triage_puts_real_fraud_first(spark, sample_dir):
@@ -95,7 +97,12 @@ def test_anomaly_scores_separate_fraud_without_labels(spark, sample_dir):
 def test_each_aspect_raises_the_anomaly_score(spark):
     day = timedelta(days=1)
     usual = [debit(after=number * day) for number in range(50)]
-    odd = [debit(900, after=50 * day), debit(after=51 * day, merchant_state="HI"), debit(after=52.1 * day), debit(after=10 * day)]
+    odd = [
+        debit(900, after=50 * day),
+        debit(after=51 * day, merchant_state="HI"),
+        debit(after=52.1 * day),
+        debit(after=10 * day),
+    ]
     scores = dict(values(anomaly_scores(transactions(spark, usual + odd), accounts(spark, 1)), "tran_number", "score"))
     assert min(scores[number] for number in range(51, 55)) > max(scores[number] for number in range(1, 51))
 
@@ -128,7 +135,9 @@ def test_identical_accounts_share_a_segment(spark, tmp_path):
 def test_expected_amounts_beat_the_median(spark, sample_dir, tmp_path):
     predicted = expected_amounts(Dataset(spark, sample_dir).transactions, CUTOFF, str(tmp_path))
     wanted = "transaction_type = 'debit' AND transaction_amount > 0 AND transaction_datetime"
-    [(median,)] = sql_rows(sample_dir, f"SELECT median(transaction_amount) FROM card_transactions WHERE {wanted} < '{CUTOFF}'")
+    [(median,)] = sql_rows(
+        sample_dir, f"SELECT median(transaction_amount) FROM card_transactions WHERE {wanted} < '{CUTOFF}'"
+    )
     actual, expected = np.array(values(predicted, "transaction_amount", "expected_amount"), dtype=float).T
     error = np.abs(np.log(actual / expected)).mean()
     assert values(predicted, *KEY) == keys(sample_dir, f"{wanted} >= '{CUTOFF}'")
@@ -151,7 +160,9 @@ def test_later_amounts_do_not_influence_expected_ones(spark, awkward_dir, tmp_pa
 
 def test_categories_are_mostly_predicted_right(spark, sample_dir):
     rows = values(queries.merchant_category_model(spark, sample_dir))
-    statement = "SELECT merchant_number, merchant_name, merchant_category FROM {{merchant_directory}} WHERE name_variants > 0"
+    statement = (
+        "SELECT merchant_number, merchant_name, merchant_category FROM {{merchant_directory}} WHERE name_variants > 0"
+    )
     assert [row[:3] for row in rows] == sorted(sql_rows(sample_dir, expand(statement)))
     assert np.mean([recorded == predicted for _, _, recorded, predicted in rows if recorded is not None]) > 0.7
 
@@ -177,7 +188,9 @@ def test_name_order_is_recovered_where_the_email_address_is_hidden(spark, sample
             if row.email_address.lower().startswith(mailbox):
                 truth[row.account_number] = swapped
     blinded = holders.withColumn("email_address", F.when(~F.col("hidden"), F.col("email_address")))
-    found = dict(values(repair_name_order(blinded, ACCOUNT_FEED.check(archive(spark, {})).valid()), "account_number", "swapped"))
+    found = dict(
+        values(repair_name_order(blinded, ACCOUNT_FEED.check(archive(spark, {})).valid()), "account_number", "swapped")
+    )
     mistakes = sum(found[number] != swapped for number, swapped in truth.items())
     assert mistakes < Counter(truth.values())[True] / 2
 
@@ -185,6 +198,9 @@ def test_name_order_is_recovered_where_the_email_address_is_hidden(spark, sample
 def test_name_repair_uses_the_latest_record_and_leaves_odd_names_alone(spark):
     names = ["Ada Quill", "Ada Reed", "Ada Stone", "Bo Quill", "Quill Fleet Services", "", None, "Old Name"]
     holders = accounts(spark, *({"account_number": number, "name": name} for number, name in enumerate(names)))
-    lines = [account_line(7, first="QUILL", last="Ada", email=""), account_line(8, first="Wu", last="Li", email="li.wu@x.example")]
+    lines = [
+        account_line(7, first="QUILL", last="Ada", email=""),
+        account_line(8, first="Wu", last="Li", email="li.wu@x.example"),
+    ]
     repaired = repair_name_order(holders, ACCOUNT_FEED.check(archive(spark, {1: lines})).valid())
     assert values(repaired, "account_number", "ordered_name") == list(enumerate([*names[:7], "Ada QUILL", "Li Wu"]))

@@ -33,9 +33,12 @@ def test_the_nearest_source_is_the_least_of_those_equally_near(spark):
     chain = random.Random(0).sample(range(100), 25)
     sources = {chain[0]: 0, chain[12]: 12}
     expected = [
-        (node, *min((abs(place - start), source) for source, start in sources.items())) for place, node in enumerate(chain)
+        (node, *min((abs(place - start), source) for source, start in sources.items()))
+        for place, node in enumerate(chain)
     ]
-    found = hops_from_sources(links(spark, [*pairwise(chain), (200, 201)]), frame(spark, "node long", [*zip([*sources, 300])]))
+    found = hops_from_sources(
+        links(spark, [*pairwise(chain), (200, 201)]), frame(spark, "node long", [*zip([*sources, 300])])
+    )
     assert values(found) == [*sorted(expected), (300, 0, 300)]
 
 
@@ -54,7 +57,9 @@ def test_communities_recover_planted_groups_that_a_hub_and_stray_alerts_connect(
         for shop in dice.sample(range(6), 4)
     }
     edges |= {(member, "hub"): 1 for member in range(0, 60, 2)} | {(5, "3-1"): 1, (25, "0-2"): 1}
-    found = bipartite.communities(frame(spark, "left long, right string, weight long", [(*k, w) for k, w in edges.items()]))
+    found = bipartite.communities(
+        frame(spark, "left long, right string, weight long", [(*k, w) for k, w in edges.items()])
+    )
     memberships = {(left // 10, community) for left, community in values(found, "left", "left_community")}
     assert len(memberships) == len({community for _, community in memberships}) == 6
 
@@ -84,7 +89,9 @@ def test_similar_sets_are_exactly_those_of_a_pairwise_comparison(spark, threshol
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
         if min(len(x), len(y)) >= 5 and len(x & y) >= threshold * len(x | y)
     ]
-    members = frame(spark, "set long, item long", [(name, item) for name, items in enumerate(sets) for item in items] * 2)
+    members = frame(
+        spark, "set long, item long", [(name, item) for name, items in enumerate(sets) for item in items] * 2
+    )
     assert values(similar_sets(members, threshold, min_size=5)) == expected
 
 
@@ -97,5 +104,7 @@ def test_duplicate_holders_by_hand(spark):
 
 def test_a_birth_date_that_everyone_shares_does_not_pair_everyone_up(spark):
     name = F.concat(F.lit("ada "), F.left(F.md5(F.greatest("id", F.lit(1)).cast("string")), F.lit(16)))
-    holders = spark.range(50_000).select(F.col("id").alias("account_number"), name.alias("name"), F.lit("1/1/1900").alias("dob"))
+    holders = spark.range(50_000).select(
+        F.col("id").alias("account_number"), name.alias("name"), F.lit("1/1/1900").alias("dob")
+    )
     assert values(duplicate_holders(holders)) == [(0, 1, 0, False)]

@@ -24,7 +24,9 @@ SCHEMA = "key int, time timestamp_ntz, id int, value long"
 def rows() -> list[tuple]:
     dice = random.Random(0)
     keys, minutes, amounts = [1] * 6 + [None, None, 2, 3], [0] * 10 + list(range(30)), [None] * 8 + [-1, 2, 7]
-    made = [(dice.choice(keys), NOON + timedelta(minutes=dice.choice(minutes)), n, dice.choice(amounts)) for n in range(400)]
+    made = [
+        (dice.choice(keys), NOON + timedelta(minutes=dice.choice(minutes)), n, dice.choice(amounts)) for n in range(400)
+    ]
     return [*made, (4, NOON, 400, None)]
 
 
@@ -55,7 +57,9 @@ def test_a_group_with_one_time_in_all_rows_is_spread_over_tasks(spark):
     hot = spark.range(20_000).select("id", (F.col("id") * 0).alias("key"), (F.col("id") * 0).alias("time"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         counted = OrderedGroups.of(hot, ["key"], ["time", "id"]).add(place=ordered.running_count()).rows
-        per_task = counted.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("place") == F.col("id") + 1).alias("right"))
+        per_task = counted.groupBy(F.spark_partition_id()).agg(
+            F.count_if(F.col("place") == F.col("id") + 1).alias("right")
+        )
         sizes = values(per_task, "right")
     assert sum(sizes) == 20_000
     assert max(sizes) < 20_000 / 2
@@ -101,7 +105,9 @@ def test_medians(spark):
 
 def test_version_in_force(spark, rows):
     later = NOON + timedelta(minutes=10)
-    versions = frame(spark, "key int, start timestamp_ntz, tag string", [(1, None, "a"), (1, later, None), (2, later, "b")])
+    versions = frame(
+        spark, "key int, start timestamp_ntz, tag string", [(1, None, "a"), (1, later, None), (2, later, "b")]
+    )
     joined = with_version_in_force(frame(spark, SCHEMA, rows), versions, ["key"], ["time", "id"], "start")
     tags = {(1, False): "a", (2, True): "b"}
     assert values(joined, "id", "tag") == [(number, tags.get((key, time >= later))) for key, time, number, _ in rows]

@@ -27,7 +27,9 @@ JOBS = {
     "amount rule": lambda rows, data: screening.amount_outliers(rows, data.accounts),
     "location rule": lambda rows, data: screening.location_mismatches(rows, data.accounts),
     "leave one out": lambda rows, data: amounts.leave_one_out_outliers(rows),
-    "summary": lambda rows, data: account_risk_summary(screening.screen(rows, data.accounts), data.accounts, data.disputes),
+    "summary": lambda rows, data: account_risk_summary(
+        screening.screen(rows, data.accounts), data.accounts, data.disputes
+    ),
     "export": lambda rows, data: masked_alerts(screening.screen(rows, data.accounts), data.accounts, "made-up"),
 }
 

@@ -31,7 +31,9 @@ def test_variants_resolve_to_one_brand_and_lookalikes_stay_apart(spark):
     delivered = [("5", "BIG BOX 12 SALEM ORUS"), ("6", "BIG APPLE BAGELS BEND OR"), ("b", "SQ *JOES CAFE BEND OR")] * 2
     delivered += [("a", 'PAY*"ACMEFUEL"/ORDERS.EXAMPLE 7 BEND 100-555-0142')]
     history = [debit(merchant_number=number, merchant_name=name) for number, names in stored.items() for name in names]
-    brands = resolve_brands(transactions(spark, history), frame(spark, "merchant_number string, descriptor string", delivered))
+    brands = resolve_brands(
+        transactions(spark, history), frame(spark, "merchant_number string, descriptor string", delivered)
+    )
     assert values(brands, "merchant_number", "brand_id", "brand_name", "brand_size") == [
         ("1", "1", "ACMEFUEL", 4),
         ("2", "1", "ACMEFUEL", 4),
@@ -49,7 +51,8 @@ def test_variants_resolve_to_one_brand_and_lookalikes_stay_apart(spark):
 
 def test_established_merchants_keep_their_plain_usual_name_as_brand(spark, sample_dir):
     statement = "SELECT merchant_number, merchant_name FROM {{merchant_directory}} WHERE transaction_count >= 10"
-    plain = {number: name for number, name in sql_rows(sample_dir, expand(statement)) if name.isascii() and name.isalpha()}
+    names = dict(sql_rows(sample_dir, expand(statement)))
+    plain = {number: name for number, name in names.items() if name.isascii() and name.isalpha()}
     brands = dict(values(merchant_brand_resolution(spark, sample_dir), "merchant_number", "brand_name"))
     assert sum(brands[number] == name for number, name in plain.items()) >= 0.99 * len(plain) > 100
 
@@ -61,7 +64,9 @@ def test_details_are_repaired_or_counted_as_bad(spark):
         ("ÓR", "9730-0042", "2/29/81", "a@b@c", "1 555 010 0000"),
         (None, "97301-0042", " ", "", None),
     ]
-    holders = accounts(spark, *({"account_number": n} | dict(zip(raw, row, strict=True)) for n, row in enumerate(details)))
+    holders = accounts(
+        spark, *({"account_number": n} | dict(zip(raw, row, strict=True)) for n, row in enumerate(details))
+    )
     assert values(standardize_details(holders, frame(spark, schemas.STATES, [("OR", None)]))) == [
         (0, "OR", "09730", date(1980, 2, 29), "ada@mail.example", "5550100000", 0),
         (1, None, None, None, None, None, 5),

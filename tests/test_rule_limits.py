@@ -39,7 +39,8 @@ def test_probes_count_from_an_hour_before_a_large_debit(spark):
 
 
 def test_a_deposit_can_wake_an_account(spark):
-    rows = [debit(), deposit(after=90 * DAY), debit(7, after=90 * DAY), debit(after=91 * DAY), debit(after=181 * DAY - TICK)]
+    rows = [debit(), deposit(after=90 * DAY), debit(7, after=90 * DAY)]
+    rows += [debit(after=91 * DAY), debit(after=181 * DAY - TICK)]
     assert values(behaviour.dormant_reactivations(transactions(spark, rows))) == [(1, 2, NOON + 90 * DAY, 90, 1, 7)]
 
 
@@ -53,7 +54,9 @@ def test_travel_is_measured_by_the_wall_clock_across_the_daylight_saving_gap(spa
 
 def test_only_a_transaction_at_home_ends_a_trip(spark):
     states = ["WA", "wá", "HI", "or", "WA", "OR"]
-    rows = transactions(spark, [debit(after=100 * DAY * stop, merchant_state=state) for stop, state in enumerate(states)])
+    rows = transactions(
+        spark, [debit(after=100 * DAY * stop, merchant_state=state) for stop, state in enumerate(states)]
+    )
     trips = locations.out_of_state_trips(rows, accounts(spark, 1))
     assert values(trips, "first_tran_number", "transaction_count", "state_count") == [(1, 3, 2)]
 
@@ -80,4 +83,5 @@ def test_a_takeover_alert_needs_a_real_change_within_the_week(spark):
     assert values(changes) == [(1, NOON + DAY)]
     large = [debit(500, after=after) for after in (DAY - TICK, DAY, 8 * DAY, 8 * DAY + TICK)]
     delivered = transactions(spark, [*large, debit(1, after=DAY)])
-    assert values(behaviour.takeover_alerts(transactions(spark, [debit(10)]), delivered, changes), "tran_number") == [2, 3]
+    alerts = behaviour.takeover_alerts(transactions(spark, [debit(10)]), delivered, changes)
+    assert values(alerts, "tran_number") == [2, 3]

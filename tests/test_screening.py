@@ -38,7 +38,9 @@ def test_location_rule(spark):
     pairs = {("OR", "WA"): True, ("OR", "or"): False, ("ÓR", "OR"): False, ("", "OR"): True, ("OR ", "OR"): True}
     pairs[None, "OR"] = False
     holders = accounts(spark, *({"account_number": number, "state": home} for number, (home, _) in enumerate(pairs)))
-    rows = transactions(spark, [deposit(account=number, merchant_state=state) for number, (_, state) in enumerate(pairs)])
+    rows = transactions(
+        spark, [deposit(account=number, merchant_state=state) for number, (_, state) in enumerate(pairs)]
+    )
     alerts = screening.location_mismatches(rows, holders)
     assert values(alerts, "ExpectedState", "ActualState") == sorted(pair for pair, flagged in pairs.items() if flagged)
     assert values(screening.location_mismatch_amounts(rows, holders), "Merchant") == ["OR", "OR", "WA"]

@@ -21,7 +21,7 @@ def data_dir(request) -> str:
 
 
 def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, data_dir):
-    statement = "SELECT merchant_category, list(transaction_amount ORDER BY transaction_amount) FROM {{filter_debits}} GROUP BY 1"
+    statement = "SELECT merchant_category, list_sort(list(transaction_amount)) FROM {{filter_debits}} GROUP BY 1"
     exact = dict(sql_rows(data_dir, expand(statement)))
     rows = queries.approx_amount_quantiles(spark, data_dir).collect()
     assert {row.merchant_category: row.debit_count for row in rows} == {key: len(own) for key, own in exact.items()}
@@ -41,7 +41,9 @@ def test_reach_is_close_per_month_and_overall(spark, data_dir):
         WHERE month IS NOT NULL AND merchant_number <> ''
         GROUP BY merchant_number, ROLLUP (month)
     """
-    pairs = zip(values(queries.approx_merchant_reach(spark, data_dir)), sorted(sql_rows(data_dir, statement)), strict=True)
+    pairs = zip(
+        values(queries.approx_merchant_reach(spark, data_dir)), sorted(sql_rows(data_dir, statement)), strict=True
+    )
     for (*ours, estimate), (*theirs, exact) in pairs:
         assert ours == theirs
         assert abs(estimate - exact) <= max(0.05 * exact, 2)
@@ -60,7 +62,8 @@ def test_merged_reach_counts_a_returning_account_once(spark):
 
 def assert_heavy(reported: list[tuple], exact: Counter) -> None:
     total = exact.total()
-    assert {name for name, _, _ in reported} >= {name for name, count in exact.items() if count >= 0.005 * total} != set()
+    required = {name for name, count in exact.items() if count >= 0.005 * total}
+    assert {name for name, _, _ in reported} >= required != set()
     for name, estimate, reported_total in reported:
         assert reported_total == total
         assert exact[name] >= 0.004 * total

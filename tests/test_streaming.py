@@ -59,9 +59,11 @@ def test_running_baselines_count_a_replayed_batch_once(warehouse, tmp_path):
 
 def test_the_lateness_cutoff_survives_a_restart(spark, tmp_path):
     job = LateTransactions(Warehouse.temporary(spark), str(tmp_path))
-    deliver(tmp_path / "1.csv", [transaction_line(1, 1, time="09102024 8:00:00"), transaction_line(1, 2, time="09032024 1:00:00")])
+    first = [transaction_line(1, 1, time="09102024 8:00:00"), transaction_line(1, 2, time="09032024 1:00:00")]
+    deliver(tmp_path / "1.csv", first)
     job.catch_up()
-    deliver(tmp_path / "2.csv", [transaction_line(1, 3, time="09032024 8:00:00"), transaction_line(1, 4, time="09032024 7:59:59")])
+    second = [transaction_line(1, 3, time="09032024 8:00:00"), transaction_line(1, 4, time="09032024 7:59:59")]
+    deliver(tmp_path / "2.csv", second)
     with stopping_before("daily_totals"):
         job.catch_up()
     job.catch_up()
@@ -76,12 +78,15 @@ def test_an_older_account_file_never_overwrites_a_newer_one(warehouse, tmp_path)
     deliver(tmp_path / "9.csv", [account_line(1, state="HI"), account_line(3, state="")])
     deliver(tmp_path / "8.csv", [account_line(3, state="TX")])
     job.catch_up()
-    assert values(job.result(), "account_number", "state", "source_file_id") == [(1, "WA", 10), (2, "OR", None), (3, "", 9)]
+    current = values(job.result(), "account_number", "state", "source_file_id")
+    assert current == [(1, "WA", 10), (2, "OR", None), (3, "", 9)]
 
 
 def test_a_late_alert_finds_the_transactions_counted_before_it(spark, warehouse, tmp_path):
     job = LocationAlertWindows(warehouse, str(tmp_path))
-    windows = replay_rows(job, [transactions(spark, [debit(merchant_state="WA", account=9), debit(merchant_state="or")])])
+    windows = replay_rows(
+        job, [transactions(spark, [debit(merchant_state="WA", account=9), debit(merchant_state="or")])]
+    )
     assert windows.isEmpty()
     warehouse.accounts.replace(accounts(spark, {"account_number": 2, "state": "WA"}), "move")
     windows = replay_rows(job, [transactions(spark, [debit(7, account=2)])])
