@@ -12,9 +12,12 @@ from cardsieve.catalog import all_queries
 from cardsieve.functions.moments import as_ratio
 from cardsieve.loading.feeds import ACCOUNT_FEED, TRANSACTION_FEED
 from cardsieve.plans import database_job, merges, sql_reports
-from cardsieve.plans.nightly import screen_deliveries
+from cardsieve.plans.nightly import screen_appended, screen_deliveries
+from cardsieve.plans.resumable_load import ResumableLoad
 from cardsieve.plans.screening_job import screen_feeds
+from cardsieve.review.exports import export_masked_alerts
 from cardsieve.rules.baselines import DEFAULT_FACTOR
+from cardsieve.rules.screening import screen
 from cardsieve.session import create_session
 from cardsieve.sources import scratch
 from cardsieve.sources.database import SETTINGS_PREFIX, Database
@@ -44,6 +47,7 @@ SHARED_OPTIONS = {
     "--warehouse": {"required": True, "help": "the folder that holds the tables and reports"},
     "--transactions": {"required": True, "help": "a transaction file, or a folder of them"},
     "--accounts": {"required": True, "help": "an account file, or a folder of them"},
+    "--landing": {"required": True, "help": "the folder in which files arrive"},
     "--factor": {"type": as_ratio, "default": DEFAULT_FACTOR, "help": "deviations beyond which an amount is flagged"},
     "--preview": {"type": int, "default": 0, "metavar": "ROWS", "help": "print this many rows of each report"},
 }
@@ -75,8 +79,16 @@ def build_parser() -> ArgumentParser:
     add("screen", _screen, "--transactions", "--accounts", "--warehouse", "--factor", "--preview")
     add("nightly", _nightly, "--transactions", "--warehouse", "--factor")
     add("merge-accounts", _merge_accounts, "--accounts", "--warehouse")
+    add("merge-corrections", _merge_corrections, "--transactions", "--warehouse")
     add("database", _database, "--warehouse", "--factor")
 
+    load = add("load", _load, "--landing", "--warehouse", "--factor")
+    load.add_argument("--screen", action="store_true", help="then screen what was added, as the nightly job does")
+
+    export = add("export", _export, "--warehouse", "--factor")
+    export.add_argument("--secret-file", type=Path, required=True, help="a file with the secret behind the pseudonyms")
+    export.add_argument("--output", required=True, help="a new folder for the export")
+
     rescreen = add("rescreen", _rescreen, "--warehouse", "--factor")
     rescreen.add_argument("--label", required=True, help="the name of this run, such as its date")
 
@@ -86,9 +98,8 @@ def build_parser() -> ArgumentParser:
     sql.add_argument("--titles", nargs="+", help="one title per column, instead of the column names")
     sql.add_argument("--append", action="store_true", help="add the rows to the report instead of replacing it")
 
-    stream = add("stream", _stream, "--warehouse")
+    stream = add("stream", _stream, "--landing", "--warehouse")
     stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("--landing", required=True, help="the folder in which files arrive")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often: '5 minutes'")
 
     listing = "\n".join(f"  {name}: {query.__doc__}" for name, query in all_queries().items())
@@ -110,11 +121,25 @@ def _nightly(spark: SparkSession, options: Namespace) -> None:
     screen_deliveries(Warehouse(spark, options.warehouse), checked, options.factor)
 
 
+def _load(spark: SparkSession, options: Namespace) -> None:
+    """Append the transaction files of a landing folder that no earlier run has finished."""
+    warehouse = Warehouse(spark, options.warehouse)
+    ResumableLoad(warehouse, options.landing).run_until_done()
+    if options.screen:
+        screen_appended(warehouse, options.factor)
+
+
 def _merge_accounts(spark: SparkSession, options: Namespace) -> None:
     """Merge newly delivered account files into the stored accounts."""
     merges.merge_accounts(Warehouse(spark, options.warehouse), ACCOUNT_FEED.check_files(spark, options.accounts))
 
 
+def _merge_corrections(spark: SparkSession, options: Namespace) -> None:
+    """Merge new, late and corrected transactions into the table that is divided by posting month."""
+    warehouse, checked = Warehouse(spark, options.warehouse), TRANSACTION_FEED.check_files(spark, options.transactions)
+    merges.merge_corrections(warehouse, merges.monthly_transactions(warehouse, warehouse.transactions.read()), checked)
+
+
 def _rescreen(spark: SparkSession, options: Namespace) -> None:
     """Screen all stored history again and mark each alert as raised, kept or cleared."""
     merges.rescreen(Warehouse(spark, options.warehouse), options.label, options.factor)
@@ -139,6 +164,16 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
         print(preview_report(spark, path, options.preview))
 
 
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Write the alerts on all stored history with pseudonyms in place of personal data, one folder per rule."""
+    warehouse, secret = Warehouse(spark, options.warehouse), options.secret_file.read_text(encoding="utf-8").strip()
+    if not secret:
+        raise SystemExit(f"{options.secret_file} is empty")
+    accounts = warehouse.accounts.read()
+    screened = screen(warehouse.transactions.read(), accounts, options.factor)
+    export_masked_alerts(screened, accounts, secret, options.output)
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Let a streaming job take in the files that have landed, or keep following the folder."""
     job = STREAM_JOBS[options.job](Warehouse(spark, options.warehouse), options.landing)

@@ -11,6 +11,11 @@ def is_debit() -> Column:
     return F.col("transaction_type") == "debit"
 
 
+def is_deposit() -> Column:
+    """True for money that comes in, such as a refund."""
+    return F.col("transaction_type") == "deposit"
+
+
 def is_timed() -> Column:
     """True if the time of the transaction is known."""
     return F.col("transaction_datetime").isNotNull()

@@ -10,6 +10,7 @@ from cardsieve.operators.joins import lookup
 from cardsieve.operators.keys import first_per_key
 from cardsieve.operators.ordered import OrderedGroups, previous
 from cardsieve.schemas import ACCOUNT_KEY, LOAD_ORDER, TOTAL, TRANSACTION_KEY, TRANSACTIONS
+from cardsieve.sources.scratch import materialize
 
 # The amounts at which the bands of the drift measure are cut.
 DRIFT_CUTS = (10, 25, 50, 100, 250, 1000)
@@ -99,6 +100,21 @@ def redelivery_conflicts(transactions: DataFrame, checked: CheckedLines) -> Data
     )
 
 
+def resent_files(checked: CheckedLines) -> DataFrame:
+    """For each file, the earlier files that first delivered some of its keys, and the share of its valid lines."""
+    key = list(checked.feed.key)
+    claims = materialize(checked.valid().select(*key, "file_id"))
+    firsts = claims.groupBy(*key).agg(F.min("file_id").alias("first_file_id"), F.max("file_id").alias("last_file_id"))
+    repeats = (
+        lookup(claims, firsts.where(F.col("first_file_id") < F.col("last_file_id")), key)
+        .where(F.col("first_file_id") < F.col("file_id"))
+        .groupBy("file_id", "first_file_id")
+        .agg(F.count("*").alias("resent_lines"))
+    )
+    sizes = claims.groupBy("file_id").agg(F.count("*").alias("valid_lines"))
+    return lookup(repeats, sizes, ["file_id"]).withColumn("resent_share", F.col("resent_lines") / F.col("valid_lines"))
+
+
 def tran_number_gaps(transactions: DataFrame) -> DataFrame:
     """The ranges of transaction numbers that are missing between an account's lowest and highest."""
     numbers = OrderedGroups.of(transactions.select(*TRANSACTION_KEY), ACCOUNT_KEY, ["tran_number"])

@@ -67,6 +67,11 @@ def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.redelivery_conflicts(data.transactions, TRANSACTION_FEED.check(data.transaction_feed).materialized())
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each transaction file repeats which earlier one, to show a sender what went out twice."""
+    return audits.resent_files(TRANSACTION_FEED.check(Dataset(spark, data_dir).transaction_feed))
+
+
 def tran_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in each account's transaction numbers, which point to lost or rejected rows."""
     return audits.tran_number_gaps(Dataset(spark, data_dir).transactions)

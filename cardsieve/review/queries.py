@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.review import effectiveness, exports, summaries, worklists
+from cardsieve.review import effectiveness, exports, summaries, timeliness, worklists
 from cardsieve.rules.screening import flagged_transactions, screen
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.scratch import new_folder
@@ -61,6 +61,18 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return effectiveness.threshold_sweep(data.transactions, data.accounts, data.disputes)
 
 
+def fraud_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per victim, when the rules first caught the fraud and how much blocking the card then would have saved."""
+    data = Dataset(spark, data_dir)
+    return timeliness.detection_delay(screen(data.transactions, data.accounts, keep_unknown=True), data.disputes)
+
+
+def dispute_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many weeks it takes until a month's fraud has been reported, and so until its labels can be trusted."""
+    data = Dataset(spark, data_dir)
+    return timeliness.dispute_maturity(data.transactions, data.disputes)
+
+
 def screening_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that the two rules silently pass over."""
     data = Dataset(spark, data_dir)

@@ -8,16 +8,26 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import seconds_between
 from cardsieve.functions.moments import Factor
-from cardsieve.functions.transactions import amount_total, cents, has_merchant, is_debit, is_timed
+from cardsieve.functions.transactions import (
+    amount_total,
+    cents,
+    from_cents,
+    has_merchant,
+    is_debit,
+    is_deposit,
+    is_timed,
+)
 from cardsieve.operators.as_of import with_version_in_force
 from cardsieve.operators.joins import lookup
-from cardsieve.operators.ordered import OrderedGroups, latest, previous
+from cardsieve.operators.ordered import OrderedGroups, latest, previous, running_sum
 from cardsieve.operators.trailing import with_trailing_sums
 from cardsieve.rules.baselines import DEFAULT_FACTOR, account_bands
 from cardsieve.rules.screening import is_flagged, screening_profiles, with_verdicts
 from cardsieve.schemas import ACCOUNT_KEY, TIME_ORDER, TOTAL, TRANSACTION_KEY
+from cardsieve.sources.scratch import materialize
 
-CHARGE = ["account_number", "merchant_number", "transaction_amount"]
+CUSTOMER = ["account_number", "merchant_number"]
+CHARGE = [*CUSTOMER, "transaction_amount"]
 
 _ONE_DAY = timedelta(days=1)
 
@@ -39,6 +49,43 @@ def duplicate_charges(transactions: DataFrame, within: timedelta = timedelta(min
     )
 
 
+def split_purchases(transactions: DataFrame, factor: Factor = DEFAULT_FACTOR) -> DataFrame:
+    """An account's debits at one merchant on one day that are unusually large together, although none is alone."""
+    days = (
+        _timed_debits(transactions)
+        .where(has_merchant())
+        .groupBy(*CUSTOMER, F.col("transaction_datetime").cast("date").alias("purchase_date"))
+        .agg(
+            F.count("*").alias("debit_count"),
+            F.max("transaction_amount").alias("largest_amount"),
+            amount_total().alias("total_amount"),
+        )
+        .where(F.col("debit_count") > 1)
+    )
+    highest_usual = from_cents(F.col("band_high"))
+    return (
+        lookup(days, account_bands(transactions, factor), ACCOUNT_KEY)
+        .where((F.col("largest_amount") <= highest_usual) & (F.col("total_amount") > highest_usual))
+        .select(*days.columns)
+    )
+
+
+def unbacked_refunds(transactions: DataFrame) -> DataFrame:
+    """Deposits after which an account has received more from a merchant than it has spent there so far."""
+    amount = F.col("transaction_amount")
+    payments = transactions.where(is_timed() & has_merchant() & (is_debit() | is_deposit()))
+    payments = payments.select(*CUSTOMER, *TIME_ORDER, "transaction_type", amount)
+    refunded = payments.where(is_deposit()).select(*CUSTOMER).distinct()
+    ledger = OrderedGroups.of(materialize(lookup(payments, refunded, CUSTOMER, "left_semi")), CUSTOMER, TIME_ORDER).add(
+        spent_total=running_sum(F.when(is_debit(), amount).otherwise(0)),
+        refunded_total=running_sum(F.when(is_deposit(), amount).otherwise(0)),
+    )
+    spent, received = F.col("spent_total"), F.col("refunded_total")
+    return ledger.rows.where(is_deposit() & (received > spent)).select(
+        *TRANSACTION_KEY, "merchant_number", amount, spent.cast(TOTAL), received.cast(TOTAL)
+    )
+
+
 def velocity_alerts(transactions: DataFrame, min_debits: int = 5) -> DataFrame:
     """Debits that end an hour with at least `min_debits` on their account. Tied debits count each other."""
     sums = {"hour_count": F.lit(1), "hour_total": F.col("transaction_amount")}

@@ -11,6 +11,11 @@ def fraud_keys(disputes: DataFrame) -> DataFrame:
     return _confirmed(disputes).select(*TRANSACTION_KEY).distinct()
 
 
+def fraud_reports(disputes: DataFrame) -> DataFrame:
+    """The key of each transaction confirmed as fraud, with the earliest `reported_at` of the disputes that say so."""
+    return _confirmed(disputes).groupBy(*TRANSACTION_KEY).agg(F.min("reported_at").alias("reported_at"))
+
+
 def fraud_accounts(disputes: DataFrame) -> DataFrame:
     """The number of each account with confirmed fraud, once."""
     return _confirmed(disputes).select(*ACCOUNT_KEY).distinct()

@@ -32,6 +32,20 @@ def mismatches_as_of(transactions: DataFrame, state_history: DataFrame) -> DataF
     )
 
 
+def new_state_alerts(transactions: DataFrame, accounts: DataFrame, memory: timedelta = timedelta(days=90)) -> DataFrame:
+    """The location alerts in a state that the account has not used within `memory`, so that habits stay quiet."""
+    alerts = with_holders(transactions.where(is_timed()), accounts).where(away_from_home())
+    state = F.upper("merchant_state").alias("merchant_state")
+    visits = materialize(alerts.select(*ACCOUNT_KEY, *TIME_ORDER, state, "transaction_amount"))
+    time, last_visit = F.col("transaction_datetime"), F.col("before.transaction_datetime")
+    return (
+        OrderedGroups.of(visits, [*ACCOUNT_KEY, "merchant_state"], TIME_ORDER)
+        .add(before=previous(time))
+        .rows.where(last_visit.isNull() | (time - last_visit > F.lit(memory)))
+        .select(*TRANSACTION_KEY, time, "merchant_state", "transaction_amount", last_visit.alias("last_visit_at"))
+    )
+
+
 def mismatch_grades(transactions: DataFrame, accounts: DataFrame, states: DataFrame) -> DataFrame:
     """Grade each location alert as a bad home state, a bad merchant state, a neighbor or distant."""
     alerts = with_holders(transactions, accounts).where(away_from_home())

@@ -66,6 +66,12 @@ def location_mismatches_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.mismatches_as_of(TRANSACTION_FEED.check(data.transaction_feed).table_rows(), history)
 
 
+def new_state_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location alerts that are an account's first use of a state in 90 days."""
+    data = Dataset(spark, data_dir)
+    return locations.new_state_alerts(data.transactions, data.accounts)
+
+
 def location_mismatch_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location alerts sorted into data errors, shopping across a border and distant use."""
     data = Dataset(spark, data_dir)
@@ -95,6 +101,16 @@ def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.duplicate_charges(Dataset(spark, data_dir).transactions)
 
 
+def split_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusually large purchases that pass the amount rule because they were charged in parts."""
+    return behaviour.split_purchases(Dataset(spark, data_dir).transactions)
+
+
+def unbacked_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deposits from a merchant beyond what the account has spent there, a sign of refund fraud."""
+    return behaviour.unbacked_refunds(Dataset(spark, data_dir).transactions)
+
+
 def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debits made while an account is charged five times or more within an hour."""
     return behaviour.velocity_alerts(Dataset(spark, data_dir).transactions)

@@ -31,10 +31,12 @@ def number_lines(scanned: DataFrame, locate: Callable[[DataFrame], DataFrame]) -
     """
     lines = materialize(scanned.withColumn("scan_position", F.monotonically_increasing_id()))
     splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("line_count"), F.min("scan_position").alias("scan_start"))
+    offset = F.col("first_line") - F.col("scan_start")
+    offsets = materialize(locate(splits).withColumn("offset", offset).drop("line_count", "first_line", "scan_start"))
     return (
-        lines.join(materialize(locate(splits)), _SPLIT)
-        .withColumn("line_number", F.col("first_line") + (F.col("scan_position") - F.col("scan_start")))
-        .drop(*_SPLIT, "line_count", "first_line", "scan_position", "scan_start")
+        lines.join(offsets, _SPLIT)
+        .withColumn("line_number", F.col("scan_position") + F.col("offset"))
+        .drop(*_SPLIT, "scan_position", "offset")
     )
 
 

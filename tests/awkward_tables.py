@@ -8,7 +8,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from tests.support import account_line, transaction_line
+from tests.support import account_line, debit, transaction_line
 
 HOT_ACCOUNT = 7_000_000_001
 KNOWN_ACCOUNTS = [HOT_ACCOUNT, -5, 0, 2**62, *range(8, 44)]
@@ -49,8 +49,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of each table."""
     dice = random.Random(seed)
     history = _transactions(dice)
+    split_purchase = [debit(account=904, tran_number=number) for number in (1, 2)]
     return {
-        "card_transactions": history,
+        "card_transactions": history + split_purchase,
         "account_info": [_account(dice, number) for number in KNOWN_ACCOUNTS],
         "transaction_feed": _feed(dice, _transaction_line, lines_per_file=70),
         "account_feed": _feed(dice, _account_line, lines_per_file=20),

@@ -1,6 +1,7 @@
 """The batch jobs, run again and cut short."""
 
 from datetime import date
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -112,6 +113,26 @@ def test_commands_follow_each_other_in_one_warehouse(spark, tmp_path, feeds, awk
     assert spark.read.parquet(str(tmp_path / "sweep")).count() == 6
 
 
+def test_commands_load_a_landing_folder_merge_corrections_and_export(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.accounts.load_once(lambda: accounts(spark, 1))
+    place = ["--warehouse", warehouse.folder]
+    deliver(tmp_path / "landing" / "day_1.csv", [transaction_line(descriptor=AWAY), transaction_line(number=2)])
+    correction = deliver(tmp_path / "day_2.csv", [transaction_line(number=2, amount="12")])
+    # The secret is made up for the test.
+    (tmp_path / "secret").write_text("made-up\n")
+
+    main(["load", "--landing", str(tmp_path / "landing"), "--screen", *place])
+    main(["merge-corrections", "--transactions", correction, *place])
+    main(["export", "--secret-file", str(tmp_path / "secret"), "--output", str(tmp_path / "export"), *place])
+
+    assert values(warehouse.append_table(nightly.ALERTS_TABLE).read(), *ALERT_KEY) == [("location", 1, 1)]
+    corrected = merges.monthly_transactions(warehouse, warehouse.transactions.read()).read()
+    assert values(corrected, "tran_number", "transaction_amount") == [(1, 10), (2, 12)]
+    exported = spark.read.parquet(str(tmp_path / "export"))
+    assert values(exported, "rule", "account_token") == [("location", sha256(b"made-up:1").hexdigest())]
+
+
 def test_nightly_alerts_do_not_depend_on_how_files_are_grouped_or_where_a_run_stops(spark):
     files = {
         1: [transaction_line(number=2, amount="50+"), transaction_line(number=1, descriptor=AWAY)],

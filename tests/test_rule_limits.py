@@ -5,9 +5,10 @@ from datetime import timedelta
 from cardsieve import schemas
 from cardsieve.loading.feeds import ACCOUNT_FEED
 from cardsieve.profiles.history import contact_changes, state_history
+from cardsieve.review.timeliness import detection_delay, dispute_maturity
 from cardsieve.review.worklists import alert_cases
 from cardsieve.rules import amounts, behaviour, locations
-from cardsieve.rules.screening import flagged_transactions
+from cardsieve.rules.screening import flagged_transactions, screen
 from tests.support import NOON, account_line, accounts, archive, debit, deposit, frame, transactions, values
 
 TICK, MINUTE, HOUR, DAY = timedelta(microseconds=1), timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
@@ -85,3 +86,32 @@ def test_a_takeover_alert_needs_a_real_change_within_the_week(spark):
     delivered = transactions(spark, [*large, debit(1, after=DAY)])
     alerts = behaviour.takeover_alerts(transactions(spark, [debit(10)]), delivered, changes)
     assert values(alerts, "tran_number") == [2, 3]
+
+
+def test_a_state_is_remembered_for_exactly_90_days(spark):
+    visits = [(0 * DAY, "WA"), (90 * DAY, "wa"), (91 * DAY, "HI"), (92 * DAY, "OR"), (180 * DAY + TICK, "WA")]
+    rows = transactions(spark, [debit(after=after, merchant_state=state) for after, state in visits])
+    alerts = locations.new_state_alerts(rows, accounts(spark, 1))
+    assert values(alerts, "tran_number", "last_visit_at") == [(1, None), (3, None), (5, NOON + 90 * DAY)]
+
+
+def test_a_split_purchase_ends_at_midnight_and_with_the_merchant(spark):
+    rows = [debit(), debit(after=12 * HOUR - TICK), debit(after=12 * HOUR), debit(merchant_number="07")]
+    alerts = behaviour.split_purchases(transactions(spark, rows))
+    assert values(alerts) == [(1, "007", NOON.date(), 2, 10, 20)]
+
+
+def test_refunds_may_add_up_to_what_was_spent_before_them(spark):
+    rows = [debit(10), deposit(6), deposit(4), deposit("0.01"), debit(50), deposit(9, merchant_number="07")]
+    alerts = behaviour.unbacked_refunds(transactions(spark, rows))
+    assert values(alerts, "tran_number", "spent_total") == [(4, 10), (6, 0)]
+
+
+def test_only_fraud_after_the_first_alert_was_preventable_and_reports_count_by_whole_weeks(spark):
+    rows = transactions(spark, [debit(1), debit(2, after=HOUR, merchant_state="WA"), debit(4, after=HOUR + TICK)])
+    reported = [(1, 7 * DAY), (1, 30 * DAY), (2, 7 * DAY), (3, -DAY)]
+    reports = [(n, 1, number, NOON + after, "fraud", None) for n, (number, after) in enumerate(reported)]
+    disputes = frame(spark, schemas.DISPUTES, reports)
+    victims = detection_delay(screen(rows, accounts(spark, 1)), disputes)
+    assert values(victims) == [(1, NOON, NOON + HOUR, NOON - DAY, 3, 7, 4)]
+    assert values(dispute_maturity(rows, disputes), "weeks_to_report", "known_share") == [(0, 2 / 3), (1, 1.0)]

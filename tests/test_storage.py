@@ -6,14 +6,15 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardsieve.schemas import TRANSACTION_KEY
 from cardsieve.sources import files, scratch
 from cardsieve.sources.database import SETTINGS_PREFIX, Database
 from cardsieve.sources.reports import preview_report, read_report, write_report
-from cardsieve.sources.tables import AppendTable, PartitionedTable, SnapshotTable
+from cardsieve.sources.tables import AppendTable, PartitionedTable, SnapshotTable, publish
 from tests.support import debit, frame, settings, transactions, values
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -42,6 +43,24 @@ def test_a_label_is_appended_once_and_hides_later_writes(spark, tmp_path):
         table.append(spark.range(1), "../elsewhere")
 
 
+def test_history_is_read_in_place_and_columns_that_it_lacks_are_null(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), StructType.fromDDL("id long, note string"), history=spark.range(2))
+    assert not table.load_once(lambda: spark.range(9))
+    assert not list(tmp_path.iterdir())
+    for label in "ab":
+        table.append(frame(spark, "id long, note string", [(5, label)]), label)
+    assert values(table.read(before="b")) == [(0, None), (1, None), (5, "a")]
+    assert [table.labels_since(known) for known in ([], ["a", "other"], ["b"])] == [["initial", "a", "b"], ["b"], []]
+    assert table.written().isEmpty()
+
+
+def test_publishing_never_replaces_a_folder(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(AnalysisException, match="already exists"):
+        publish(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_a_half_written_table_is_not_taken_for_a_loaded_one(spark, tmp_path):
     unfinished = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unfinished.parquet(f"{tmp_path}/commit=000000001-initial")
