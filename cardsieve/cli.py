@@ -58,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cardsieve").setLevel(logging.INFO)
-    spark = create_session(options.master)
+    spark = create_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
     with scratch.scope(spark):
         options.command(spark, options)
 
@@ -67,6 +67,7 @@ def build_parser() -> ArgumentParser:
     """The parser of all commands. The options that it returns hold the function to call as `command`."""
     parser = ArgumentParser(prog="cardsieve", description="Screen card transactions on Apache Spark.")
     parser.add_argument("--master", help="a Spark master URL, if spark-submit gives none")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Command, *shared: str, **details) -> ArgumentParser:
@@ -80,7 +81,9 @@ def build_parser() -> ArgumentParser:
     add("nightly", _nightly, "--transactions", "--warehouse", "--factor")
     add("merge-accounts", _merge_accounts, "--accounts", "--warehouse")
     add("merge-corrections", _merge_corrections, "--transactions", "--warehouse")
-    add("database", _database, "--warehouse", "--factor")
+
+    database = add("database", _database, "--factor")
+    database.add_argument("--warehouse", help="first copy both tables from this warehouse to the database")
 
     load = add("load", _load, "--landing", "--warehouse", "--factor")
     load.add_argument("--screen", action="store_true", help="then screen what was added, as the nightly job does")
@@ -97,6 +100,7 @@ def build_parser() -> ArgumentParser:
     sql.add_argument("--report", required=True, help="the name of the report to write")
     sql.add_argument("--titles", nargs="+", help="one title per column, instead of the column names")
     sql.add_argument("--append", action="store_true", help="add the rows to the report instead of replacing it")
+    sql.add_argument("--ignore-case", action="store_true", help="compare all texts without regard to case and accents")
 
     stream = add("stream", _stream, "--landing", "--warehouse")
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -146,11 +150,13 @@ def _rescreen(spark: SparkSession, options: Namespace) -> None:
 
 
 def _database(spark: SparkSession, options: Namespace) -> None:
-    """Copy both tables to the database that spark.cardsieve.jdbc.url names, and write the alerts there."""
+    """Screen the tables of the database that spark.cardsieve.jdbc.url names, and write the alerts there."""
     if not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
         raise SystemExit(f"set {SETTINGS_PREFIX}url to the database")
-    warehouse, database = Warehouse(spark, options.warehouse), Database.from_session(spark)
-    database_job.load_database(database, warehouse.transactions.read(), warehouse.accounts.read())
+    database = Database.from_session(spark)
+    if options.warehouse:
+        warehouse = Warehouse(spark, options.warehouse)
+        database_job.load_database(database, warehouse.transactions.read(), warehouse.accounts.read())
     database_job.screen_database(spark, database, options.factor)
 
 
@@ -158,7 +164,7 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run a SQL statement over the stored tables and write its rows as a fixed-width report."""
     warehouse = Warehouse(spark, options.warehouse)
     path, mode = warehouse.report_path(options.report), "append" if options.append else "replace"
-    sql_reports.expose_tables(warehouse.transactions.read(), warehouse.accounts.read())
+    sql_reports.expose_tables(warehouse.transactions.read(), warehouse.accounts.read(), options.ignore_case)
     sql_reports.write_sql_report(spark, options.statement.read_text(encoding="utf-8"), path, options.titles, mode)
     if options.preview:
         print(preview_report(spark, path, options.preview))

@@ -22,17 +22,18 @@ def reconcile_load(checked: CheckedLines, amount_column: str | None = None) -> D
     `loaded_amount` totals `amount_column` over the loaded lines, for comparison with the sender's own total.
     """
     feed, reason = checked.feed, F.col("reason")
+    amount = F.col(amount_column) if amount_column else F.lit(0)
+    lines = materialize(checked.lines.select(*feed.key, *LOAD_ORDER, reason, amount.alias("amount")))
     skipped = is_header() | reason.eqNullSafe(BLANK)
-    delivered = checked.lines.groupBy("file_id").agg(
+    valid = ~skipped & reason.isNull()
+    delivered = lines.groupBy("file_id").agg(
         F.count("*").alias("total_lines"),
         F.count_if(skipped).alias("skipped_lines"),
         F.count_if(~skipped & reason.isNotNull()).alias("invalid_lines"),
-        F.count_if(~skipped & reason.isNull()).alias("valid_lines"),
+        F.count_if(valid).alias("valid_lines"),
     )
-    amount = F.col(amount_column) if amount_column else F.lit(0)
-    claims = checked.valid().select(*feed.key, *LOAD_ORDER, amount.alias("amount"))
     loaded = (
-        first_per_key(claims, feed.key, LOAD_ORDER)
+        first_per_key(lines.where(valid).drop("reason"), feed.key, LOAD_ORDER)
         .groupBy("file_id")
         .agg(F.count("*").alias("loaded_lines"), F.sum("amount").alias("loaded_amount"))
     )

@@ -22,15 +22,13 @@ def duplicate_holders(accounts: DataFrame) -> DataFrame:
         F.array_join(name_words, " ").alias("name"),
         F.array_join(F.reverse(name_words), " ").alias("turned"),
     ).where((F.col("name") != "") & (F.col("dob") != ""))
-    spellings = materialize(people.drop("account_number").distinct())
-
-    as_given = _with_signatures(spellings.select("dob", F.col("name").alias("name_a")), "name_a")
-    either_way = _with_signatures(spellings.withColumn("form", F.explode(F.array("name", "turned"))), "form")
+    spellings = materialize(
+        people.groupBy("dob", "name", "turned").agg(F.min("account_number").alias("id"), F.count("*").alias("holders"))
+    )
+    first = spellings.select(F.col("id").alias("id_a"), "dob", F.col("name").alias("name_a"))
     straight, turned = F.levenshtein("name_a", "name"), F.levenshtein("name_a", "turned")
     matches = (
-        lookup(as_given, either_way, ["signature", "dob"])
-        .select("dob", "name_a", "name", "turned")
-        .distinct()
+        lookup(lookup(_candidates(spellings), first, ["id_a"]), spellings, ["id", "dob"])
         .withColumns({"name_distance": F.least(straight, turned), "swapped": turned < straight})
         .where(F.col("name_distance") <= 1)
     )
@@ -43,9 +41,20 @@ def duplicate_holders(accounts: DataFrame) -> DataFrame:
     )
 
 
-def _with_signatures(rows: DataFrame, text: str) -> DataFrame:
-    """One row for `text` itself and for each way to delete a character from it, with a hash of the result."""
+def _candidates(spellings: DataFrame) -> DataFrame:
+    """Two spellings `id_a` and `id` that share a signature, or one spelling twice if several accounts have it."""
+    as_given = _signatures(spellings, "name").withColumnRenamed("id", "id_a")
+    near = lookup(as_given, _signatures(spellings, "name", "turned"), ["signature"]).select("id_a", "id")
+    shared = spellings.where(F.col("holders") > 1).select(F.col("id").alias("id_a"), "id")
+    return near.where(F.col("id_a") != F.col("id")).distinct().unionByName(shared)
+
+
+def _signatures(spellings: DataFrame, *forms: str) -> DataFrame:
+    """Per spelling, a hash of its birth date with each of `forms`, whole and with any one character deleted."""
     position = F.col("position")
-    shortened = F.concat(F.left(text, position), F.substr(text, position + 2))
-    positions = rows.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
-    return positions.withColumn("signature", F.xxhash64("dob", shortened)).drop("position")
+    shortened = F.concat(F.left("form", position), F.substr("form", position + 2))
+    return (
+        spellings.withColumn("form", F.explode(F.array(*forms)))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length("form"))))
+        .select("id", F.xxhash64("dob", shortened).alias("signature"))
+    )

@@ -10,6 +10,7 @@ from cardsieve.plans.screening_job import screen_feeds
 from cardsieve.plans.stored_baselines import refresh_baselines
 from cardsieve.rules.baselines import baseline_figures
 from cardsieve.rules.screening import ALERT_KEY, AMOUNT_RULE, REPORT_TITLES
+from cardsieve.session import side_by_side
 from cardsieve.sources.database import Database
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.feed_files import restored
@@ -21,7 +22,7 @@ from cardsieve.sources.warehouse import Warehouse
 def screen_feeds_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job, from the delivered files of both feeds to the lines of both reports."""
     data = Dataset(spark, data_dir)
-    transaction_files, account_files = restored(data.transaction_feed), restored(data.account_feed)
+    transaction_files, account_files = side_by_side(spark, restored, [data.transaction_feed, data.account_feed])
     warehouse = screen_feeds(spark, transaction_files, account_files, new_folder(spark, "output"))
     return read_reports(spark, [warehouse.report_path(rule) for rule in REPORT_TITLES])
 

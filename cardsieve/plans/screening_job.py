@@ -1,6 +1,6 @@
 """The main job: load both feeds, apply both rules, and write one report for each."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from cardsieve.functions.moments import Factor, as_ratio
 from cardsieve.loading.feeds import ACCOUNT_FEED, TRANSACTION_FEED
@@ -9,13 +9,14 @@ from cardsieve.rules.baselines import DEFAULT_FACTOR
 from cardsieve.rules.screening import (
     AMOUNT_RULE,
     LOCATION_RULE,
+    REPORT_TITLES,
     amount_outliers,
     location_mismatches,
     write_alert_report,
 )
+from cardsieve.session import side_by_side
 from cardsieve.sources import files
 from cardsieve.sources.reports import preview_report
-from cardsieve.sources.scratch import materialize
 from cardsieve.sources.warehouse import Warehouse
 
 
@@ -36,19 +37,27 @@ def screen_feeds(
     for path in (transactions_path, accounts_path):
         files.require(spark, path)
     warehouse = Warehouse(spark, output_folder)
-    load_feed(warehouse, warehouse.transactions, TRANSACTION_FEED, transactions_path)
-    load_feed(warehouse, warehouse.accounts, ACCOUNT_FEED, accounts_path)
-    for rule, alerts in _alerts(warehouse, factor).items():
-        # Sorting reads its input twice, once to sample it, so the rule is evaluated beforehand.
-        write_alert_report(materialize(alerts), rule, warehouse.report_path(rule))
-        if preview_rows:
+    loads = [
+        (warehouse.transactions, TRANSACTION_FEED, transactions_path),
+        (warehouse.accounts, ACCOUNT_FEED, accounts_path),
+    ]
+    side_by_side(spark, lambda load: load_feed(warehouse, *load), loads)
+    write_reports(warehouse, factor)
+    if preview_rows:
+        for rule in REPORT_TITLES:
             print(preview_report(spark, warehouse.report_path(rule), preview_rows), end="\n\n")
     return warehouse
 
 
-def _alerts(warehouse: Warehouse, factor: Factor) -> dict[str, DataFrame]:
+def write_reports(warehouse: Warehouse, factor: Factor = DEFAULT_FACTOR) -> None:
+    """Screen the stored tables and replace the report of each rule."""
     transactions, accounts = warehouse.transactions.read(), warehouse.accounts.read()
-    return {
+    alerts = {
         AMOUNT_RULE: amount_outliers(transactions, accounts, factor),
         LOCATION_RULE: location_mismatches(transactions, accounts),
     }
+
+    def report(rule: str) -> None:
+        write_alert_report(alerts[rule], rule, warehouse.report_path(rule))
+
+    side_by_side(warehouse.spark, report, alerts)

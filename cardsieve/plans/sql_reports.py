@@ -1,16 +1,20 @@
 """Reports from an analyst's own Spark SQL.
 
 Two habits from other databases give silently different answers here: `std` and `stddev` are the sample
-deviation, so write `stddev_pop`; and texts are compared exactly, so write `COLLATE UNICODE_CI_AI` to ignore
-case and accents.
+deviation, so write `stddev_pop`; and texts are compared exactly, unless the tables are exposed with `ignore_case`.
 """
 
+import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.functions.text import ignoring_case_and_accents
 from cardsieve.sources.reports import ReportMode, write_report
 
+log = logging.getLogger(__name__)
+
 # The amount rule as a statement to start from. It works in whole cents, measured from the account's rounded
 # mean, so that an amount exactly on the bound is not flagged and no product outgrows 38 digits.
 AMOUNT_RULE_STATEMENT = """
@@ -35,14 +39,20 @@ ORDER BY AccountNumber, TransactionNumber
 """
 
 
-def expose_tables(transactions: DataFrame, accounts: DataFrame) -> None:
-    """Let SQL in this session read the two tables as `transactions` and `account_info`."""
-    transactions.createOrReplaceTempView("transactions")
-    accounts.createOrReplaceTempView("account_info")
+def expose_tables(transactions: DataFrame, accounts: DataFrame, ignore_case: bool = False) -> None:
+    """Let SQL in this session read the two tables as `transactions` and `account_info`.
+
+    With `ignore_case`, their texts are compared, grouped and sorted without regard to case and accents.
+    """
+    for view, rows in {"transactions": transactions, "account_info": accounts}.items():
+        texts = [name for name, kind in rows.dtypes if ignore_case and kind == "string"]
+        rows.withColumns({name: ignoring_case_and_accents(rows[name]) for name in texts}).createOrReplaceTempView(view)
 
 
 def write_sql_report(
     spark: SparkSession, statement: str, path: str, titles: Sequence[str] | None = None, mode: ReportMode = "replace"
 ) -> None:
     """Write the rows of `statement`, in its order, as a report. An invalid one raises before anything changes."""
+    if re.search(r"\b(std|stddev)\s*\(", statement, re.IGNORECASE):
+        log.warning("std and stddev give the sample deviation here; the amount rule uses stddev_pop")
     write_report(spark.sql(statement), path, titles, mode)

@@ -7,7 +7,7 @@ occur, so no two names are ever compared pairwise:
 1. Every name and descriptor is reduced to a plain business name.
 2. Each merchant takes its most used name, in full where a descriptor shows more than the first word.
 3. A name that is mostly used as the beginning of one longer name is taken to be cut off, and completed.
-4. Merchants with the same name form a brand.
+4. Merchants with the same name and category form a brand. One without a category takes its name's usual one.
 """
 
 import unicodedata
@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from cardsieve.functions.fields import COUNTRY_SUFFIX
 from cardsieve.functions.transactions import has_merchant
 from cardsieve.operators.joins import lookup
+from cardsieve.operators.keys import most_frequent
 from cardsieve.profiles.merchants import MERCHANT_KEY
 from cardsieve.sources.scratch import materialize
 
 # Unrelated merchants share shorter names, such as the code of their payment terminal.
 MIN_BRAND_LENGTH = 3
 
+_BRAND_KEY = ["brand_name", "brand_category"]
 _BASE_LETTERS = {
     letter: base
     for letter in map(chr, range(0xC0, 0x250))
@@ -51,25 +53,37 @@ def resolve_brands(transactions: DataFrame, descriptors: DataFrame) -> DataFrame
     named = spellings.where(F.col("name") != "")
     leading = materialize(_leading_names(named))
     name = F.coalesce("completed_name", "leading_name")
-    merchants = materialize(
+    merchants = _with_categories(
         lookup(leading, _completions(named, leading), ["leading_name"], "left")
         .join(spellings.groupBy(*MERCHANT_KEY).agg(F.sum("spellings").alias("spelling_count")), MERCHANT_KEY, "right")
-        .select(*MERCHANT_KEY, name.alias("brand_name"), "spelling_count")
+        .select(*MERCHANT_KEY, name.alias("brand_name"), "spelling_count"),
+        transactions,
     )
     brands = (
         merchants.where(F.length("brand_name") >= MIN_BRAND_LENGTH)
-        .groupBy("brand_name")
+        .groupBy(*_BRAND_KEY)
         .agg(F.min("merchant_number").alias("brand_id"), F.count("*").alias("brand_size"))
     )
-    return lookup(merchants, brands, ["brand_name"], "left").select(
+    return lookup(merchants, brands, _BRAND_KEY, "left", match_nulls=True).select(
         *MERCHANT_KEY,
         F.coalesce("brand_id", "merchant_number").alias("brand_id"),
-        "brand_name",
+        *_BRAND_KEY,
         F.coalesce("brand_size", F.lit(1)).alias("brand_size"),
         "spelling_count",
     )
 
 
+def _with_categories(merchants: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add `brand_category`, which tells apart the unrelated businesses that go by one name."""
+    uses = transactions.groupBy(*MERCHANT_KEY, "merchant_category").count()
+    categories = most_frequent(uses, MERCHANT_KEY, "merchant_category", "count")
+    own = materialize(merchants.join(categories, MERCHANT_KEY, "left"))
+    namesakes = own.groupBy("brand_name", F.col("merchant_category").alias("usual_category")).count()
+    usual = most_frequent(namesakes, ["brand_name"], "usual_category", "count")
+    category = F.coalesce("merchant_category", "usual_category").alias("brand_category")
+    return lookup(own, usual, ["brand_name"], "left").select(*merchants.columns, category)
+
+
 def _spellings(transactions: DataFrame, descriptors: DataFrame) -> DataFrame:
     """Per merchant and business name: its uses, its raw spellings, and whether whole descriptors show it."""
 

@@ -7,7 +7,7 @@ from cardsieve.loading.feeds import ACCOUNT_FEED, TRANSACTION_FEED
 from cardsieve.profiles.history import contact_changes, state_history
 from cardsieve.rules import amounts, baselines, behaviour, locations, merchants, screening
 from cardsieve.sources.dataset import Dataset
-from cardsieve.sources.scratch import materialize, new_folder
+from cardsieve.sources.scratch import new_folder
 from cardsieve.sources.tables import publish
 
 
@@ -152,6 +152,4 @@ def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reported(alerts: DataFrame, rule: str) -> DataFrame:
-    stored = materialize(alerts)
-    screening.write_alert_report(stored, rule, new_folder(alerts.sparkSession, f"{rule}-report"))
-    return stored
+    return screening.write_alert_report(alerts, rule, new_folder(alerts.sparkSession, f"{rule}-report"))

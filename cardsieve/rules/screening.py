@@ -14,6 +14,7 @@ from cardsieve.operators.joins import lookup
 from cardsieve.rules.baselines import DEFAULT_FACTOR, account_bands, outside_band
 from cardsieve.schemas import ACCOUNT_KEY, TRANSACTION_KEY
 from cardsieve.sources.reports import write_report
+from cardsieve.sources.scratch import materialize
 
 AMOUNT_RULE = "amount"
 LOCATION_RULE = "location"
@@ -77,9 +78,12 @@ def location_mismatch_amounts(transactions: DataFrame, accounts: DataFrame) -> D
     return alert_columns(flagged, Merchant="merchant_state", TransactionAmount="transaction_amount")
 
 
-def write_alert_report(alerts: DataFrame, rule: str, path: str) -> None:
-    """Write a rule's alerts in key order below its titles, replacing an earlier report."""
-    write_report(alerts.orderBy("AccountNumber", "TransactionNumber"), path, REPORT_TITLES[rule])
+def write_alert_report(alerts: DataFrame, rule: str, path: str) -> DataFrame:
+    """Write a rule's alerts in key order below its titles, replacing an earlier report, and return them."""
+    # Sorting reads its input twice, once to sample it, so the rule is evaluated beforehand.
+    evaluated = materialize(alerts)
+    write_report(evaluated.orderBy("AccountNumber", "TransactionNumber"), path, REPORT_TITLES[rule])
+    return evaluated
 
 
 def screening_profiles(history: DataFrame, accounts: DataFrame, factor: Factor = DEFAULT_FACTOR) -> DataFrame:

@@ -9,7 +9,7 @@ from cardsieve.rules.baselines import baseline_figures, outside_band
 from cardsieve.schemas import TRANSACTION_KEY
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.reports import read_report
-from cardsieve.sources.scratch import materialize, new_folder
+from cardsieve.sources.scratch import new_folder
 
 
 def filter_debits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,6 @@ def project_alert_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_fixed_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the location rule's report, as written."""
     data, path = Dataset(spark, data_dir), new_folder(spark, "report")
-    alerts = materialize(screening.location_mismatches(data.transactions, data.accounts))
+    alerts = screening.location_mismatches(data.transactions, data.accounts)
     screening.write_alert_report(alerts, screening.LOCATION_RULE, path)
     return read_report(spark, path)

@@ -1,9 +1,16 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses, and running independent steps in it side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 SETTINGS = {
     # Joins rely on adaptive execution to split the partitions of very busy accounts and merchants.
     "spark.sql.adaptive.enabled": "true",
@@ -22,3 +29,14 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("cardsieve").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply `step` to a few `items` at once, so that the Spark jobs of one fill the cores that another leaves idle.
+
+    The steps keep the caller's job group and scratch scope. A failure is raised once all of them have ended.
+    """
+    as_caller = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as threads:
+        running = [threads.submit(copy_context().run, as_caller(step), item) for item in items]
+    return [outcome.result() for outcome in running]

@@ -5,8 +5,11 @@ from dataclasses import dataclass, field
 from typing import Self
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardsieve.sources.scratch import materialize, runs_in_one_process
 
@@ -47,27 +50,39 @@ class Database:
         return cls(f"jdbc:derby:memory:cardsieve_{uuid4().hex};create=true", options, connections)
 
     def write(self, rows: DataFrame, table: str, key: Sequence[str]) -> None:
-        """Create `table` with the types of `rows`, replacing an earlier one, and fill it in batches."""
+        """Create `table` with the types of `rows` and fill it in batches. Only a table made this way is replaced."""
+        if self._is_foreign(rows.sparkSession, table):
+            raise PermissionError(f"the table {table} was made by another program and is not replaced")
         shard = F.pmod(F.xxhash64(*key), F.lit(SHARDS)).cast("int")
         sharded = rows.withColumn(SHARD_COLUMN, shard).repartition(self.connections, SHARD_COLUMN)
         sharded.write.format("jdbc").options(**self._options(table, batchsize=10_000)).mode("overwrite").save()
 
-    def read(self, spark: SparkSession, table: str, key: Sequence[str], columns: Sequence[str] = ("*",)) -> DataFrame:
-        """Fetch a table that `write` made, once, so that later steps put no load on the database.
+    def read(self, spark: SparkSession, table: str, key: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        """Fetch a table, or the columns of `schema` in its types, once, so that later steps spare the database.
 
+        A table that another program made is divided by ranges of its first `key` column, which must be a number.
         A task that is lost just after it commits inserts its rows again, so copies of a key are dropped.
         """
-        options = self._options(
-            table,
-            partitionColumn=SHARD_COLUMN,
-            lowerBound=0,
-            upperBound=SHARDS,
-            numPartitions=self.connections,
-            fetchsize=10_000,
-            preferTimestampNTZ=True,
-        )
-        rows = spark.read.format("jdbc").options(**options).load().select(*columns).drop(SHARD_COLUMN)
-        return materialize(rows.dropDuplicates(list(key)))
+        column, low, high = SHARD_COLUMN, 0, SHARDS
+        if self._is_foreign(spark, table):
+            column = key[0]
+            low, high = self._load(spark, f"(SELECT MIN({column}) low, MAX({column}) high FROM {table}) bounds").first()
+        ranges = {"partitionColumn": column, "lowerBound": low or 0, "upperBound": high or 0}
+        rows = self._load(spark, table, numPartitions=self.connections, **ranges)
+        if schema:
+            rows = rows.select(*(F.col(wanted.name).cast(wanted.dataType).alias(wanted.name) for wanted in schema))
+        return materialize(rows.drop(SHARD_COLUMN).dropDuplicates(list(key)))
+
+    def _is_foreign(self, spark: SparkSession, table: str) -> bool:
+        try:
+            return SHARD_COLUMN not in self._load(spark, table).columns
+        except (AnalysisException, Py4JJavaError):
+            # There is no such table. If the database is out of reach instead, the next step raises.
+            return False
+
+    def _load(self, spark: SparkSession, table: str, **division: object) -> DataFrame:
+        options = self._options(table, fetchsize=10_000, preferTimestampNTZ=True, **division)
+        return spark.read.format("jdbc").options(**options).load()
 
     def _options(self, table: str, **defaults: object) -> dict[str, object]:
         return {**defaults, **self.options, "url": self.url, "dbtable": table}

@@ -27,9 +27,11 @@ _HISTORY = "<history>"
 
 
 def publish(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Write a finished result as a plain Parquet folder that must not exist yet, and read it back."""
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    """Write a finished result as plain Parquet into a new or empty folder, and read it back."""
+    if files.find(rows.sparkSession, path, "*"):
+        raise FileExistsError(f"{path} is not empty")
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path)).select(*rows.columns)
 
 
 def new_label() -> str:

@@ -59,7 +59,7 @@ class StreamJob(ABC):
         spark = self.warehouse.spark
         if not files.find(spark, self._checkpoint_folder(), "commits/*"):
             # Nothing has ever landed. An empty batch gives readers empty tables rather than none.
-            self.process(spark.createDataFrame([], self.source().schema), f"{self.name}-empty")
+            self.process(spark.range(0).to(self.source().schema.toNullable()), f"{self.name}-empty")
 
     def _checkpoint_folder(self) -> str:
         return self.warehouse.path(f"checkpoints/{self.name}")

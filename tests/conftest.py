@@ -13,12 +13,16 @@ from tests.support import settings, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# The tests run thousands of short stages, for which the JVM's quick compiler is the faster one.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = create_session(
         "local[*]",
         {
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             # Hot keys must be split in a session with Spark's defaults too.

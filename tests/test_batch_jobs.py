@@ -1,6 +1,7 @@
 """The batch jobs, run again and cut short."""
 
 from datetime import date
+from decimal import Decimal
 from hashlib import sha256
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from cardsieve.loading.loads import append_transactions
 from cardsieve.plans import database_job, merges, nightly
 from cardsieve.plans.resumable_load import ResumableLoad
 from cardsieve.plans.screening_job import screen_feeds
-from cardsieve.plans.sql_reports import write_sql_report
+from cardsieve.plans.sql_reports import expose_tables, write_sql_report
 from cardsieve.plans.stored_baselines import refresh_baselines
 from cardsieve.rules.screening import ALERT_KEY
 from cardsieve.sources.database import SETTINGS_PREFIX, Database
@@ -83,6 +84,41 @@ def test_an_invalid_statement_leaves_the_report_as_it_was(spark, tmp_path):
     assert report_cells(tmp_path) == [["same", "same"], ["1", "NULL"]]
 
 
+def test_sql_can_ignore_case_and_is_warned_of_the_sample_deviation(spark, tmp_path, caplog):
+    rows = transactions(spark, [debit(1, merchant_state="ór"), debit(3, merchant_state="WA")])
+    expose_tables(rows, accounts(spark, 1), ignore_case=True)
+    mismatches = "transactions JOIN account_info USING (account_number) WHERE merchant_state != state"
+    statement = f"SELECT Name, stddev_pop(transaction_amount) AS s FROM {mismatches} GROUP BY Name"
+    write_sql_report(spark, statement, str(tmp_path))
+    assert report_cells(tmp_path) == [["Name", "s"], ["Ada Quill", "0.0"]]
+    assert "sample deviation" not in caplog.text
+    write_sql_report(spark, "SELECT STD (transaction_amount) FROM transactions", str(tmp_path))
+    assert "sample deviation" in caplog.text
+
+
+def test_tables_that_another_program_made_are_screened_but_never_replaced(spark):
+    database = Database.from_session(spark)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
+    for statement in (
+        "CREATE TABLE account_info (Name VARCHAR(255), state VARCHAR(255), account_number INT)",
+        "INSERT INTO account_info VALUES ('Ada Quill', 'OR', 1), ('Bo Wu', 'wa', 90)",
+        """CREATE TABLE transactions (
+            account_number INT, transaction_datetime TIMESTAMP, transaction_amount DOUBLE,
+            transaction_type VARCHAR(255), post_date DATE, merchant_number VARCHAR(255), merchant_name VARCHAR(255),
+            merchant_state VARCHAR(255), merchant_category INT, tran_number INT)""",
+        """INSERT INTO transactions (account_number, tran_number, transaction_amount, merchant_state)
+            VALUES (1, 7, 0.29, 'WA'), (90, 8, 1.1, 'WA'), (90, 9, 1.15, 'OR')""",
+    ):
+        connection.createStatement().execute(statement)
+    connection.close()
+
+    with pytest.raises(PermissionError):
+        database_job.load_database(database, transactions(spark, [debit()]), accounts(spark, 1))
+    database_job.screen_database(spark, database)
+    alerts = database.read(spark, database_job.ALERTS_TABLE, ALERT_KEY)
+    assert values(alerts, "name", "transaction_amount") == [("Ada Quill", Decimal("0.29")), ("Bo Wu", Decimal("1.15"))]
+
+
 def test_commands_follow_each_other_in_one_warehouse(spark, tmp_path, feeds, awkward_dir, capsys):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     place = ["--warehouse", warehouse.folder]

@@ -167,10 +167,11 @@ def test_categories_are_mostly_predicted_right(spark, sample_dir):
     assert np.mean([recorded == predicted for _, _, recorded, predicted in rows if recorded is not None]) > 0.7
 
 
-def test_a_merchants_own_category_does_not_influence_its_prediction(spark, tmp_path):
+def test_a_merchants_own_category_does_not_influence_its_prediction(spark, tmp_path_factory):
     def predict(*merchants: tuple) -> dict:
         table = frame(spark, "merchant_number string, merchant_name string, merchant_category int", list(merchants))
-        return dict(values(predict_categories(table, str(tmp_path)), "merchant_number", "predicted_category"))
+        predictions = predict_categories(table, str(tmp_path_factory.mktemp("model")))
+        return dict(values(predictions, "merchant_number", "predicted_category"))
 
     others = [("b", "Bobcafe", 1), ("c", "CYDFUEL", 2), ("d", "DEEFUEL", 2), ("e", "", None), ("f", None, 3)]
     for own in (1, 2, 99, None):

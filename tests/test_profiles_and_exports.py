@@ -31,6 +31,7 @@ def test_variants_resolve_to_one_brand_and_lookalikes_stay_apart(spark):
     delivered = [("5", "BIG BOX 12 SALEM ORUS"), ("6", "BIG APPLE BAGELS BEND OR"), ("b", "SQ *JOES CAFE BEND OR")] * 2
     delivered += [("a", 'PAY*"ACMEFUEL"/ORDERS.EXAMPLE 7 BEND 100-555-0142')]
     history = [debit(merchant_number=number, merchant_name=name) for number, names in stored.items() for name in names]
+    history.append(debit(merchant_number="c", merchant_name="ACMEFUEL", merchant_category=7011))
     brands = resolve_brands(
         transactions(spark, history), frame(spark, "merchant_number string, descriptor string", delivered)
     )
@@ -46,6 +47,7 @@ def test_variants_resolve_to_one_brand_and_lookalikes_stay_apart(spark):
         ("9", "9", None, 1),
         ("a", "1", "ACMEFUEL", 4),
         ("b", "b", "JOES CAFE", 1),
+        ("c", "c", "ACMEFUEL", 1),
     ]
 
 

@@ -2,15 +2,18 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.schemas import TRANSACTION_KEY
+from cardsieve.session import side_by_side
 from cardsieve.sources import files, scratch
 from cardsieve.sources.database import SETTINGS_PREFIX, Database
 from cardsieve.sources.reports import preview_report, read_report, write_report
@@ -56,7 +59,7 @@ def test_history_is_read_in_place_and_columns_that_it_lacks_are_null(spark, tmp_
 
 def test_publishing_never_replaces_a_folder(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError):
         publish(spark.range(1), str(tmp_path))
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
@@ -161,3 +164,10 @@ def test_a_scope_removes_its_own_working_folders_and_no_others(spark):
     assert outer.count() == 3
     with pytest.raises(FileNotFoundError):
         files.require(spark, inner_file)
+
+
+def test_steps_that_run_side_by_side_stay_in_the_callers_scope(spark):
+    with scratch.scope(spark):
+        folders = [scratch.new_folder(spark, "own"), *side_by_side(spark, partial(scratch.new_folder, spark), "ab")]
+    assert len({Path(folder).parent for folder in folders}) == 1
+    assert [Path(folder).name.split("-")[0] for folder in folders] == ["own", "a", "b"]
