@@ -23,6 +23,9 @@ CENTRED_COLUMNS = ["value_count", "centre", "centred_sum", "centred_squares"]
 _WIDE = "decimal(38,0)"
 _LARGEST_FACTOR_TERM = 10_000
 
+# A long can hold the sum of more than a trillion pieces of this width.
+_PIECE_BITS = 23
+
 # A thousand times the relative error that a few operations on doubles can make.
 _ROUNDING_MARGIN = 1e-12
 
@@ -42,8 +45,17 @@ def moment_terms(value: Column) -> dict[str, Column]:
 
 
 def moments_of(value: Column) -> list[Column]:
-    """Aggregates that give `MOMENT_COLUMNS` for a column of whole numbers."""
-    return [F.sum(term).alias(name) for name, term in moment_terms(value).items()]
+    """Aggregates that give `MOMENT_COLUMNS` for a column of whole numbers of up to ten digits.
+
+    Spark adds longs much faster than wide decimals. So the values and their squares are added up in narrow
+    pieces, as in long multiplication, and the pieces are put together once per group.
+    """
+    high, low = _split(value)
+    carry, square_low = _split(low * low)
+    carry, square_middle = _split(carry + high * low * 2)
+    total = _sum_of_pieces(low, high).cast("decimal(28,0)")
+    squares = _sum_of_pieces(square_low, square_middle, carry + high * high)
+    return [figure.alias(name) for name, figure in Moments(F.count(value), total, squares).columns().items()]
 
 
 def merged_moments() -> list[Column]:
@@ -144,3 +156,13 @@ class CentredMoments:
 
     def _mean_distance(self) -> Column:
         return self.total.cast("double") / self.count
+
+
+def _split(number: Column) -> tuple[Column, Column]:
+    """The quotient and the remainder of a division by two to the power of `_PIECE_BITS`."""
+    return F.shiftright(number, _PIECE_BITS), number.bitwiseAND(2**_PIECE_BITS - 1)
+
+
+def _sum_of_pieces(*pieces: Column) -> Column:
+    """Aggregate: the sum of the numbers that consist of these pieces, the lowest first."""
+    return sum(F.sum(piece).cast(_WIDE) * 2 ** (_PIECE_BITS * place) for place, piece in enumerate(pieces))

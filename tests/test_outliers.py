@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cardsieve.functions.moments import Moments, as_ratio
+from cardsieve.functions.moments import Moments, as_ratio, moments_of
 from cardsieve.operators.outliers import outlying, with_band
 from tests.support import frame, values
 
@@ -64,3 +64,13 @@ def test_a_factor_is_read_as_written():
     for unusable in (-1, math.pi):
         with pytest.raises(ValueError, match="factor"):
             as_ratio(unusable)
+
+
+def test_moments_are_exact_for_extreme_negative_and_missing_values(spark):
+    edges = [0, 1, 2**23 - 1, 2**23, 2**33 + 2**22, 10**10 - 1]
+    groups = [[sign * edge] * 3 for edge in edges for sign in (1, -1)] + [[*edges, -(10**10 - 1), -7] * 50]
+    rows = [(key, value) for key, members in enumerate(groups) for value in [*members, None]]
+    moments = frame(spark, "key int, value long", rows).groupBy("key").agg(*moments_of(F.col("value")))
+    assert values(moments) == [
+        (key, len(members), sum(members), sum(value**2 for value in members)) for key, members in enumerate(groups)
+    ]
