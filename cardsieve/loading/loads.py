@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from cardsieve.loading.validation import CheckedLines, Feed
+from cardsieve.sources import scratch
 from cardsieve.sources.tables import INITIAL_LOAD, AppendTable, Table
 from cardsieve.sources.warehouse import Warehouse
 
@@ -29,7 +30,8 @@ def load_feed(warehouse: Warehouse, table: Table, feed: Feed, path: str) -> bool
         quarantine(warehouse, feed, refused, INITIAL_LOAD)
         return accepted
 
-    loaded = table.load_once(accepted_rows)
+    with scratch.scope(warehouse.spark):
+        loaded = table.load_once(accepted_rows)
     log.info("%s table: %s", feed.name, "loaded" if loaded else "exists and is left as it is")
     return loaded
 
@@ -41,9 +43,10 @@ def append_delivery(warehouse: Warehouse, table: AppendTable, checked: CheckedLi
     """
     if label in table.labels():
         return table.written(label)
-    accepted, refused = checked.admit(table.read() if table.exists() else None)
-    quarantine(warehouse, checked.feed, refused, label)
-    return table.append(accepted, label)
+    with scratch.scope(warehouse.spark):
+        accepted, refused = checked.admit(table.read() if table.exists() else None)
+        quarantine(warehouse, checked.feed, refused, label)
+        return table.append(accepted, label)
 
 
 def append_transactions(warehouse: Warehouse, checked: CheckedLines) -> int:

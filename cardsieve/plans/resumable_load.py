@@ -8,7 +8,7 @@ from cardsieve.loading.feeds import TRANSACTION_FEED
 from cardsieve.loading.loads import append_delivery
 from cardsieve.sources.feed_files import list_feed_files
 from cardsieve.sources.lines import scan_lines
-from cardsieve.sources.scratch import materialize
+from cardsieve.sources.scratch import materialize, scope
 from cardsieve.sources.warehouse import Warehouse
 
 DEFAULT_FILES_PER_RUN = 10_000
@@ -68,5 +68,6 @@ class ResumableLoad:
 
     def store(self, run: Run) -> None:
         """The second step of a run: write the rows and the refused lines of its files."""
-        checked = TRANSACTION_FEED.check_scanned(scan_lines(self.warehouse.spark.read, run.paths))
-        append_delivery(self.warehouse, self.warehouse.transactions, checked, run.label)
+        with scope(self.warehouse.spark):
+            checked = TRANSACTION_FEED.check_scanned(scan_lines(self.warehouse.spark.read, run.paths))
+            append_delivery(self.warehouse, self.warehouse.transactions, checked, run.label)

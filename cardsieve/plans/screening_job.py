@@ -15,7 +15,7 @@ from cardsieve.rules.screening import (
     write_alert_report,
 )
 from cardsieve.session import side_by_side
-from cardsieve.sources import files
+from cardsieve.sources import files, scratch
 from cardsieve.sources.reports import preview_report
 from cardsieve.sources.warehouse import Warehouse
 
@@ -60,4 +60,5 @@ def write_reports(warehouse: Warehouse, factor: Factor = DEFAULT_FACTOR) -> None
     def report(rule: str) -> None:
         write_alert_report(alerts[rule], rule, warehouse.report_path(rule))
 
-    side_by_side(warehouse.spark, report, alerts)
+    with scratch.scope(warehouse.spark):
+        side_by_side(warehouse.spark, report, alerts)
