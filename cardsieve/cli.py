@@ -106,7 +106,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often: '5 minutes'")
 
-    listing = "\n".join(f"  {name}: {query.__doc__}" for name, query in all_queries().items())
+    listing = "\n".join(f"  {name}: {query.__doc__.splitlines()[0]}" for name, query in all_queries().items())
     query = add("query", _query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="the folder that holds the input tables")

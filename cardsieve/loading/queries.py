@@ -16,21 +16,33 @@ from cardsieve.sources.warehouse import Warehouse
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered transaction files into a typed table with one row per key."""
+    """Load the delivered transaction files into a typed table with one row per key.
+
+    A line must have eight fields that all parse and fit their columns. The first valid line of each account and
+    transaction number wins. All other lines go to the quarantine, and none stops the load.
+    """
     warehouse = Warehouse.temporary(spark)
     load_feed(warehouse, warehouse.transactions, TRANSACTION_FEED, restored(Dataset(spark, data_dir).transaction_feed))
     return warehouse.transactions.read().drop(*LOAD_ORDER)
 
 
 def ingest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered account files into a typed table with one row per account."""
+    """Load the delivered account files into a typed table with one row per account.
+
+    A line must have twelve fields, a whole account number and no text over 255 characters. Each account's first
+    valid line wins. Details are kept as sent, and an empty field stays empty rather than null.
+    """
     warehouse = Warehouse.temporary(spark)
     load_feed(warehouse, warehouse.accounts, ACCOUNT_FEED, restored(Dataset(spark, data_dir).account_feed))
     return warehouse.accounts.read().drop(*LOAD_ORDER)
 
 
 def append_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored transactions after the feed's unknown keys have been appended."""
+    """The stored transactions after the feed's unknown keys have been appended.
+
+    Senders repeat themselves, so a stored row always wins over a delivered one and is never rewritten. Appending
+    the same feed again adds nothing.
+    """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.temporary(spark, data.transactions)
     append_transactions(warehouse, TRANSACTION_FEED.check(data.transaction_feed).materialized())
@@ -38,47 +50,79 @@ def append_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine of the transaction feed: each refused line with its place and reason."""
+    """The quarantine of the transaction feed: each refused line with its place and reason.
+
+    The sender can repair and resend from it. The reason is "field_count", else the first field that is invalid,
+    else "duplicate_key". Headers and blank lines are not listed.
+    """
     return _quarantined(TRANSACTION_FEED, Dataset(spark, data_dir).transaction_feed)
 
 
 def account_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine of the account feed: places, reasons and account numbers, but no personal data."""
+    """The quarantine of the account feed: places, reasons and account numbers, but no personal data.
+
+    The reason is the first of "field_count", "too_long", "account_number" and "duplicate_key" that applies. The
+    account number is null where the line gives no usable one.
+    """
     return _quarantined(ACCOUNT_FEED, Dataset(spark, data_dir).account_feed)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of the lines of each delivered file, for signing a load off."""
+    """What became of the lines of each delivered file, for signing a load off.
+
+    Skipped, invalid, duplicate and loaded lines add up to the file's total. For transaction files, `loaded_amount`
+    can be held against the sender's control total.
+    """
     data = Dataset(spark, data_dir)
     transactions = audits.reconcile_load(TRANSACTION_FEED.check(data.transaction_feed), "transaction_amount")
     return transactions.unionByName(audits.reconcile_load(ACCOUNT_FEED.check(data.account_feed)))
 
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blank, padded, distinct and longest values of each raw field in both feeds."""
+    """Blank, padded, distinct and longest values of each raw field in both feeds.
+
+    A change in a sender's format shows here before it causes rejects. Every line with the right number of fields
+    counts, valid or not, and positions count from 0.
+    """
     data = Dataset(spark, data_dir)
     transactions = audits.profile_fields(TRANSACTION_FEED, data.transaction_feed)
     return transactions.unionByName(audits.profile_fields(ACCOUNT_FEED, data.account_feed))
 
 
 def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed lines that a load would discard although their values differ from those held for their key."""
+    """Feed lines that a load would discard although their values differ from those held for their key.
+
+    Such lines are often corrections that would otherwise be lost. `held_in` tells whether the stored table or an
+    earlier line holds the key, and `changed_columns` lists what differs after parsing.
+    """
     data = Dataset(spark, data_dir)
     return audits.redelivery_conflicts(data.transactions, TRANSACTION_FEED.check(data.transaction_feed).materialized())
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each transaction file repeats which earlier one, to show a sender what went out twice."""
+    """How much of each transaction file repeats which earlier one, to show a sender what went out twice.
+
+    A valid line counts as resent if an earlier file first delivered its key. A `resent_share` near 1 marks a file
+    that was sent again whole.
+    """
     return audits.resent_files(TRANSACTION_FEED.check(Dataset(spark, data_dir).transaction_feed))
 
 
 def tran_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holes in each account's transaction numbers, which point to lost or rejected rows."""
+    """Holes in each account's transaction numbers, which point to lost or rejected rows.
+
+    Each row is one unbroken range of missing numbers. Nothing is missing below an account's lowest number or above
+    its highest.
+    """
     return audits.tran_number_gaps(Dataset(spark, data_dir).transactions)
 
 
 def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the feed's new debits have shifted, per category, from the amounts that baselines rest on."""
+    """How far the feed's new debits have shifted, per category, from the amounts that baselines rest on.
+
+    Amounts fall into seven bands, and the population stability index compares their shares. It is 0 without any
+    shift; above about 0.25, baselines in that category deserve a fresh look.
+    """
     data = Dataset(spark, data_dir)
     delivered = materialize(TRANSACTION_FEED.check(data.transaction_feed).table_rows())
     return audits.amount_drift(data.transactions, without_keys_of(delivered, data.transactions, TRANSACTION_KEY))

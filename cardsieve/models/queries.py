@@ -19,47 +19,79 @@ DEFAULT_CUTOFF = date(2024, 7, 1)
 
 
 def fraud_scores(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """A fraud probability for every transaction from `cutoff` on, learned from what was known before."""
+    """A fraud probability for every transaction from `cutoff` on, learned from what was known before.
+
+    It catches what the two fixed rules miss. A score rests only on the transaction, its holder and the account's
+    earlier transactions. The model is saved, loaded back and judged on the scored period.
+    """
     data = Dataset(spark, data_dir)
     return fraud.fraud_scores(data.transactions, data.accounts, data.disputes, cutoff, new_folder(spark, "fraud-model"))
 
 
 def alert_triage_scores(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """The rule alerts from `cutoff` on, ordered so that investigators see the likeliest fraud first."""
+    """The rule alerts from `cutoff` on, ordered so that investigators see the likeliest fraud first.
+
+    The model learns from the earlier alerts and from the disputes reported before `cutoff`. `review_rank` counts
+    from 1 by falling score.
+    """
     data = Dataset(spark, data_dir)
     model_path = new_folder(spark, "triage-model")
     return fraud.triage_scores(data.transactions, data.accounts, data.disputes, cutoff, model_path)
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each transaction is in amount, place, hour and pace together, with the top 1% marked."""
+    """How unusual each transaction is in amount, place, hour and pace together, with the top 1% marked.
+
+    No disputes are read, so it also finds kinds of fraud that nobody has reported yet. Higher scores are more
+    unusual.
+    """
     data = Dataset(spark, data_dir)
     return anomalies.anomaly_scores(data.transactions, data.accounts)
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active accounts in eight groups of similar spending and alert behaviour."""
+    """Active accounts in eight groups of similar spending and alert behaviour.
+
+    Thresholds can then be set per kind of customer. The four features are returned unscaled; their scaling and the
+    centres are saved.
+    """
     data = Dataset(spark, data_dir)
     return segments.account_segments(screen(data.transactions, data.accounts), new_folder(spark, "segment-model"))
 
 
 def expected_amount_model(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """The normal amount of each debit from `cutoff` on, a sharper baseline than one mean per account."""
+    """The normal amount of each debit from `cutoff` on, a sharper baseline than one mean per account.
+
+    It combines what is usual for the category, the account, the merchant and that account at that merchant. Only
+    positive debits before `cutoff` are learned from.
+    """
     return expected_amounts(Dataset(spark, data_dir).transactions, cutoff, new_folder(spark, "amount-model"))
 
 
 def merchant_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category that each merchant's name suggests, which fills missing codes and exposes wrong ones."""
+    """The category that each merchant's name suggests, which fills missing codes and exposes wrong ones.
+
+    A merchant's own record never influences its prediction, so a `predicted_category` that differs from the
+    recorded one is an independent hint.
+    """
     return predict_categories(usual_details(Dataset(spark, data_dir).transactions), new_folder(spark, "category-model"))
 
 
 def fraud_rule_mining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combinations of traits under which confirmed fraud is frequent and at least three times as likely."""
+    """Combinations of traits under which confirmed fraud is frequent and at least three times as likely.
+
+    They are proposals for new rules. Traits are the category, the state, a tiny or large amount, the night and the
+    two alerts. A set must cover five frauds and 1% of all fraud.
+    """
     data = Dataset(spark, data_dir)
     return mine_rules(screen(data.transactions, data.accounts, keep_unknown=True), data.disputes)
 
 
 def holder_name_order_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each holder's latest name with first and last name put in order, for alerts and letters."""
+    """Each holder's latest name with first and last name put in order, for alerts and letters.
+
+    Which words are given names is learned from all other holders and from e-mail addresses. Only names of two words
+    are judged; for the others `swap_probability` is null.
+    """
     data = Dataset(spark, data_dir)
     return repair_name_order(data.accounts, ACCOUNT_FEED.check(data.account_feed).valid())

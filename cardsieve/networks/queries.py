@@ -8,45 +8,77 @@ from cardsieve.sources.dataset import Dataset
 
 
 def shared_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that share a social security number, e-mail address, phone or address, without the value."""
+    """Accounts that share a social security number, e-mail address, phone or address, without the value.
+
+    Invented identities reuse real details. Formatting is ignored, and each group is named by its lowest account
+    number, so that the result holds no personal data.
+    """
     return identities.shared_identifiers(Dataset(spark, data_dir).accounts)
 
 
 def identity_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rings of accounts that chains of shared identifiers connect, with the alerts of each ring."""
+    """Rings of accounts that chains of shared identifiers connect, with the alerts of each ring.
+
+    Organised fraud rarely shares one detail among all its accounts, so chains of any length and any mix of kinds
+    count. A ring is named by its lowest account number.
+    """
     data = Dataset(spark, data_dir)
     return identities.identity_rings(data.accounts, flagged_transactions(data.transactions, data.accounts))
 
 
 def fraud_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of shared identifiers between each account and the nearest one with confirmed fraud."""
+    """The number of shared identifiers between each account and the nearest one with confirmed fraud.
+
+    Close neighbors of a defrauded account are worth checking first. Such an account has 0 `hops` itself, and
+    accounts that no chain reaches are left out.
+    """
     data = Dataset(spark, data_dir)
     return identities.fraud_link_distance(data.accounts, data.disputes)
 
 
 def duplicate_holders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts with the same birth date and nearly the same name."""
+    """Pairs of accounts with the same birth date and nearly the same name.
+
+    They probably belong to one person. Names may differ by one inserted, deleted or changed character, as given or
+    with their words reversed; `swapped` tells that reversing brought them closer.
+    """
     return duplicates.duplicate_holders(Dataset(spark, data_dir).accounts)
 
 
 def fraud_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk that reaches each account and merchant in 20 steps from the accounts with confirmed fraud."""
+    """The risk that reaches each account and merchant in 20 steps from the accounts with confirmed fraud.
+
+    This is a personalized PageRank over who paid whom. The risks add up to 1, and high ones mark the merchants and
+    accounts that are entangled with known fraud.
+    """
     data = Dataset(spark, data_dir)
     return spending.risk_propagation(data.transactions, data.disputes)
 
 
 def alert_dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts and merchants that each have alerts with at least three others among them."""
+    """The accounts and merchants that each have alerts with at least three others among them.
+
+    Chance alerts are scattered, and peeling them away leaves the parties that keep flagging together. The core may
+    be empty.
+    """
     data = Dataset(spark, data_dir)
     return spending.dense_core(flagged_transactions(data.transactions, data.accounts))
 
 
 def collusion_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagged accounts and merchants, divided into communities that mostly raise alerts among themselves."""
+    """The flagged accounts and merchants, divided into communities that mostly raise alerts among themselves.
+
+    Each community is a unit for investigators to examine as a possible organised group. Its size and `cohesion` are
+    given with every member.
+    """
     data = Dataset(spark, data_dir)
     return spending.alert_communities(flagged_transactions(data.transactions, data.accounts))
 
 
 def similar_spending_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that share at least 70% of the merchants that either uses."""
+    """Pairs of accounts that share at least 70% of the merchants that either uses.
+
+    One party may operate both. Accounts need five different merchants to take part. The search is exact, so no
+    qualifying pair is missing.
+    """
     return spending.similar_spending(Dataset(spark, data_dir).transactions)

@@ -20,7 +20,11 @@ from cardsieve.sources.warehouse import Warehouse
 
 
 def screen_feeds_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job, from the delivered files of both feeds to the lines of both reports."""
+    """The whole job, from the delivered files of both feeds to the lines of both reports.
+
+    Both feeds are restored as text files, loaded into new tables and screened there. The result is what was
+    written: for each `report`, its title line and then one padded line per alert in key order.
+    """
     data = Dataset(spark, data_dir)
     transaction_files, account_files = side_by_side(spark, restored, [data.transaction_feed, data.account_feed])
     warehouse = screen_feeds(spark, transaction_files, account_files, new_folder(spark, "output"))
@@ -28,7 +32,11 @@ def screen_feeds_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the report that the amount rule gives when it is run as an analyst's SQL text."""
+    """The lines of the report that the amount rule gives when it is run as an analyst's SQL text.
+
+    Analysts use the same job for their own statements over `transactions` and `account_info`. Line 1 holds the
+    titles, and a null cell reads NULL.
+    """
     data, path = Dataset(spark, data_dir), new_folder(spark, "report")
     sql_reports.expose_tables(data.transactions, data.accounts)
     sql_reports.write_sql_report(spark, sql_reports.AMOUNT_RULE_STATEMENT, path, REPORT_TITLES[AMOUNT_RULE])
@@ -36,7 +44,11 @@ def sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_screening(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """The alert table of a database, by default the session's, after both tables were loaded and screened there."""
+    """The alert table of a database, by default the session's, after both tables were loaded and screened there.
+
+    This serves teams whose case tools read from a relational database. There is one row per rule and flagged
+    transaction, with every value as it was before the two trips.
+    """
     data, database = Dataset(spark, data_dir), database or Database.from_session(spark)
     database_job.load_database(database, data.transactions, data.accounts)
     database_job.screen_database(spark, database)
@@ -44,14 +56,22 @@ def database_screening(spark: SparkSession, data_dir: str, database: Database |
 
 
 def screen_each_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that the nightly job raises on the delivered files, each traceable to its file."""
+    """The alerts that the nightly job raises on the delivered files, each traceable to its file.
+
+    A new transaction is tested once, against the stored debits and those added up to its own file. Later files
+    never change an alert, so catching up on many nights gives what the single nights would have given.
+    """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.temporary(spark, data.transactions, data.accounts)
     return screen_deliveries(warehouse, TRANSACTION_FEED.check(data.transaction_feed).materialized())
 
 
 def baseline_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored baselines after the feed's new debits were merged into those of the history."""
+    """The stored baselines after the feed's new debits were merged into those of the history.
+
+    Only new amounts are read, yet the figures equal a full recomputation. Redelivered keys add nothing, and
+    `added_count` tells how many debits each account gained.
+    """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.temporary(spark, data.transactions)
     refresh_baselines(warehouse)
@@ -61,21 +81,33 @@ def baseline_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored accounts after the account feed was merged in, with what happened to each."""
+    """The stored accounts after the account feed was merged in, with what happened to each.
+
+    Screening needs current home states. An account's last valid line replaces its whole row, blanks included, and
+    accounts that the feed omits stay. `action` is "inserted", "updated" or "unchanged".
+    """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.temporary(spark, accounts=data.accounts)
     return merges.merge_accounts(warehouse, ACCOUNT_FEED.check(data.account_feed).materialized())
 
 
 def upsert_transaction_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions by posting month after new, late and corrected ones were merged in."""
+    """The transactions by posting month after new, late and corrected ones were merged in.
+
+    Unlike in a load, a key's last valid line wins, and it may move the row to another month. Months without a
+    change are not written again. `action` is "inserted", "updated" or "unchanged".
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     table = merges.monthly_transactions(warehouse, data.transactions)
     return merges.merge_corrections(warehouse, table, TRANSACTION_FEED.check(data.transaction_feed).materialized())
 
 
 def alert_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert table after both feeds were taken in and all history was screened again."""
+    """The alert table after both feeds were taken in and all history was screened again.
+
+    New debits move baselines and holders move house, so old transactions can gain or lose alerts. `status` is
+    "raised", "kept" or "cleared"; cleared alerts stay for the audit trail.
+    """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.temporary(spark, data.transactions, data.accounts)
     merges.rescreen(warehouse, "before-feeds")

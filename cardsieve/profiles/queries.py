@@ -10,24 +10,40 @@ from cardsieve.sources.tables import publish
 
 
 def standardize_account_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each holder's state, ZIP code, birth date, e-mail and phone in standard form."""
+    """Each holder's state, ZIP code, birth date, e-mail and phone in standard form.
+
+    The load keeps these as raw text, which letters and matching cannot use. A value that cannot be repaired becomes
+    null, and `bad_fields` counts those that were not simply blank.
+    """
     data = Dataset(spark, data_dir)
     return holders.standardize_details(data.accounts, data.states)
 
 
 def account_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published table of the periods in which each account had each home state."""
+    """The published table of the periods in which each account had each home state.
+
+    It lets old transactions be judged by the state of their day. Periods start with the stored row, change when a
+    delivered line names another state, and neither overlap nor leave gaps.
+    """
     data = Dataset(spark, data_dir)
     periods = history.state_history(data.accounts, ACCOUNT_FEED.check(data.account_feed).valid())
     return publish(periods, new_folder(spark, "state-history"))
 
 
 def merchant_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One master record per merchant."""
+    """One master record per merchant.
+
+    Transactions disagree about a merchant's name, state and category, so the most frequent of each is taken. Its
+    numbers of transactions and accounts and its first and last time are added.
+    """
     return merchants.merchant_directory(Dataset(spark, data_dir).transactions)
 
 
 def merchant_brand_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business behind each merchant number, from stored names and delivered descriptors."""
+    """The business behind each merchant number, from stored names and delivered descriptors.
+
+    A stored name is often a processor's prefix, a cut-off word or a variant, which scatters one business's alerts.
+    Merchants with the same repaired name and category share a `brand_id`.
+    """
     data = Dataset(spark, data_dir)
     return brands.resolve_brands(data.transactions, TRANSACTION_FEED.check(data.transaction_feed).valid_fields())

@@ -13,80 +13,132 @@ EXAMPLE_SECRET = "example-secret"
 
 
 def combined_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One list of flagged transactions that shows which rules fired and how unusual the amount is."""
+    """One list of flagged transactions that shows which rules fired and how unusual the amount is.
+
+    A transaction appears once even if both rules flag it. `deviations` is negative below the mean, and null without
+    an amount alert or without any spread.
+    """
     data = Dataset(spark, data_dir)
     return worklists.combined_alerts(flagged_transactions(data.transactions, data.accounts))
 
 
 def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published table of cases, so that an investigator handles one incident instead of many alerts."""
+    """The published table of cases, so that an investigator handles one incident instead of many alerts.
+
+    An account's alerts belong to one case until more than 72 hours pass without another. Cases count from 1, and
+    alerts without a time form case 0.
+    """
     data = Dataset(spark, data_dir)
     cases = worklists.alert_cases(flagged_transactions(data.transactions, data.accounts))
     return publish(cases, new_folder(spark, "cases"))
 
 
 def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 most pressing flagged transactions of each posting day."""
+    """The 20 most pressing flagged transactions of each posting day.
+
+    A team can only look at so many. Transactions that both rules flag come first, then larger amounts, and the key
+    breaks ties. Those without a post date form a day of their own.
+    """
     data = Dataset(spark, data_dir)
     return worklists.daily_queue(flagged_transactions(data.transactions, data.accounts))
 
 
 def account_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's activity, alerts and confirmed fraud in one row."""
+    """Each account's activity, alerts and confirmed fraud in one row.
+
+    This is what customer service sees when a holder calls. Idle accounts appear with zeros, and a transaction
+    counts as fraud once however often it was disputed.
+    """
     data = Dataset(spark, data_dir)
     return summaries.account_risk_summary(screen(data.transactions, data.accounts), data.accounts, data.disputes)
 
 
 def merchant_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merchants ranked by the share of their transactions that the rules flag."""
+    """Merchants ranked by the share of their transactions that the rules flag.
+
+    A high rate points to a dishonest merchant or to bad location data. Only transactions of known accounts count,
+    and ties go to more alerts and then to the lower merchant number.
+    """
     data = Dataset(spark, data_dir)
     return summaries.merchant_alert_rates(screen(data.transactions, data.accounts))
 
 
 def alert_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume and alerts by posting month, home state and merchant category, with every subtotal."""
+    """Volume and alerts by posting month, home state and merchant category, with every subtotal.
+
+    It feeds management reports. A dimension that is summed over shows null, and `rolled_up` tells that from a real
+    null: it adds 4 for the month, 2 for the state and 1 for the category.
+    """
     data = Dataset(spark, data_dir)
     return summaries.alert_cube(screen(data.transactions, data.accounts))
 
 
 def rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month by month, the confirmed fraud that each rule catches and the share of its alerts that are right."""
+    """Month by month, the confirmed fraud that each rule catches and the share of its alerts that are right.
+
+    There are rows for each rule, for either and for both. Fraud on unknown accounts counts as missed, and a ratio
+    is null where its divisor is 0.
+    """
     data = Dataset(spark, data_dir)
     return effectiveness.rule_effectiveness(screen(data.transactions, data.accounts, keep_unknown=True), data.disputes)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert volume and fraud caught by the amount rule for factors from 1 to 4."""
+    """Alert volume and fraud caught by the amount rule for factors from 1 to 4.
+
+    It shows what a stricter or looser factor would cost and gain before anyone changes it. Every factor has a row,
+    even without alerts.
+    """
     data = Dataset(spark, data_dir)
     return effectiveness.threshold_sweep(data.transactions, data.accounts, data.disputes)
 
 
 def fraud_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per victim, when the rules first caught the fraud and how much blocking the card then would have saved."""
+    """Per victim, when the rules first caught the fraud and how much blocking the card then would have saved.
+
+    Only an alert on a confirmed fraud counts as catching it, so `first_alert_at` is null where the rules missed all
+    of it.
+    """
     data = Dataset(spark, data_dir)
     return timeliness.detection_delay(screen(data.transactions, data.accounts, keep_unknown=True), data.disputes)
 
 
 def dispute_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many weeks it takes until a month's fraud has been reported, and so until its labels can be trusted."""
+    """How many weeks it takes until a month's fraud has been reported, and so until its labels can be trusted.
+
+    `known_share` is the part of the month's fraud known today that had been reported after `weeks_to_report` whole
+    weeks.
+    """
     data = Dataset(spark, data_dir)
     return timeliness.dispute_maturity(data.transactions, data.disputes)
 
 
 def screening_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that the two rules silently pass over."""
+    """The accounts that the two rules silently pass over.
+
+    No alert does not mean no risk. The reasons are "unknown_account", "no_home_state", "no_debits" and
+    "short_history", which is five debits or fewer. Each comes with the account's whole volume.
+    """
     data = Dataset(spark, data_dir)
     return effectiveness.blind_spots(data.transactions, data.accounts)
 
 
 def masked_alert_export(spark: SparkSession, data_dir: str, secret: str = EXAMPLE_SECRET) -> DataFrame:
-    """The exported alerts, with pseudonyms and masked contact details in place of personal data."""
+    """The exported alerts, with pseudonyms and masked contact details in place of personal data.
+
+    The export is meant for outside parties. An account's token is the SHA-256 of the `secret`, a colon and its
+    number, so its alerts stay together. Only the SSN's last four digits and the e-mail domain remain.
+    """
     data = Dataset(spark, data_dir)
     screened = screen(data.transactions, data.accounts)
     return exports.export_masked_alerts(screened, data.accounts, secret, new_folder(spark, "export"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable stratified sample of flagged and unflagged transactions, with weights."""
+    """A repeatable stratified sample of flagged and unflagged transactions, with weights.
+
+    Auditors need to see what the rules passed as well as what they flagged. Up to 50 rows are drawn per outcome and
+    posting month, and the weights add up to the number of all transactions.
+    """
     data = Dataset(spark, data_dir)
     return exports.audit_sample(screen(data.transactions, data.accounts, keep_unknown=True))

@@ -11,129 +11,225 @@ from cardsieve.sources.scratch import new_folder
 from cardsieve.sources.tables import publish
 
 
-def amount_outliers(spark: SparkSession, data_dir: str, factor: Factor = baselines.DEFAULT_FACTOR) -> DataFrame:
-    """The amount rule: transactions more than two deviations from their account's mean debit, with a report."""
+def amount_outliers(
+    spark: SparkSession, data_dir: str, factor: Factor = baselines.DEFAULT_FACTOR, report_path: str | None = None
+) -> DataFrame:
+    """The amount rule: transactions more than two deviations from their account's mean debit, with a report.
+
+    The baseline is the mean and population standard deviation of all the account's debits, but transactions of
+    every type are tested. An amount exactly on the bound passes. Unknown accounts and those without debits give no
+    alerts. The report replaces the one at `report_path`, or else goes to scratch space.
+    """
     data = Dataset(spark, data_dir)
-    return _reported(screening.amount_outliers(data.transactions, data.accounts, factor), screening.AMOUNT_RULE)
+    alerts = screening.amount_outliers(data.transactions, data.accounts, factor)
+    return screening.write_alert_report(alerts, screening.AMOUNT_RULE, report_path or new_folder(spark, "report"))
 
 
-def location_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location rule: transactions outside the holder's home state, with a report."""
+def location_mismatches(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """The location rule: transactions outside the holder's home state, with a report.
+
+    Case and accents are ignored, white space is not. A null home state or an unknown account gives no alert, but an
+    empty home state does. The report replaces the one at `report_path`, or else goes to scratch space.
+    """
     data = Dataset(spark, data_dir)
-    return _reported(screening.location_mismatches(data.transactions, data.accounts), screening.LOCATION_RULE)
+    alerts = screening.location_mismatches(data.transactions, data.accounts)
+    return screening.write_alert_report(alerts, screening.LOCATION_RULE, report_path or new_folder(spark, "report"))
 
 
 def location_mismatch_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location rule's alerts with the merchant's state and the amount at risk."""
+    """The location rule's alerts with the merchant's state and the amount at risk.
+
+    The rows are those of `location_mismatches`, in the columns of an amount alert so that both can share one
+    layout. `Merchant` therefore holds the merchant's state, not its name.
+    """
     data = Dataset(spark, data_dir)
     return screening.location_mismatch_amounts(data.transactions, data.accounts)
 
 
 def account_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published table of the figures against which the amount rule tests each account."""
+    """The published table of the figures against which the amount rule tests each account.
+
+    Every account with a debit has a row, known or not. The deviation divides by the number of debits, and is
+    exactly 0 if they are all equal.
+    """
     return publish(baselines.account_baseline(Dataset(spark, data_dir).transactions), new_folder(spark, "baselines"))
 
 
 def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's baseline after its outlying debits have been removed up to five times over."""
+    """Each account's baseline after its outlying debits have been removed up to five times over.
+
+    One past fraud can widen a band so far that the next one passes. Each pass drops the debits more than two
+    deviations from the mean of those that remain; `rounds` counts the passes that dropped any.
+    """
     return baselines.clipped_baseline(Dataset(spark, data_dir).transactions)
 
 
 def amount_outliers_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amounts that are unusual against the account's previous 90 days."""
+    """Amounts that are unusual against the account's previous 90 days.
+
+    Such a baseline follows changing habits and never sees the future. It needs at least five debits, and leaves out
+    those at the very same instant. Transactions without a time take no part.
+    """
     return amounts.trailing_outliers(Dataset(spark, data_dir).transactions)
 
 
 def amount_outliers_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Debits that are unusual against the account's other debits."""
+    """Debits that are unusual against the account's other debits.
+
+    In a short history, a large charge widens its own baseline enough to hide. Leaving it out prevents that. At
+    least two other debits are needed.
+    """
     return amounts.leave_one_out_outliers(Dataset(spark, data_dir).transactions)
 
 
 def amount_outliers_robust(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amounts more than five median absolute deviations from the account's median debit."""
+    """Amounts more than five median absolute deviations from the account's median debit.
+
+    Unlike the mean and the deviation, these exact medians do not move when a few charges are extreme. Transactions
+    of every type are tested, and there is no minimum history.
+    """
     return amounts.robust_outliers(Dataset(spark, data_dir).transactions)
 
 
 def amount_outliers_peer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Debits of accounts with a short history that are unusual for their merchant category."""
+    """Debits of accounts with a short history that are unusual for their merchant category.
+
+    With five debits or fewer, the amount rule can flag none of them. They are tested against all debits of the same
+    category instead, where a null category is one of its own.
+    """
     return amounts.peer_outliers(Dataset(spark, data_dir).transactions)
 
 
 def location_mismatches_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered transactions outside the home state that was in force when they happened."""
+    """Delivered transactions outside the home state that was in force when they happened.
+
+    Judging by today's home state would flag everything that a holder bought before moving. A late line is judged by
+    its own time, not by its arrival.
+    """
     data = Dataset(spark, data_dir)
     history = state_history(data.accounts, ACCOUNT_FEED.check(data.account_feed).valid())
     return locations.mismatches_as_of(TRANSACTION_FEED.check(data.transaction_feed).table_rows(), history)
 
 
 def new_state_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location alerts that are an account's first use of a state in 90 days."""
+    """The location alerts that are an account's first use of a state in 90 days.
+
+    Commuters and regular visitors raise the same location alert again and again. Here only the first use alerts,
+    with `last_visit_at` if there was an older one. States are compared in upper case.
+    """
     data = Dataset(spark, data_dir)
     return locations.new_state_alerts(data.transactions, data.accounts)
 
 
 def location_mismatch_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Location alerts sorted into data errors, shopping across a border and distant use."""
+    """Location alerts sorted into data errors, shopping across a border and distant use.
+
+    Investigators can then skip the noise. `grade` is the first that applies of "bad_home_state",
+    "bad_merchant_state", "neighbor" and "distant".
+    """
     data = Dataset(spark, data_dir)
     return locations.mismatch_grades(data.transactions, data.accounts, data.states)
 
 
 def stale_home_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holders who seem to have moved, so that nearly every purchase of theirs is an alert."""
+    """Holders who seem to have moved, so that nearly every purchase of theirs is an alert.
+
+    An account qualifies if its last 60 days of activity hold at least ten transactions, over three quarters of them
+    in one valid state that is not its home. That state is proposed as `likely_state`.
+    """
     data = Dataset(spark, data_dir)
     return locations.stale_home_states(data.transactions, data.accounts, data.states)
 
 
 def rapid_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive debits within an hour in states that share no border."""
+    """Consecutive debits within an hour in states that share no border.
+
+    One card cannot travel that fast, so a copy is probably in use. Debits without a time or a valid state are left
+    out before neighbors in time are compared.
+    """
     data = Dataset(spark, data_dir)
     return locations.rapid_state_changes(data.transactions, data.states)
 
 
 def out_of_state_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unbroken runs of location alerts, so that one journey is looked at once."""
+    """Unbroken runs of location alerts, so that one journey is looked at once.
+
+    A trip has at least two transactions, and only a transaction at home ends it, never the passing of time.
+    """
     data = Dataset(spark, data_dir)
     return locations.out_of_state_trips(data.transactions, data.accounts)
 
 
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely double charges: the same amount at the same merchant within two minutes."""
+    """Likely double charges: the same amount at the same merchant within two minutes.
+
+    The table's key lets them through because their numbers differ. Each row names the debit directly before it, so
+    three equal charges give two rows.
+    """
     return behaviour.duplicate_charges(Dataset(spark, data_dir).transactions)
 
 
 def split_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unusually large purchases that pass the amount rule because they were charged in parts."""
+    """Unusually large purchases that pass the amount rule because they were charged in parts.
+
+    An account's debits at one merchant on one calendar day are added up. The day is reported if their total is
+    above the account's band although the largest of them is not.
+    """
     return behaviour.split_purchases(Dataset(spark, data_dir).transactions)
 
 
 def unbacked_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deposits from a merchant beyond what the account has spent there, a sign of refund fraud."""
+    """Deposits from a merchant beyond what the account has spent there, a sign of refund fraud.
+
+    Each deposit is held against the running totals of that account and merchant in time order. Regular payers, such
+    as employers, appear too and are best excluded by their merchant number.
+    """
     return behaviour.unbacked_refunds(Dataset(spark, data_dir).transactions)
 
 
 def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Debits made while an account is charged five times or more within an hour."""
+    """Debits made while an account is charged five times or more within an hour.
+
+    Stolen cards are drained quickly, often in ordinary amounts. The hour ends at the debit and includes all others
+    at that instant, but not one exactly 60 minutes earlier.
+    """
     return behaviour.velocity_alerts(Dataset(spark, data_dir).transactions)
 
 
 def card_testing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Large debits that follow three tiny ones within an hour."""
+    """Large debits that follow three tiny ones within an hour.
+
+    Thieves try a card with debits of up to 2.00 before they charge 100.00 or more. Probes at any merchant count,
+    but not those at the very instant of the large debit.
+    """
     return behaviour.card_testing_alerts(Dataset(spark, data_dir).transactions)
 
 
 def dormant_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that wake after 90 silent days, with what they spend in the first day."""
+    """Accounts that wake after 90 silent days, with what they spend in the first day.
+
+    Nobody watches a forgotten card, which makes it attractive to misuse. A transaction of any type ends the
+    silence, and the debits of the following 24 hours are totalled.
+    """
     return behaviour.dormant_reactivations(Dataset(spark, data_dir).transactions)
 
 
 def recurring_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly bills and the alerts that they cause, as candidates for suppression."""
+    """Monthly bills and the alerts that they cause, as candidates for suppression.
+
+    A bill is one amount at one merchant on at least three dates, each 27 to 33 days after the last. `flagged_count`
+    is the number of its debits that either rule flags.
+    """
     data = Dataset(spark, data_dir)
     return behaviour.recurring_charges(data.transactions, data.accounts)
 
 
 def takeover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unusually large debits in the week after an account's e-mail address or phone number changed."""
+    """Unusually large debits in the week after an account's e-mail address or phone number changed.
+
+    Whoever takes over an account first redirects its notifications. Delivered debits are tested against the stored
+    baseline, on the high side only, and `changed_at` is the latest such change.
+    """
     data = Dataset(spark, data_dir)
     changes = contact_changes(data.accounts, ACCOUNT_FEED.check(data.account_feed).valid())
     delivered = TRANSACTION_FEED.check(data.transaction_feed).table_rows()
@@ -141,15 +237,19 @@ def takeover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a merchant had far more debits than in its previous four weeks."""
+    """Days on which a merchant had far more debits than in its previous four weeks.
+
+    A sudden rush can mean that stolen cards are being run through a terminal. A day needs ten debits and must lie
+    over two deviations above the mean of the 28 days before it, idle ones included.
+    """
     return merchants.volume_spikes(Dataset(spark, data_dir).transactions)
 
 
 def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merchants where several fraud victims shopped in the 30 days before their first fraud."""
+    """Merchants where several fraud victims shopped in the 30 days before their first fraud.
+
+    These are the likely places where cards were stolen. At least three victims are needed, and `victim_share` sets
+    them against all customers, since victims visit large merchants anyway.
+    """
     data = Dataset(spark, data_dir)
     return merchants.common_points_of_purchase(data.transactions, data.disputes)
-
-
-def _reported(alerts: DataFrame, rule: str) -> DataFrame:
-    return screening.write_alert_report(alerts, rule, new_folder(alerts.sparkSession, f"{rule}-report"))

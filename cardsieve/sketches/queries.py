@@ -13,25 +13,40 @@ from cardsieve.sources.tables import publish
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 95th and 99th percentile of the debits in each category, as a basis for spending limits."""
+    """The median, 95th and 99th percentile of the debits in each category, as a basis for spending limits.
+
+    Each is an amount that really occurs, and its rank is off by at most 0.02% of the category's debits.
+    """
     return estimates.amount_quantiles(Dataset(spark, data_dir).transactions)
 
 
 def approx_merchant_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many accounts used each merchant per month and overall, from stored monthly sketches."""
+    """How many accounts used each merchant per month and overall, from stored monthly sketches.
+
+    After a breach, the sketches of any span of months can be merged to size the exposure without reading
+    transactions again. Estimates err by about 1%.
+    """
     sketches = estimates.monthly_reach_sketches(Dataset(spark, data_dir).transactions)
     monthly = publish(sketches, new_folder(spark, "reach"))
     return estimates.reach_estimates(monthly.unionByName(estimates.merged_reach_sketches(monthly, "all")))
 
 
 def approx_heavy_alert_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchant names behind at least half a percent of the location alerts."""
+    """The merchant names behind at least half a percent of the location alerts.
+
+    They are often online shops that bill from one state, and so candidates for an exemption. The summary has a
+    fixed size, and each estimate is off by at most 0.1% of all alerts.
+    """
     data = Dataset(spark, data_dir)
     return estimates.heavy_merchants(with_holders(data.transactions, data.accounts).where(away_from_home()))
 
 
 def approx_known_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered key with whether it may be stored already, judged from a stored summary of the keys."""
+    """Each delivered key with whether it may be stored already, judged from a stored summary of the keys.
+
+    A stored key is never missed, and about one new key in a thousand is mistaken for one. Only the marked rows need
+    a lookup in the history.
+    """
     data = Dataset(spark, data_dir)
     summary = publish(build_key_filter(data.transactions, TRANSACTION_KEY), new_folder(spark, "key-filter"))
     delivered = TRANSACTION_FEED.check(data.transaction_feed).valid().select(*TRANSACTION_KEY).distinct()

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import seconds_between
+from cardsieve.functions.clock import seconds_between, wall_clock
 from cardsieve.functions.transactions import amount_total, is_debit, is_timed
 from cardsieve.operators.joins import lookup
 from cardsieve.operators.keys import add_up
@@ -86,7 +86,8 @@ class DebitBursts(StreamJob):
         earlier = bursts.read(before=label)
         horizons = materialize(self._horizons(new_cells, earlier))
         is_reopened = F.coalesce(F.col("ended_at") >= F.col("horizon"), F.lit(False))
-        reopened = materialize(self._cells(lookup(cells.read(), horizons, ACCOUNT_KEY).where(is_reopened)))
+        recent = _not_before(cells.read(), "ended_at", horizons.select(F.min("horizon")))
+        reopened = materialize(self._cells(lookup(recent, horizons, ACCOUNT_KEY).where(is_reopened)))
         settled = lookup(earlier, horizons, ACCOUNT_KEY, "left").where(~is_reopened).drop("horizon")
         bursts.replace(settled.unionByName(self._bursts(reopened)), label)
 
@@ -117,7 +118,8 @@ class DisputeMatches(StreamJob):
     """Matches each dispute to the transaction it contests, if it was reported within the dispute `period`.
 
     The landing folder has the subfolders `transactions` and `disputes`. A dispute is listed as unmatched until
-    its transaction arrives.
+    its transaction arrives. New disputes are compared with the stored transactions that they could reach, and
+    earlier unmatched ones only with the new transactions.
     """
 
     name = "dispute-matches"
@@ -140,22 +142,23 @@ class DisputeMatches(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         charges, table = self.warehouse.append_table("charges"), self.warehouse.snapshot_table("dispute_matches")
-        charges.append(batch.where(F.isnull("dispute_id")).select(*_CHARGE), label)
-        waiting = batch.where(F.isnotnull("dispute_id")).select(*_DISPUTE).distinct()
+        new_charges = charges.append(batch.where(F.isnull("dispute_id")).select(*_CHARGE), label)
+        arrived = batch.where(F.isnotnull("dispute_id")).select(*_DISPUTE).distinct()
         if not table.exists(before=label):
-            table.replace(self._match(waiting, charges.read()), label)
+            table.replace(self._match(materialize(arrived), new_charges), label)
             return
         earlier = table.read(before=label)
-        unmatched = earlier.where(~F.col("matched")).select(*_DISPUTE)
-        waiting = waiting.join(earlier, "dispute_id", "left_anti").union(unmatched)
-        table.replace(earlier.where("matched").unionByName(self._match(waiting, charges.read())), label)
+        fresh = materialize(arrived.join(earlier, "dispute_id", "left_anti"))
+        reach = fresh.select(F.min("reported_at") - F.lit(self.period))
+        first_tries = self._match(fresh, _not_before(charges.read(), "transaction_datetime", reach))
+        retries = self._match(earlier.where(~F.col("matched")).select(*_DISPUTE), new_charges)
+        table.replace(earlier.where("matched").unionByName(first_tries).unionByName(retries), label)
 
     def result(self) -> DataFrame:
         return self.warehouse.snapshot_table("dispute_matches").read().drop("reported_at")
 
     def _match(self, disputes: DataFrame, charges: DataFrame) -> DataFrame:
         # An inner join can broadcast the disputes if they are few; a left join would have to shuffle the charges.
-        disputes = materialize(disputes)
         charged, reported = F.col("transaction_datetime"), F.col("reported_at")
         matches = (
             lookup(disputes, charges, TRANSACTION_KEY)
@@ -167,6 +170,12 @@ class DisputeMatches(StreamJob):
         )
 
 
+def _not_before(history: DataFrame, time: str, bound: DataFrame) -> DataFrame:
+    """The rows whose `time` is at least the one value in `bound`. As a literal, it lets the scan skip older files."""
+    earliest = bound.first()[0]
+    return history.where(F.col(time) >= wall_clock(earliest) if earliest else F.lit(False))
+
+
 def _merge_spans(spans: DataFrame, group: Column) -> DataFrame:
     merged = spans.groupBy(*ACCOUNT_KEY, group.alias("group")).agg(
         F.min("started_at").alias("started_at"),

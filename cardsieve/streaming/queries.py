@@ -13,53 +13,84 @@ from cardsieve.streaming.transactions import LateTransactions, RunningAmountAler
 
 
 def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions table that loading the files as they land gives."""
+    """The transactions table that loading the files as they land gives.
+
+    It equals that of `ingest_transactions` for any batching: a key is stored once, however late it comes again.
+    """
     job = TransactionIngest(Warehouse.temporary(spark), new_folder(spark, "landing"))
     return replay_files(job, _by_file(Dataset(spark, data_dir).transaction_feed))
 
 
 def stream_screening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts raised on arriving transactions against the stored baselines and holders."""
+    """The alerts raised on arriving transactions against the stored baselines and holders.
+
+    Cards can be blocked without waiting for the night. Baselines stay as they were when the job first ran, and a
+    redelivered key never alerts again.
+    """
     data = Dataset(spark, data_dir)
     job = Screening(Warehouse.temporary(spark, data.transactions, data.accounts), new_folder(spark, "landing"))
     return replay_files(job, _by_file(data.transaction_feed))
 
 
 def stream_running_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amount alerts raised against live baselines that every new debit updates."""
+    """The amount alerts raised against live baselines that every new debit updates.
+
+    A transaction's history is its account's stored debits and the new ones before it in load order, but never
+    itself.
+    """
     data = Dataset(spark, data_dir)
     job = RunningAmountAlerts(Warehouse.temporary(spark, data.transactions), new_folder(spark, "landing"))
     return replay_files(job, _by_file(data.transaction_feed))
 
 
 def stream_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals of the transactions that arrived on time and of those more than a week behind."""
+    """Daily totals of the transactions that arrived on time and of those more than a week behind.
+
+    Late rows change days that have been reported already, so they are counted apart and copied to a table of their
+    own. The week is measured from the newest transaction of all earlier files.
+    """
     job = LateTransactions(Warehouse.temporary(spark), new_folder(spark, "landing"))
     return replay_files(job, _by_file(Dataset(spark, data_dir).transaction_feed))
 
 
 def stream_account_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts table after all holder records have streamed in, the newer files first."""
+    """The accounts table after all holder records have streamed in, the newer files first.
+
+    An older file that arrives late never overwrites a newer one, so the result equals that of `upsert_accounts`.
+    `source_file_id` is null for accounts that no line touched.
+    """
     data = Dataset(spark, data_dir)
     job = AccountUpsert(Warehouse.temporary(spark, accounts=data.accounts), new_folder(spark, "landing"))
     return replay_files(job, reversed(_by_file(data.account_feed)))
 
 
 def stream_location_alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Out-of-state activity per merchant state in 24-hour windows that start every six hours."""
+    """Out-of-state activity per merchant state in 24-hour windows that start every six hours.
+
+    A surge in one state shows where copied cards are being cashed. Only windows with an alert are listed, and a
+    late transaction still reaches its windows.
+    """
     data = Dataset(spark, data_dir)
     job = LocationAlertWindows(Warehouse.temporary(spark, accounts=data.accounts), new_folder(spark, "landing"))
     return replay_rows(job, _by_posting(data.transactions))
 
 
 def stream_debit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bursts of rapid spending, found although transactions arrive in posting order rather than in time order."""
+    """Bursts of rapid spending, found although transactions arrive in posting order rather than in time order.
+
+    A burst is at least four debits on one account, each within ten minutes of the one before. A late debit may
+    extend a burst or join two into one.
+    """
     job = DebitBursts(Warehouse.temporary(spark), new_folder(spark, "landing"))
     return replay_rows(job, _by_posting(Dataset(spark, data_dir).transactions))
 
 
 def stream_dispute_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dispute with whether it contests a transaction of the 60 days before it."""
+    """Each dispute with whether it contests a transaction of the 60 days before it.
+
+    Only such disputes can be charged back. Either side may arrive first, repeated rows count once, and an unmatched
+    dispute has neither an amount nor a delay.
+    """
     data = Dataset(spark, data_dir)
     job = DisputeMatches(Warehouse.temporary(spark), new_folder(spark, "landing"))
     waves = zip(_by_posting(data.transactions), in_waves(data.disputes, F.col("dispute_id")), strict=True)
