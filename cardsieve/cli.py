@@ -24,6 +24,7 @@ from cardsieve.sources.database import SETTINGS_PREFIX, Database
 from cardsieve.sources.reports import preview_report
 from cardsieve.sources.warehouse import Warehouse
 from cardsieve.streaming.accounts import AccountUpsert
+from cardsieve.streaming.health import FeedHealth
 from cardsieve.streaming.monitors import DebitBursts, DisputeMatches, LocationAlertWindows
 from cardsieve.streaming.transactions import LateTransactions, RunningAmountAlerts, Screening, TransactionIngest
 
@@ -40,6 +41,7 @@ STREAM_JOBS = {
         LocationAlertWindows,
         DebitBursts,
         DisputeMatches,
+        FeedHealth,
     )
 }
 

@@ -55,11 +55,13 @@ def reconcile_load(checked: CheckedLines, amount_column: str | None = None) -> D
 
 def profile_fields(feed: Feed, lines: DataFrame) -> DataFrame:
     """Count blank, padded and distinct values per field, over all lines that have the right number of fields."""
-    fields = split_fields(F.regexp_replace("line", r"\r+\z", ""), feed.separator)
-    raw, value, uses = F.col("raw"), F.col("value"), F.col("uses")
+    fields, raw, value, uses = map(F.col, ("fields", "raw", "value", "uses"))
+    ends_the_line = F.col("field_position") == len(feed.fields) - 1
     values = (
-        lines.where(~is_header() & (F.size(fields) == len(feed.fields)))
-        .select(F.posexplode(fields).alias("field_position", "raw"))
+        lines.where(~is_header())
+        .select(split_fields(F.col("line"), feed.separator).alias("fields"))
+        .select(F.posexplode(F.when(F.size(fields) == len(feed.fields), fields)).alias("field_position", "raw"))
+        .withColumn("raw", F.when(ends_the_line, F.rtrim(raw, F.lit("\r"))).otherwise(raw))
         .withColumn("value", clean_field(raw))
         .groupBy("field_position", "value")
         .agg(F.count("*").alias("uses"), F.count_if(raw != value).alias("padded_uses"))
@@ -77,18 +79,18 @@ def profile_fields(feed: Feed, lines: DataFrame) -> DataFrame:
 def redelivery_conflicts(transactions: DataFrame, checked: CheckedLines) -> DataFrame:
     """Valid lines that reuse a key with other values than the stored row, or else the key's first line, has."""
     compared = [name for name in TRANSACTIONS.names if name not in TRANSACTION_KEY]
-    lines = checked.valid().select(*TRANSACTIONS.names, *LOAD_ORDER)
-    firsts = checked.first_valid().select(*TRANSACTION_KEY, F.struct(*compared).alias("first"))
-    stored = transactions.join(firsts, TRANSACTION_KEY, "left_semi")
-    holders = firsts.join(stored.select(*TRANSACTION_KEY, F.struct(*compared).alias("stored")), TRANSACTION_KEY, "left")
-    held = holders.select(
-        *TRANSACTION_KEY,
-        F.when(F.isnull("stored"), "feed").otherwise("table").alias("held_in"),
-        F.coalesce("stored", "first").alias("held"),
-    )
+    valid = checked.valid().select(*TRANSACTIONS.names, *LOAD_ORDER)
+    contested = checked.contested_keys(transactions)
+    lines = materialize(lookup(valid, contested, TRANSACTION_KEY))
+
+    def as_holders(rows: DataFrame, where: str) -> DataFrame:
+        return rows.select(*TRANSACTION_KEY, F.lit(where).alias("held_in"), F.struct(*compared).alias("held"))
+
+    in_table = as_holders(transactions.join(contested, TRANSACTION_KEY, "left_semi"), "table")
+    in_feed = as_holders(lines.where(F.col("winner") == F.struct(*LOAD_ORDER)), "feed")
     changed = F.concat_ws(",", *(F.when(~F.col(name).eqNullSafe(F.col("held")[name]), name) for name in compared))
     return (
-        lookup(lines, held, TRANSACTION_KEY)
+        lookup(lines, in_table.unionByName(in_feed), TRANSACTION_KEY)
         .where(changed != "")
         .select(
             *LOAD_ORDER,

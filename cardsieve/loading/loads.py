@@ -14,7 +14,8 @@ log = logging.getLogger(__name__)
 
 def quarantine(warehouse: Warehouse, feed: Feed, refused: DataFrame, label: str) -> DataFrame:
     """Store refused lines, once per label, and return them. The log gets counts, never their content."""
-    stored = warehouse.quarantine(feed.name).append(refused, label)
+    # Each task refuses only a few lines, which would otherwise make as many tiny files.
+    stored = warehouse.quarantine(feed.name).append(refused.hint("rebalance"), label)
     if log.isEnabledFor(logging.INFO):
         counts = dict(sorted(stored.groupBy("reason").count().collect()))
         log.info("%s feed, %s: refused %d lines %s", feed.name, label, sum(counts.values()), counts)

@@ -153,20 +153,27 @@ class CheckedLines:
         """Quarantine rows for the lines that fail validation."""
         return self._for_quarantine(self.data_lines().where(F.col("reason").isNotNull()))
 
-    def admit(self, stored: DataFrame | None = None) -> Admission:
-        """Accept each key's first valid line, unless a `stored` row holds that key, and refuse all other lines.
+    def contested_keys(self, stored: DataFrame | None = None) -> DataFrame:
+        """The keys that several valid lines claim, or a line and a `stored` row, with the place of the `winner`.
 
-        Only keys and places are shuffled to find the contested keys. If those are few enough for Spark to
-        broadcast, the lines themselves never move. They are read several times, so materialize them first.
+        A stored row has no place, which puts it before every line. Only keys and places are shuffled.
         """
-        key, place, winner = list(self.feed.key), F.struct(*LOAD_ORDER), F.col("winner")
+        key = list(self.feed.key)
         claims = self.valid().select(*key, *LOAD_ORDER)
         if stored is not None:
-            # A stored row claims its key without a place, which puts it before every line.
             held = stored.select(*key).join(claims.select(*key).distinct(), key, "left_semi")
             claims = claims.unionByName(held, allowMissingColumns=True)
-        winners = claims.groupBy(*key).agg(F.min(place).alias("winner"), F.count("*").alias("claims"))
-        judged = lookup(self.valid(), materialize(winners.where(F.col("claims") > 1)), key, "left")
+        winners = claims.groupBy(*key).agg(F.min(F.struct(*LOAD_ORDER)).alias("winner"), F.count("*").alias("claims"))
+        return materialize(winners.where(F.col("claims") > 1).drop("claims"))
+
+    def admit(self, stored: DataFrame | None = None) -> Admission:
+        """Accept each key's first valid line, unless a `stored` row holds that key, and refuse all other lines.
+
+        If the contested keys are few enough for Spark to broadcast, the lines themselves never move. They are
+        read several times, so materialize them first.
+        """
+        place, winner = F.struct(*LOAD_ORDER), F.col("winner")
+        judged = lookup(self.valid(), self.contested_keys(stored), self.feed.key, "left")
         repeats = judged.where(winner != place).withColumn("reason", F.lit(DUPLICATE_KEY))
         return Admission(
             accepted=self._for_table(judged.where(winner.isNull() | (winner == place))),

@@ -24,12 +24,13 @@ def anomaly_scores(transactions: DataFrame, accounts: DataFrame, one_in: int = 1
     """Each transaction's `score`, and `is_anomaly` for the highest one in `one_in`, rounded up."""
     bins = materialize(_bins(transactions, accounts))
     # Each aspect has a few dozen bins at most, whatever the size of the data.
-    cells = bins.unpivot([], list(ASPECTS), "aspect", "bin").groupBy("aspect", "bin").count().collect()
+    combinations = bins.groupBy(*ASPECTS).count().unpivot("count", list(ASPECTS), "aspect", "bin")
+    cells = combinations.groupBy("aspect", "bin").sum("count").collect()
     histograms = {aspect: Counter() for aspect in ASPECTS}
     for aspect, value, count in cells:
         histograms[aspect][value] = count
     score = sum(_surprise(F.col(aspect), histogram) for aspect, histogram in histograms.items())
-    scored = bins.select(*TRANSACTION_KEY, score.alias("score"))
+    scored = materialize(bins.select(*TRANSACTION_KEY, score.alias("score")))
     return _mark_highest(scored, histograms["hour"].total(), one_in)
 
 

@@ -31,7 +31,7 @@ SCORE_DIGITS = 8
 def train_classifier(labelled: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Fit a logistic regression of `is_fraud` on categorical `features`. Without both classes it is a constant.
 
-    Equal rows are folded into one weighted row first, so the iterations do not grow with the history.
+    Equal rows are folded into one weighted row first, so the iterations grow more slowly than the history.
     """
     examples = materialize(labelled.groupBy(*features, F.col("is_fraud").cast("double").alias("label")).count())
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()

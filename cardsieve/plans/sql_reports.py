@@ -16,7 +16,8 @@ from cardsieve.sources.reports import ReportMode, write_report
 log = logging.getLogger(__name__)
 
 # The amount rule as a statement to start from. It works in whole cents, measured from the account's rounded
-# mean, so that an amount exactly on the bound is not flagged and no product outgrows 38 digits.
+# mean, so that an amount exactly on the bound is not flagged and no product outgrows 38 digits. The first
+# REBALANCE lets Spark split a hot account's join, and the second spares the sort from running that join twice.
 AMOUNT_RULE_STATEMENT = """
 WITH amounts AS (
     SELECT *, CAST(transaction_amount * 100 AS DECIMAL(18, 0)) AS cents FROM transactions
@@ -27,15 +28,17 @@ WITH amounts AS (
     WHERE transaction_type = 'debit'
     GROUP BY account_number
 ), baselines AS (
-    SELECT account_number, n, centre, total - n * centre AS r, squares - centre * (total + r) AS s
-    FROM sums
+    SELECT /*+ REBALANCE */
+           account_number, name, n, centre, total - n * centre AS r, squares - centre * (total + r) AS s
+    FROM sums JOIN account_info USING (account_number)
+), alerts AS (
+    SELECT /*+ REBALANCE */
+           name AS Name, account_number AS AccountNumber, tran_number AS TransactionNumber,
+           merchant_name AS Merchant, transaction_amount AS TransactionAmount
+    FROM amounts JOIN baselines USING (account_number)
+    WHERE n * greatest(least(4 * s - (cents - centre) * (n * (cents - centre) - 2 * r), 5 * n), -1) < 5 * r * r
 )
-SELECT name AS Name, account_number AS AccountNumber, tran_number AS TransactionNumber,
-       merchant_name AS Merchant, transaction_amount AS TransactionAmount
-FROM amounts
-JOIN (SELECT /*+ REBALANCE */ * FROM baselines JOIN account_info USING (account_number)) USING (account_number)
-WHERE n * greatest(least(4 * s - (cents - centre) * (n * (cents - centre) - 2 * r), 5 * n), -1) < 5 * r * r
-ORDER BY AccountNumber, TransactionNumber
+SELECT * FROM alerts ORDER BY AccountNumber, TransactionNumber
 """
 
 

@@ -1,8 +1,9 @@
 """What all streaming jobs share.
 
-A transaction may arrive months late and must still count, so no watermark could ever release state. The jobs
-therefore keep their state in warehouse tables rather than in Spark's state store. There it is columnar, can
-be as large as the history, and is joined with the same protection against hot accounts as in batch jobs.
+A transaction may arrive months late and must still count, so no watermark could ever release state. Spark also
+runs stateful streams without adaptive execution, which would leave a hot account in one task. Jobs that work
+per account or key therefore keep their state in warehouse tables rather than in Spark's state store. There it is
+columnar, can be as large as the history, and is joined with the same protection as in batch jobs.
 
 Each micro-batch writes under its own label and reads tables as they were before that label. A batch that is
 replayed after a stop thus repeats exactly the writes that did not finish.
@@ -25,6 +26,7 @@ class StreamJob(ABC):
     """A stream of files under `landing_folder` that keeps tables of `warehouse` current."""
 
     name: ClassVar[str]
+    output_mode: ClassVar[str] = "append"
 
     warehouse: Warehouse
     landing_folder: str
@@ -48,6 +50,7 @@ class StreamJob(ABC):
         return (
             self.source()
             .writeStream.foreachBatch(self._process_numbered)
+            .outputMode(self.output_mode)
             .option("checkpointLocation", self._checkpoint_folder())
             .trigger(**trigger)
             .start()

@@ -7,6 +7,7 @@ from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.scratch import new_folder
 from cardsieve.sources.warehouse import Warehouse
 from cardsieve.streaming.accounts import AccountUpsert
+from cardsieve.streaming.health import FeedHealth
 from cardsieve.streaming.monitors import DebitBursts, DisputeMatches, LocationAlertWindows
 from cardsieve.streaming.replay import in_waves, land_rows, replay_files, replay_rows
 from cardsieve.streaming.transactions import LateTransactions, RunningAmountAlerts, Screening, TransactionIngest
@@ -101,6 +102,17 @@ def stream_dispute_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of transaction lines that are valid or have each fault, over every seven days of arrivals.
+
+    Loads skip bad lines quietly, so a sender's broken export could otherwise go unnoticed for weeks. `verdict` is
+    "valid" or the line's first fault. Repeated keys are no fault here.
+    """
+    job = FeedHealth(Warehouse.temporary(spark), new_folder(spark, "landing"))
+    arrival_day = F.unix_date(F.col("received_at").cast("date"))
+    return replay_rows(job, in_waves(Dataset(spark, data_dir).transaction_feed, arrival_day))
+
+
 def _by_file(archive: DataFrame) -> list[DataFrame]:
     return in_waves(archive, F.col("file_id"))
 

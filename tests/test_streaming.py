@@ -10,6 +10,7 @@ from cardsieve.reference_sql import reference_sql
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.warehouse import Warehouse
 from cardsieve.streaming.accounts import AccountUpsert
+from cardsieve.streaming.health import FeedHealth
 from cardsieve.streaming.monitors import DebitBursts, DisputeMatches, LocationAlertWindows
 from cardsieve.streaming.replay import in_waves, land_rows, replay_rows
 from cardsieve.streaming.transactions import LateTransactions, RunningAmountAlerts, Screening
@@ -18,6 +19,7 @@ from tests.support import (
     NOON,
     account_line,
     accounts,
+    archive,
     debit,
     deliver,
     frame,
@@ -124,3 +126,15 @@ def test_either_side_of_a_dispute_may_arrive_first(spark, warehouse, tmp_path):
         (101, True, limit.total_seconds()),
         (102, False, None),
     ]
+
+
+def test_feed_health_counts_a_replayed_batch_once(spark, warehouse, tmp_path):
+    job = FeedHealth(warehouse, str(tmp_path), length="1 day")
+    land_rows(archive(spark, {0: [transaction_line(), "", transaction_line(amount="made-up")]}), job.landing_folder)
+    with stopping_before("feed_health"):
+        job.catch_up()
+    health = replay_rows(job, [archive(spark, {0: [transaction_line()] * 2})])
+    assert values(health, "verdict", "line_count", "line_share") == [
+        ("transaction_amount", 1, 0.25),
+        ("valid", 3, 0.75),
+    ]
