@@ -20,7 +20,7 @@ from cardsieve.rules.baselines import DEFAULT_FACTOR
 from cardsieve.rules.screening import screen
 from cardsieve.session import create_session
 from cardsieve.sources import scratch
-from cardsieve.sources.database import SETTINGS_PREFIX, Database
+from cardsieve.sources.database import URL_SETTING, Database
 from cardsieve.sources.reports import preview_report
 from cardsieve.sources.warehouse import Warehouse
 from cardsieve.streaming.accounts import AccountUpsert
@@ -153,8 +153,8 @@ def _rescreen(spark: SparkSession, options: Namespace) -> None:
 
 def _database(spark: SparkSession, options: Namespace) -> None:
     """Screen the tables of the database that spark.cardsieve.jdbc.url names, and write the alerts there."""
-    if not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
-        raise SystemExit(f"set {SETTINGS_PREFIX}url to the database")
+    if not spark.conf.get(URL_SETTING, None):
+        raise SystemExit(f"set {URL_SETTING} to the database")
     database = Database.from_session(spark)
     if options.warehouse:
         warehouse = Warehouse(spark, options.warehouse)

@@ -11,7 +11,7 @@ from cardsieve.plans.stored_baselines import refresh_baselines
 from cardsieve.rules.baselines import baseline_figures
 from cardsieve.rules.screening import ALERT_KEY, AMOUNT_RULE, REPORT_TITLES
 from cardsieve.session import side_by_side
-from cardsieve.sources.database import Database
+from cardsieve.sources.database import Database, using_database
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.feed_files import restored
 from cardsieve.sources.reports import read_report, read_reports
@@ -49,10 +49,11 @@ def database_screening(spark: SparkSession, data_dir: str, database: Database |
     This serves teams whose case tools read from a relational database. There is one row per rule and flagged
     transaction, with every value as it was before the two trips.
     """
-    data, database = Dataset(spark, data_dir), database or Database.from_session(spark)
-    database_job.load_database(database, data.transactions, data.accounts)
-    database_job.screen_database(spark, database)
-    return database.read(spark, database_job.ALERTS_TABLE, ALERT_KEY)
+    data = Dataset(spark, data_dir)
+    with using_database(spark, database) as target:
+        database_job.load_database(target, data.transactions, data.accounts)
+        database_job.screen_database(spark, target)
+        return target.read(spark, database_job.ALERTS_TABLE, ALERT_KEY)
 
 
 def screen_each_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

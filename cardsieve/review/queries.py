@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.review import effectiveness, exports, summaries, timeliness, worklists
+from cardsieve.review import effectiveness, exports, summaries, suppressions, timeliness, worklists
 from cardsieve.rules.screening import flagged_transactions, screen
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.scratch import new_folder
@@ -93,6 +93,25 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return effectiveness.threshold_sweep(data.transactions, data.accounts, data.disputes)
 
 
+def remote_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants that seem to sell at a distance, so that their state says little about where a card was.
+
+    Over half of their transactions are location alerts, raised by holders from at least five home states.
+    """
+    data = Dataset(spark, data_dir)
+    return suppressions.remote_merchants(data.transactions, data.accounts)
+
+
+def suppression_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many location alerts each ground for suppression would have saved, and what fraud it would have hidden.
+
+    The grounds are a data error, a neighboring state, a move, a state used in the last 90 days and a remote
+    merchant. "any" applies them together. One is worth adopting if its fraud rate is far below that of "all_alerts".
+    """
+    data = Dataset(spark, data_dir)
+    return suppressions.suppression_backtest(data.transactions, data.accounts, data.disputes, data.states)
+
+
 def fraud_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per victim, when the rules first caught the fraud and how much blocking the card then would have saved.
 

@@ -32,6 +32,23 @@ def mismatches_as_of(transactions: DataFrame, state_history: DataFrame) -> DataF
     )
 
 
+def mismatches_with_inferred_home(
+    transactions: DataFrame, accounts: DataFrame, states: DataFrame, min_transactions: int = 5
+) -> DataFrame:
+    """The location rule for accounts without a home state, whose home is where over half their transactions are."""
+    homeless = materialize(
+        lookup(transactions, accounts.where(F.isnotnull("state")), ACCOUNT_KEY, "left_anti").select(
+            *TRANSACTION_KEY, "merchant_state", "transaction_amount"
+        )
+    )
+    homes = (
+        _leading_states(homeless, states)
+        .where((F.col("count") >= min_transactions) & (F.col("likely_count") * 2 > F.col("count")))
+        .select(*ACCOUNT_KEY, "likely_state")
+    )
+    return lookup(homeless, homes, ACCOUNT_KEY).where(states_differ(F.col("merchant_state"), F.col("likely_state")))
+
+
 def new_state_alerts(transactions: DataFrame, accounts: DataFrame, memory: timedelta = timedelta(days=90)) -> DataFrame:
     """The location alerts in a state that the account has not used within `memory`, so that habits stay quiet."""
     alerts = with_holders(transactions.where(is_timed()), accounts).where(away_from_home())
@@ -73,23 +90,12 @@ def stale_home_states(
     time = F.col("transaction_datetime")
     active = transactions.groupBy(*ACCOUNT_KEY).agg(F.max(time).alias("latest"), F.count(time).alias("timed_count"))
     recent = lookup(transactions, active.where(F.col("timed_count") >= min_recent), ACCOUNT_KEY)
-    dominant = (
-        recent.where(time > F.col("latest") - F.lit(span))
-        .groupBy(*ACCOUNT_KEY, F.upper("merchant_state").alias("state"))
-        .count()
-        .groupBy(*ACCOUNT_KEY)
-        .agg(
-            F.max_by("state", "count").alias("likely_state"),
-            F.sum("count").alias("recent_count"),
-            F.max("count").alias("likely_count"),
-        )
-        .where((F.col("recent_count") >= min_recent) & (F.col("likely_count") * 4 > F.col("recent_count") * 3))
-    )
     return (
-        lookup(dominant, states.select(F.col("state").alias("likely_state")), ["likely_state"])
+        _leading_states(recent.where(time > F.col("latest") - F.lit(span)), states)
+        .where((F.col("count") >= min_recent) & (F.col("likely_count") * 4 > F.col("count") * 3))
         .join(holders(accounts), ACCOUNT_KEY)
         .where(states_differ(F.col("likely_state"), F.col("home_state")))
-        .select(*ACCOUNT_KEY, "home_state", "likely_state", "recent_count", "likely_count")
+        .select(*ACCOUNT_KEY, "home_state", "likely_state", F.col("count").alias("recent_count"), "likely_count")
     )
 
 
@@ -139,5 +145,20 @@ def out_of_state_trips(transactions: DataFrame, accounts: DataFrame, min_transac
     )
 
 
+def _leading_states(transactions: DataFrame, states: DataFrame) -> DataFrame:
+    """Per account whose most used state is a valid one: that `likely_state`, its `likely_count` and the `count`."""
+    leaders = (
+        transactions.groupBy(*ACCOUNT_KEY, F.upper("merchant_state").alias("state"))
+        .agg(F.count("*").alias("uses"))
+        .groupBy(*ACCOUNT_KEY)
+        .agg(
+            F.max_by("state", "uses").alias("likely_state"),
+            F.max("uses").alias("likely_count"),
+            F.sum("uses").alias("count"),
+        )
+    )
+    return lookup(leaders, states.select(F.col("state").alias("likely_state")), ["likely_state"])
+
+
 def _borders(neighbors: Column, state: Column) -> Column:
     return F.coalesce(F.array_contains(neighbors, state), F.lit(False))

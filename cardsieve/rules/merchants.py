@@ -5,13 +5,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsieve.functions.clock import post_month
 from cardsieve.functions.moments import Factor, Moments, moment_terms
 from cardsieve.functions.transactions import amount_total, has_merchant, is_debit, is_timed
 from cardsieve.operators.joins import lookup
 from cardsieve.operators.outliers import outlying
 from cardsieve.rules.baselines import DEFAULT_FACTOR
-from cardsieve.rules.disputes import fraud_keys
+from cardsieve.rules.disputes import fraud_keys, with_fraud_label
 from cardsieve.schemas import ACCOUNT_KEY, TRANSACTION_KEY
+from cardsieve.sources.scratch import materialize
+
+# How long before a first fraud a card may have been stolen, and how many victims make a merchant suspect.
+EXPOSURE_SPAN = timedelta(days=30)
+MIN_VICTIMS = 3
 
 
 def volume_spikes(
@@ -43,19 +49,78 @@ def volume_spikes(
 
 
 def common_points_of_purchase(
-    transactions: DataFrame, disputes: DataFrame, span: timedelta = timedelta(days=30), min_victims: int = 3
+    transactions: DataFrame, disputes: DataFrame, span: timedelta = EXPOSURE_SPAN, min_victims: int = MIN_VICTIMS
 ) -> DataFrame:
     """Merchants where several victims shopped in the `span` before their first fraud: where cards were stolen."""
-    time, first_fraud = F.col("transaction_datetime"), F.col("first_fraud_at")
+    return _common_points(_with_first_fraud(transactions, disputes), span, min_victims).drop("open_from", "open_until")
+
+
+def cards_at_risk(
+    transactions: DataFrame,
+    disputes: DataFrame,
+    span: timedelta = EXPOSURE_SPAN,
+    min_victims: int = MIN_VICTIMS,
+    min_victim_share: float = 0.125,
+) -> DataFrame:
+    """Accounts without fraud so far that paid at a common point of purchase between its first and last victim."""
+    purchases = materialize(_with_first_fraud(transactions, disputes))
+    suspects = _common_points(purchases, span, min_victims).where(F.col("victim_share") >= min_victim_share)
+    time = F.col("transaction_datetime")
+    return (
+        lookup(purchases.where(F.isnull("first_fraud_at")), materialize(suspects), ["merchant_number"])
+        .where(time.between(F.col("open_from"), F.col("open_until")))
+        .groupBy(*ACCOUNT_KEY)
+        .agg(
+            F.count_distinct("merchant_number").alias("suspect_merchants"),
+            F.max("victim_share").alias("highest_victim_share"),
+            F.max(time).alias("last_exposed_at"),
+        )
+    )
+
+
+def fraud_watchlist(
+    transactions: DataFrame, disputes: DataFrame, min_frauds: int = 3, min_fraud_rate: float = 0.02
+) -> DataFrame:
+    """The posting months in which a merchant had too much confirmed fraud, with how many came in a row so far."""
+    sales = with_fraud_label(transactions.where(is_debit() & has_merchant() & F.isnotnull("post_date")), disputes)
+    breaches = (
+        sales.groupBy("merchant_number", post_month())
+        .agg(
+            F.count("*").alias("debit_count"),
+            F.count_if("is_fraud").alias("fraud_count"),
+            amount_total(F.col("is_fraud")).alias("fraud_total"),
+        )
+        .withColumn("fraud_rate", F.col("fraud_count") / F.col("debit_count"))
+        .where((F.col("fraud_count") >= min_frauds) & (F.col("fraud_rate") >= min_fraud_rate))
+    )
+    # However busy a merchant is, its window holds one row per month.
+    month, by_month = F.col("post_month"), Window.partitionBy("merchant_number").orderBy("post_month")
+    starts_a_run = ~F.add_months(F.lag(month).over(by_month), 1).eqNullSafe(month)
+    run_start = F.max(F.when(starts_a_run, month)).over(by_month)
+    return breaches.withColumn("months_in_a_row", (F.months_between(month, run_start) + 1).cast("int"))
+
+
+def _with_first_fraud(transactions: DataFrame, disputes: DataFrame) -> DataFrame:
+    """Each purchase with the time of its account's first fraud, if there is any."""
     frauds = transactions.join(fraud_keys(disputes), TRANSACTION_KEY)
-    victims = frauds.groupBy(*ACCOUNT_KEY).agg(F.min(time).alias("first_fraud_at"))
-    exposed = (time >= first_fraud - F.lit(span)) & (time < first_fraud)
+    victims = frauds.groupBy(*ACCOUNT_KEY).agg(F.min("transaction_datetime").alias("first_fraud_at"))
+    purchases = _purchases(transactions).select(*ACCOUNT_KEY, "merchant_number", "transaction_datetime")
+    return lookup(purchases, victims, ACCOUNT_KEY, "left")
+
+
+def _common_points(purchases: DataFrame, span: timedelta, min_victims: int) -> DataFrame:
+    time, first_fraud = F.col("transaction_datetime"), F.col("first_fraud_at")
+    exposed_at = F.when((time >= first_fraud - F.lit(span)) & (time < first_fraud), time)
     return (
-        lookup(_purchases(transactions), victims, ACCOUNT_KEY, "left")
-        .groupBy("merchant_number", *ACCOUNT_KEY)
-        .agg(F.bool_or(exposed).alias("exposed"))
+        purchases.groupBy("merchant_number", *ACCOUNT_KEY)
+        .agg(F.min(exposed_at).alias("open_from"), F.max(exposed_at).alias("open_until"))
         .groupBy("merchant_number")
-        .agg(F.count_if("exposed").alias("victim_count"), F.count("*").alias("customer_count"))
+        .agg(
+            F.count("open_from").alias("victim_count"),
+            F.count("*").alias("customer_count"),
+            F.min("open_from").alias("open_from"),
+            F.max("open_until").alias("open_until"),
+        )
         .where(F.col("victim_count") >= min_victims)
         .withColumn("victim_share", F.col("victim_count") / F.col("customer_count"))
     )

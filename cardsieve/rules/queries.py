@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.functions.moments import Factor
 from cardsieve.loading.feeds import ACCOUNT_FEED, TRANSACTION_FEED
 from cardsieve.profiles.history import contact_changes, state_history
-from cardsieve.rules import amounts, baselines, behaviour, locations, merchants, screening
+from cardsieve.rules import amounts, baselines, behaviour, locations, merchants, screening, shifts
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.scratch import new_folder
 from cardsieve.sources.tables import publish
@@ -64,6 +64,15 @@ def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.clipped_baseline(Dataset(spark, data_dir).transactions)
 
 
+def spending_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose debits have become lastingly larger or smaller, and when.
+
+    Their baselines mix two habits and should start anew from the change, which may also mark a new user of the
+    card. At most about one unchanged account in a hundred is reported by chance.
+    """
+    return shifts.spending_shifts(Dataset(spark, data_dir).transactions)
+
+
 def amount_outliers_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts that are unusual against the account's previous 90 days.
 
@@ -111,6 +120,16 @@ def location_mismatches_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.mismatches_as_of(TRANSACTION_FEED.check(data.transaction_feed).table_rows(), history)
 
 
+def location_mismatches_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location alerts for the accounts that are unknown or have no home state.
+
+    The location rule passes over them. Here the valid state with over half of an account's transactions, of which
+    there must be five, stands in for its home.
+    """
+    data = Dataset(spark, data_dir)
+    return locations.mismatches_with_inferred_home(data.transactions, data.accounts, data.states)
+
+
 def new_state_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location alerts that are an account's first use of a state in 90 days.
 
@@ -253,3 +272,22 @@ def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     return merchants.common_points_of_purchase(data.transactions, data.disputes)
+
+
+def cards_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards to reissue: those used at a common point of purchase while it was exposing its victims.
+
+    Only merchants where at least an eighth of the customers became victims count. Accounts that have had fraud
+    already are left out.
+    """
+    data = Dataset(spark, data_dir)
+    return merchants.cards_at_risk(data.transactions, data.disputes)
+
+
+def merchant_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which at least three of a merchant's debits, and at least 2% of them, were confirmed fraud.
+
+    One bad month can be chance. `months_in_a_row` shows the merchants to take up with their bank.
+    """
+    data = Dataset(spark, data_dir)
+    return merchants.fraud_watchlist(data.transactions, data.disputes)

@@ -1,6 +1,7 @@
 """Tables in a relational database, written and read over several JDBC connections at once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from typing import Self
 from uuid import uuid4
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from cardsieve.sources.scratch import materialize, runs_in_one_process
 
 SETTINGS_PREFIX = "spark.cardsieve.jdbc."
+URL_SETTING = f"{SETTINGS_PREFIX}url"
 
 # Every stored row carries a hash of its key. Readers divide a table by ranges of it, which are even
 # however the rows are spread over accounts.
@@ -44,7 +46,7 @@ class Database:
         if url := options.pop("url", None):
             return cls(url, options, connections)
         if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         # Derby would otherwise write its log into the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:memory:cardsieve_{uuid4().hex};create=true", options, connections)
@@ -86,3 +88,17 @@ class Database:
 
     def _options(self, table: str, **defaults: object) -> dict[str, object]:
         return {**defaults, **self.options, "url": self.url, "dbtable": table}
+
+
+@contextmanager
+def using_database(spark: SparkSession, given: Database | None = None) -> Iterator[Database]:
+    """The `given` database, or else the session's. An in-memory one made for this block is freed when it ends."""
+    is_own = given is None and not spark.conf.get(URL_SETTING, None)
+    database = given or Database.from_session(spark)
+    try:
+        yield database
+    finally:
+        if is_own:
+            # Derby reports a successful drop as an exception.
+            with suppress(Py4JJavaError):
+                spark._jvm.java.sql.DriverManager.getConnection(database.url.replace(";create=", ";drop="))

@@ -22,8 +22,11 @@ _OWN_NAMES = ("part-", "appended-", "_", ".")
 
 
 def fixed_width_line(cells: Sequence[Column], width: int = CELL_WIDTH) -> Column:
-    """The cells side by side, each padded to `width` characters, never cut, and followed by a space."""
-    texts = (F.coalesce(cell.cast("string"), F.lit(NULL_CELL)) for cell in cells)
+    """The cells side by side, each padded to `width` characters, never cut, and followed by a space.
+
+    A line feed within a cell becomes a space, so that every row stays on one line.
+    """
+    texts = (F.coalesce(F.replace(cell.cast("string"), F.lit("\n"), F.lit(" ")), F.lit(NULL_CELL)) for cell in cells)
     return F.concat(*(F.rpad(text, F.greatest(F.length(text), F.lit(width)) + 1, " ") for text in texts))
 
 

@@ -49,13 +49,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of each table."""
     dice = random.Random(seed)
     history = _transactions(dice)
-    split_purchase = [debit(account=904, tran_number=number) for number in (1, 2)]
+    split_purchase = [debit(account=904, tran_number=number) for number in (1, 2, 3)]
+    verdict = {"account_number": 904, "reported_at": ANCHORS[0], "outcome": "fraud"}
+    repeated_fraud = [verdict | {"dispute_id": -number, "tran_number": number} for number in (1, 2, 3)]
+    shift = [debit(10 + number // 15, 905, tran_number=number, merchant_number=None) for number in range(30)]
     return {
-        "card_transactions": history + split_purchase,
+        "card_transactions": history + split_purchase + shift,
         "account_info": [_account(dice, number) for number in KNOWN_ACCOUNTS],
         "transaction_feed": _feed(dice, _transaction_line, lines_per_file=70),
         "account_feed": _feed(dice, _account_line, lines_per_file=20),
-        "disputes": _disputes(dice, history),
+        "disputes": _disputes(dice, history) + repeated_fraud,
         "state_codes": [
             {"state": "OR", "neighbors": ["WA", None]},
             {"state": "WA", "neighbors": ["TX"]},

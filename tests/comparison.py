@@ -3,6 +3,7 @@
 import math
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tests.support import TABLES
@@ -22,11 +23,11 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
         return connection.sql(statement).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: str) -> int:
     """Require the same columns, types and rows, and return their number. Doubles may differ in the last digits."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):

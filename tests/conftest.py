@@ -9,7 +9,7 @@ from cardsieve.operators.ordered import SLICE_ROWS_SETTING
 from cardsieve.session import create_session
 from cardsieve.sources import scratch
 from tests.awkward_tables import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import TINY_SLICE_ROWS, settings, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -58,5 +58,5 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def tiny_slices(spark):
     """Treat every group of more than a few rows as a hot one that must be cut."""
-    with settings(spark, {SLICE_ROWS_SETTING: 7}):
+    with settings(spark, {SLICE_ROWS_SETTING: TINY_SLICE_ROWS}):
         yield

@@ -19,6 +19,9 @@ from cardsieve.sources.tables import Table
 
 NOON = datetime(2024, 3, 9, 12)
 
+# With slices this small, every group of more than a few rows is cut like a hot one.
+TINY_SLICE_ROWS = 7
+
 TABLES = {
     "card_transactions": schemas.TRANSACTIONS,
     "account_info": schemas.ACCOUNTS,

@@ -1,13 +1,13 @@
 """The rules that depend on time, exactly at their limits. The night after `NOON` has a daylight-saving gap."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from cardsieve import schemas
 from cardsieve.loading.feeds import ACCOUNT_FEED
 from cardsieve.profiles.history import contact_changes, state_history
 from cardsieve.review.timeliness import detection_delay, dispute_maturity
 from cardsieve.review.worklists import alert_cases
-from cardsieve.rules import amounts, behaviour, locations
+from cardsieve.rules import amounts, behaviour, locations, merchants, shifts
 from cardsieve.rules.screening import flagged_transactions, screen
 from tests.support import NOON, account_line, accounts, archive, debit, deposit, frame, transactions, values
 
@@ -115,3 +115,34 @@ def test_only_fraud_after_the_first_alert_was_preventable_and_reports_count_by_w
     victims = detection_delay(screen(rows, accounts(spark, 1)), disputes)
     assert values(victims) == [(1, NOON, NOON + HOUR, NOON - DAY, 3, 7, 4)]
     assert values(dispute_maturity(rows, disputes), "weeks_to_report", "known_share") == [(0, 2 / 3), (1, 1.0)]
+
+
+def test_a_lasting_change_is_a_shift_but_one_extreme_debit_is_not(spark):
+    changed = [debit(10 + day % 3 + (30 if day >= 18 else 0), after=day * DAY) for day in range(30)]
+    steady = [debit(99999 if day == 18 else 10 + day % 3, account=2, after=day * DAY) for day in range(30)]
+    found = shifts.spending_shifts(transactions(spark, [*changed, *steady, debit(account=3)]))
+    assert values(found.drop("p_value")) == [(1, NOON + 17 * DAY, 18, 12, 11.0, 41.0)]
+
+
+def test_a_home_is_inferred_only_from_a_true_majority(spark):
+    places = {1: "WA WA wa OR HI", 2: "WA WA WA OR HI", 3: "WA WA WA OR OR OR", 4: "42 42 42 42 OR", 5: "WA WA WA OR"}
+    rows = [debit(account=number, merchant_state=state) for number, used in places.items() for state in used.split()]
+    states = frame(spark, schemas.STATES, [("WA", []), ("OR", [])])
+    alerts = locations.mismatches_with_inferred_home(transactions(spark, rows), accounts(spark, 2), states)
+    assert values(alerts, "tran_number", "likely_state") == [(4, "WA"), (5, "WA")]
+
+
+def test_cards_are_at_risk_from_the_first_victims_visit_to_the_last(spark):
+    frauds = [debit(account=victim, after=9 * DAY, merchant_number="9") for victim in (1, 2, 3)]
+    visits = [(1, DAY), (2, 2 * DAY), (3, 3 * DAY), (4, DAY - TICK), (5, DAY), (6, 3 * DAY), (7, 3 * DAY + TICK)]
+    rows = transactions(spark, frauds + [debit(account=number, after=after) for number, after in visits])
+    disputes = frame(spark, schemas.DISPUTES, [(n, n, n, NOON, "fraud", None) for n in (1, 2, 3)])
+    assert values(merchants.cards_at_risk(rows, disputes), "account_number") == [5, 6]
+
+
+def test_a_clean_month_ends_a_merchants_run_on_the_watchlist(spark):
+    posted = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 3, 1), date(2024, 4, 30), date(2024, 5, 1)]
+    rows = transactions(spark, [debit(post_date=day) for day in posted])
+    disputes = frame(spark, schemas.DISPUTES, [(n, 1, n, NOON, "fraud", None) for n in range(1, 6)])
+    listed = values(merchants.fraud_watchlist(rows, disputes, min_frauds=1), "post_month", "months_in_a_row")
+    assert [run for _, run in listed] == [1, 2, 1, 2, 3]

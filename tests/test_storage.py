@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from cardsieve.schemas import TRANSACTION_KEY
 from cardsieve.session import side_by_side
 from cardsieve.sources import files, scratch
-from cardsieve.sources.database import SETTINGS_PREFIX, Database
+from cardsieve.sources.database import SETTINGS_PREFIX, Database, using_database
 from cardsieve.sources.reports import preview_report, read_report, write_report
 from cardsieve.sources.tables import AppendTable, PartitionedTable, SnapshotTable, publish
 from tests.support import debit, frame, settings, transactions, values
@@ -101,6 +101,11 @@ def test_report_cells_are_padded_and_never_cut(spark, tmp_path):
     assert written == "".join(f"{text:<30} {amount:<30} \n" for text, amount in cells)
 
 
+def test_a_cell_with_a_line_feed_stays_on_its_line(spark, tmp_path):
+    write_report(frame(spark, "note string", [("two\nlines",)]), str(tmp_path), width=10)
+    assert values(read_report(spark, str(tmp_path))) == [(1, "note       "), (2, "two lines  ")]
+
+
 def test_a_report_keeps_its_order_over_parts_and_appends_and_is_replaced_whole(spark, tmp_path):
     def lines() -> list[str]:
         return [line.strip() for _, line in values(read_report(spark, str(tmp_path)))]
@@ -137,6 +142,16 @@ def test_values_survive_the_database_and_rows_from_a_retried_task_count_once(spa
     assert (fetched.dtypes, values(fetched)) == (rows.dtypes, values(rows))
 
 
+def test_only_a_database_made_for_a_block_is_freed_after_it(spark):
+    with using_database(spark) as own:
+        own.write(spark.range(2), "sample", ["id"])
+        with using_database(spark, own), settings(spark, {f"{SETTINGS_PREFIX}url": own.url}), using_database(spark):
+            pass
+        assert own.read(spark, "sample", ["id"]).count() == 2
+    with pytest.raises(Exception, match="(?i)sample"):
+        own.read(spark, "sample", ["id"])
+
+
 def test_an_unreachable_database_raises_without_showing_the_password(spark):
     # The password is made up for the test.
     given = {f"{SETTINGS_PREFIX}url": "jdbc:nothing:here", f"{SETTINGS_PREFIX}password": "open-sesame"}
