@@ -1,11 +1,14 @@
-"""Joins whose hot keys adaptive execution is always able to split."""
+"""Joins that spread a hot key over many tasks."""
 
 import zlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The share of rows that is counted to find hot keys. It only balances tasks and never affects a result.
+HOT_KEY_SAMPLE = 0.01
+
 
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, match_nulls: bool = False
@@ -18,16 +21,26 @@ def lookup(
     and leaves a hot key in one task. Matching on a hash of the key as well gives the join a partitioning of
     its own, so that they always hold.
 
+    In a session whose settings keep Spark from splitting partitions, hot keys are salted instead. Finding them
+    costs one more pass over `facts`.
+
     `how` is "inner", "left", "left_semi" or "left_anti".
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     ours, theirs = [F.col(key) for key in keys], [F.col(name) for name in renamed.values()]
     equal = [a.eqNullSafe(b) if match_nulls else a == b for a, b in zip(ours, theirs, strict=True)]
-    in_our_types = [F.col(name).try_cast(facts.schema[key].dataType) for key, name in renamed.items()]
     # Joins that follow each other have different columns, and so get different seeds.
     seed = F.lit(zlib.crc32(repr((facts.columns, table.columns)).encode()))
-    same_hash = F.hash(seed, *ours) == F.hash(seed, *in_our_types)
-    return facts.join(table.withColumnsRenamed(renamed), [*equal, same_hash], how).drop(*renamed.values())
+    our_hash = F.hash(seed, *ours)
+    their_hash = F.hash(seed, *(F.col(name).try_cast(facts.schema[key].dataType) for key, name in renamed.items()))
+    table = table.withColumnsRenamed(renamed)
+
+    if not _splits_hot_partitions(facts.sparkSession):
+        hot, spread = _hot_hashes(facts, our_hash), F.coalesce("_spread", F.lit(1))
+        facts = _with_salt(facts, our_hash, hot, F.pmod(F.spark_partition_id(), spread).alias("_salt"))
+        table = _with_salt(table, their_hash, hot, F.explode(F.sequence(F.lit(0), spread - 1)).alias("_lookup_salt"))
+        equal.append(F.col("_salt") == F.col("_lookup_salt"))
+    return facts.join(table, [*equal, our_hash == their_hash], how).drop(*renamed.values(), "_salt", "_lookup_salt")
 
 
 def without_keys_of(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,3 +51,38 @@ def without_keys_of(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     """
     shared = stored.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
     return rows.join(shared, list(keys), "left_anti").select(*rows.columns)
+
+
+def _splits_hot_partitions(spark: SparkSession) -> bool:
+    """Whether adaptive execution may split a join's partitions and can see their sizes.
+
+    By default, a shuffle with very many partitions reports one average size for nearly all of them.
+    """
+    setting = spark.conf.get
+    may_split = all(setting(f"spark.sql.adaptive.{flag}").lower() == "true" for flag in ("enabled", "skewJoin.enabled"))
+    reports_outliers = float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    most_exact_partitions = int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    return may_split and (reports_outliers or _shuffle_partitions(spark) <= most_exact_partitions)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_hashes(facts: DataFrame, key_hash: Column) -> DataFrame:
+    """The `_hash` of each key with more rows than a partition should have, and over how many to `_spread` it.
+
+    There are fewer such keys than partitions. They are fixed here, so that both sides of the join see the same.
+    """
+    spark, partitions = facts.sparkSession, _shuffle_partitions(facts.sparkSession)
+    # The rollup adds a row with the total, which sorts first.
+    counts = facts.select(key_hash.alias("_hash")).sample(HOT_KEY_SAMPLE, seed=0).rollup("_hash").count()
+    leading = counts.orderBy(F.desc("count")).limit(partitions + 1).toArrow()
+    fair_share = max(leading["count"].to_pylist(), default=1) / partitions
+    spread = F.ceil(F.col("count") / fair_share).cast("int").alias("_spread")
+    return spark.createDataFrame(leading, counts.schema).select("_hash", spread).where(F.col("_spread") > 1)
+
+
+def _with_salt(rows: DataFrame, key_hash: Column, hot: DataFrame, salt: Column) -> DataFrame:
+    return rows.join(F.broadcast(hot), key_hash == F.col("_hash"), "left").select(*rows.columns, salt)

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2000 shuffle partitions Spark reports average block sizes, which would hide those partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The jobs run many short stages that recur, so their generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan several times slower.

@@ -52,7 +52,7 @@ def write_report(
 
     cells = [f"cell_{position}" for position in range(len(titles))]
     lines = rows.toDF(*cells).select(fixed_width_line([F.col(cell) for cell in cells], width).alias("line"))
-    if mode == "append" and "_SUCCESS" in present:
+    if mode == "append" and any(name.startswith("part-") for name in present):
         earlier = sum(name.startswith("appended-") for name in present)
         lines.write.text(f"{path}/appended-{earlier + 1:05d}")
     else:

@@ -25,7 +25,9 @@ def spark():
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
-            # Hot keys must be split in a session with Spark's defaults too.
+            # Shuffles with more partitions than this report their sizes as coarsely as those of a large cluster do.
+            "spark.shuffle.minNumPartitionsToHighlyCompress": "16",
+            # Hot keys must be split even where that may not cost an extra shuffle.
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             # A zone with daylight saving shows up any code that treats a wall-clock time as an instant.
             "spark.sql.session.timeZone": "America/New_York",
