@@ -10,7 +10,9 @@ WITH RECURSIVE described AS (
 ), subsets AS (
     SELECT []::VARCHAR[] AS chosen, own AS undecided, is_fraud FROM described
     UNION ALL
-    SELECT unnest([chosen, list_append(chosen, undecided[1])]), undecided[2:], is_fraud FROM subsets WHERE len(undecided) > 0
+    SELECT unnest([chosen, list_append(chosen, undecided[1])]), undecided[2:], is_fraud
+    FROM subsets
+    WHERE len(undecided) > 0
 ), counted AS (
     SELECT chosen, count(*) AS transaction_count, count(is_fraud) AS fraud_count,
            (SELECT count(*) FROM described) AS all_rows, (SELECT count(is_fraud) FROM described) AS all_frauds
@@ -21,4 +23,5 @@ WITH RECURSIVE described AS (
 SELECT array_to_string(chosen, '&') AS traits, transaction_count, fraud_count,
        fraud_count * all_rows / (transaction_count * all_frauds) AS lift
 FROM counted
-WHERE fraud_count >= 5 AND 100 * fraud_count >= all_frauds AND fraud_count * all_rows >= 3 * transaction_count * all_frauds
+WHERE fraud_count >= 5 AND 100 * fraud_count >= all_frauds
+  AND fraud_count * all_rows >= 3 * transaction_count * all_frauds

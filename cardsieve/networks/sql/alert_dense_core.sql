@@ -5,7 +5,8 @@ WITH RECURSIVE edges AS (
     UNION ALL
     SELECT account_number, merchant_number, min(degree) OVER () >= 3
     FROM (
-        SELECT *, least(count(*) OVER (PARTITION BY account_number), count(*) OVER (PARTITION BY merchant_number)) AS degree
+        SELECT *, least(count(*) OVER (PARTITION BY account_number),
+                        count(*) OVER (PARTITION BY merchant_number)) AS degree
         FROM edges
         WHERE NOT settled
     )

@@ -1,5 +1,6 @@
 WITH people AS (
-    SELECT account_number, dob, array_to_string(words, ' ') AS given, array_to_string(list_reverse(words), ' ') AS turned
+    SELECT account_number, dob, array_to_string(words, ' ') AS given,
+           array_to_string(list_reverse(words), ' ') AS turned
     FROM (SELECT *, [word FOR word IN string_split(lower(name), ' ') IF word <> ''] AS words FROM account_info)
     WHERE dob <> '' AND len(words) > 0
 ), pairs AS (

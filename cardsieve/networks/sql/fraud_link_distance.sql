@@ -1,4 +1,5 @@
-WITH RECURSIVE links AS {{linked_accounts}}, reached(account_number, hops, nearest_source) USING KEY (account_number) AS (
+WITH RECURSIVE links AS {{linked_accounts}},
+reached(account_number, hops, nearest_source) USING KEY (account_number) AS (
     SELECT account_number, 0, account_number
     FROM account_info
     WHERE account_number IN (SELECT account_number FROM disputes WHERE outcome = 'fraud')

@@ -6,7 +6,8 @@ WITH RECURSIVE payments AS (
     SELECT origin, target FROM payments UNION ALL SELECT target, origin FROM payments
 ), marked AS (
     SELECT origin AS node, count(*) AS degree,
-           (origin IN (SELECT ['account', account_number::VARCHAR] FROM disputes WHERE outcome = 'fraud'))::INTEGER AS seed
+           (origin IN (SELECT ['account', account_number::VARCHAR] FROM disputes WHERE outcome = 'fraud'))::INTEGER
+               AS seed
     FROM edges
     GROUP BY origin
 ), nodes AS (

@@ -4,7 +4,8 @@ earlier AS {{alerts_by_rule}}, later AS (
     SELECT * FROM {{alerts_by_rule}}
 )
 SELECT rule, account_number, tran_number,
-       CASE WHEN earlier.flagged IS NULL THEN 'raised' WHEN later.flagged IS NULL THEN 'cleared' ELSE 'kept' END AS status,
+       CASE WHEN earlier.flagged IS NULL THEN 'raised' WHEN later.flagged IS NULL THEN 'cleared' ELSE 'kept' END
+           AS status,
        coalesce(later.transaction_amount, earlier.transaction_amount) AS transaction_amount
 FROM earlier
 FULL JOIN later USING (rule, account_number, tran_number)

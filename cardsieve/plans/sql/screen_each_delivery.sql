@@ -3,4 +3,5 @@ WITH with_sums AS (
     FROM {{all_transactions_in_load_order}}
     WINDOW so_far AS (PARTITION BY account_number ORDER BY file_id NULLS FIRST)
 )
-SELECT rule, account_number, tran_number, file_id, transaction_amount, merchant_state FROM {{alerts_on_added_transactions}}
+SELECT rule, account_number, tran_number, file_id, transaction_amount, merchant_state
+FROM {{alerts_on_added_transactions}}

@@ -2,7 +2,8 @@ WITH merged AS (
     SELECT * EXCLUDE (file_id, line_number, reason)
     FROM (SELECT * FROM {{checked_transaction_lines}} UNION ALL BY NAME SELECT * FROM card_transactions)
     WHERE reason IS NULL
-    QUALIFY row_number() OVER (PARTITION BY account_number, tran_number ORDER BY file_id DESC NULLS LAST, line_number DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY account_number, tran_number
+                               ORDER BY file_id DESC NULLS LAST, line_number DESC) = 1
 )
 SELECT merged.*, date_trunc('month', merged.post_date)::DATE AS post_month,
        CASE WHEN stored.account_number IS NULL THEN 'inserted'

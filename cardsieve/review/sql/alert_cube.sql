@@ -1,4 +1,5 @@
-SELECT grouping(post_month, home_state, merchant_category)::INTEGER AS rolled_up, post_month, home_state, merchant_category,
+SELECT grouping(post_month, home_state, merchant_category)::INTEGER AS rolled_up, post_month, home_state,
+       merchant_category,
        count(*) AS transaction_count, count(*) FILTER (amount_alert) AS amount_alerts,
        count(*) FILTER (location_alert) AS location_alerts,
        coalesce(sum(transaction_amount) FILTER (flagged), 0)::DECIMAL(20, 2) AS flagged_total,

@@ -5,6 +5,7 @@ WITH population AS (
            date_trunc('month', post_date)::DATE AS post_month
     FROM {{screened_transactions}}
 )
-SELECT *, count(*) OVER (PARTITION BY outcome, post_month) AS stratum_size, stratum_size / least(stratum_size, 50) AS weight
+SELECT *, count(*) OVER (PARTITION BY outcome, post_month) AS stratum_size,
+       stratum_size / least(stratum_size, 50) AS weight
 FROM population
 QUALIFY row_number() OVER (PARTITION BY outcome, post_month ORDER BY sha256(account_number || ':' || tran_number)) <= 50

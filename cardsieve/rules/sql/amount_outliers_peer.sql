@@ -5,6 +5,7 @@ WITH debits AS (
     WHERE transaction_type = 'debit'
     WINDOW peers AS (PARTITION BY merchant_category)
 )
-SELECT account_number, tran_number, merchant_category, transaction_amount, n AS peer_count, s::DOUBLE / n / 100 AS peer_mean
+SELECT account_number, tran_number, merchant_category, transaction_amount, n AS peer_count,
+       s::DOUBLE / n / 100 AS peer_mean
 FROM debits
 WHERE own_count <= 5 AND (n * x - s) * (n * x - s) > 4 * (n * q - s * s)

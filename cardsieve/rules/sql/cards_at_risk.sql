@@ -6,7 +6,8 @@ WITH victims AS (
 ), purchases AS (
     SELECT * FROM {{timed_debits}} LEFT JOIN victims USING (account_number)
 ), suspects AS (
-    SELECT merchant_number, victim_share, min(transaction_datetime) AS open_from, max(transaction_datetime) AS open_until
+    SELECT merchant_number, victim_share, min(transaction_datetime) AS open_from,
+           max(transaction_datetime) AS open_until
     FROM purchases
     JOIN {{common_points_of_purchase}} USING (merchant_number)
     WHERE victim_share >= 0.125

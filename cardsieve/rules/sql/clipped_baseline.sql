@@ -11,7 +11,9 @@ WITH RECURSIVE remaining AS (
 ), passes AS (
     SELECT account_number, pass, count(*) AS n, sum(x) AS s, sum(x * x) AS q FROM remaining GROUP BY ALL
 )
-SELECT account_number, min(n) AS kept_count, max(n) - min(n) AS removed_count, (count(DISTINCT n) - 1)::INTEGER AS rounds,
-       max_by(s::DOUBLE / n / 100, pass) AS mean_amount, max_by(sqrt((n * q - s * s)::DOUBLE) / n / 100, pass) AS std_amount
+SELECT account_number, min(n) AS kept_count, max(n) - min(n) AS removed_count,
+       (count(DISTINCT n) - 1)::INTEGER AS rounds,
+       max_by(s::DOUBLE / n / 100, pass) AS mean_amount,
+       max_by(sqrt((n * q - s * s)::DOUBLE) / n / 100, pass) AS std_amount
 FROM passes
 GROUP BY account_number

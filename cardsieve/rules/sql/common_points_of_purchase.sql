@@ -6,7 +6,8 @@ WITH victims AS (
 )
 SELECT merchant_number,
        count(DISTINCT account_number) FILTER (
-           transaction_datetime >= first_fraud - INTERVAL 30 DAY AND transaction_datetime < first_fraud) AS victim_count,
+           transaction_datetime >= first_fraud - INTERVAL 30 DAY
+           AND transaction_datetime < first_fraud) AS victim_count,
        count(DISTINCT account_number) AS customer_count, victim_count / customer_count AS victim_share
 FROM {{timed_debits}}
 LEFT JOIN victims USING (account_number)

@@ -6,7 +6,8 @@ WITH wakings AS (
     WINDOW timeline AS (PARTITION BY account_number ORDER BY transaction_datetime, tran_number)
     QUALIFY days >= 90
 )
-SELECT w.account_number, w.tran_number, woke_at, w.days::INTEGER AS silent_days, count(d.tran_number) AS first_day_count,
+SELECT w.account_number, w.tran_number, woke_at, w.days::INTEGER AS silent_days,
+       count(d.tran_number) AS first_day_count,
        coalesce(sum(transaction_amount), 0)::DECIMAL(20, 2) AS first_day_total
 FROM wakings w
 LEFT JOIN {{timed_debits}} d

@@ -1,3 +1,4 @@
-SELECT account_number, tran_number, transaction_type, transaction_amount, debit_count, debit_total, mean_amount, std_amount
+SELECT account_number, tran_number, transaction_type, transaction_amount, debit_count, debit_total, mean_amount,
+       std_amount
 FROM card_transactions
 JOIN {{account_baseline}} USING (account_number)

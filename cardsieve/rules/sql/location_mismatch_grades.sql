@@ -1,4 +1,5 @@
-SELECT account_number, tran_number, upper(alerts.home_state) AS home_state, upper(alerts.merchant_state) AS merchant_state,
+SELECT account_number, tran_number, upper(alerts.home_state) AS home_state,
+       upper(alerts.merchant_state) AS merchant_state,
        CASE WHEN home.state IS NULL THEN 'bad_home_state'
             WHEN place.state IS NULL THEN 'bad_merchant_state'
             WHEN list_contains(home.neighbors, place.state) THEN 'neighbor'

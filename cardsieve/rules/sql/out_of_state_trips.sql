@@ -1,6 +1,7 @@
 WITH runs AS (
     SELECT *, row_number() OVER (PARTITION BY account_number ORDER BY transaction_datetime, tran_number)
-            - row_number() OVER (PARTITION BY account_number, location_alert ORDER BY transaction_datetime, tran_number) AS run
+            - row_number() OVER (PARTITION BY account_number, location_alert
+                                 ORDER BY transaction_datetime, tran_number) AS run
     FROM {{screened_transactions}}
     WHERE transaction_datetime IS NOT NULL
 )

@@ -4,6 +4,7 @@ WITH report_cells AS (
     FROM {{location_mismatches}}
     UNION ALL
     SELECT NULL, NULL,
-           ['Name', 'Account Number', 'Transaction Number', 'Expected Transaction Location', 'Actual Transaction Location']
+           ['Name', 'Account Number', 'Transaction Number', 'Expected Transaction Location',
+            'Actual Transaction Location']
 )
 SELECT * FROM {{padded_report_lines}}

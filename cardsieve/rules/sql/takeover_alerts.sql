@@ -2,7 +2,8 @@ WITH versions AS (
     SELECT account_number, [email_address, mobile_number] AS contact, file_id, line_number, received_at
     FROM {{valid_account_lines}}
     UNION ALL
-    SELECT account_number, [coalesce(email_address, ''), coalesce(mobile_number, '')], NULL, NULL, NULL FROM account_info
+    SELECT account_number, [coalesce(email_address, ''), coalesce(mobile_number, '')], NULL, NULL, NULL
+    FROM account_info
 ), changes AS (
     SELECT account_number, received_at
     FROM versions

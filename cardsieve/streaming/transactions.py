@@ -54,8 +54,8 @@ class Screening(TransactionIngest):
 
     def process_added(self, added: DataFrame, label: str) -> None:
         warehouse = self.warehouse
-        bands = warehouse.snapshot_table("fixed_bands")
-        bands.load_once(lambda: account_bands(warehouse.transactions.read(before=label), self.factor))
+        stored, bands = warehouse.transactions, warehouse.snapshot_table("fixed_bands")
+        bands.load_once(lambda: account_bands(stored.written(*stored.labels(before=label)), self.factor))
         profiles = holders(warehouse.accounts.read()).join(bands.read(), ACCOUNT_KEY, "left")
         alerts = one_row_per_rule(with_verdicts(lookup(added, profiles, ACCOUNT_KEY)))
         columns = [*ALERT_KEY, "name", "merchant_name", "merchant_state", "transaction_amount"]

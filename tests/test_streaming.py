@@ -59,6 +59,14 @@ def test_running_baselines_count_a_replayed_batch_once(warehouse, tmp_path):
     assert values(job.result(), "tran_number", "history_count", "history_mean") == [(2, 1, 10.0), (4, 2, 15.0)]
 
 
+@pytest.mark.parametrize(("job_type", "flagged"), [(Screening, [1]), (RunningAmountAlerts, [2])])
+def test_alerting_streams_can_start_without_any_history(spark, tmp_path, job_type, flagged):
+    job = job_type(Warehouse.temporary(spark, accounts=accounts(spark, 1)), str(tmp_path))
+    deliver(tmp_path / "1.csv", [transaction_line(descriptor="INN WA"), transaction_line(number=2, amount="70")])
+    job.catch_up()
+    assert values(job.result(), "tran_number") == flagged
+
+
 def test_the_lateness_cutoff_survives_a_restart(spark, tmp_path):
     job = LateTransactions(Warehouse.temporary(spark), str(tmp_path))
     first = [transaction_line(1, 1, time="09102024 8:00:00"), transaction_line(1, 2, time="09032024 1:00:00")]
