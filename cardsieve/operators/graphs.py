@@ -20,20 +20,27 @@ _NEAREST = ["hops", "source"]
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` that has a neighbor, with its `component`, named by the least node in it.
 
-    Each group is represented by its least node, its hub. The hubs are joined by alternating the large-star and
-    small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), whose number of
-    passes grows with the logarithm of a chain's length.
+    Each group is represented by its least node, its hub, and only the hubs have to be joined.
     """
     groups = links.groupBy("group").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
     memberships = lookup(links, groups.where(F.col("size") > 1), ["group"])
     nodes = materialize(memberships.groupBy("node").agg(F.min("hub").alias("low"), F.collect_set("hub").alias("hubs")))
     bridges = nodes.select(F.explode("hubs").alias("high"), "low").where(F.col("high") != F.col("low"))
+    centres = contract_to_stars(bridges).select(F.col("high").alias("low"), F.col("low").alias("centre"))
+    return lookup(nodes, centres, ["low"], "left").select("node", F.coalesce("centre", "low").alias("component"))
+
+
+def contract_to_stars(edges: DataFrame) -> DataFrame:
+    """Turn `edges` from a `high` to a `low` node into one edge from each node to the least one of its component.
+
+    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014), whose number of passes grows with the logarithm of a chain's length.
+    """
     loop = LoopState()
-    edges = loop.advance(bridges.distinct())
+    edges = loop.advance(edges.select("high", "low").distinct())
     while not _are_separate_stars(edges):
         edges = loop.advance(_small_star(loop.advance(_large_star(edges))))
-    centres = edges.select(F.col("high").alias("low"), F.col("low").alias("centre"))
-    return lookup(nodes, centres, ["low"], "left").select("node", F.coalesce("centre", "low").alias("component"))
+    return edges
 
 
 def hops_from_sources(links: DataFrame, sources: DataFrame) -> DataFrame:

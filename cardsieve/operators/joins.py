@@ -3,9 +3,12 @@
 import zlib
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardsieve.session import shuffle_partitions
+from cardsieve.sources.scratch import materialize
+
 # The share of rows that is counted to find hot keys. It only balances tasks and never affects a result.
 HOT_KEY_SAMPLE = 0.01
 
@@ -62,12 +65,7 @@ def _splits_hot_partitions(spark: SparkSession) -> bool:
     may_split = all(setting(f"spark.sql.adaptive.{flag}").lower() == "true" for flag in ("enabled", "skewJoin.enabled"))
     reports_outliers = float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
     most_exact_partitions = int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
-    return may_split and (reports_outliers or _shuffle_partitions(spark) <= most_exact_partitions)
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return may_split and (reports_outliers or shuffle_partitions(spark) <= most_exact_partitions)
 
 
 def _hot_hashes(facts: DataFrame, key_hash: Column) -> DataFrame:
@@ -75,13 +73,13 @@ def _hot_hashes(facts: DataFrame, key_hash: Column) -> DataFrame:
 
     There are fewer such keys than partitions. They are fixed here, so that both sides of the join see the same.
     """
-    spark, partitions = facts.sparkSession, _shuffle_partitions(facts.sparkSession)
+    partitions = shuffle_partitions(facts.sparkSession)
     # The rollup adds a row with the total, which sorts first.
     counts = facts.select(key_hash.alias("_hash")).sample(HOT_KEY_SAMPLE, seed=0).rollup("_hash").count()
-    leading = counts.orderBy(F.desc("count")).limit(partitions + 1).toArrow()
-    fair_share = max(leading["count"].to_pylist(), default=1) / partitions
+    leading = counts.orderBy(F.desc("count")).limit(partitions + 1)
+    fair_share = F.max("count").over(Window.partitionBy()) / partitions
     spread = F.ceil(F.col("count") / fair_share).cast("int").alias("_spread")
-    return spark.createDataFrame(leading, counts.schema).select("_hash", spread).where(F.col("_spread") > 1)
+    return materialize(leading.select("_hash", spread).where(F.col("_spread") > 1))
 
 
 def _with_salt(rows: DataFrame, key_hash: Column, hot: DataFrame, salt: Column) -> DataFrame:

@@ -33,6 +33,12 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply `step` to a few `items` at once, so that the Spark jobs of one fill the cores that another leaves idle.
 
