@@ -12,6 +12,9 @@ from cardsieve.sources.scratch import materialize
 # The share of rows that is counted to find hot keys. It only balances tasks and never affects a result.
 HOT_KEY_SAMPLE = 0.01
 
+# A sieve has at most this many 64-bit words, however many keys it stands for.
+SIEVE_WORDS = 1 << 22
+
 
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, match_nulls: bool = False
@@ -46,14 +49,33 @@ def lookup(
     return facts.join(table, [*equal, our_hash == their_hash], how).drop(*renamed.values(), "_salt", "_lookup_salt")
 
 
-def without_keys_of(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose key the much larger table `stored` lacks.
+def with_sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add a column that is true for all rows whose key `wanted` has and for few others, without shuffling `rows`.
 
-    An anti join could only broadcast its large side. Finding the shared keys first lets Spark broadcast a
-    delivery that is small enough, so that the stored keys are scanned but not shuffled.
+    The sieve is a Bloom filter of bounded size, so it is always broadcast. It passes about 3% of the other rows
+    once 30 million keys are wanted, and more beyond that. The keys must have the same types on both sides.
     """
-    shared = stored.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
-    return rows.join(shared, list(keys), "left_anti").select(*rows.columns)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({key_hash} >> 18, {SIEVE_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({key_hash} >> {shift}) & 63))" for shift in (0, 6, 12)))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
+    return probed.withColumn(name, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")
+
+
+def sifted(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key `wanted` has, and a few others. The table is scanned but not shuffled."""
+    return with_sieve(stored, wanted, keys, "_passes").where("_passes").drop("_passes")
+
+
+def with_keys_of(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Just the rows of a large table whose key `wanted` has. Few others are shuffled, whatever Spark broadcasts."""
+    return lookup(sifted(stored, wanted, keys), wanted.select(*keys).distinct(), keys, "left_semi")
+
+
+def without_keys_of(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose key the much larger table `stored` lacks, which is scanned but not shuffled."""
+    return rows.join(sifted(stored.select(*keys), rows, keys), list(keys), "left_anti").select(*rows.columns)
 
 
 def _splits_hot_partitions(spark: SparkSession) -> bool:

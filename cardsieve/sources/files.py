@@ -1,14 +1,19 @@
-"""Questions to the cluster's file system, whichever Hadoop-compatible one a path names."""
+"""Access to the cluster's file system, whichever Hadoop-compatible one a path names."""
 
 import re
 
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
 def require(spark: SparkSession, path: str) -> None:
     """Raise `FileNotFoundError` unless there is a file or folder at `path`."""
-    system, location = resolve(spark, path)
-    if not system.exists(location):
+    if not exists(spark, path):
         raise FileNotFoundError(f"there is nothing at {path}")
 
 
@@ -20,6 +25,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """`path` with its file system and from its root, so that it means the same in every session."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def literal(path: str) -> str:
     """A glob pattern that matches only `path`."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -31,6 +42,15 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path at which there is nothing yet."""
+    system, location = resolve(spark, path)
+    _, new_location = resolve(spark, new_path)
+    system.mkdirs(new_location.getParent())
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def resolve(spark: SparkSession, path: str):
     """Hadoop's `FileSystem` and `Path` objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
