@@ -4,10 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.frames import packed, store, unpacked
-from cardsieve.operators.joins import lookup
-
-# The sieve that tells the second scan which texts to hash has at most this many 64-bit words.
-SIEVE_WORDS = 1 << 21
+from cardsieve.operators.joins import lookup, with_sieve
 
 # Runs of ASCII white space, other than a single space.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -40,7 +37,8 @@ def group_exact_duplicates(docs: DataFrame, *, prefix_bytes: int = 64) -> DataFr
     lengths = prefixes.groupBy("length").agg(F.sum("same_prefix").alias("same_length")).where("same_length > 1")
     survivors = lookup(prefixes, lengths, ["length"]).drop("same_length")
 
-    rows = _sift(rows, survivors.where("same_prefix > 1"), F.xxhash64("length", "prefix"))
+    # A text that passes the sieve by mistake is merely hashed in vain.
+    rows = with_sieve(rows, survivors.where("same_prefix > 1"), ["length", "prefix"], "passes")
     digest = F.when(F.col("passes"), F.unhex(F.sha2("content", 256))).alias("digest")
     rows = store(rows.select("row", "doc_id", "length", "prefix", digest))
     groups = rows.where(F.col("digest").isNotNull()).groupBy("length", "prefix", "digest")
@@ -56,15 +54,3 @@ def group_exact_duplicates(docs: DataFrame, *, prefix_bytes: int = 64) -> DataFr
         "settled_by": F.when(alike > 1, "content").when(alike == 1, "prefix").otherwise("length"),
     }
     return unpacked(rows.withColumns(results), *results)
-
-
-def _sift(rows: DataFrame, wanted: DataFrame, key_hash: Column) -> DataFrame:
-    """Add `passes`, which is true for all rows with a `wanted` key and for few others, without shuffling `rows`.
-
-    The sieve is a bitmap of bounded size. Once the keys outnumber its bits most rows pass, which only costs time.
-    """
-    word = F.pmod(F.shiftright(key_hash, 6), F.lit(SIEVE_WORDS)).alias("word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
-    sieve = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    probed = rows.select("*", word).join(F.broadcast(sieve), "word", "left")
-    return probed.withColumn("passes", F.zeroifnull("bits").bitwiseAND(bit) != 0)

@@ -174,9 +174,7 @@ def _name_archives(spark: SparkSession, folder: str) -> None:
     """Give the files that were just committed the suffix by which other tools know them."""
 
     def rename(name: str) -> None:
-        system, written = files.resolve(spark, f"{folder}/{name}")
-        if not system.rename(written, files.resolve(spark, f"{folder}/{name.removesuffix('.txt')}{SUFFIX}")[1]):
-            raise OSError(f"could not rename {name} in {folder}")
+        files.move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{SUFFIX}")
 
     side_by_side(spark, rename, files.find(spark, folder, "part-*.txt"))
 

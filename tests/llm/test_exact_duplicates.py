@@ -5,14 +5,14 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cardsieve.llm import exact_duplicates
 from cardsieve.llm.exact_duplicates import group_exact_duplicates
+from cardsieve.operators import joins
 from tests.llm.corpora import bag, documents, odd_rows, with_clashes
 
 
-@pytest.mark.parametrize("sieve_words", [1, exact_duplicates.SIEVE_WORDS])
+@pytest.mark.parametrize("sieve_words", [1, joins.SIEVE_WORDS])
 def test_odd_rows_however_full_the_sieve_is(spark, monkeypatch, sieve_words):
-    monkeypatch.setattr(exact_duplicates, "SIEVE_WORDS", sieve_words)
+    monkeypatch.setattr(joins, "SIEVE_WORDS", sieve_words)
     long = odd_rows()[-1][1]
     rows = [*odd_rows(), (20, long.replace(" ", "\t ")), (21, long[:-1] + "?"), (22, " "), (23, "one "), (None, "one")]
     groups = defaultdict(list)
