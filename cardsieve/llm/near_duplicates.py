@@ -7,8 +7,10 @@ than its allowance. So each set is indexed under the subset that it has in each
 one-deletion neighbours, and probes the index with the allowances that meet the fewest sets. Every candidate is
 verified on its words.
 
-Before that, sets that share too few shingles with the whole corpus to match anything are set aside, and equal sets
-become one node.
+Three things keep the work linear where texts have thousands of near copies. Equal sets become one node. Shingles
+that no other set has are counted as differences in advance instead of being indexed, and a set with too many of them
+is set aside. And for components, each node first tries one partner with which it has an equal segment, after which
+only pairs from different components are looked for.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,21 +23,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.llm.arrays import mix, offsets_of, ranges
+from cardsieve.llm.arrays import mix, offsets_of, portions, ranges
 from cardsieve.llm.frames import packed, store, unpacked
-from cardsieve.llm.shingles import count_shared, hashed_sets, set_summary, shingle_set
-from cardsieve.llm.texts import small_batches
+from cardsieve.llm.shingles import set_summary, shared_shingles, shingle_set
 from cardsieve.operators.graphs import contract_to_stars
 from cardsieve.operators.joins import lookup
 
-# Candidates are verified all at once when there are at most this many per node, or when fewer than this share of
-# the nodes that tried a single partner were linked to it. Neither number affects a result.
-_CANDIDATES_PER_NODE = 16
-_MIN_SUCCESS = 0.125
+# Single partners are sought in this many segments of each band, until fewer than this share of the nodes that try
+# one are linked to it. Neither number affects a result.
+_TRIAL_SEGMENTS = 24
+_MIN_SUCCESS = 0.25
+_SHINGLES_PER_PORTION = 1 << 16
 
-_ENTRY = (
-    "node long, size int, reach int, signature long, whole boolean, indexed boolean, band int, segment int, spare int"
-)
+_ENTRY = "node long, band int, segment int, segments int, shingles int, signature long, whole boolean, indexed boolean"
 
 
 @dataclass(frozen=True)
@@ -54,10 +54,10 @@ class Similarity:
         above, below = self.threshold.as_integer_ratio()
         return F.call_function("div", F.least(shared, size) * (above + below), F.lit(above)) - size
 
-    def max_difference(self, sizes: np.ndarray, partner_sizes: np.ndarray) -> np.ndarray:
-        """The most shingles that only one of two linked sets can have."""
+    def allows(self, difference: Column, size: Column, partner_size: Column) -> Column:
+        """Whether sets of these sizes link if `difference` shingles belong to only one of them."""
         above, below = self.threshold.as_integer_ratio()
-        return (sizes + partner_sizes) * (below - above) // (below + above)
+        return difference * (below + above) <= (size + partner_size) * (below - above)
 
 
 DEFAULT_SIMILARITY = Similarity()
@@ -93,8 +93,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY)
     the `size` and `digest` of its set. The links of a group of near copies are quadratic in number.
     """
     sets, nodes = _sets_and_nodes(docs, similarity)
-    postings = _postings(nodes, similarity).withColumn("component", F.col("node"))
-    links = _verified(_all_candidates(postings), nodes, similarity)
+    apart = nodes.withColumns({"component": F.col("node"), "members": F.lit(1)})
+    links = _verified(_candidates(apart, similarity), nodes, similarity)
     for end, name in (("node", "left"), ("partner", "right")):
         links = lookup(links, nodes.select(F.col("node").alias(end), F.col("digest").alias(name)), [end])
     return links.select("left", "right", "intersection", "union"), sets.select("doc_id", "size", "digest")
@@ -128,163 +128,150 @@ def _sets_and_nodes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
 
 
 def _linkable(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `sets` that share enough shingles with the other `texts` to have a partner, with their `reach`."""
-    total = sets.agg(F.sum("size")).first()[0] or 0
-    counted = lookup(sets.where("size > 0"), count_shared(texts, similarity.width, total), ["owner"])
-    above, below = similarity.threshold.as_integer_ratio()
-    enough = counted.where(F.col("shared") * below >= F.col("size") * above)
-    return enough.withColumn("reach", similarity.reach(F.col("size"), F.col("shared"))).drop("shared")
+    """The `sets` that share enough with the other `texts` to have a partner.
+
+    Each gets the `fingerprints` of the shingles that it may share, the number that are its `own`, and its `reach`.
+    """
+    occurrences = shared_shingles(texts, similarity.width, sets.agg(F.sum("size")).first()[0] or 0)
+    fingerprints = F.collect_list("fingerprint").alias("fingerprints")
+    per_owner = occurrences.groupBy("owner").agg(F.count("*").alias("shared"), fingerprints)
+    counted = lookup(sets.where("size > 0"), per_owner, ["owner"])
+    size, shared, (above, below) = F.col("size"), F.col("shared"), similarity.threshold.as_integer_ratio()
+    enough = counted.where(shared * below >= size * above)
+    return enough.withColumns({"own": size - shared, "reach": similarity.reach(size, shared)}).drop("shared")
 
 
-def _postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The index `list`s that each `node` is in, and those that it `probes`. Linked nodes meet in at least one.
+def _components(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `component` of each `node` and `digest`.
 
-    A signature has one list for the nodes that have it as a whole segment and one for those that have it as a
-    deletion. A deletion matters only if some node has it whole.
+    Trying single partners connects most of a group cheaply. The full join then looks at all nodes that still share
+    enough with other components, so no link between components is missed.
     """
-    entries = nodes.select("node", "reach", "text")
-    segments = entries.mapInArrow(partial(_entries, similarity, False), _ENTRY)
-    lengths = store(segments.groupBy("signature").agg(F.count_if("indexed").alias("length")))
-    entries = entries.mapInArrow(partial(_entries, similarity, True), _ENTRY)
-    entries = store(lookup(entries, lengths, ["signature"]))
-
-    whole = F.col("whole")
-    wholes, deletions = F.col("signature"), F.bitwise_not("signature")
-    indexed = entries.where("indexed").withColumn("list", F.when(whole, wholes).otherwise(deletions))
-    # An allowance of 1 looks for an equal segment, and one of 2 also for a shingle more or less.
-    probes = entries.where("spare >= 0").withColumn("step", F.explode(F.sequence(2 - whole.cast("int"), F.lit(2))))
-    probes = probes.withColumns(
-        {
-            "list": F.when(whole & (F.col("step") == 2), deletions).otherwise(wholes),
-            "met": F.col("length") - (whole & F.col("indexed")).cast("int"),
-        }
-    )
-    # The dearest steps that a node can spare are left out. A list of deletions is taken to cost as much as its twin.
-    prober = Window.partitionBy("node", "band")
-    cost = F.sum("met").over(Window.partitionBy("node", "band", "segment").orderBy("step"))
-    dearness = F.dense_rank().over(prober.orderBy(F.desc("cost"), F.desc("step"), "segment"))
-    probes = probes.repartition("node", "band").withColumn("cost", cost).withColumn("dearness", dearness)
-    columns = ["list", "node", "size", "reach"]
-    chosen = probes.where("dearness > spare").select(*columns, F.lit(True).alias("probes"))
-    return store(chosen.union(indexed.select(*columns, F.lit(False))))
+    labels = nodes.select("node", "digest", F.col("node").alias("component"), F.lit(1).alias("members"))
+    # The best partner has the fewest shingles of its own, like the original of many edited copies.
+    promises = nodes.select("node", (F.col("reach") / F.col("size")).alias("promise"))
+    segments = _entries_of(nodes, similarity, deletions=False).where(f"segment < {_TRIAL_SEGMENTS} AND shingles > 1")
+    segments = store(segments.select("node", "signature").join(promises, "node"))
+    is_paying = True
+    while is_paying:
+        pairs = store(_single_partners(segments.join(labels.drop("digest"), "node")))
+        links = store(_verified(pairs, nodes, similarity))
+        labels, is_paying = _merged(labels, links), links.count() > _MIN_SUCCESS * pairs.count()
+
+    labelled = store(nodes.drop("fingerprints", "digest").join(labels, "node").withColumnRenamed("node", "owner"))
+    open_nodes = store(_linkable(labelled, labelled, similarity).withColumnRenamed("owner", "node"))
+    return _merged(labels, store(_verified(_candidates(open_nodes, similarity), open_nodes, similarity)))
+
 
+def _single_partners(segments: DataFrame) -> DataFrame:
+    """For each node, the best partner in the largest component that has a segment in common with it, if not its own."""
+    offer = F.max(F.struct("members", "promise", "component", "node")).alias("offer")
+    offered = lookup(segments, segments.groupBy("signature").agg(offer), ["signature"])
+    best = offered.groupBy("node", "component").agg(F.max("offer").alias("offer")).where("component != offer.component")
+    return best.selectExpr("node", "component", "offer.node AS partner", "offer.component AS partner_component")
 
-def _band_limits() -> np.ndarray:
-    """The largest set size of each band. Each is half as large again as the one before."""
-    return np.cumsum(np.ceil(1.5 ** np.arange(60))).astype(np.int64)
 
+def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of a `node` and a `partner` that include every link between different components.
 
-def _entries(similarity: Similarity, deletions: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The signatures of each node's segments, in its own band and in those of its larger partners.
+    The node in the component with fewer `members` is the one that probes. A text that just misses a large group has
+    many segments of its own to spend its allowances on, and so meets few of the group or none.
 
-    The smaller set of a pair probes, and `spare` says by how much twice the number of segments exceeds the
-    allowances that it needs. It is -1 for a node that can only have smaller partners.
+    A signature has one index list for the nodes that have it as a whole segment, and one for those that have it as
+    a deletion. A deletion matters only if some node has it whole.
     """
-    limits = _band_limits()
-    for batch in small_batches(batches):
-        hashes, sizes = hashed_sets(batch["text"], similarity.width)
-        reaches = batch["reach"].to_numpy()
-        own_bands = np.searchsorted(limits, sizes)
-        band_counts = np.searchsorted(limits, np.maximum(reaches, sizes)) - own_bands + 1
-        rows, bands = np.repeat(np.arange(len(sizes)), band_counts), ranges(own_bands, band_counts)
-        segment_counts = similarity.max_difference(limits[bands], limits[bands]) + 1
-        needed = similarity.max_difference(sizes[rows], np.minimum(reaches[rows], limits[bands])) + 1
-        spare = np.where(reaches[rows] >= sizes[rows], 2 * segment_counts - needed, -1)
-
-        # A signature is a sum of hashes, so a deletion is one subtraction.
-        visits, segments = np.repeat(np.arange(len(rows)), segment_counts), ranges(0, segment_counts)
-        signatures = mix(bands[visits] << 32 | segments)
-        shingles = hashes[ranges(offsets_of(sizes)[rows], sizes[rows])]
-        places = (shingles >> 33).view(np.int64) * np.repeat(segment_counts, sizes[rows]) >> 31
-        places += np.repeat(offsets_of(segment_counts)[:-1], sizes[rows])
-        np.add.at(signatures, places, mix(shingles))
-        cells = np.arange(len(signatures))
-        if deletions:
-            cells, signatures = np.append(cells, places), np.append(signatures, signatures[places] - mix(shingles))
-
-        visit = visits[cells]
-        yield pa.record_batch(
-            {
-                "node": batch["node"].to_numpy()[rows][visit],
-                "size": sizes[rows].astype(np.int32)[visit],
-                "reach": reaches[rows].astype(np.int32)[visit],
-                "signature": signatures.view(np.int64),
-                "whole": np.arange(len(cells)) < len(segments),
-                "indexed": (bands == own_bands[rows])[visit],
-                "band": bands.astype(np.int32)[visit],
-                "segment": segments.astype(np.int32)[cells],
-                "spare": spare.astype(np.int32)[visit],
-            }
-        )
+    facts = nodes.select("node", "size", "own", "reach", F.struct("members", "component").alias("rank"))
+    wholes = _entries_of(nodes, similarity, deletions=False).select("signature").distinct()
+    entries = lookup(_entries_of(nodes, similarity, deletions=True), wholes, ["signature"], "left_semi")
+    entries = store(entries.drop("shingles").join(facts, "node"))
+
+    whole, of_wholes, of_deletions = F.col("whole"), F.col("signature"), F.bitwise_not("signature")
+    own_list = F.when(whole, of_wholes).otherwise(of_deletions)
+    index = entries.where("indexed").select(own_list, *facts.columns)
+    index = index.toDF("list", "partner", "partner_size", "partner_own", "partner_reach", "partner_rank")
+    # A side is a component's part of a list, described by the most favourable figures of its nodes.
+    best = [F.max(name).alias(name) for name in ("partner_size", "partner_reach")]
+    sides = index.groupBy("list", "partner_rank")
+    sides = store(sides.agg(F.count("*").alias("length"), F.min("partner_own").alias("partner_own"), *best))
+    lists = sides.groupBy("list").agg(F.sum("length").alias("length"), F.max("partner_rank").alias("top_rank"))
+
+    # The first step of an allowance looks for an equal segment, and the second for a shingle more or less.
+    steps = entries.withColumn("step", F.explode(F.sequence(2 - whole.cast("int"), F.lit(2))))
+    steps = steps.withColumn("list", F.when(whole & (F.col("step") == 2), of_deletions).otherwise(of_wholes))
+    probes = store(_allocated(lookup(steps, lists, ["list"]).where("rank < top_rank"), similarity))
+
+    is_needed = similarity.allows(F.expr("cheaper_steps + own + partner_own"), F.col("size"), F.col("partner_size"))
+    may_link = is_needed & F.expr("rank < partner_rank AND partner_size <= reach AND size <= partner_reach")
+    met = lookup(probes, sides, ["list"]).where(may_link).select(*probes.columns, "partner_rank")
+    needed = lookup(met, index, ["list", "partner_rank"]).where(may_link)
+    ends = ["node", "rank.component", "partner", "partner_rank.component AS partner_component"]
+    return store(needed.selectExpr(*ends).distinct())
+
+
+def _allocated(steps: DataFrame, similarity: Similarity) -> DataFrame:
+    """The probes of the cheapest steps that add up to a node's allowance in each band, given all that meet anyone.
+
+    A probe is needed only for partners that can differ in as many shingles as there are `cheaper_steps`.
+    """
+    cost = F.sum("length").over(Window.partitionBy("node", "band", "segment").orderBy("step"))
+    # A first step that meets anyone holds up the second, which needs a row to be counted even if it meets nobody.
+    steps = steps.repartition("node", "band").withColumn("blank", F.explode(F.sequence(F.lit(0), 2 - F.col("step"))))
+    steps = steps.withColumns({"step": F.expr("step + blank"), "length": F.expr("length * (1 - blank)")})
+    dearest_first = Window.partitionBy("node", "band").orderBy(F.desc("cost"), F.desc("step"), "segment")
+    cheaper_steps = 2 * F.col("segments").cast("long") - F.dense_rank().over(dearest_first)
+    ranked = steps.withColumn("cost", cost).withColumn("cheaper_steps", cheaper_steps).where("blank = 0")
+    chosen = ranked.where(similarity.allows(F.expr("cheaper_steps + own"), F.col("size"), F.col("reach")))
+    return chosen.select("list", "node", "size", "own", "reach", "rank", "cheaper_steps")
 
 
-def _components(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `component` of each `node` and `digest`.
+def _entries_of(nodes: DataFrame, similarity: Similarity, *, deletions: bool) -> DataFrame:
+    """The `signature` of each segment of each node, in all bands where it may have a partner.
 
-    While candidates abound, each node tries just one promising partner, and what that connects is dropped from the
-    candidates. The last pass verifies all that are left, so no link between components is missed.
+    A node is `indexed` in the band of its own size. The signatures of its `deletions` are not `whole`.
     """
-    labels = nodes.select("node", "digest", F.col("node").alias("component"))
-    postings = _postings(nodes, similarity).withColumn("component", F.col("node"))
-    affordable = _CANDIDATES_PER_NODE * nodes.count()
-    # The first partner is the one with the fewest shingles of its own, such as the original of many edited copies.
-    promise, attempt, paying = F.col("reach") / F.col("size"), 0, True
-    while True:
-        lists = store(_open_lists(postings, promise))
-        candidates = lists.agg(F.sum("candidates")).first()[0]
-        if candidates is None:
-            return labels
-        postings = store(lookup(postings, lists.drop("candidates"), ["list"]))
-        is_last = candidates <= affordable or not paying
-        pairs = store(_all_candidates(postings) if is_last else _best_candidates(postings))
-        links = store(_verified(pairs, nodes, similarity))
-        ends = ["component", "partner_component"]
-        merges = contract_to_stars(links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")))
-        labels = store(_relabelled(labels, merges))
-        if is_last:
-            return labels
-        postings = _relabelled(postings.drop("partner", "partner_component", "promise"), merges)
-        attempt, paying = attempt + 1, links.count() > _MIN_SUCCESS * pairs.count()
-        promise = F.xxhash64("node", F.lit(attempt)).cast("double")
-
-
-def _open_lists(postings: DataFrame, promise: Column) -> DataFrame:
-    """The lists in which different components meet, with how many `candidates` each has and its best `partner`."""
-    offer = F.when(~F.col("probes"), promise)
-    parts = postings.groupBy("list", "component").agg(
-        F.count_if("probes").cast("double").alias("probing"),
-        F.count_if(~F.col("probes")).alias("listed"),
-        F.max(offer).alias("promise"),
-        F.max_by("node", offer).alias("partner"),
-    )
-    within_components = F.sum(F.col("probing") * F.col("listed"))
-    lists = parts.groupBy("list").agg(
-        (F.sum("probing") * F.sum("listed") - within_components).alias("candidates"),
-        F.max("promise").alias("promise"),
-        F.max_by("partner", "promise").alias("partner"),
-        F.max_by("component", "promise").alias("partner_component"),
-        ((F.count("*") > 1) & (F.sum("probing") > 0) & (F.sum("listed") > 0)).alias("is_open"),
-    )
-    return lists.where("is_open").drop("is_open")
 
+    def list_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in portions(batch["size"].to_numpy(), _SHINGLES_PER_PORTION):
+                yield _entries(batch[rows], similarity, deletions)
 
-def _best_candidates(postings: DataFrame) -> DataFrame:
-    """For each node, the most promising partner in another component among the best of the lists that it probes."""
-    offers = postings.where("probes AND component != partner_component")
-    best = F.max(F.struct("promise", "partner", "partner_component")).alias("best")
-    return offers.groupBy("node", "component").agg(best).select("node", "component", "best.*").drop("promise")
+    return nodes.select("node", "size", "reach", "fingerprints").mapInArrow(list_entries, _ENTRY)
 
 
-def _all_candidates(postings: DataFrame) -> DataFrame:
-    """Each pair of nodes from different components that meet in a list and whose sizes allow a link."""
-    postings = postings.select("list", "node", "size", "reach", "component", "probes")
-    renamed = {name: f"partner_{name}" for name in ("size", "reach", "component")} | {"node": "partner"}
-    listed = postings.where("NOT probes").drop("probes").withColumnsRenamed(renamed)
-    sides = lookup(postings.where("probes"), listed.select("list", "partner_component").distinct(), ["list"])
-    pairs = lookup(sides.where("component != partner_component"), listed, ["list", "partner_component"])
-    is_smaller = "(size < partner_size OR size = partner_size AND node < partner)"
-    possible = pairs.where(f"{is_smaller} AND partner_size <= reach AND size <= partner_reach")
-    return possible.select("node", "component", "partner", "partner_component").distinct()
+def _entries(nodes: pa.RecordBatch, similarity: Similarity, deletions: bool) -> pa.RecordBatch:
+    above, below = similarity.threshold.as_integer_ratio()
+    sizes, counts = nodes["size"].to_numpy(), nodes["fingerprints"].value_lengths().to_numpy()
+    # The largest size of each band. There is one segment more than such a set can differ from any partner.
+    limits = np.cumsum(np.ceil(1.5 ** np.arange(56))).astype(np.int64)
+    lowest = np.searchsorted(limits, -(-sizes * above // below))
+    band_counts = np.searchsorted(limits, np.maximum(nodes["reach"].to_numpy(), sizes)) - lowest + 1
+    rows, bands = np.repeat(np.arange(len(sizes)), band_counts), ranges(lowest, band_counts)
+    segment_counts = limits[bands] * (below - above) // above + 1
+
+    # A signature is a sum of hashes, so a deletion is one subtraction.
+    visits, segments = np.repeat(np.arange(len(rows)), segment_counts), ranges(0, segment_counts)
+    signatures = mix(mix(bands[visits] << 32 | segments))
+    shingles = mix(nodes["fingerprints"].flatten().to_numpy())[ranges(offsets_of(counts)[rows], counts[rows])]
+    places = (shingles >> 33).view(np.int64) * np.repeat(segment_counts, counts[rows]) >> 31
+    places += np.repeat(offsets_of(segment_counts)[:-1], counts[rows])
+    np.add.at(signatures, places, shingles)
+    cells = np.arange(len(signatures))
+    if deletions:
+        cells, signatures = np.append(cells, places), np.append(signatures, signatures[places] - shingles)
+
+    visit = visits[cells]
+    return pa.record_batch(
+        {
+            "node": nodes["node"].to_numpy()[rows][visit],
+            "band": bands.astype(np.int32)[visit],
+            "segment": segments.astype(np.int32)[cells],
+            "segments": segment_counts.astype(np.int32)[visit],
+            "shingles": np.bincount(places, minlength=len(segments)).astype(np.int32)[cells],
+            "signature": signatures.view(np.int64),
+            "whole": np.arange(len(cells)) < len(segments),
+            "indexed": (bands == np.searchsorted(limits, sizes)[rows])[visit],
+        }
+    )
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -307,6 +294,12 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
     return measured.select(*pairs.columns, "sizes.*").where(F.col("intersection") * below >= F.col("union") * above)
 
 
-def _relabelled(rows: DataFrame, merges: DataFrame) -> DataFrame:
-    merged = lookup(rows, merges.withColumnRenamed("high", "component"), ["component"], "left")
-    return merged.withColumn("component", F.coalesce("low", "component")).drop("low")
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The `component` of each node and its number of `members` once the linked components are joined."""
+    if links.isEmpty():
+        return labels
+    ends = ["component", "partner_component"]
+    stars = contract_to_stars(links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")))
+    moved = lookup(labels, stars.withColumnRenamed("high", "component"), ["component"], "left")
+    moved = moved.select("node", "digest", F.coalesce("low", "component").alias("component"))
+    return store(lookup(moved, moved.groupBy("component").agg(F.count("*").alias("members")), ["component"]))

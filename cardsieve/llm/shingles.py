@@ -17,6 +17,7 @@ from cardsieve.session import shuffle_partitions
 # A task sorts about this many shingles at once when it looks for shared ones.
 _SHINGLES_PER_SLOT = 1 << 20
 _PACKET_SOURCE_BYTES = 8 << 20
+_FREQUENT = 16
 
 
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
@@ -45,18 +46,20 @@ def set_summary(text: str | Column, width: int) -> Column:
     return summarize_set.asNondeterministic()(text)
 
 
-def count_shared(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
-    """For each `owner` of a `text`, an upper bound on the number of its shingles that are `shared` with another row.
+def shared_shingles(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
+    """The `owner` and the 32-bit `fingerprint` of each shingle of a `text` that another row has too, and of a few more.
 
-    Owners that share none are left out. Shingles are dealt into slots of bounded size and travel in packets, as
-    32-bit fingerprints. A clash of two fingerprints in a slot can only raise the bound, and seldom does. A frequent
-    shingle sends just two of its occurrences per batch to its slot, so no slot runs hot.
+    If the rows have a `component`, which must not be negative, only other components count.
+
+    Shingles are dealt into slots of bounded size and travel in packets, as fingerprints. Two of these seldom clash in
+    a slot. A shingle that is frequent within a batch counts as shared at once and sends just two witnesses to its
+    slot, so no slot runs hot.
     """
     slots = max(total_shingles // _SHINGLES_PER_SLOT, 4 * shuffle_partitions(texts.sparkSession))
-    schema = "slot long, fingerprints array<int>, owners array<long>"
-    packets = texts.select("owner", "text").mapInArrow(partial(_packets, width, slots), schema)
-    occurrences = packets.groupBy("slot").applyInArrow(_shared_occurrences, "owner long")
-    return occurrences.groupBy("owner").agg(F.count("*").alias("shared"))
+    schema = "slot long, fingerprints array<int>, owners array<long>, components array<long>"
+    texts = texts.select("owner", "text", *{"component"} & set(texts.columns))
+    packets = texts.mapInArrow(partial(_packets, width, slots), schema)
+    return packets.groupBy("slot").applyInArrow(_shared_occurrences, "owner long, fingerprint int")
 
 
 def _hashed_portion(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,32 +75,46 @@ def _hashed_portion(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packets(width: int, slots: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One packet per batch and slot. Occurrences that are known to be shared go to a negative slot instead."""
+    """One packet per batch and slot. Occurrences that count as shared at once go to a negative slot instead."""
     for batch in small_batches(batches, _PACKET_SOURCE_BYTES):
         hashes, sizes = hashed_sets(batch["text"], width)
         order = _order_by_high_half(hashes)
-        hashes, owners = hashes[order], np.repeat(batch["owner"].to_numpy(), sizes)[order]
-        sent = np.ones(len(hashes), bool)
-        sent[2:] = hashes[2:] != hashes[:-2]
-        hashes, spare_slot = hashes[sent], -1 - int(mix(owners[:1]).sum()) % slots
-        places = ((hashes >> 32) * slots >> 32).view(np.int64)
+        hashes, rows = hashes[order], np.repeat(np.arange(len(batch), dtype=np.int32), sizes)[order]
+        firsts, counts = runs(hashes)
+        frequent = counts > _FREQUENT
+        witnesses, sent = firsts[frequent], np.ones(len(hashes), bool)
+        sent[ranges(witnesses + 2, counts[frequent] - 2)] = False
+
+        places = ((hashes[sent] >> 32) * slots >> 32).view(np.int64)
         firsts, _ = runs(places)
+        offsets, order = np.append(firsts, [len(places), len(hashes)]), np.argsort(~sent, kind="stable")
+        owners = batch["owner"].to_numpy()[rows[order]]
+        components = lists(0 * offsets, owners[:0])
+        if "component" in batch.schema.names:
+            labels = batch["component"].to_numpy()[rows]
+            labels[witnesses] = -1
+            components = lists(offsets, labels[order])
         yield pa.record_batch(
             {
-                "slot": np.append(places[firsts], spare_slot),
-                "fingerprints": lists(np.append(firsts, [len(hashes)] * 2), hashes.astype(np.int32)),
-                "owners": lists(np.append(firsts, [len(hashes), len(owners)]), np.append(owners[sent], owners[~sent])),
+                "slot": np.append(places[firsts], -1 - int(mix(owners[:1]).sum()) % slots),
+                "fingerprints": lists(offsets, hashes.astype(np.int32)[order]),
+                "owners": lists(offsets, owners),
+                "components": components,
             }
         )
 
 
 def _shared_occurrences(packets: pa.Table) -> pa.Table:
-    owners, fingerprints = (packets[name].combine_chunks().flatten().to_numpy() for name in ("owners", "fingerprints"))
-    if len(fingerprints):
-        order = _order_by_high_half(fingerprints.astype(np.uint64) << 32)
-        _, sizes = runs(fingerprints[order])
-        owners = owners[order[np.repeat(sizes > 1, sizes)]]
-    return pa.table({"owner": owners})
+    fingerprints, owners, components = (column.combine_chunks().flatten().to_numpy() for column in packets.columns[1:])
+    occurrences = pa.table({"owner": owners, "fingerprint": fingerprints})
+    if packets["slot"][0].as_py() < 0:
+        return occurrences
+    order = _order_by_high_half(fingerprints.astype(np.uint64) << 32)
+    firsts, sizes = runs(fingerprints[order])
+    is_shared = sizes > 1
+    if len(components):
+        is_shared = np.minimum.reduceat(components[order], firsts) < np.maximum.reduceat(components[order], firsts)
+    return occurrences.take(order[np.repeat(is_shared, sizes)])
 
 
 def _order_by_high_half(values: np.ndarray) -> np.ndarray:

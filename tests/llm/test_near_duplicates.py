@@ -43,7 +43,7 @@ def families(seed: int) -> list[tuple]:
     draws, texts = random.Random(seed), []
     for size in (6, 9, 14, 20, 30, 45, 70, 100, 160, 250):
         family = [prose(size, size)]
-        for number in range(24):
+        for number in range(32):
             words = draws.choice(family).split()
             text = " ".join(words[draws.randrange(len(words) // 4 + 1) :])
             text = f"{text} {prose((size, number), draws.randrange(size // 4 + 1))}"
@@ -69,9 +69,9 @@ def test_every_link_is_found_and_no_other(spark, similarity):
     assert len(expected) > 30
 
 
-@pytest.mark.parametrize("candidates_per_node", [0, 10**6])
-def test_components_do_not_depend_on_how_many_single_partners_are_tried(spark, monkeypatch, candidates_per_node):
-    monkeypatch.setattr(near_duplicates, "_CANDIDATES_PER_NODE", candidates_per_node)
+@pytest.mark.parametrize("trial_segments", [0, 24])
+def test_components_do_not_depend_on_how_many_single_partners_are_tried(spark, monkeypatch, trial_segments):
+    monkeypatch.setattr(near_duplicates, "_TRIAL_SEGMENTS", trial_segments)
     rows = families(seed=2)
     assert bag(near_duplicate_components(documents(spark, rows)), *RESULT) == components(rows, Similarity())
 
