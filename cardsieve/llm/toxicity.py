@@ -8,7 +8,7 @@ Labels belong to texts, not to windows. Training therefore alternates between fi
 fitting those. It runs in one process on a bounded sample; scoring is a scan without a shuffle.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -38,11 +38,12 @@ class Training:
 
     max_texts: int = 10_000
     max_bytes: int = 24 << 20
-    rounds: int = 2
-    steps_per_round: int = 120
+    rounds: int = 3
+    steps_per_round: int = 80
     batch_size: int = 128
     learning_rate: float = 0.03
     embedding_rate: float = 0.3
+    disguised_share: float = 0.3
     seed: int = 0
 
 
@@ -101,6 +102,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, importance: np.ndarray, training:
         for step in range(training.steps_per_round):
             batch = random.choice(len(texts), training.batch_size, p=chances)
             windows = Windows.of(Texts.joining([passages[index] for index in batch]))
+            windows = windows.disguised(training.disguised_share, random)
             logits, backward = recurrent.forward(model, *windows.inputs(windows.vectors(model)))
             shares = importance[batch] / chances[batch]
             errors = (recurrent.sigmoid(logits) - toxic[batch]) * shares / shares.sum()
@@ -149,6 +151,19 @@ class Windows:
             offsets=offsets_of(counts),
         )
 
+    def disguised(self, share: float, random: np.random.Generator) -> Self:
+        """The windows as if a `share` of the kinds were unknown spellings, of whose 4-grams only some are familiar.
+
+        Training on these keeps the network from relying on whole words, so that a stem alone is enough for it.
+        """
+
+        def hide(rows: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+            return np.where(hidden, random.integers(1 << TABLE_BITS, size=len(rows)), rows)
+
+        unknown = random.random(len(self.word_rows)) < share
+        unfamiliar = unknown[self.gram_kinds] & (random.random(len(self.gram_rows)) < 0.4)
+        return replace(self, word_rows=hide(self.word_rows, unknown), gram_rows=hide(self.gram_rows, unfamiliar))
+
     def vectors(self, model: recurrent.Weights) -> np.ndarray:
         """The input vector of each kind, followed by a row of zeros for padding."""
         vectors = np.zeros((len(self.word_rows) + 1, 2 * EMBEDDING_SIZE), np.float32)
