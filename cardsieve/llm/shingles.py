@@ -58,7 +58,8 @@ def shared_shingles(texts: DataFrame, width: int, total_shingles: int) -> DataFr
     slots = max(total_shingles // _SHINGLES_PER_SLOT, 4 * shuffle_partitions(texts.sparkSession))
     schema = "slot long, fingerprints array<int>, owners array<long>, components array<long>"
     texts = texts.select("owner", "text", *{"component"} & set(texts.columns))
-    packets = texts.mapInArrow(partial(_packets, width, slots), schema)
+    # What is frequent depends on the batches. Sorting gives a task that runs again the same ones.
+    packets = texts.sortWithinPartitions("owner", "text").mapInArrow(partial(_packets, width, slots), schema)
     return packets.groupBy("slot").applyInArrow(_shared_occurrences, "owner long, fingerprint int")
 
 
