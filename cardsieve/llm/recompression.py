@@ -27,10 +27,10 @@ from cardsieve.llm.texts import NON_BLANK, SPANS, Texts, Words, span_lists
 ANCHOR_WORDS = 7
 ROUNDS = 8
 
+_WINDOWS_PER_SCAN = 1 << 15
 
-def remove_repeated_words(
-    docs: DataFrame, window: int = 35, *, max_bucket_bytes: int = MAX_BUCKET_BYTES
-) -> DataFrame:
+
+def remove_repeated_words(docs: DataFrame, window: int = 35, *, max_bucket_bytes: int = MAX_BUCKET_BYTES) -> DataFrame:
     """Remove every word inside `window` consecutive words that also start anywhere else, even in the same text.
 
     Words are separated by ASCII white space and compared unchanged. All occurrences go, as judged on the input.
@@ -124,9 +124,18 @@ def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
 
     The best symbol is long, then has a small name, then was formed first.
     """
+    moves, names = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for first in range(0, len(words) - window + 1, _WINDOWS_PER_SCAN):
+        # Each scan repeats the last window of the one before, to see whether the anchor changes after it.
+        start = max(first - 1, 0)
+        found, named = _scan_anchors(words[start : first + _WINDOWS_PER_SCAN + window - 1], window)
+        moves.append(start + found[first - start :])
+        names.append(named[first - start :])
+    return np.concatenate(moves), np.concatenate(names)
+
+
+def _scan_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     count = len(words) - window + 1
-    if count < 1:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
     names, starts, ends, lows, highs = map(np.concatenate, zip(*recompress(words), strict=True))
     firsts, stops = np.maximum(highs - window, 0), np.minimum(lows + 1, count)
     usable = np.flatnonzero(stops > firsts)

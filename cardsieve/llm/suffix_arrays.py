@@ -32,9 +32,7 @@ SUFFIXES_PER_RANGE = 1 << 14
 _WINDOWS_PER_SCAN = 1 << 15
 
 
-def remove_repeated_bytes(
-    docs: DataFrame, length: int = 400, *, max_bucket_bytes: int = MAX_BUCKET_BYTES
-) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 400, *, max_bucket_bytes: int = MAX_BUCKET_BYTES) -> DataFrame:
     """Remove every byte inside `length` consecutive UTF-8 bytes that also start anywhere else, even in the same text.
 
     Occurrences may overlap but never cross documents. All of them go, as judged on the input. Each row of `docs`

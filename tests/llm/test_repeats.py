@@ -110,6 +110,13 @@ def test_an_anchor_depends_on_its_window_alone(before, window, after):
     assert names[piece_of(moves, len(before))] == alone[0]
 
 
+def test_anchors_do_not_depend_on_where_a_long_text_is_cut_into_scans(monkeypatch):
+    words = mix(np.random.default_rng(0).integers(0, 50, 2000))
+    whole = anchors(words, 35)
+    monkeypatch.setattr("cardsieve.llm.recompression._WINDOWS_PER_SCAN", 50)
+    assert all(map(np.array_equal, anchors(words, 35), whole))
+
+
 def test_a_symbol_stands_for_one_phrase_and_later_symbols_are_longer():
     words = np.random.default_rng(0).integers(0, 4, 3000)
     steps, meanings = list(recompress(mix(words))), {}
