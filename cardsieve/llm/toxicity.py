@@ -274,7 +274,10 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[lis
     chosen = {}
     for toxic, count in examples.groupBy("toxic").count().collect():
         room, draws = training.max_bytes // 2, []
-        for draw, size, _ in examples.where(F.col("toxic") == toxic).orderBy("draw").take(training.max_texts // 2):
+        # Thinning first keeps every task from offering a whole sample of its own.
+        is_early = F.col("draw") / 2.0**64 + 0.5 <= training.max_texts / count
+        thinned = examples.where((F.col("toxic") == toxic) & is_early)
+        for draw, size, _ in thinned.orderBy("draw").take(training.max_texts // 2):
             if size <= room:
                 room -= size
                 draws.append(draw)
