@@ -33,6 +33,7 @@ class Mix:
     placed: DataFrame
     schedule: DataFrame
     block_tokens: int
+    seed: int
 
     def pieces(self) -> DataFrame:
         """The training order: the input columns once for each part of a document that falls into a block.
@@ -42,10 +43,18 @@ class Mix:
         """
         return unpacked(self._pieces(self.placed), "slot", "slot_offset", "epoch", "first_token", "tokens")
 
-    def readings(self) -> DataFrame:
-        """Each input row once for every `epoch` in which the mix begins it, with the `slot` in which it does."""
-        begun = self._epochs(self.placed).withColumn("block", _div(F.col("start"), self.block_tokens))
-        return unpacked(begun.join(self.schedule, ["number", "block"]), "epoch", "slot")
+    def resample(self, docs: DataFrame) -> DataFrame:
+        """Each of the planned `docs`, which may have more columns now, once for every `epoch` that begins it.
+
+        Only the last document that the schedule reaches in each source has to be looked up. So a mix can be planned
+        on narrow rows and applied to the texts without shuffling them. Rows of one id and size share their epochs.
+        """
+        last = F.max(F.struct("epoch", "draw")).alias("last")
+        ends = self._pieces(self.placed.drop("row")).groupBy("source").agg(last)
+        rows = lookup(_drawn(docs, self.seed), store(ends), ["source"], match_nulls=True)
+        last_epoch = F.col("last.epoch") - (F.col("draw") > F.col("last.draw")).cast("long")
+        epochs = _each(F.lit(0), F.when((last_epoch >= 0) & (F.col("size") > 0), last_epoch))
+        return unpacked(rows.withColumn("epoch", epochs), "epoch")
 
     def usage(self) -> DataFrame:
         """Each input row with `source_size`, `target`, the tokens `taken` from it and the `first_slot` that has any."""
@@ -55,18 +64,13 @@ class Mix:
         used = lookup(self.placed, taken, key, "left").withColumn("taken", F.zeroifnull("taken"))
         return unpacked(used, "source_size", "target", "taken", "first_slot")
 
-    @staticmethod
-    def _epochs(placed: DataFrame) -> DataFrame:
-        """Each row once per `epoch` that reaches it, with its `start` in the source's repeated stream."""
+    def _pieces(self, placed: DataFrame) -> DataFrame:
         used = placed.where("size > 0 AND offset < quota")
         used = used.withColumn("epoch", _each(F.lit(0), F.expr("(quota - offset - 1) div source_size")))
-        return used.withColumn("start", F.expr("epoch * source_size + offset"))
-
-    def _pieces(self, placed: DataFrame) -> DataFrame:
-        start, block = F.col("start"), F.col("block")
+        start, block = F.expr("epoch * source_size + offset"), F.col("block")
         end = F.least(start + F.col("size"), F.col("quota"))
         blocks = _each(_div(start, self.block_tokens), _div(end - 1, self.block_tokens))
-        parts = self._epochs(placed).withColumn("block", blocks)
+        parts = used.withColumn("block", blocks)
         first = F.greatest(start, block * self.block_tokens)
         return parts.join(self.schedule, ["number", "block"]).withColumns(
             {
@@ -105,8 +109,7 @@ def mix_sources(
     if budget < 0 or max_epochs < 1 or block_tokens < 1:
         raise ValueError("the budget must not be negative, and the epochs and the block size must be positive")
     spark = docs.sparkSession
-    size = F.greatest(F.col("size").cast("long"), F.lit(0))
-    rows = store(packed(docs, source=F.col("source"), size=size, draw=F.xxhash64(F.lit(seed), "doc_id", "size")))
+    rows = store(_drawn(docs, seed))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy("source").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     sources = lookup(sizes, weights, ["source"], "left", match_nulls=True)
@@ -116,7 +119,7 @@ def mix_sources(
     rows = lookup(rows, plan.select("source", "number", "source_size", "target", "quota"), ["source"], match_nulls=True)
     chunk = hash_range(spark, F.col("draw"))
     placed = with_offsets(rows, "offset", groups=["number"], chunk=chunk, order=["draw", "size"], size=F.col("size"))
-    return Mix(store(placed.drop("source", "draw")), store(_schedule(plan)), block_tokens)
+    return Mix(store(placed), store(_schedule(plan)), block_tokens, seed)
 
 
 def golden_stride(count: int) -> int:
@@ -136,6 +139,12 @@ def golden_stride(count: int) -> int:
     return min((step for step in nearby if gcd(step, count) == 1), key=unevenness)
 
 
+def _drawn(docs: DataFrame, seed: int) -> DataFrame:
+    """Each `row` with the `draw` that shuffles it."""
+    size = F.greatest(F.col("size").cast("long"), F.lit(0))
+    return packed(docs, source=F.col("source"), size=size, draw=F.xxhash64(F.lit(seed), "doc_id", size))
+
+
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Add each source's `target` by raising the tokens per unit of weight until no further source hits its limit."""
     weight, limit = F.col("weight"), F.col("source_size") * max_epochs

@@ -51,11 +51,16 @@ def test_blocks_are_full_and_every_prefix_of_them_has_each_source_near_its_share
 
 def test_only_the_seed_changes_the_order(spark, planned):
     columns = ("doc_id", "epoch", "slot")
-    order = bag(planned.readings(), *columns)
-    assert order == bag(planned.pieces().where("first_token = 0"), *columns)
+    order = bag(planned.pieces(), *columns)
     with settings(spark, {"spark.sql.shuffle.partitions": 3}):
-        assert bag(mix(spark, ROWS[::-1], WEIGHTS).readings(), *columns) == order
-    assert bag(mix(spark, ROWS, WEIGHTS, seed=1).readings(), *columns) != order
+        assert bag(mix(spark, ROWS[::-1], WEIGHTS).pieces(), *columns) == order
+    assert bag(mix(spark, ROWS, WEIGHTS, seed=1).pieces(), *columns) != order
+
+
+def test_resampling_repeats_each_document_as_often_as_the_schedule_begins_it(spark, planned):
+    resampled = planned.resample(with_clashes(frame(spark, "doc_id long, source string, size long", ROWS)))
+    columns = ("doc_id", "epoch", "draw")
+    assert bag(resampled, *columns) == bag(planned.pieces().where("first_token = 0"), *columns)
 
 
 def test_odd_rows_and_odd_weights(spark):
