@@ -40,7 +40,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     The document in which a source reaches its target stays whole.
     """
     sized = packed(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=word_count("text"))
-    return unpacked(mix_sources(sized, source_weights(docs)).readings())
+    return unpacked(mix_sources(sized.drop("row"), source_weights(docs)).resample(sized))
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
