@@ -18,6 +18,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardsieve.sources.scratch import materialize
+
 # Slices are sized to give every core several, within these limits. The setting overrides the lower one.
 SLICE_ROWS_SETTING = "spark.cardsieve.minSliceRows"
 MIN_SLICE_ROWS = 10_000
@@ -130,7 +132,11 @@ class OrderedGroups:
         return replace(self, _rows=self._rows.where(condition))
 
     def add(self, **measures: Measure) -> Self:
-        """Add one column per measure. Call again for measures that read these columns."""
+        """Add one column per measure. Call again for measures that read these columns.
+
+        If any group is cut, this reads the rows of such groups at once to summarise their slices. So however many
+        calls follow each other, the result is one scan and one shuffle.
+        """
         # Being a partition column lets the filter on cut groups in `_carried` pass below earlier windows.
         slices = [*self._keys, "_in_cut_group", "_slice"] if self._is_cut else self._keys
         rows = self._rows.withColumns({name: m.over(slices, self._order) for name, m in measures.items()})
@@ -139,7 +145,7 @@ class OrderedGroups:
                 name: m.combine(F.col(name), F.col("_carried")[name]).cast(rows.schema[name].dataType)
                 for name, m in measures.items()
             }
-            rows = _with_bounded(rows, self._carried(measures), [*self._keys, "_slice"])
+            rows = _with_bounded(rows, materialize(self._carried(measures)), [*self._keys, "_slice"])
             rows = rows.withColumns(combined).drop("_carried")
         return replace(self, _rows=rows)
 
@@ -171,21 +177,26 @@ def _find_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[Data
     task that runs again after a failure puts each row in the same slice.
     """
     spark = rows.sparkSession
-    total = rows.count()
-    fair_share = min(total / (SLICES_PER_CORE * spark.sparkContext.defaultParallelism), MAX_SLICE_ROWS)
-    slice_rows = max(fair_share, int(spark.conf.get(SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))), total / MAX_CUTS)
-    if total <= slice_rows:
-        return None, 0
-    step = min(SAMPLED_ROWS_PER_SLICE, int(slice_rows))
-    cuts = (
-        rows.select(*keys, F.struct(*order).alias("_cut"))
-        .sample(step / slice_rows, seed=0)
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
-        .where(F.col("_place") % step == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-    )
-    fixed = cuts.toArrow()
+    least_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    step = min(SAMPLED_ROWS_PER_SLICE, least_rows)
+    # One pass draws a sample that is dense enough for the smallest slices, and its size tells that of the rows.
+    sample = rows.select(*keys, F.struct(*order).alias("_cut")).sample(step / least_rows, seed=0).persist()
+    try:
+        total = sample.count() * least_rows / step
+        fair_share = min(total / (SLICES_PER_CORE * spark.sparkContext.defaultParallelism), MAX_SLICE_ROWS)
+        slice_rows = max(fair_share, least_rows, total / MAX_CUTS)
+        if total <= slice_rows:
+            return None, 0
+        cuts = (
+            sample.sample(least_rows / slice_rows, seed=1)
+            .withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
+            .where(F.col("_place") % step == 0)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        )
+        fixed = cuts.toArrow()
+    finally:
+        sample.unpersist()
     if not fixed.num_rows:
         return None, 0
     return spark.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_cuts"]))
