@@ -3,15 +3,24 @@
 Every step is an aggregation or a `lookup`, so a node may have any share of the edges.
 """
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.operators.joins import lookup
+from cardsieve.operators.keys import first_per_key
+from cardsieve.operators.ordered import OrderedGroups, running_sum
+from cardsieve.session import shuffle_partitions
 from cardsieve.sources.scratch import LoopState, materialize
 
 SIDES = ("left", "right")
 
 _TRIPS_PER_CHECKPOINT = 2
+_MIN_EDGES_PER_SALT = 1000
+
+# A merger's gain is divided by this power of both volumes, which keeps the first large communities from swallowing
+# the small ones before those have found each other.
+_SIZE_PENALTY = 0.15
 
 
 def degrees(edges: DataFrame, side: str) -> DataFrame:
@@ -38,40 +47,61 @@ def personalized_pagerank(edges: DataFrame, seeds: DataFrame, steps: int, dampin
     All nodes update at once in a step. But a left node's value depends only on the left values two steps
     earlier, so one trip to the right side and back advances both an even and an odd step by two. That
     halves the joins.
+
+    The edges are partitioned once for each direction, with those of a hub spread over many partitions, and only
+    node values move after that. If an executor is lost, Spark rebuilds its partitions from the stored edges.
     """
     if steps < 2 or steps % 2:
         raise ValueError("the number of steps must be positive and even")
     lefts = materialize(degrees(edges, "left").join(seeds.withColumn("is_seed", F.lit(True)), "left", "left"))
     start = F.when(F.col("is_seed"), 1 / max(lefts.where("is_seed").count(), 1)).otherwise(0.0)
-    edges = materialize(lookup(edges, lefts.drop("degree"), ["left"]))
+    partitions = shuffle_partitions(edges.sparkSession)
+    edges = lookup(edges, lefts.withColumnRenamed("degree", "left_degree"), ["left"])
+    edges = materialize(lookup(edges, degrees(edges, "right").withColumnRenamed("degree", "right_degree"), ["right"]))
+    edges_per_salt = max(edges.count() // (4 * partitions), _MIN_EDGES_PER_SALT)
+
+    def salts(degree: str) -> Column:
+        return F.ceil(F.col(degree) / edges_per_salt)
+
+    def leaving(origin: str, target: str) -> DataFrame:
+        salt = F.pmod(F.xxhash64(target), salts(f"{origin}_degree")).alias("salt")
+        placed = edges.select(*SIDES, "is_seed", salt).repartition(partitions, origin, "salt")
+        return placed.sortWithinPartitions(origin, "salt").persist(StorageLevel.MEMORY_AND_DISK)
 
     def cross(nodes: DataFrame, origin: str, target: str) -> DataFrame:
-        shares = nodes.select(origin, *((F.col(chain) / F.col("degree")).alias(chain) for chain in ("even", "odd")))
+        shares = [(F.col(chain) / F.col("degree")).alias(chain) for chain in ("even", "odd")]
+        offers = nodes.select(origin, F.explode(F.sequence(F.lit(0), salts("degree") - 1)).alias("salt"), *shares)
         restart = F.max(start) * (1 - damping) if target == "left" else F.lit(0.0)
         values = [(restart + F.sum(chain) * damping).alias(chain) for chain in ("even", "odd")]
-        return lookup(edges, shares, [origin]).groupBy(target).agg(F.count("*").alias("degree"), *values)
-
-    loop = LoopState()
-    lefts = lefts.withColumns({"even": start, "odd": start * (1 - damping)})
-    for trip in range(1, steps // 2):
-        lefts = cross(cross(lefts, "left", "right"), "right", "left")
-        if trip % _TRIPS_PER_CHECKPOINT == 0:
-            lefts = loop.advance(lefts)
-    rights = loop.advance(cross(lefts, "left", "right"))
+        arriving = outgoing[origin].join(offers, [origin, "salt"])
+        return arriving.groupBy(target).agg(F.count("*").alias("degree"), *values)
+
+    outgoing, loop = {origin: leaving(origin, target) for origin, target in (SIDES, SIDES[::-1])}, LoopState()
+    try:
+        lefts = lefts.withColumns({"even": start, "odd": start * (1 - damping)})
+        for trip in range(1, steps // 2):
+            lefts = cross(cross(lefts, "left", "right"), "right", "left")
+            if trip % _TRIPS_PER_CHECKPOINT == 0:
+                lefts = loop.advance(lefts)
+        rights = loop.advance(cross(lefts, "left", "right"))
+        lefts = materialize(cross(rights, "right", "left"))
+    finally:
+        for placed in outgoing.values():
+            placed.unpersist()
     return {
-        "left": cross(rights, "right", "left").select("left", "degree", F.col("even").alias("rank")),
+        "left": lefts.select("left", "degree", F.col("even").alias("rank")),
         "right": rights.select("right", "degree", F.col("odd").alias("rank")),
     }
 
 
-def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Add `left_community` and `right_community` to edges that have a `weight`.
 
     Communities are chosen to raise Barber's bipartite modularity, after Liu and Murata, "An Efficient
     Algorithm for Optimizing Bipartite Modularity in Bipartite Networks" (2010): the sides take turns to move
-    their nodes, and communities that prefer each other merge. Nodes of one side do not affect each other's
-    gain, so all of them can move at once and modularity still never falls. The search ends with the first
-    pass that raises it by less than `min_gain`.
+    their nodes, and then whole communities move into others. Nodes of one side do not affect each other's
+    gain, so all of them can move at once and modularity still never falls. The search ends when no node and no
+    community can gain by moving.
     """
     loop = LoopState()
     edges = loop.advance(edges)
@@ -79,16 +109,14 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     weighted = edges
     for side in SIDES:
         weighted = lookup(weighted, edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_weight")), [side])
-    state = loop.advance(weighted.withColumns({f"{side}_community": F.col("right") for side in SIDES}))
-    quality = None
-    while total:
-        if quality is not None:
-            state = loop.advance(_merge_communities(state, total))
-        for side, other in (SIDES, SIDES[::-1]):
+    state = loop.advance(weighted.withColumns({f"{side}_community": F.col("left") for side in SIDES}))
+    before, quality = -2.0, -1.0
+    while total and quality > before:
+        for side, other in (SIDES[::-1], SIDES):
             state = loop.advance(_move_nodes(state, side, other, total))
+        if not (wishes := materialize(_wishes(state, total))).isEmpty():
+            state = loop.advance(_merge_communities(state, wishes, total))
         before, quality = quality, modularity(state)
-        if before is not None and quality - before < min_gain:
-            break
     return state.drop("left_weight", "right_weight")
 
 
@@ -102,34 +130,46 @@ def modularity(edges: DataFrame) -> float:
 
 
 def _move_nodes(edges: DataFrame, side: str, other: str, total: int) -> DataFrame:
-    """Put each node of `side` in the community of its neighbors that gains most from it."""
+    """Put each node of `side` in the community of its neighbors that gains most from it. On a tie it stays."""
     community = F.col(f"{other}_community").alias("community")
-    pull = edges.groupBy(side, f"{side}_weight", community).agg(F.sum("weight").alias("pull"))
+    is_move = (F.col("left_community") != F.col("right_community")).alias("is_move")
+    pull = edges.groupBy(side, f"{side}_weight", community, is_move).agg(F.sum("weight").alias("pull"))
     volumes = edges.groupBy(community).agg(F.sum("weight").alias("volume"))
     loss = F.col(f"{side}_weight") * (F.col("volume") / total) - F.col("pull")
-    choice = F.min_by("community", F.struct(loss, "community")).alias(f"{side}_community")
+    choice = F.min_by("community", F.struct(loss, "is_move", "community")).alias(f"{side}_community")
     choices = lookup(pull, volumes, ["community"]).groupBy(side).agg(choice)
     return lookup(edges.drop(f"{side}_community"), choices, [side])
 
 
-def _merge_communities(edges: DataFrame, total: int) -> DataFrame:
-    """Merge every two communities that gain more from each other than from any third."""
+def _wishes(edges: DataFrame, total: int) -> DataFrame:
+    """Each `own` community whose best `partner` is a larger one, with the `gain` in weight from joining it."""
     own, partner = F.col("own"), F.col("partner")
     between = edges.select(F.col("left_community").alias("own"), F.col("right_community").alias("partner"), "weight")
     pairs = between.union(between.select(partner, own, "weight")).where(own != partner)
     pairs = pairs.groupBy(own, partner).agg(F.sum("weight").alias("weight"))
+    volumes = _volumes(edges).select("community", "left_volume", "right_volume")
     for end in ("own", "partner"):
-        volumes = _volumes(edges).select("community", "left_volume", "right_volume")
         pairs = lookup(pairs, volumes.toDF(end, f"{end}_left", f"{end}_right"), [end])
-    expected = (F.col("own_left") * F.col("partner_right") + F.col("partner_left") * F.col("own_right")) / total
-    loss = expected - F.col("weight")
-    wishes = pairs.where(loss < 0).groupBy(own).agg(F.min_by(partner, F.struct(loss, partner)).alias("partner"))
-    couple = [F.greatest(own, partner).alias("absorbed"), F.least(own, partner).alias("survivor")]
-    couples = wishes.groupBy(*couple).count()
-    mergers = materialize(couples.where(F.col("count") == 2).drop("count"))
+    gain = F.col("weight") - F.expr("own_left * partner_right + partner_left * own_right") / total
+    own_size, partner_size = F.expr("own_left + own_right"), F.expr("partner_left + partner_right")
+    rated = pairs.withColumns({"gain": gain, "reluctance": -gain / (own_size * partner_size) ** _SIZE_PENALTY})
+    best = first_per_key(rated.where("gain > 0"), ["own"], ["reluctance", "partner"])
+    return best.where((own_size < partner_size) | ((own_size == partner_size) & (own > partner)))
+
+
+def _merge_communities(edges: DataFrame, wishes: DataFrame, total: int) -> DataFrame:
+    """Let any number of communities join a partner that itself stays.
+
+    Each is admitted only if it still gains after all keener ones have joined, so modularity rises.
+    """
+    applicants = lookup(wishes, wishes.select(F.col("own").alias("partner")), ["partner"], "left_anti")
+    queue = OrderedGroups.of(materialize(applicants), ["partner"], ["reluctance", "own"])
+    queue = queue.add(all_left=running_sum("own_left"), all_right=running_sum("own_right"))
+    crowding = F.expr("own_left * (all_right - own_right) + own_right * (all_left - own_left)") / total
+    mergers = queue.rows.where(F.col("gain") > crowding).select("own", "partner")
     for label in ("left_community", "right_community"):
-        edges = lookup(edges, mergers.withColumnRenamed("absorbed", label), [label], "left")
-        edges = edges.withColumn(label, F.coalesce("survivor", label)).drop("survivor")
+        edges = lookup(edges, mergers.withColumnRenamed("own", label), [label], "left")
+        edges = edges.withColumn(label, F.coalesce("partner", label)).drop("partner")
     return edges
 
 

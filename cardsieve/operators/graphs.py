@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.joins import lookup
 from cardsieve.operators.keys import first_per_key
-from cardsieve.sources.scratch import LoopState, materialize
+from cardsieve.sources.scratch import LoopState, materialize, new_folder
 
 _NEAREST = ["hops", "source"]
 
@@ -56,12 +56,19 @@ def hops_from_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     one_further = [(F.col("hops") + 1).alias("hops"), "source"]
 
     offers = lookup(links, starts, ["node"]).select("group", *one_further)
-    levels = [materialize(first_per_key(offers, ["group"], _NEAREST))]
+    folder, levels = new_folder(links.sparkSession, "levels"), []
+    reader = links.sparkSession.read.schema(offers.schema).option("recursiveFileLookup", True)
+
+    def add_level(groups: DataFrame) -> None:
+        groups.write.parquet(path := f"{folder}/{len(levels)}")
+        levels.append(reader.parquet(path))
+
+    add_level(first_per_key(offers, ["group"], _NEAREST))
     while not levels[-1].isEmpty():
         offers = lookup(bridges, levels[-1], ["group"]).select(F.explode("groups").alias("group"), *one_further)
         nearest = first_per_key(reduce(DataFrame.union, levels[-2:], offers), ["group"], _NEAREST)
-        levels.append(materialize(nearest.where(F.col("hops") > len(levels))))
-    reached = lookup(links, reduce(DataFrame.union, levels), ["group"]).drop("group")
+        add_level(nearest.where(F.col("hops") > len(levels)))
+    reached = lookup(links, reader.parquet(folder), ["group"]).drop("group")
     return first_per_key(starts.unionByName(reached), ["node"], _NEAREST)
 
 

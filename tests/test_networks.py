@@ -64,6 +64,16 @@ def test_communities_recover_planted_groups_that_a_hub_and_stray_alerts_connect(
     assert len(memberships) == len({community for _, community in memberships}) == 6
 
 
+def test_a_centre_takes_in_many_satellites_in_few_passes(spark, monkeypatch):
+    centre = [(0, "centre", 100)]
+    satellites = [edge for node in range(1, 200) for edge in ((node, str(node), 3), (node, "centre", 1))]
+    passes, modularity = [], bipartite.modularity
+    monkeypatch.setattr(bipartite, "modularity", lambda edges: passes.append(1) or modularity(edges))
+    edges = frame(spark, "left long, right string, weight long", [*centre, *satellites, (-1, "elsewhere", 10**6)])
+    assert len(set(values(bipartite.communities(edges), "left_community"))) == 2
+    assert len(passes) <= 3
+
+
 def test_alert_communities_cover_the_network_and_are_modular(spark, sample_dir):
     statement = "SELECT account_number::VARCHAR, merchant_number FROM {{screened_transactions}} WHERE flagged"
     alerts = [(("account", a), ("merchant", m)) for a, m in sql_rows(sample_dir, expand(statement)) if m]
@@ -75,7 +85,7 @@ def test_alert_communities_cover_the_network_and_are_modular(spark, sample_dir):
     inside = sum(community[account] == community[merchant] for account, merchant in alerts)
     left, right = (Counter(community[alert[side]] for alert in alerts) for side in (0, 1))
     assert sum(row.inside_alerts for row in rows) == 2 * inside
-    assert inside / len(alerts) - sum(left[name] * right[name] for name in left) / len(alerts) ** 2 > 0.55
+    assert inside / len(alerts) - sum(left[name] * right[name] for name in left) / len(alerts) ** 2 > 0.655
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(7, 10), Fraction(1)])
