@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.clock import wall_clock
 from cardsieve.functions.transactions import is_timed
 from cardsieve.models.features import TRAITS, transaction_traits
-from cardsieve.models.quality import report_quality
+from cardsieve.models.quality import ITERATION_GUARD, report_quality, require_convergence
 from cardsieve.operators.ordered import with_rank
 from cardsieve.rules.disputes import with_fraud_label
 from cardsieve.rules.screening import VERDICTS, flagged_transactions
@@ -39,9 +39,11 @@ def train_classifier(labelled: DataFrame, features: Sequence[str]) -> PipelineMo
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {highest or 0}D AS constant FROM __THIS__")])
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**14),
-        LogisticRegression(weightCol="count", regParam=0.001, maxIter=30),
+        LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4, maxIter=ITERATION_GUARD),
     ]
-    return Pipeline(stages=stages).fit(examples)
+    model = Pipeline(stages=stages).fit(examples)
+    require_convergence("fraud model", model.stages[-1].summary.totalIterations)
+    return model
 
 
 def with_scores(rows: DataFrame, model: PipelineModel) -> DataFrame:

@@ -3,6 +3,9 @@
 No list of names is needed. Most records are in order, and an e-mail address such as `jdoe@` shows which word
 is the family name. From this the job learns how much each word, and each ending, speaks for a given name,
 and weighs every name with naive Bayes. An account never counts as evidence about its own words.
+
+A reading of a name is a place where it splits in two, and which part is the given name. A feed line has two name
+fields and so fixes the place. For a stored name, every place is tried.
 """
 
 import math
@@ -11,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.text import words
+from cardsieve.loading.feeds import ACCOUNT_FEED
 from cardsieve.operators.joins import lookup
 from cardsieve.operators.keys import last_per_key
 from cardsieve.schemas import ACCOUNT_KEY, LOAD_ORDER
@@ -26,57 +30,90 @@ SMOOTHING = 0.5
 def repair_name_order(accounts: DataFrame, valid_lines: DataFrame) -> DataFrame:
     """Each account's latest `name`, whether it is `swapped` and how likely, and the `ordered_name`.
 
-    Only names of two words are judged, since longer ones are often firms or have double surnames.
+    A name of fewer than two words has no order, and its probability is null.
     """
     columns = [*ACCOUNT_KEY, "name", "email_address"]
-    records = valid_lines.select(*columns, *LOAD_ORDER).unionByName(accounts.select(*columns), allowMissingColumns=True)
-    records = materialize(records.withColumn("email_says", _email_verdict()).drop("email_address"))
+    stated_split = F.size(words(F.col("first_name"))).alias("stated_split")
+    records = ACCOUNT_FEED.split(valid_lines.select(F.struct(*columns).alias("row"), *LOAD_ORDER, "line"))
+    records = records.select("row.*", *LOAD_ORDER, stated_split).unionByName(accounts.select(*columns), True)
+    records = records.withColumn("words", words(F.lower("name"))).withColumn("splits", _splits())
+    email_says = F.signum(F.aggregate("splits", F.lit(0), lambda total, split: total + split["email_says"]))
+    records = materialize(records.withColumn("email_says", F.zeroifnull(email_says)).drop("email_address"))
     latest = materialize(last_per_key(records, ACCOUNT_KEY, LOAD_ORDER))
 
     says = F.col("email_says")
     swapped, in_order = latest.agg(F.count_if(says > 0), F.count_if(says < 0)).first()
-    prior = math.log((swapped + 1) / (in_order + 3))
-    log_odds = F.col("word_log_odds") + says * EMAIL_LOG_ODDS + prior
+    judged = latest.join(_word_evidence(records, latest), ACCOUNT_KEY, "left").withColumns(
+        {"as_stored": _best_reading(turned=False), "turned": _best_reading(turned=True)}
+    )
+    # A longer name may be that of a firm, in which no word is a given name.
+    as_stored = F.greatest("as_stored.score", F.when(F.size("words") > 2, 0.0))
+    log_odds = F.col("turned.score") - as_stored + math.log((swapped + 1) / (in_order + 3))
     is_swapped = F.coalesce(log_odds > 0, F.lit(False))
-    turned = F.array_join(F.reverse(words(F.col("name"))), " ")
-    return latest.join(_word_evidence(records, latest), ACCOUNT_KEY, "left").select(
+    head, tail = _parts(words(F.col("name")), F.col("turned.place"))
+    return judged.select(
         *ACCOUNT_KEY,
         "name",
-        F.when(is_swapped, turned).otherwise(F.col("name")).alias("ordered_name"),
+        F.when(is_swapped, F.array_join(F.concat(tail, head), " ")).otherwise(F.col("name")).alias("ordered_name"),
         is_swapped.alias("swapped"),
         F.round(1 / (1 + F.exp(-log_odds)), 6).alias("swap_probability"),
     )
 
 
+def _splits() -> Column:
+    """Each `place` at which the `words` may split, with what the e-mail address says about that split."""
+    last, stated = F.size("words") - 1, F.col("stated_split")
+    places = F.when(stated.between(1, last), F.array(stated)).when(last > 0, F.sequence(F.lit(1), last))
+    return F.transform(places, lambda place: F.struct(place.alias("place"), _email_verdict(place).alias("email_says")))
+
+
+def _best_reading(turned: bool) -> Column:
+    """The `score` and `place` of the likeliest split that has the given name last, or else first."""
+
+    def reading(split: Column) -> Column:
+        given = _parts(F.col("for_given_name"), split["place"])[turned]
+        agrees = (split["email_says"] == (1 if turned else -1)).cast("double")
+        score = F.aggregate(given, agrees * EMAIL_LOG_ODDS, lambda total, odds: total + odds)
+        # Of equally good splits, the one with the shortest given name wins.
+        return F.struct(score.alias("score"), -F.size(given), split["place"].alias("place"))
+
+    return F.array_max(F.transform("splits", reading))
+
+
 def _word_evidence(records: DataFrame, latest: DataFrame) -> DataFrame:
-    """Per account, the log odds that the other accounts' use of its words gives to a swap."""
-    is_given_name = F.col("is_first") != (F.col("email_says") > 0)
-    own_vote = F.avg(is_given_name.cast("int")).alias("own_vote")
-    own = materialize(_clues(records).groupBy(*ACCOUNT_KEY, "clue").agg(own_vote))
+    """Per account, the log odds that the other accounts' use of each of its words gives to its being a given name.
+
+    Only the first and the last word of a name vote, since their roles do not depend on where it splits. A longer
+    name, which may be that of a firm, votes only if its e-mail address shows an order.
+    """
+    is_first = F.col("position") == 0
+    own_vote = F.avg((is_first != (F.col("email_says") > 0)).cast("int")).alias("own_vote")
+    voters = records.where("size(words) = 2 OR email_says != 0")
+    outer_words = _clues(voters).where(is_first | (F.col("position") == F.size("words") - 1))
+    own = materialize(outer_words.groupBy(*ACCOUNT_KEY, "clue").agg(own_vote))
     votes = own.groupBy("clue").agg(F.sum("own_vote").alias("given_votes"), F.count("*").alias("voters"))
-    as_given = F.col("given_votes") - F.col("own_vote")
-    as_family = F.col("voters") - 1 - as_given
-    for_given_name = F.log((as_given + SMOOTHING) / (as_family + SMOOTHING))
+    as_given = F.zeroifnull("given_votes") - F.zeroifnull("own_vote")
+    as_family = F.zeroifnull("voters") - F.isnotnull("own_vote").cast("int") - as_given
     return (
-        lookup(_clues(latest).join(own, [*ACCOUNT_KEY, "clue"]), votes, ["clue"])
+        lookup(_clues(latest).join(own, [*ACCOUNT_KEY, "clue"], "left"), votes, ["clue"], "left")
+        .groupBy(*ACCOUNT_KEY, "position")
+        .agg(F.sum(F.log((as_given + SMOOTHING) / (as_family + SMOOTHING))).alias("odds"))
         .groupBy(*ACCOUNT_KEY)
-        .agg(F.sum(F.when(F.col("is_first"), -for_given_name).otherwise(for_given_name)).alias("word_log_odds"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "odds")))["odds"].alias("for_given_name"))
     )
 
 
 def _clues(records: DataFrame) -> DataFrame:
-    """Two clues for each word of a two-word name: the word itself, and its last letters with its length."""
+    """Two clues for each word of a name that can split: the word itself, and its last letters with its length."""
     word = F.col("word")
     clues = F.array(word, F.concat_ws(" ", F.right(word, F.lit(2)), F.length(word)))
-    return (
-        records.select("*", F.posexplode(_two_words()).alias("position", "word"))
-        .select(*ACCOUNT_KEY, "email_says", (F.col("position") == 0).alias("is_first"), F.explode(clues).alias("clue"))
-    )
+    each_word = records.where(F.size("words") > 1).select("*", F.posexplode("words").alias("position", "word"))
+    return each_word.select(*ACCOUNT_KEY, "email_says", "words", "position", F.explode(clues).alias("clue"))
 
 
-def _email_verdict() -> Column:
-    """1 if the e-mail address shows that the name is swapped, -1 if it shows that it is not, else 0."""
-    first, second = (F.get(_two_words(), position) for position in (0, 1))
+def _email_verdict(place: Column) -> Column:
+    """1 if the e-mail address shows that the name is swapped at this place, -1 if it shows that it is not, else 0."""
+    first, second = (F.array_join(part, "") for part in _parts(F.col("words"), place))
     mailbox = F.translate(F.lower(F.trim("email_address")), "._-", "")
 
     def spells(given: Column, family: Column) -> Column:
@@ -87,6 +124,5 @@ def _email_verdict() -> Column:
     return spells(second, first) - spells(first, second)
 
 
-def _two_words() -> Column:
-    name_words = words(F.lower("name"))
-    return F.when(F.size(name_words) == 2, name_words)
+def _parts(items: Column, place: Column) -> tuple[Column, Column]:
+    return F.slice(items, 1, place), F.slice(items, place + 1, F.size(items))

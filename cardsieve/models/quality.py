@@ -9,6 +9,16 @@ from cardsieve.sources.tables import publish
 
 log = logging.getLogger(__name__)
 
+# A tolerance ends each fit. Spark also wants a number of iterations, and this one only stops a fit that diverges.
+ITERATION_GUARD = 5000
+
+
+def require_convergence(what: str, iterations: int) -> None:
+    """Log how long a fit took, and raise if its tolerance did not end it."""
+    if iterations >= ITERATION_GUARD:
+        raise RuntimeError(f"the {what} did not converge in {iterations} iterations")
+    log.info("the %s converged in %d iterations", what, iterations)
+
 
 def report_quality(spark: SparkSession, model_path: str, **figures: float | None) -> None:
     """Log the figures and store them as a one-row table in the model's folder."""

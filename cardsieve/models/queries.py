@@ -90,8 +90,8 @@ def fraud_rule_mining(spark: SparkSession, data_dir: str) -> DataFrame:
 def holder_name_order_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holder's latest name with first and last name put in order, for alerts and letters.
 
-    Which words are given names is learned from all other holders and from e-mail addresses. Only names of two words
-    are judged; for the others `swap_probability` is null.
+    Which words are given names is learned from all other holders and from e-mail addresses. Either part may have
+    several words. A name of a single word has no order, and its `swap_probability` is null.
     """
     data = Dataset(spark, data_dir)
     return repair_name_order(data.accounts, ACCOUNT_FEED.check(data.account_feed).valid())

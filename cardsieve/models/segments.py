@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.models.features import log_amount
+from cardsieve.models.quality import ITERATION_GUARD, require_convergence
 from cardsieve.schemas import ACCOUNT_KEY
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import publish
@@ -40,6 +41,7 @@ def account_segments(screened: DataFrame, model_path: str, segments: int = 8) ->
         return accounts.withColumn("segment", F.lit(0))
     scaled = [varying.get(name, F.lit(0.0)) for name in FEATURES]
     points = accounts.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.005, seed=0).fit(points)
+    model = KMeans(k=segments, predictionCol="segment", maxIter=ITERATION_GUARD, tol=0.005, seed=0).fit(points)
+    require_convergence("segmentation", model.summary.numIter)
     model.save(f"{model_path}/centres")
     return model.transform(points).drop("features")

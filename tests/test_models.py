@@ -205,3 +205,21 @@ def test_name_repair_uses_the_latest_record_and_leaves_odd_names_alone(spark):
     ]
     repaired = repair_name_order(holders, ACCOUNT_FEED.check(archive(spark, {1: lines})).valid())
     assert values(repaired, "account_number", "ordered_name") == list(enumerate([*names[:7], "Ada QUILL", "Li Wu"]))
+
+
+def test_names_of_more_than_two_words_are_put_in_order(spark):
+    stored = [("Van Quill Ada", "ada.vanquill@x.example"), ("Ada Mae Reed", "areed@x.example"), ("De La Rey Ada", None)]
+    stored += [(f"Ada {family}", None) for family in ("Stone", "Moss", "Finch", "Holt")]
+    rows = [{"account_number": n, "name": name, "email_address": email} for n, (name, email) in enumerate(stored)]
+    line = account_line(9, first="Ten Brook", last="Li Na", email="lina.tenbrook@x.example")
+    repaired = repair_name_order(accounts(spark, *rows), ACCOUNT_FEED.check(archive(spark, {1: [line]})).valid())
+    assert values(repaired.where("swapped"), "ordered_name") == ["Ada De La Rey", "Ada Van Quill", "Li Na Ten Brook"]
+
+
+def test_a_fit_that_its_tolerance_did_not_end_is_reported(spark, monkeypatch):
+    examples = spark.range(300).selectExpr("string(id % 7) AS trait", "id % 7 = 0 OR id % 5 = 0 AS is_fraud")
+    assert fraud.train_classifier(examples, ["trait"]).stages[-1].summary.totalIterations > 2
+    monkeypatch.setattr(fraud, "ITERATION_GUARD", 2)
+    monkeypatch.setattr("cardsieve.models.quality.ITERATION_GUARD", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fraud.train_classifier(examples, ["trait"])
