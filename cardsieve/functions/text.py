@@ -1,8 +1,21 @@
 """Comparing and tidying text."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BASE_LETTERS = {
+    letter: base
+    for letter in map(chr, range(0xC0, 0x250))
+    if (base := unicodedata.normalize("NFD", letter)[0]).isascii() and base.isupper()
+}
+
+
+def plain_capitals(text: Column) -> Column:
+    """`text` in upper case and without the accents of Latin letters: one spelling for 'or', 'OR' and 'ÓR'."""
+    return F.translate(F.upper(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+
 
 def ignoring_case_and_accents(text: Column) -> Column:
     """`text` under a collation in which 'or', 'OR' and 'ÓR' are equal. White space still counts."""

@@ -4,44 +4,43 @@ A stored merchant name is only a descriptor's first word, which may carry a paym
 cut off or be spelled in many ways. Spellings are tied together by the merchant numbers under which they
 occur, so no two names are ever compared pairwise:
 
-1. Every name and descriptor is reduced to a plain business name.
+1. Every name and descriptor is reduced to a plain business name. How many words a town has is learned from the
+   unrelated merchants whose descriptors end alike.
 2. Each merchant takes its most used name, in full where a descriptor shows more than the first word.
 3. A name that is mostly used as the beginning of one longer name is taken to be cut off, and completed.
 4. Merchants with the same name and category form a brand. One without a category takes its name's usual one.
+   A name whose merchants are spread over many categories is the code of a payment terminal, and no brand.
 """
 
-import unicodedata
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.fields import COUNTRY_SUFFIX
+from cardsieve.functions.text import plain_capitals, words
 from cardsieve.functions.transactions import has_merchant
 from cardsieve.operators.joins import lookup
 from cardsieve.operators.keys import most_frequent
 from cardsieve.profiles.merchants import MERCHANT_KEY
 from cardsieve.sources.scratch import materialize
 
-# Unrelated merchants share shorter names, such as the code of their payment terminal.
-MIN_BRAND_LENGTH = 3
+# A name is a terminal code if no category has more than this share of its merchants.
+MAX_CODE_CATEGORY_SHARE = 0.25
 
 _BRAND_KEY = ["brand_name", "brand_category"]
-_BASE_LETTERS = {
-    letter: base
-    for letter in map(chr, range(0xC0, 0x250))
-    if (base := unicodedata.normalize("NFD", letter)[0]).isascii() and base.isupper()
-}
 _PROCESSOR_PREFIX = r"^\W*(?:[A-Z0-9]{1,4} ?\*\s*)+"
+_DETACHED_PREFIX = r"^(\w{1,4}) \*"
 _STATE_OR_PHONE = rf"\s+(?:\S\S ?(?i:{COUNTRY_SUFFIX})?|[\d-]+)\z"
-_TOWN = r"\s+\S+\z"
-_STORE_NUMBER_OR_ADDENDUM = r"(?s)(?<=.)(?:[/\\#]|'S\b|(?<!\d)\d).*"
+# A store number ends the name. Digits within a word, as in B2B, and a slash, as in A/C, are part of it.
+_STORE_NUMBER = r"(?s)(?<=.)(?:# ?\d| \d+(?!\S)|(?<!\d)\d{3}).*"
+_WEB_ADDRESS_OR_ADDENDUM = r"(?<=.)(?:/\S+\.\S+|\\\S*|'S\b)"
 
 
 def business_name(text: Column) -> Column:
     """`text` in plain capitals, without a processor's prefix, a store number, a web address or punctuation."""
-    plain = F.translate(F.upper(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    own_part = F.regexp_replace(F.regexp_replace(plain, _PROCESSOR_PREFIX, ""), _STORE_NUMBER_OR_ADDENDUM, "")
-    return F.trim(F.regexp_replace(own_part, r"[^\p{L}\p{N} ]| (?= )", ""))
+    name = plain_capitals(text)
+    for noise in (_PROCESSOR_PREFIX, _STORE_NUMBER, _WEB_ADDRESS_OR_ADDENDUM, r"[^\p{L}\p{N} ]", " (?= )"):
+        name = F.regexp_replace(name, noise, "")
+    return F.trim(name)
 
 
 def resolve_brands(transactions: DataFrame, descriptors: DataFrame) -> DataFrame:
@@ -49,7 +48,8 @@ def resolve_brands(transactions: DataFrame, descriptors: DataFrame) -> DataFrame
 
     `descriptors` has the `merchant_number` and the whole `descriptor` of delivered lines.
     """
-    spellings = materialize(_spellings(transactions, descriptors))
+    described = materialize(_described_names(descriptors))
+    spellings = materialize(_spellings(transactions, described))
     named = spellings.where(F.col("name") != "")
     leading = materialize(_leading_names(named))
     name = F.coalesce("completed_name", "leading_name")
@@ -59,11 +59,11 @@ def resolve_brands(transactions: DataFrame, descriptors: DataFrame) -> DataFrame
         .select(*MERCHANT_KEY, name.alias("brand_name"), "spelling_count"),
         transactions,
     )
-    brands = (
-        merchants.where(F.length("brand_name") >= MIN_BRAND_LENGTH)
-        .groupBy(*_BRAND_KEY)
-        .agg(F.min("merchant_number").alias("brand_id"), F.count("*").alias("brand_size"))
-    )
+    merchants = materialize(_without_town_remnants(merchants, described))
+    groups = merchants.groupBy(*_BRAND_KEY)
+    groups = groups.agg(F.min("merchant_number").alias("brand_id"), F.count("*").alias("brand_size"))
+    names = groups.groupBy("brand_name").agg((F.max("brand_size") / F.sum("brand_size")).alias("share"))
+    brands = lookup(groups, names.where(F.col("share") > MAX_CODE_CATEGORY_SHARE), ["brand_name"], "left_semi")
     return lookup(merchants, brands, _BRAND_KEY, "left", match_nulls=True).select(
         *MERCHANT_KEY,
         F.coalesce("brand_id", "merchant_number").alias("brand_id"),
@@ -84,41 +84,67 @@ def _with_categories(merchants: DataFrame, transactions: DataFrame) -> DataFrame
     return lookup(own, usual, ["brand_name"], "left").select(*merchants.columns, category)
 
 
-def _spellings(transactions: DataFrame, descriptors: DataFrame) -> DataFrame:
-    """Per merchant and business name: its uses, its raw spellings, and whether whole descriptors show it."""
+def _described_names(descriptors: DataFrame) -> DataFrame:
+    """Each merchant's distinct descriptors with their `count`, business `name` and `town`.
+
+    The town is the last word before the state, or the longest ending that follows different first words.
+    """
+    distinct = descriptors.where(has_merchant()).groupBy(*MERCHANT_KEY, "descriptor").count()
+    text = F.regexp_replace(plain_capitals(F.regexp_replace("descriptor", _STATE_OR_PHONE, "")), _PROCESSOR_PREFIX, "")
+    distinct = materialize(distinct.withColumn("words", words(F.regexp_replace(text, r"\s+(?=\S+\z)", " "))))
+    count, size = F.size("words"), F.col("town_words")
+    endings = distinct.withColumn("town_words", F.explode_outer(F.when(count > 1, F.sequence(F.lit(1), count - 1))))
+    endings = endings.withColumn("town", F.array_join(F.slice("words", -size, size), " "))
+    # Variants and cut-off forms of one name begin alike.
+    beginnings = F.count_distinct(F.left(business_name(F.get("words", 0)), F.lit(2))).alias("beginnings")
+    towns = endings.where(size > 1).groupBy("town").agg(beginnings).where("beginnings > 1")
+    possible = lookup(endings, towns, ["town"], "left").where("(town_words > 1) IS NOT TRUE OR beginnings IS NOT NULL")
+    name = business_name(F.array_join(F.slice("words", 1, count - F.zeroifnull(size)), " ")).alias("name")
+    longest = F.max(F.struct(size, name, "town")).alias("reading")
+    return possible.groupBy(*MERCHANT_KEY, "descriptor", "count").agg(longest).select("*", "reading.*").drop("reading")
+
+
+def _without_town_remnants(merchants: DataFrame, described: DataFrame) -> DataFrame:
+    """Drop a last word that a name has in only one town, if the rest is a whole name in its category elsewhere.
+
+    That is the first word of a town in which no other business is known, like the NEW of "STARCAFE NEW YORK NY".
+    """
+    towns = described.groupBy("name").agg(F.min("town").alias("town"), F.count_distinct("town").alias("towns"))
+    known = lookup(merchants.select(*_BRAND_KEY).distinct(), towns.toDF("brand_name", "town", "towns"), ["brand_name"])
+    local = known.where("towns = 1").withColumn("stem", F.regexp_extract("brand_name", r"(.+) \S+\z", 1))
+    stems = known.selectExpr("brand_name AS stem", "brand_category", "town AS stem_town", "towns AS stem_towns")
+    shortened = lookup(local, stems, ["stem", "brand_category"], match_nulls=True)
+    shortened = shortened.where("stem_towns > 1 OR stem_town != town").select(*_BRAND_KEY, "stem")
+    renamed = lookup(merchants, shortened, _BRAND_KEY, "left", match_nulls=True)
+    return renamed.withColumn("brand_name", F.coalesce("stem", "brand_name")).drop("stem")
 
-    def tally(rows: DataFrame, raw: str, name: Column, is_whole: bool) -> DataFrame:
-        counts = rows.where(has_merchant()).groupBy(*MERCHANT_KEY, raw).count()
-        return counts.select(*MERCHANT_KEY, name.alias("name"), "count", F.lit(is_whole).alias("is_whole"))
 
-    without_place = F.regexp_replace(F.regexp_replace("descriptor", _STATE_OR_PHONE, ""), _TOWN, "")
+def _spellings(transactions: DataFrame, described: DataFrame) -> DataFrame:
+    """Per merchant and business name: its uses, its raw spellings, and how often whole descriptors show it.
+
+    A stored word that the merchant's descriptors show to be a prefix, like the SQ of "SQ *JOES CAFE", is no name.
+    """
+    stored = transactions.where(has_merchant()).groupBy(*MERCHANT_KEY, "merchant_name").count()
+    prefix = F.regexp_extract(F.upper("descriptor"), _DETACHED_PREFIX, 1).alias("name")
+    prefixes = described.select(*MERCHANT_KEY, prefix, F.lit("").alias("no_name")).distinct()
     return (
-        tally(transactions, "merchant_name", business_name(F.col("merchant_name")), False)
-        .unionByName(tally(descriptors, "descriptor", business_name(without_place), True))
+        stored.withColumn("name", business_name(F.col("merchant_name")))
+        .join(prefixes, [*MERCHANT_KEY, "name"], "left")
+        .select(*MERCHANT_KEY, F.coalesce("no_name", "name").alias("name"), "count", F.lit(0).alias("whole"))
+        .union(described.select(*MERCHANT_KEY, "name", "count", F.col("count").alias("whole")))
         .groupBy(*MERCHANT_KEY, "name")
-        .agg(
-            F.sum("count").alias("uses"),
-            F.sum(F.when(F.col("is_whole"), F.col("count")).otherwise(0)).alias("whole_uses"),
-            F.count("*").alias("spellings"),
-        )
+        .agg(F.sum("count").alias("uses"), F.sum("whole").alias("whole_uses"), F.count("*").alias("spellings"))
     )
 
 
 def _leading_names(spellings: DataFrame) -> DataFrame:
-    """Each merchant's most used first word, extended to the name that descriptors repeatedly give with it.
-
-    A word too short for a brand, like the "SQ" of "SQ *JOES CAFE", yields to whatever descriptors repeat.
-    """
+    """Each merchant's most used first word, extended to the name that descriptors repeatedly give with it."""
     repeated = F.when(F.col("whole_uses") > 1, F.col("whole_uses"))
     first_words = spellings.groupBy(*MERCHANT_KEY, F.substring_index("name", " ", 1)).agg(
-        F.sum("uses").alias("word_uses"),
-        F.max(repeated).alias("repeated"),
-        F.max_by("name", F.struct(repeated, "uses", "name")).alias("full_name"),
+        F.sum("uses").alias("word_uses"), F.max_by("name", F.struct(repeated, "uses", "name")).alias("full_name")
     )
     most_used = F.max_by("full_name", F.struct("word_uses", "full_name"))
-    best_described = F.max_by("full_name", F.struct("repeated", "word_uses", "full_name"))
-    leading = F.when(F.length(most_used) >= MIN_BRAND_LENGTH, most_used).otherwise(best_described)
-    return first_words.groupBy(*MERCHANT_KEY).agg(leading.alias("leading_name"))
+    return first_words.groupBy(*MERCHANT_KEY).agg(most_used.alias("leading_name"))
 
 
 def _completions(spellings: DataFrame, leading: DataFrame) -> DataFrame:

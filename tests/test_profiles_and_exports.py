@@ -22,8 +22,8 @@ def test_variants_resolve_to_one_brand_and_lookalikes_stay_apart(spark):
         "4": ["ACME", "ACME'S"],
         "5": ["BIG"] * 9,
         "6": ["BIG"] * 9,
-        "7": ["QX"],
-        "8": ["QX"],
+        "7": ["BP"],
+        "8": ["BP#12"],
         "9": [None],
         "b": ["SQ"] * 9,
         "": ["NOBODY"],
@@ -42,8 +42,8 @@ def test_variants_resolve_to_one_brand_and_lookalikes_stay_apart(spark):
         ("4", "4", "ACME", 1),
         ("5", "5", "BIG BOX", 1),
         ("6", "6", "BIG APPLE BAGELS", 1),
-        ("7", "7", "QX", 1),
-        ("8", "8", "QX", 1),
+        ("7", "7", "BP", 2),
+        ("8", "7", "BP", 2),
         ("9", "9", None, 1),
         ("a", "1", "ACMEFUEL", 4),
         ("b", "b", "JOES CAFE", 1),
@@ -51,6 +51,26 @@ def test_variants_resolve_to_one_brand_and_lookalikes_stay_apart(spark):
     ]
 
 
+def test_a_name_that_is_spread_over_many_categories_is_a_terminal_code(spark):
+    history = [debit(merchant_number=str(n), merchant_name="TERMINAL", merchant_category=n // 2) for n in range(10)]
+    brands = resolve_brands(transactions(spark, history), frame(spark, "merchant_number string, descriptor string", []))
+    assert values(brands, "brand_size") == [1] * 10
+
+
+def test_towns_of_several_words_go_and_inner_digits_stay(spark):
+    expected = {
+        "STARCAFE NEW YORK NY": "STARCAFE",
+        "STARCAFE SAN JOSE CA": "STARCAFE",
+        "STARCAFE SALEM OR": "STARCAFE",
+        "B2B PAPER SALT LAKE CITY UT": "B2B PAPER",
+        "A/C REPAIR SALT LAKE CITY UTUS": "AC REPAIR",
+        "7-ELEVEN #1234 FORT WORTH TX": "7ELEVEN",
+    }
+    descriptors = frame(spark, "merchant_number string, descriptor string", [(text, text) for text in expected])
+    brands = resolve_brands(transactions(spark, []), descriptors)
+    assert dict(values(brands, "merchant_number", "brand_name")) == expected
+
+
 def test_established_merchants_keep_their_plain_usual_name_as_brand(spark, sample_dir):
     statement = "SELECT merchant_number, merchant_name FROM {{merchant_directory}} WHERE transaction_count >= 10"
     names = dict(sql_rows(sample_dir, expand(statement)))
