@@ -1,6 +1,6 @@
 WITH alerts AS (
     SELECT is_fraud, t.transaction_amount, grade LIKE 'bad%' AS data_error, grade = 'neighbor' AS neighbor,
-           coalesce(upper(t.merchant_state) = likely_state, FALSE) AS moved,
+           coalesce(strip_accents(upper(t.merchant_state)) = likely_state, FALSE) AS moved,
            t.transaction_datetime IS NOT NULL AND first_use.transaction_datetime IS NULL AS familiar_state,
            remote.alert_count IS NOT NULL AS remote_merchant,
            data_error OR neighbor OR moved OR familiar_state OR remote_merchant AS "any", TRUE AS all_alerts

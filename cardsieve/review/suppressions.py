@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.text import plain_capitals
 from cardsieve.functions.transactions import amount_total, has_merchant, is_timed
 from cardsieve.operators.joins import lookup
 from cardsieve.rules.disputes import with_fraud_label
@@ -22,7 +23,7 @@ def remote_merchants(transactions: DataFrame, accounts: DataFrame, min_home_stat
         .agg(
             F.count("*").alias("transaction_count"),
             F.count_if(away).alias("alert_count"),
-            F.count_distinct(F.when(away, F.upper("home_state"))).alias("home_states"),
+            F.count_distinct(F.when(away, plain_capitals(F.col("home_state")))).alias("home_states"),
         )
         .where((F.col("alert_count") * 2 > F.col("transaction_count")) & (F.col("home_states") >= min_home_states))
     )
@@ -35,7 +36,7 @@ def suppression_backtest(
     grounds = {
         "data_error": F.col("grade").isin("bad_home_state", "bad_merchant_state"),
         "neighbor": F.col("grade") == "neighbor",
-        "moved": F.upper("merchant_state") == F.col("likely_state"),
+        "moved": plain_capitals(F.col("merchant_state")) == F.col("likely_state"),
         "familiar_state": is_timed() & F.isnull("is_new_state"),
         "remote_merchant": F.col("is_remote"),
     }

@@ -70,8 +70,11 @@ def split_purchases(transactions: DataFrame, factor: Factor = DEFAULT_FACTOR) ->
     )
 
 
-def unbacked_refunds(transactions: DataFrame) -> DataFrame:
-    """Deposits after which an account has received more from a merchant than it has spent there so far."""
+def unbacked_refunds(transactions: DataFrame, min_paying_months: int = 3) -> DataFrame:
+    """Deposits after which an account has received more from a merchant than it has spent there so far.
+
+    A `regular_payer`, such as an employer, has more deposits than debits, in at least `min_paying_months` months.
+    """
     amount = F.col("transaction_amount")
     payments = transactions.where(is_timed() & has_merchant() & (is_debit() | is_deposit()))
     payments = payments.select(*CUSTOMER, *TIME_ORDER, "transaction_type", amount)
@@ -81,8 +84,11 @@ def unbacked_refunds(transactions: DataFrame) -> DataFrame:
         refunded_total=running_sum(F.when(is_deposit(), amount).otherwise(0)),
     )
     spent, received = F.col("spent_total"), F.col("refunded_total")
-    return ledger.rows.where(is_deposit() & (received > spent)).select(
-        *TRANSACTION_KEY, "merchant_number", amount, spent.cast(TOTAL), received.cast(TOTAL)
+    paying_months = F.count_distinct(F.when(is_deposit(), F.trunc(F.col("transaction_datetime").cast("date"), "month")))
+    is_payer = (F.count_if(is_deposit()) > F.count_if(is_debit())) & (paying_months >= min_paying_months)
+    payers = payments.groupBy("merchant_number").agg(is_payer.alias("regular_payer"))
+    return lookup(ledger.rows.where(is_deposit() & (received > spent)), payers, ["merchant_number"]).select(
+        *TRANSACTION_KEY, "merchant_number", amount, spent.cast(TOTAL), received.cast(TOTAL), "regular_payer"
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import seconds_between
-from cardsieve.functions.text import ignoring_case_and_accents, states_differ
+from cardsieve.functions.text import ignoring_case_and_accents, plain_capitals, states_differ
 from cardsieve.functions.transactions import amount_total, is_debit, is_timed
 from cardsieve.operators.as_of import with_version_in_force
 from cardsieve.operators.joins import lookup
@@ -52,7 +52,7 @@ def mismatches_with_inferred_home(
 def new_state_alerts(transactions: DataFrame, accounts: DataFrame, memory: timedelta = timedelta(days=90)) -> DataFrame:
     """The location alerts in a state that the account has not used within `memory`, so that habits stay quiet."""
     alerts = with_holders(transactions.where(is_timed()), accounts).where(away_from_home())
-    state = F.upper("merchant_state").alias("merchant_state")
+    state = plain_capitals(F.col("merchant_state")).alias("merchant_state")
     visits = materialize(alerts.select(*ACCOUNT_KEY, *TIME_ORDER, state, "transaction_amount"))
     time, last_visit = F.col("transaction_datetime"), F.col("before.transaction_datetime")
     return (

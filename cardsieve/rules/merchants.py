@@ -52,7 +52,8 @@ def common_points_of_purchase(
     transactions: DataFrame, disputes: DataFrame, span: timedelta = EXPOSURE_SPAN, min_victims: int = MIN_VICTIMS
 ) -> DataFrame:
     """Merchants where several victims shopped in the `span` before their first fraud: where cards were stolen."""
-    return _common_points(_with_first_fraud(transactions, disputes), span, min_victims).drop("open_from", "open_until")
+    merchants = _victims_per_merchant(_with_first_fraud(transactions, disputes), span)
+    return merchants.where(F.col("victim_count") >= min_victims).drop("open_from", "open_until")
 
 
 def cards_at_risk(
@@ -60,11 +61,21 @@ def cards_at_risk(
     disputes: DataFrame,
     span: timedelta = EXPOSURE_SPAN,
     min_victims: int = MIN_VICTIMS,
-    min_victim_share: float = 0.125,
+    false_alarm_rate: float = 0.05,
 ) -> DataFrame:
-    """Accounts without fraud so far that paid at a common point of purchase between its first and last victim."""
+    """Accounts without fraud so far that paid at a common point of purchase between its first and last victim.
+
+    A merchant is suspect if so many victims are unlikely at the rate of all merchants together. The Chernoff bound of
+    that chance is multiplied by the number of merchants, so that fraud which strikes at random makes any of them
+    suspect with no more than the `false_alarm_rate`.
+    """
     purchases = materialize(_with_first_fraud(transactions, disputes))
-    suspects = _common_points(purchases, span, min_victims).where(F.col("victim_share") >= min_victim_share)
+    merchants = materialize(_victims_per_merchant(purchases, span))
+    count, base_rate = merchants.agg(F.count("*"), F.try_divide(F.sum("victim_count"), F.sum("customer_count"))).first()
+    share, base = F.col("victim_share"), F.lit(base_rate).cast("double")
+    divergence = share * (F.log(share) - F.log(base)) + F.zeroifnull((1 - share) * (F.log(1 - share) - F.log(1 - base)))
+    is_unlikely = (share > base) & (count * F.exp(-F.col("customer_count") * divergence) <= false_alarm_rate)
+    suspects = merchants.where((F.col("victim_count") >= min_victims) & is_unlikely)
     time = F.col("transaction_datetime")
     return (
         lookup(purchases.where(F.isnull("first_fraud_at")), materialize(suspects), ["merchant_number"])
@@ -108,7 +119,7 @@ def _with_first_fraud(transactions: DataFrame, disputes: DataFrame) -> DataFrame
     return lookup(purchases, victims, ACCOUNT_KEY, "left")
 
 
-def _common_points(purchases: DataFrame, span: timedelta, min_victims: int) -> DataFrame:
+def _victims_per_merchant(purchases: DataFrame, span: timedelta) -> DataFrame:
     time, first_fraud = F.col("transaction_datetime"), F.col("first_fraud_at")
     exposed_at = F.when((time >= first_fraud - F.lit(span)) & (time < first_fraud), time)
     return (
@@ -121,7 +132,6 @@ def _common_points(purchases: DataFrame, span: timedelta, min_victims: int) -> D
             F.min("open_from").alias("open_from"),
             F.max("open_until").alias("open_until"),
         )
-        .where(F.col("victim_count") >= min_victims)
         .withColumn("victim_share", F.col("victim_count") / F.col("customer_count"))
     )
 

@@ -134,7 +134,7 @@ def new_state_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location alerts that are an account's first use of a state in 90 days.
 
     Commuters and regular visitors raise the same location alert again and again. Here only the first use alerts,
-    with `last_visit_at` if there was an older one. States are compared in upper case.
+    with `last_visit_at` if there was an older one. Case and accents do not make a state new.
     """
     data = Dataset(spark, data_dir)
     return locations.new_state_alerts(data.transactions, data.accounts)
@@ -200,8 +200,9 @@ def split_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def unbacked_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deposits from a merchant beyond what the account has spent there, a sign of refund fraud.
 
-    Each deposit is held against the running totals of that account and merchant in time order. Regular payers, such
-    as employers, appear too and are best excluded by their merchant number.
+    Each deposit is held against the running totals of that account and merchant in time order. `regular_payer` marks
+    those that are income rather than refunds: the merchant pays out more often than it sells, and has done so in at
+    least three months. The rest are the ones to investigate.
     """
     return behaviour.unbacked_refunds(Dataset(spark, data_dir).transactions)
 
@@ -277,8 +278,8 @@ def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 def cards_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards to reissue: those used at a common point of purchase while it was exposing its victims.
 
-    Only merchants where at least an eighth of the customers became victims count. Accounts that have had fraud
-    already are left out.
+    A merchant counts only if its customers became victims more often than chance explains, given the rate at all
+    merchants and how many there are. Accounts that have had fraud already are left out.
     """
     data = Dataset(spark, data_dir)
     return merchants.cards_at_risk(data.transactions, data.disputes)

@@ -4,15 +4,21 @@ WITH victims AS (
     JOIN {{fraud_keys}} USING (account_number, tran_number)
     GROUP BY account_number
 ), purchases AS (
-    SELECT * FROM {{timed_debits}} LEFT JOIN victims USING (account_number)
-), suspects AS (
-    SELECT merchant_number, victim_share, min(transaction_datetime) AS open_from,
-           max(transaction_datetime) AS open_until
+    SELECT *, transaction_datetime >= first_fraud_at - INTERVAL 30 DAY
+              AND transaction_datetime < first_fraud_at AS exposed
+    FROM {{timed_debits}} LEFT JOIN victims USING (account_number)
+    WHERE merchant_number <> ''
+), merchants AS (
+    SELECT merchant_number, count(DISTINCT account_number) FILTER (exposed) AS k, count(DISTINCT account_number) AS n,
+           k / n AS victim_share, min(transaction_datetime) FILTER (exposed) AS open_from,
+           max(transaction_datetime) FILTER (exposed) AS open_until
     FROM purchases
-    JOIN {{common_points_of_purchase}} USING (merchant_number)
-    WHERE victim_share >= 0.125
-      AND transaction_datetime >= first_fraud_at - INTERVAL 30 DAY AND transaction_datetime < first_fraud_at
-    GROUP BY ALL
+    GROUP BY merchant_number
+), suspects AS (
+    SELECT *
+    FROM (SELECT *, sum(k) OVER () / sum(n) OVER () AS base, count(*) OVER () AS tests FROM merchants)
+    WHERE k >= 3 AND victim_share > base
+      AND tests * pow(pow(base / victim_share, k / n) * pow((1 - base) / (1 - victim_share), 1 - k / n), n) <= 0.05
 )
 SELECT account_number, count(DISTINCT merchant_number) AS suspect_merchants, max(victim_share) AS highest_victim_share,
        max(transaction_datetime) AS last_exposed_at

@@ -53,12 +53,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     verdict = {"account_number": 904, "reported_at": ANCHORS[0], "outcome": "fraud"}
     repeated_fraud = [verdict | {"dispute_id": -number, "tran_number": number} for number in (1, 2, 3)]
     shift = [debit(10 + number // 15, 905, tran_number=number, merchant_number=None) for number in range(30)]
+    breach, victims = _breach()
     return {
-        "card_transactions": history + split_purchase + shift,
+        "card_transactions": history + split_purchase + shift + breach,
         "account_info": [_account(dice, number) for number in KNOWN_ACCOUNTS],
         "transaction_feed": _feed(dice, _transaction_line, lines_per_file=70),
         "account_feed": _feed(dice, _account_line, lines_per_file=20),
-        "disputes": _disputes(dice, history) + repeated_fraud,
+        "disputes": _disputes(dice, history) + repeated_fraud + victims,
         "state_codes": [
             {"state": "OR", "neighbors": ["WA", None]},
             {"state": "WA", "neighbors": ["TX"]},
@@ -68,6 +69,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def _breach() -> tuple[list[dict], list[dict]]:
+    """The transactions and disputes of a merchant all of whose customers but one become victims."""
+    customers, week = range(910, 921), timedelta(days=7)
+    visits = [debit(account=number, tran_number=1, merchant_number="LEAK") for number in customers]
+    frauds = [debit(account=number, after=week, tran_number=2, merchant_number=None) for number in customers[1:]]
+    verdict = {"tran_number": 2, "reported_at": ANCHORS[3], "outcome": "fraud"}
+    return visits + frauds, [verdict | {"dispute_id": -number, "account_number": number} for number in customers[1:]]
+
+
 def _some_account(dice: random.Random) -> int:
     weights = [1 / place for place in range(1, len(ACTIVE_ACCOUNTS))]
     return HOT_ACCOUNT if dice.random() < 1 / 3 else dice.choices(ACTIVE_ACCOUNTS[1:], weights)[0]

@@ -1,5 +1,6 @@
 """The rules that depend on time, exactly at their limits. The night after `NOON` has a daylight-saving gap."""
 
+import random
 from datetime import date, timedelta
 
 from cardsieve import schemas
@@ -89,7 +90,7 @@ def test_a_takeover_alert_needs_a_real_change_within_the_week(spark):
 
 
 def test_a_state_is_remembered_for_exactly_90_days(spark):
-    visits = [(0 * DAY, "WA"), (90 * DAY, "wa"), (91 * DAY, "HI"), (92 * DAY, "OR"), (180 * DAY + TICK, "WA")]
+    visits = [(0 * DAY, "WA"), (90 * DAY, "wá"), (91 * DAY, "HI"), (92 * DAY, "OR"), (180 * DAY + TICK, "WA")]
     rows = transactions(spark, [debit(after=after, merchant_state=state) for after, state in visits])
     alerts = locations.new_state_alerts(rows, accounts(spark, 1))
     assert values(alerts, "tran_number", "last_visit_at") == [(1, None), (3, None), (5, NOON + 90 * DAY)]
@@ -135,7 +136,8 @@ def test_a_home_is_inferred_only_from_a_true_majority(spark):
 def test_cards_are_at_risk_from_the_first_victims_visit_to_the_last(spark):
     frauds = [debit(account=victim, after=9 * DAY, merchant_number="9") for victim in (1, 2, 3)]
     visits = [(1, DAY), (2, 2 * DAY), (3, 3 * DAY), (4, DAY - TICK), (5, DAY), (6, 3 * DAY), (7, 3 * DAY + TICK)]
-    rows = transactions(spark, frauds + [debit(account=number, after=after) for number, after in visits])
+    unharmed = [debit(account=number, merchant_number="elsewhere") for number in range(100, 300)]
+    rows = transactions(spark, frauds + unharmed + [debit(account=number, after=after) for number, after in visits])
     disputes = frame(spark, schemas.DISPUTES, [(n, n, n, NOON, "fraud", None) for n in (1, 2, 3)])
     assert values(merchants.cards_at_risk(rows, disputes), "account_number") == [5, 6]
 
@@ -146,3 +148,26 @@ def test_a_clean_month_ends_a_merchants_run_on_the_watchlist(spark):
     disputes = frame(spark, schemas.DISPUTES, [(n, 1, n, NOON, "fraud", None) for n in range(1, 6)])
     listed = values(merchants.fraud_watchlist(rows, disputes, min_frauds=1), "post_month", "months_in_a_row")
     assert [run for _, run in listed] == [1, 2, 1, 2, 3]
+
+
+def test_a_breach_is_found_but_fraud_that_strikes_at_random_lists_no_card(spark):
+    dice = random.Random(0)
+    shops = {account: dice.sample(range(40), 3) for account in range(800)}
+    visits = [debit(account=account, merchant_number=str(shop)) for account in shops for shop in shops[account]]
+
+    def listed(victims: list[int]) -> list[int]:
+        frauds = [debit(account=victim, after=9 * DAY, merchant_number="", tran_number=0) for victim in victims]
+        disputes = frame(spark, schemas.DISPUTES, [(victim, victim, 0, NOON, "fraud", None) for victim in victims])
+        return values(merchants.cards_at_risk(transactions(spark, visits + frauds), disputes), "account_number")
+
+    by_chance, customers = dice.sample(range(800), 120), [account for account in shops if 7 in shops[account]]
+    assert listed(by_chance) == []
+    victims = {*by_chance, *customers[::2]}
+    assert listed(sorted(victims)) == sorted(set(customers) - victims)
+
+
+def test_a_payroll_is_told_from_a_refund(spark):
+    wages = [deposit(900, after=month * 31 * DAY, merchant_number="employer") for month in range(3)]
+    refunds = [deposit(900, after=month * 31 * DAY) for month in range(3)]
+    alerts = behaviour.unbacked_refunds(transactions(spark, wages + refunds + [debit(account=2)] * 3))
+    assert values(alerts, "merchant_number", "regular_payer") == [("007", False)] * 3 + [("employer", True)] * 3
