@@ -1,9 +1,12 @@
 """Working folders under `spark.checkpoint.dir`, where results outlive the executors that computed them."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,10 +73,18 @@ def _shared_folder(spark: SparkSession) -> str:
     if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return folder.rstrip("/")
     if runs_in_one_process(spark):
-        return tempfile.gettempdir()
+        return _private_folder()
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
+@cache
+def _private_folder() -> str:
+    """For local sessions: a new folder that only this user can read, and that goes when the process ends."""
+    folder = tempfile.mkdtemp(prefix="cardsieve-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
