@@ -2,10 +2,15 @@
 
 A report is a folder of part files that read in the order of their names, so `cat part-*` or
 `hadoop fs -getmerge` gives one file. Rows appended later lie in numbered folders inside it.
+
+New lines are written beside the report and moved into place only when all are there. A report that is replaced is
+kept in the folder `_replaced` beside it.
 """
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from typing import Literal
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,7 +44,8 @@ def write_report(
 ) -> None:
     """Write `rows`, in the order they have, below one line of `titles`, which default to the column names.
 
-    In "append" mode the rows follow those of an existing report, whose title line is not repeated.
+    In "append" mode the rows follow those of an existing report, whose title line is not repeated. A failure
+    leaves the existing report as it was.
     """
     spark, titles = rows.sparkSession, titles or rows.columns
     if mode not in ("replace", "append"):
@@ -54,11 +60,11 @@ def write_report(
     lines = rows.toDF(*cells).select(fixed_width_line([F.col(cell) for cell in cells], width).alias("line"))
     if mode == "append" and any(name.startswith("part-") for name in present):
         earlier = sum(name.startswith("appended-") for name in present)
-        lines.write.text(f"{path}/appended-{earlier + 1:05d}")
+        files.move(spark, _write_beside(lines, path), f"{path}/appended-{earlier + 1:05d}")
     else:
         title_line = fixed_width_line([F.lit(text) for text in titles], width)
         title = spark.range(1, numPartitions=1).select(title_line.alias("line"))
-        title.union(lines).write.mode("overwrite").text(path)
+        _swap_in(spark, _write_beside(title.union(lines), path), path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
@@ -79,6 +85,26 @@ def preview_report(spark: SparkSession, path: str, size: int = 20) -> str:
     return "\n".join(row.line for row in first.collect())
 
 
+def _write_beside(lines: DataFrame, path: str) -> str:
+    """Write the lines to a new hidden folder next to `path`, and return that."""
+    parent, _, name = files.absolute(lines.sparkSession, path).rpartition("/")
+    draft = f"{parent}/_{name}-{uuid4().hex}"
+    try:
+        lines.write.text(draft)
+    except Exception:
+        system, location = files.resolve(lines.sparkSession, draft)
+        system.delete(location, True)
+        raise
+    return draft
+
+
+def _swap_in(spark: SparkSession, draft: str, path: str) -> None:
+    if files.exists(spark, path):
+        parent, _, name = files.absolute(spark, path).rpartition("/")
+        files.move(spark, path, f"{parent}/_replaced/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    files.move(spark, draft, path)
+
+
 def _reading_order() -> list[str | Column]:
     appendix = F.regexp_extract("file_path", r"/appended-(\d+)/[^/]+$", 1).try_cast("long")
     part = F.regexp_extract("file_path", r"/part-(\d+)[^/]*$", 1).try_cast("long")
