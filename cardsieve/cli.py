@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 from cardsieve.catalog import all_queries
 from cardsieve.functions.moments import as_ratio
 from cardsieve.loading.feeds import ACCOUNT_FEED, TRANSACTION_FEED
-from cardsieve.plans import database_job, merges, sql_reports
+from cardsieve.loading.replay import replay_quarantine
+from cardsieve.plans import database_job, merges, sql_reports, upkeep
 from cardsieve.plans.nightly import screen_appended, screen_deliveries
 from cardsieve.plans.resumable_load import ResumableLoad
 from cardsieve.plans.screening_job import screen_feeds
@@ -82,7 +83,17 @@ def build_parser() -> ArgumentParser:
     add("screen", _screen, "--transactions", "--accounts", "--warehouse", "--factor", "--preview")
     add("nightly", _nightly, "--transactions", "--warehouse", "--factor")
     add("merge-accounts", _merge_accounts, "--accounts", "--warehouse")
-    add("merge-corrections", _merge_corrections, "--transactions", "--warehouse")
+    add("merge-corrections", _merge_corrections, "--transactions", "--warehouse", "--factor")
+    add("replay-quarantine", _replay_quarantine, "--warehouse")
+
+    withdraw = add("withdraw", _withdraw, "--warehouse")
+    withdraw.add_argument("file_ids", nargs="+", type=int, metavar="file_id")
+
+    compact = add("compact", _compact, "--warehouse", "--factor")
+    compact.add_argument("--rows-per-file", type=int, default=upkeep.ROWS_PER_FILE)
+
+    publish = add("publish", _publish, "--warehouse")
+    publish.add_argument("namespace")
 
     database = add("database", _database, "--factor")
     database.add_argument("--warehouse", help="first copy both tables from this warehouse to the database")
@@ -141,9 +152,32 @@ def _merge_accounts(spark: SparkSession, options: Namespace) -> None:
 
 
 def _merge_corrections(spark: SparkSession, options: Namespace) -> None:
-    """Merge new, late and corrected transactions into the table that is divided by posting month."""
-    warehouse, checked = Warehouse(spark, options.warehouse), TRANSACTION_FEED.check_files(spark, options.transactions)
-    merges.merge_corrections(warehouse, merges.monthly_transactions(warehouse, warehouse.transactions.read()), checked)
+    """Merge new, late and corrected transactions into the stored ones, and update baselines and open alerts."""
+    warehouse = Warehouse(spark, options.warehouse)
+    merges.merge_corrections(warehouse, TRANSACTION_FEED.check_files(spark, options.transactions))
+    merges.refresh_open_alerts(warehouse, options.factor)
+
+
+def _replay_quarantine(spark: SparkSession, options: Namespace) -> None:
+    """Append the quarantined transaction lines whose only fault is their format."""
+    replay_quarantine(Warehouse(spark, options.warehouse))
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take wrongly delivered files out of the stored transactions, as if they had never come."""
+    upkeep.withdraw_files(Warehouse(spark, options.warehouse), options.file_ids)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of the stored transactions, and print the folders that are no longer read."""
+    warehouse = Warehouse(spark, options.warehouse)
+    upkeep.compact(warehouse, options.rows_per_file, options.factor)
+    print(*warehouse.transactions.superseded(), sep="\n")
+
+
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Give the stored tables lasting names in a namespace of the session's catalog."""
+    Warehouse(spark, options.warehouse).publish_names(options.namespace)
 
 
 def _rescreen(spark: SparkSession, options: Namespace) -> None:

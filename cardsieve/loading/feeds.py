@@ -8,7 +8,8 @@ from cardsieve.functions import fields
 from cardsieve.loading.validation import Feed
 
 
-def _too_long(*columns: str) -> Column:
+def too_long(*columns: str) -> Column:
+    """Whether any of these texts is longer than a table can hold."""
     return F.greatest(F.lit(0), *map(F.length, columns)) > schemas.MAX_TEXT_LENGTH
 
 
@@ -29,8 +30,8 @@ def _transaction_faults() -> dict[str, Column]:
         "transaction_datetime": F.isnull("transaction_datetime"),
         "transaction_amount": F.isnull("transaction_amount"),
         "post_date": F.isnull("post_date"),
-        "merchant_number": _too_long("merchant_number"),
-        "descriptor": F.isnull("merchant_state") | _too_long("merchant_name"),
+        "merchant_number": too_long("merchant_number"),
+        "descriptor": F.isnull("merchant_state") | too_long("merchant_name"),
         "merchant_category": F.isnull("merchant_category"),
         "tran_number": F.isnull("tran_number"),
     }
@@ -42,7 +43,7 @@ def _derive_account() -> dict[str, Column]:
 
 def _account_faults() -> dict[str, Column]:
     texts = [name for name in schemas.ACCOUNTS.names if name not in schemas.ACCOUNT_KEY]
-    return {"too_long": _too_long(*texts), "account_number": F.isnull("account_number")}
+    return {"too_long": too_long(*texts), "account_number": F.isnull("account_number")}
 
 
 TRANSACTION_FEED = Feed(

@@ -1,10 +1,15 @@
 """Storing checked feed lines: the first load of a table, later appends, and the quarantine."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
+from operator import call
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cardsieve.loading.validation import CheckedLines, Feed
+from cardsieve.loading.validation import CheckedLines, Feed, delivery_label
+from cardsieve.session import side_by_side
 from cardsieve.sources import scratch
 from cardsieve.sources.tables import INITIAL_LOAD, AppendTable, Table
 from cardsieve.sources.warehouse import Warehouse
@@ -37,22 +42,56 @@ def load_feed(warehouse: Warehouse, table: Table, feed: Feed, path: str) -> bool
     return loaded
 
 
-def append_delivery(warehouse: Warehouse, table: AppendTable, checked: CheckedLines, label: str) -> DataFrame:
+def withdrawn_files(warehouse: Warehouse, feed: Feed) -> AppendTable:
+    """The `file_id` of each file of a feed that must not be loaded again."""
+    return warehouse.append_table(f"withdrawn_files/{feed.name}_feed")
+
+
+def without_withdrawn(warehouse: Warehouse, checked: CheckedLines) -> CheckedLines:
+    """The lines that do not belong to `withdrawn_files`."""
+    withdrawn = withdrawn_files(warehouse, checked.feed)
+    return checked.without_files(withdrawn.read()) if withdrawn.exists() else checked
+
+
+def append_delivery(
+    warehouse: Warehouse, table: AppendTable, checked: CheckedLines, label: str, *records: Callable[[], object]
+) -> DataFrame:
     """Append the lines whose keys are new to `table` and quarantine all others, once per label.
 
-    Returns the appended rows even if an earlier attempt stored them, so that a job can go on from here after a stop.
+    `records` are further writes that must be done before the table's. Returns the appended rows even if an earlier
+    attempt stored them, so that a job can go on from here after a stop.
     """
     if label in table.labels():
         return table.written(label)
-    with scratch.scope(warehouse.spark):
-        accepted, refused = checked.admit(table.read() if table.exists() else None)
+
+    def admit() -> DataFrame:
+        accepted, refused = without_withdrawn(warehouse, checked).admit(table.read() if table.exists() else None)
         quarantine(warehouse, checked.feed, refused, label)
-        return table.append(accepted, label)
+        return accepted
+
+    with scratch.scope(warehouse.spark):
+        return table.append(side_by_side(warehouse.spark, call, [admit, *records])[0], label)
 
 
 def append_transactions(warehouse: Warehouse, checked: CheckedLines) -> int:
-    """Append a delivery to the stored transactions and tell how many rows it added: none, if it is a repeat."""
-    table, label = warehouse.transactions, checked.label()
-    added = 0 if label in table.labels() else append_delivery(warehouse, table, checked, label).count()
+    """Append a delivery to the stored transactions and tell how many rows it added.
+
+    A file that an earlier delivery brought with the same number and lines is skipped, so deliveries may overlap.
+    """
+    spark, table, ledger = warehouse.spark, warehouse.transactions, warehouse.append_table("delivered_files")
+    checksums = checked.checksums()
+    columns = {"file_id": list(checksums), "checksum": list(checksums.values())}
+    delivered = spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.int64()))))
+    # The ledger is written first, so an entry counts only once the table has its label too.
+    if finished := set(ledger.labels()) & set(table.labels()):
+        repeated = delivered.intersect(ledger.written(*finished))
+        for row in repeated.collect():
+            del checksums[row.file_id]
+        checked, delivered = checked.without_files(repeated), delivered.subtract(repeated)
+
+    added, label = 0, delivery_label(checksums)
+    if label not in table.labels() and (checksums or not finished):
+        record = partial(ledger.append, delivered.coalesce(1), label)
+        added = append_delivery(warehouse, table, checked, label, record).count()
     log.info("transactions table: added %d rows", added)
     return added

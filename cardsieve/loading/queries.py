@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.loading import audits
 from cardsieve.loading.feeds import ACCOUNT_FEED, TRANSACTION_FEED
 from cardsieve.loading.loads import append_transactions, load_feed, quarantine
+from cardsieve.loading.replay import replay_quarantine
 from cardsieve.loading.validation import Feed
 from cardsieve.operators.joins import without_keys_of
 from cardsieve.schemas import LOAD_ORDER, TRANSACTION_KEY
@@ -49,6 +50,18 @@ def append_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.transactions.read().drop(*LOAD_ORDER)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each invalid transaction line when the quarantine was parsed again with three allowances.
+
+    Lines with commas in the descriptor, a dollar sign or an ISO time would otherwise never be screened. The `outcome`
+    is "recovered" if the row was appended, "known_key" if its key was taken, or else "invalid".
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.temporary(spark, data.transactions)
+    append_transactions(warehouse, TRANSACTION_FEED.check(data.transaction_feed).materialized())
+    return replay_quarantine(warehouse)
+
+
 def transaction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the transaction feed: each refused line with its place and reason.
 

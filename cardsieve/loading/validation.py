@@ -1,7 +1,9 @@
 """The steps that every feed goes through: split, clean, convert, validate, and keep one row per key."""
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.functions.fields import cast_field, clean_field, split_fields
-from cardsieve.operators.joins import lookup
+from cardsieve.operators.joins import lookup, sifted
 from cardsieve.operators.keys import first_per_key, last_per_key
 from cardsieve.operators.projections import with_columns_once
 from cardsieve.schemas import LOAD_ORDER
@@ -55,6 +57,13 @@ def first_fault(faults: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(condition, name) for name, condition in faults.items()))
 
 
+def delivery_label(checksums: Mapping[int, int]) -> str:
+    """The name of a delivery whose files have these checksums."""
+    if not checksums:
+        return "no-files"
+    return f"files-{min(checksums)}-{max(checksums)}-{reduce(operator.xor, checksums.values()) % 2**64:X}"
+
+
 @dataclass(frozen=True)
 class Feed:
     """A kind of delivered file and the table that it fills.
@@ -117,12 +126,17 @@ class CheckedLines:
         """The same lines, parsed once for several uses."""
         return replace(self, lines=materialize(self.lines))
 
+    def checksums(self) -> dict[int, int]:
+        """A hash of each file's lines, by `file_id`. Like any listing of the files, it has one entry for each."""
+        return dict(self.lines.groupBy("file_id").agg(F.bit_xor(F.xxhash64(*LOAD_ORDER, "line"))).collect())
+
     def label(self) -> str:
         """A name that only these very lines have, by which tables know a delivery that they have stored."""
-        first, last, checksum = self.lines.agg(
-            F.min("file_id"), F.max("file_id"), F.hex(F.bit_xor(F.xxhash64(*LOAD_ORDER, "line")))
-        ).first()
-        return f"files-{first}-{last}-{checksum}" if checksum else "no-files"
+        return delivery_label(self.checksums())
+
+    def without_files(self, files: DataFrame) -> Self:
+        """The lines whose `file_id` is not among those of `files`."""
+        return replace(self, lines=lookup(self.lines, files.select("file_id"), ["file_id"], "left_anti"))
 
     def data_lines(self) -> DataFrame:
         """All lines but each file's header and the blank ones."""
@@ -156,13 +170,13 @@ class CheckedLines:
     def contested_keys(self, stored: DataFrame | None = None) -> DataFrame:
         """The keys that several valid lines claim, or a line and a `stored` row, with the place of the `winner`.
 
-        A stored row has no place, which puts it before every line. Only keys and places are shuffled.
+        A stored row has no place, which puts it before every line. Only keys and places are shuffled, and of
+        the stored keys hardly any but those that a line claims.
         """
         key = list(self.feed.key)
         claims = self.valid().select(*key, *LOAD_ORDER)
         if stored is not None:
-            held = stored.select(*key).join(claims.select(*key).distinct(), key, "left_semi")
-            claims = claims.unionByName(held, allowMissingColumns=True)
+            claims = claims.unionByName(sifted(stored.select(*key), claims, key), allowMissingColumns=True)
         winners = claims.groupBy(*key).agg(F.min(F.struct(*LOAD_ORDER)).alias("winner"), F.count("*").alias("claims"))
         return materialize(winners.where(F.col("claims") > 1).drop("claims"))
 

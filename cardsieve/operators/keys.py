@@ -46,20 +46,28 @@ def add_up(stored: DataFrame, fresh: DataFrame, keys: Sequence[str], maxima: Seq
     return stored.unionByName(fresh).groupBy(*keys).agg(*figures)
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+def upsert(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], origin: Sequence[str] = (), version: Sequence[str] = ()
+) -> DataFrame:
     """Merge two tables that have one row per key, and add the `action`: "inserted", "updated" or "unchanged".
 
-    An incoming row replaces the whole stored one, unless that is higher in the `version` columns.
+    An incoming row replaces the whole stored one, unless that is higher in the `version` columns. The `origin`
+    columns say where a row came from, so a difference in them alone is no update. Without versions, such a row also
+    keeps its first origin.
     """
-    values = F.struct(*(name for name in stored.columns if name not in keys))
+    names = [name for name in stored.columns if name not in keys]
     old, new = F.col("_old"), F.col("_new")
-    offered = incoming.select(*keys, values.alias("_new"))
-    both = stored.select(*keys, values.alias("_old")).join(offered, list(keys), "full")
-    kept = F.coalesce(new, old)
-    if version:
-        old_version, new_version = (F.struct(*(side[name].alias(name) for name in version)) for side in (old, new))
-        kept = F.when(old_version > new_version, old).otherwise(kept)
-    action = F.when(old.isNull(), "inserted").when(old == kept, "unchanged").otherwise("updated")
+
+    def part(row: Column, among: Sequence[str]) -> Column:
+        return F.struct(*(row[name].alias(name) for name in among))
+
+    offered = incoming.select(*keys, F.struct(*names).alias("_new"))
+    both = stored.select(*keys, F.struct(*names).alias("_old")).join(offered, list(keys), "full")
+    content = [name for name in names if name not in origin]
+    is_equal = part(old, content) == part(new, content)
+    old_stays = new.isNull() | (part(old, version) > part(new, version) if version else is_equal)
+    kept = F.when(old.isNotNull() & old_stays, old).otherwise(new)
+    action = F.when(old.isNull(), "inserted").when(old_stays | is_equal, "unchanged").otherwise("updated")
     merged = both.select(*keys, kept.alias("_kept"), action.alias("action"))
     return merged.select(*keys, "_kept.*", "action").select(*stored.columns, "action")
 

@@ -1,58 +1,95 @@
 """Merges in which later data replace stored rows. Until one finishes, readers see the table as it was."""
 
+import zlib
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import post_month
-from cardsieve.functions.moments import Factor
-from cardsieve.loading.loads import quarantine
+from cardsieve.functions.moments import MOMENT_COLUMNS, Factor, as_ratio
+from cardsieve.loading.loads import quarantine, without_withdrawn
 from cardsieve.loading.validation import CheckedLines
+from cardsieve.operators.joins import lookup, with_keys_of
 from cardsieve.operators.keys import upsert
+from cardsieve.operators.outliers import with_band
+from cardsieve.plans.stored_baselines import refresh_baselines
 from cardsieve.rules.baselines import DEFAULT_FACTOR
-from cardsieve.rules.screening import ALERT_KEY, one_row_per_rule, screen
-from cardsieve.schemas import ACCOUNT_KEY, ACCOUNTS, TRANSACTION_KEY, TRANSACTIONS
+from cardsieve.rules.screening import ALERT_KEY, holders, one_row_per_rule, screen, with_verdicts
+from cardsieve.schemas import ACCOUNT_KEY, LOAD_ORDER, TRANSACTION_KEY
 from cardsieve.sources.scratch import materialize
-from cardsieve.sources.tables import PartitionedTable, new_label
+from cardsieve.sources.tables import MonthlyTable, new_label
 from cardsieve.sources.warehouse import Warehouse
 
-MONTHLY_TABLE = "transactions_by_month"
 ALERTS_TABLE = "alerts"
+OPEN_ALERTS_TABLE = "open_alerts"
 
+# How the labels of the rewrites that merge corrections begin.
+CORRECTIONS = "corrections-"
 
-def merge_accounts(warehouse: Warehouse, checked: CheckedLines) -> DataFrame:
-    """Let each account's last valid line replace or create its row. Returns the table with each row's `action`."""
-    quarantine(warehouse, checked.feed, checked.invalid(), checked.label())
-    merged = materialize(upsert(warehouse.accounts.read().select(*ACCOUNTS.names), checked.last_valid(), ACCOUNT_KEY))
-    warehouse.accounts.replace(merged.drop("action"), new_label())
-    return merged
 
+def merge_accounts(warehouse: Warehouse, checked: CheckedLines) -> DataFrame:
+    """Let each account's last valid line replace or create its row, unless that came from a higher-numbered file.
 
-def monthly_transactions(warehouse: Warehouse, history: DataFrame) -> PartitionedTable:
-    """The transactions table that is divided by posting month, filled from `history` if it is not there yet."""
-    table = PartitionedTable(warehouse.spark, warehouse.path(MONTHLY_TABLE), "post_month")
-    table.load_once(lambda: history.select(*TRANSACTIONS.names, post_month()))
-    return table
+    Only the delivered accounts are written. Returns the table with each row's `action`.
+    """
+    quarantine(warehouse, checked.feed, checked.invalid(), checked.label())
+    table, incoming = warehouse.accounts, materialize(checked.last_valid())
+    merged = materialize(upsert(table.rows_of(incoming), incoming, ACCOUNT_KEY, LOAD_ORDER, version=["file_id"]))
+    table.update(merged.drop("action"), new_label())
+    return _with_actions(table.read(), merged, ACCOUNT_KEY)
 
 
-def merge_corrections(warehouse: Warehouse, table: PartitionedTable, checked: CheckedLines) -> DataFrame:
-    """Let each key's last valid line replace or create its row. Returns the table with each row's `action`.
+def merge_corrections(warehouse: Warehouse, checked: CheckedLines) -> DataFrame:
+    """Let each key's last valid line replace or create its row in the stored transactions.
 
-    Only the months that gain, lose or change a row are written again.
+    Only the months that gain, lose or change a row are written again. Returns the table with each row's
+    `post_month` and `action`.
     """
+    checked = without_withdrawn(warehouse, checked)
     quarantine(warehouse, checked.feed, checked.invalid(), checked.label())
-    stored = table.read()
-    incoming = materialize(checked.last_valid().select(*TRANSACTIONS.names, post_month()))
-    # Of the months that the delivery cannot affect, only the keys are read.
-    old_places = materialize(stored.join(incoming, TRANSACTION_KEY, "left_semi").select(*TRANSACTION_KEY, "post_month"))
-    in_reach = _posted_in(_months(incoming, old_places))
-    merged = materialize(upsert(stored.where(in_reach), incoming, TRANSACTION_KEY))
+    table, incoming = warehouse.transactions, materialize(checked.last_valid())
+    stored = materialize(with_keys_of(table.read_or_empty(), incoming, TRANSACTION_KEY))
+    changed = materialize(upsert(stored, incoming, TRANSACTION_KEY, LOAD_ORDER).where("action != 'unchanged'"))
+    replaced = stored.join(changed, TRANSACTION_KEY, "left_semi")
+    exchange_rows(table, replaced, changed.drop("action"), CORRECTIONS + new_label())
+    return _with_actions(table.read_or_empty().select("*", post_month()), changed, TRANSACTION_KEY)
+
 
-    changes = merged.where(F.col("action") != "unchanged")
-    if changed_months := _months(changes, old_places.join(changes, TRANSACTION_KEY, "left_semi")):
-        table.replace_partitions(merged.where(_posted_in(changed_months)).drop("action"), changed_months, new_label())
-    return merged.unionByName(stored.where(~in_reach).withColumn("action", F.lit("unchanged")))
+def exchange_rows(table: MonthlyTable, leaving: DataFrame, entering: DataFrame, label: str) -> None:
+    """Take the stored rows `leaving` out and put `entering` in, in one rewrite of just their months."""
+    changes = materialize(entering.withColumn("sign", F.lit(1)).unionByName(leaving.withColumn("sign", F.lit(-1))))
+    months: list[date | None] = [row.post_month for row in changes.select(post_month()).distinct().collect()]
+    staying = table.read_months(months).join(changes.select(*TRANSACTION_KEY), TRANSACTION_KEY, "left_anti")
+    rows = changes.where("sign > 0").drop("sign").unionByName(staying).select("*", post_month())
+    # Unlike repartition, a rebalance spreads a large month over many tasks.
+    table.rewrite(months, rows.hint("rebalance", "post_month"), label, changes)
+
+
+def refresh_open_alerts(warehouse: Warehouse, factor: Factor = DEFAULT_FACTOR) -> DataFrame:
+    """Bring the stored baselines and the table of alerts that hold now up to date, and return that table.
+
+    Only the accounts whose transactions have changed since the last call are screened again. All are the first
+    time, and when the holders or the `factor` have changed.
+    """
+    transactions, alerts = warehouse.transactions, warehouse.keyed_table(OPEN_ALERTS_TABLE, ALERT_KEY)
+    # A label tells for which holders and factor the alerts hold, and ends with the last write that they cover.
+    basis = f"{zlib.crc32(repr((warehouse.accounts.labels()[-1:], as_ratio(factor))).encode())}-"
+    covered = [label.split("-", 2)[2] for label in alerts.labels()[-1:] if label.startswith(basis)]
+    if pending := transactions.labels_since(covered):
+        label = f"{basis}{new_label()}-{pending[-1]}"
+        rows, accounts, changed = transactions.read(), warehouse.accounts.read(), None
+        if covered:
+            changed = materialize(transactions.changes(*pending).select(*ACCOUNT_KEY).distinct())
+            rows, accounts = with_keys_of(rows, changed, ACCOUNT_KEY), warehouse.accounts.rows_of(changed)
+        moments = refresh_baselines(warehouse, accounts=changed).select(*ACCOUNT_KEY, *MOMENT_COLUMNS)
+        profiles = holders(accounts).join(with_band(moments, factor), ACCOUNT_KEY, "left")
+        current = one_row_per_rule(with_verdicts(lookup(rows, profiles, ACCOUNT_KEY))).select(*ALERT_KEY)
+        if covered:
+            alerts.update(current, label, removed=alerts.rows_of(changed))
+        else:
+            alerts.replace(current, label)
+    return alerts.read()
 
 
 def rescreen(warehouse: Warehouse, label: str, factor: Factor = DEFAULT_FACTOR) -> DataFrame:
@@ -74,11 +111,7 @@ def rescreen(warehouse: Warehouse, label: str, factor: Factor = DEFAULT_FACTOR)
     return table.replace(alerts, label)
 
 
-def _months(rows: DataFrame, more_rows: DataFrame) -> list[date | None]:
-    both = rows.select("post_month").union(more_rows.select("post_month"))
-    return [row.post_month for row in both.distinct().collect()]
-
-
-def _posted_in(months: list[date | None]) -> Column:
-    month = F.col("post_month")
-    return F.when(month.isNull(), None in months).otherwise(month.isin([day for day in months if day]))
+def _with_actions(table: DataFrame, merged: DataFrame, key: list[str]) -> DataFrame:
+    rows = table.drop(*LOAD_ORDER)
+    action = F.coalesce("action", F.lit("unchanged")).alias("action")
+    return rows.join(merged.select(*key, "action"), key, "left").select(*rows.columns, action)

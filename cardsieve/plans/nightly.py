@@ -18,6 +18,9 @@ from cardsieve.sources.warehouse import Warehouse
 
 ALERTS_TABLE = "delivery_alerts"
 
+# How the labels of compactions begin. What was appended before one counts as history.
+COMPACTION = "compaction-"
+
 
 def screen_deliveries(warehouse: Warehouse, checked: CheckedLines, factor: Factor = DEFAULT_FACTOR) -> DataFrame:
     """Append the new transactions of any number of files, and add their alerts to the table that is returned."""
@@ -33,11 +36,18 @@ def screen_appended(warehouse: Warehouse, factor: Factor = DEFAULT_FACTOR) -> No
     that a stopped run left behind are tested by the next one.
     """
     transactions, alerts = warehouse.transactions, warehouse.append_table(ALERTS_TABLE)
-    if appends := transactions.labels_since([INITIAL_LOAD, *alerts.labels()]):
+    if appends := unscreened_appends(warehouse):
         added, baselines = transactions.written(*appends), refresh_baselines(warehouse, before=appends[0])
         alerts.append(alerts_per_file(added, baselines, warehouse.accounts.read(), factor), appends[-1])
 
 
+def unscreened_appends(warehouse: Warehouse) -> list[str]:
+    """The labels of the appends that `screen_appended` has yet to take in."""
+    transactions, screened = warehouse.transactions, warehouse.append_table(ALERTS_TABLE).labels()
+    compactions = [label for label in transactions.labels() if label.startswith(COMPACTION)]
+    return transactions.appends(transactions.labels_since([INITIAL_LOAD, *compactions, *screened]))
+
+
 def alerts_per_file(added: DataFrame, baselines: DataFrame, accounts: DataFrame, factor: Factor) -> DataFrame:
     """Screen each added transaction against `baselines` plus the debits of its own and all earlier files."""
     per_file = added.groupBy(*ACCOUNT_KEY, "file_id").agg(*moments_of(F.when(is_debit(), cents())))

@@ -1,22 +1,34 @@
 """The batch jobs, run in a temporary warehouse on the tables in a data folder."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardsieve.functions.clock import post_month
+from cardsieve.functions.transactions import amount_total
 from cardsieve.loading.feeds import ACCOUNT_FEED, TRANSACTION_FEED
 from cardsieve.loading.loads import append_transactions
-from cardsieve.plans import database_job, merges, sql_reports
+from cardsieve.operators.joins import lookup
+from cardsieve.plans import database_job, merges, sql_reports, upkeep
 from cardsieve.plans.nightly import screen_deliveries
 from cardsieve.plans.screening_job import screen_feeds
 from cardsieve.plans.stored_baselines import refresh_baselines
 from cardsieve.rules.baselines import baseline_figures
 from cardsieve.rules.screening import ALERT_KEY, AMOUNT_RULE, REPORT_TITLES
+from cardsieve.schemas import ACCOUNT_KEY, TRANSACTION_KEY, TRANSACTIONS
 from cardsieve.session import side_by_side
 from cardsieve.sources.database import Database, using_database
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.feed_files import restored
 from cardsieve.sources.reports import read_report, read_reports
-from cardsieve.sources.scratch import new_folder
+from cardsieve.sources.scratch import materialize, new_folder
+from cardsieve.sources.tables import new_label
 from cardsieve.sources.warehouse import Warehouse
+from cardsieve.streaming.replay import in_waves
+
+WITHDRAWN_DAYS = (date(2024, 9, 12), date(2024, 9, 13))
 
 
 def screen_feeds_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +68,27 @@ def database_screening(spark: SparkSession, data_dir: str, database: Database |
         return target.read(spark, database_job.ALERTS_TABLE, ALERT_KEY)
 
 
+def database_keyed_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """The transactions and holders of a database after a first load and an append of both feeds' new keys.
+
+    The database enforces the keys, and a stored row always wins. A transaction of an unknown account has no `name`
+    and `state`, and a holder without transactions has one row with nothing else.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    inputs = [
+        (TRANSACTION_FEED, data.transactions, data.transaction_feed),
+        (ACCOUNT_FEED, data.accounts, data.account_feed),
+    ]
+    with using_database(spark, database) as target:
+        for feed, history, lines in inputs:
+            database_job.load_once(target, warehouse, feed, history)
+            database_job.append_delivery(target, warehouse, feed.check(lines).materialized())
+        transactions = target.read(spark, database_job.TRANSACTIONS_TABLE, TRANSACTION_KEY, TRANSACTIONS)
+        holders = target.read(spark, database_job.ACCOUNTS_TABLE, ACCOUNT_KEY, database_job.HOLDERS)
+    idle = holders.join(transactions.select(*ACCOUNT_KEY).distinct(), ACCOUNT_KEY, "left_anti")
+    return lookup(transactions, holders, ACCOUNT_KEY, "left").unionByName(idle, allowMissingColumns=True)
+
+
 def screen_each_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the nightly job raises on the delivered files, each traceable to its file.
 
@@ -98,9 +131,96 @@ def upsert_transaction_corrections(spark: SparkSession, data_dir: str) -> DataFr
     Unlike in a load, a key's last valid line wins, and it may move the row to another month. Months without a
     change are not written again. `action` is "inserted", "updated" or "unchanged".
     """
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    table = merges.monthly_transactions(warehouse, data.transactions)
-    return merges.merge_corrections(warehouse, table, TRANSACTION_FEED.check(data.transaction_feed).materialized())
+    data = Dataset(spark, data_dir)
+    return merges.merge_corrections(_stored(data), TRANSACTION_FEED.check(data.transaction_feed).materialized())
+
+
+def propagate_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's baseline and alerts after the feed was merged as corrections in two runs.
+
+    A corrected row's old values count nowhere, so other transactions of its account may gain or lose an alert too.
+    `raised_count` and `cleared_count` compare the alerts at the end with those at the start.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.temporary(spark, data.transactions, data.accounts)
+    at_start = at_end = materialize(merges.refresh_open_alerts(warehouse))
+    for lines in in_waves(data.transaction_feed, F.col("file_id")):
+        merges.merge_corrections(warehouse, TRANSACTION_FEED.check(lines).materialized())
+        at_end = merges.refresh_open_alerts(warehouse)
+
+    row = F.struct(*TRANSACTIONS.names)
+    originals = data.transactions.select(*TRANSACTION_KEY, row.alias("original"))
+    compared = warehouse.transactions.read().join(originals, TRANSACTION_KEY, "left")
+    corrected = compared.groupBy(*ACCOUNT_KEY).agg(F.count_if(F.col("original") != row).alias("corrected_count"))
+    figures = {name: baseline_figures()[name] for name in ("debit_count", "debit_total", "std_amount")}
+    baselines = refresh_baselines(warehouse).withColumns(figures).select(*ACCOUNT_KEY, *figures)
+    counts = {
+        "amount_alerts": F.col("holds") & (F.col("rule") == AMOUNT_RULE),
+        "location_alerts": F.col("holds") & (F.col("rule") != AMOUNT_RULE),
+        "raised_count": F.isnull("held"),
+        "cleared_count": F.isnull("holds"),
+    }
+    alerts = at_start.withColumn("held", F.lit(True)).join(at_end.withColumn("holds", F.lit(True)), ALERT_KEY, "full")
+    alerts = alerts.groupBy(*ACCOUNT_KEY).agg(*(F.count_if(which).alias(name) for name, which in counts.items()))
+    accounts = corrected.join(baselines, ACCOUNT_KEY, "left").join(alerts, ACCOUNT_KEY, "left")
+    return accounts.fillna(0, ["debit_count", "debit_total", *counts])
+
+
+def delivery_rollback(spark: SparkSession, data_dir: str, days: Sequence[date] = WITHDRAWN_DAYS) -> DataFrame:
+    """Every stored key after the files that arrived on some `days` were appended and then withdrawn.
+
+    The table ends up as if they had never come. `action` is "kept", "replaced" where a line of another file takes
+    over, or "removed", in which case only the key is left.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.temporary(spark, data.transactions)
+    append_transactions(warehouse, TRANSACTION_FEED.check(data.transaction_feed).materialized())
+    wrong = data.transaction_feed.where(F.col("received_at").cast("date").isin(*days)).select("file_id").distinct()
+    actions = upkeep.withdraw_files(warehouse, [row.file_id for row in wrong.collect()])
+    table = warehouse.transactions.read()
+    return table.join(actions, TRANSACTION_KEY, "full").select(*table.columns, "action").fillna({"action": "kept"})
+
+
+def table_compaction(spark: SparkSession, data_dir: str, rows_per_file: int = upkeep.ROWS_PER_FILE) -> DataFrame:
+    """Each posting month's totals and files after two appends and a compaction, which changes no row.
+
+    Every append leaves small files in the months that it touches, and these slow all later scans down.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = _stored(data)
+    for lines in in_waves(data.transaction_feed, F.col("file_id")):
+        append_transactions(warehouse, TRANSACTION_FEED.check(lines).materialized())
+    table = warehouse.transactions
+    before = materialize(upkeep.file_layout(table).select("post_month", F.col("file_count").alias("files_before")))
+    upkeep.compact(warehouse, rows_per_file)
+    after = upkeep.file_layout(table).selectExpr("post_month", "file_count AS files_after", "largest_file_rows")
+    months = table.read().groupBy(post_month())
+    totals = months.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(*ACCOUNT_KEY).alias("account_count"),
+        amount_total().alias("total_amount"),
+    )
+    return lookup(lookup(totals, before, ["post_month"], match_nulls=True), after, ["post_month"], match_nulls=True)
+
+
+def publish_named_tables(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Each account's totals as an analyst's own session finds them, knowing only the names of the two tables.
+
+    The tables are published in `namespace`, by default a new one, before both feeds are taken in, so the result
+    shows that the names stay current.
+    """
+    data, namespace = Dataset(spark, data_dir), namespace or f"cardsieve_{new_label()}"
+    warehouse = _stored(data)
+    warehouse.accounts.load_once(lambda: data.accounts)
+    warehouse.publish_names(namespace)
+    append_transactions(warehouse, TRANSACTION_FEED.check(data.transaction_feed).materialized())
+    merges.merge_accounts(warehouse, ACCOUNT_FEED.check(data.account_feed).materialized())
+
+    analyst = spark.newSession()
+    analyst.catalog.setCurrentDatabase(namespace)
+    totals, path = analyst.sql(sql_reports.ACCOUNT_TOTALS_STATEMENT), new_folder(spark, "totals")
+    totals.write.parquet(path)
+    return spark.read.schema(totals.schema).parquet(path)
 
 
 def alert_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +235,10 @@ def alert_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     append_transactions(warehouse, TRANSACTION_FEED.check(data.transaction_feed).materialized())
     merges.merge_accounts(warehouse, ACCOUNT_FEED.check(data.account_feed).materialized())
     return merges.rescreen(warehouse, "after-feeds")
+
+
+def _stored(data: Dataset) -> Warehouse:
+    """A new warehouse with its own copy of the transactions, divided by posting month."""
+    warehouse = Warehouse.temporary(data.spark)
+    warehouse.transactions.load_once(lambda: data.transactions)
+    return warehouse

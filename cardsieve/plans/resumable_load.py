@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cardsieve.loading.feeds import TRANSACTION_FEED
 from cardsieve.loading.loads import append_delivery
-from cardsieve.sources.feed_files import list_feed_files
+from cardsieve.sources.feed_files import list_feed_files, require_distinct_places
 from cardsieve.sources.lines import scan_lines
 from cardsieve.sources.scratch import materialize, scope
 from cardsieve.sources.warehouse import Warehouse
@@ -49,8 +49,7 @@ class ResumableLoad:
         """Run until no file is left, and return the table, which is empty if nothing has ever been loaded."""
         while self.run(max_files):
             pass
-        table = self.warehouse.transactions
-        return table.written(*table.labels())
+        return self.warehouse.transactions.read_or_empty()
 
     def claim(self, max_files: int = DEFAULT_FILES_PER_RUN) -> Run | None:
         """The first step of a run: settle durably which files it loads."""
@@ -59,6 +58,7 @@ class ResumableLoad:
             waiting = list_feed_files(self.warehouse.spark, self.landing_folder)
             if claims:
                 waiting = waiting.join(self.finished_files.read(), "file_path", "left_anti")
+                require_distinct_places(waiting, self.finished_files.read())
             chosen = materialize(waiting.orderBy("file_id", "first_line").limit(max_files))
             if chosen.isEmpty():
                 return None

@@ -41,6 +41,23 @@ WITH amounts AS (
 SELECT * FROM alerts ORDER BY AccountNumber, TransactionNumber
 """
 
+# Every account of either table with its totals and location alerts. Transactions are summed per state before they
+# meet their holder, so that a busy account brings few rows to the join.
+ACCOUNT_TOTALS_STATEMENT = """
+WITH spending AS (
+    SELECT account_number, merchant_state, count(*) AS n, sum(transaction_amount) AS amount
+    FROM transactions GROUP BY ALL
+), holders AS (
+    SELECT account_number, count(*) AS holder_rows, max(name) AS name, max(state) AS state
+    FROM account_info GROUP BY ALL
+)
+SELECT account_number, coalesce(holder_rows, 0) AS holder_rows, name, state, coalesce(sum(n), 0) AS transaction_count,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(20, 2)) AS total_amount,
+       coalesce(sum(n) FILTER (WHERE merchant_state COLLATE UNICODE_CI_AI != state), 0) AS location_alerts
+FROM spending FULL JOIN holders USING (account_number)
+GROUP BY ALL
+"""
+
 
 def expose_tables(transactions: DataFrame, accounts: DataFrame, ignore_case: bool = False) -> None:
     """Let SQL in this session read the two tables as `transactions` and `account_info`.
@@ -55,7 +72,7 @@ def expose_tables(transactions: DataFrame, accounts: DataFrame, ignore_case: boo
 def write_sql_report(
     spark: SparkSession, statement: str, path: str, titles: Sequence[str] | None = None, mode: ReportMode = "replace"
 ) -> None:
-    """Write the rows of `statement`, in its order, as a report. An invalid one raises before anything changes."""
+    """Write the rows of `statement`, in its order, as a report. One that fails leaves the old report alone."""
     if re.search(r"\b(std|stddev)\s*\(", statement, re.IGNORECASE):
         log.warning("std and stddev give the sample deviation here; the amount rule uses stddev_pop")
     write_report(spark.sql(statement), path, titles, mode)

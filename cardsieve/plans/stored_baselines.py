@@ -3,34 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.moments import merged_moments
+from cardsieve.functions.moments import MOMENT_COLUMNS, merged_moments
 from cardsieve.rules.baselines import debit_moments
 from cardsieve.schemas import ACCOUNT_KEY
+from cardsieve.sources.scratch import materialize
 from cardsieve.sources.warehouse import Warehouse
 
 
-def refresh_baselines(warehouse: Warehouse, before: str | None = None) -> DataFrame:
-    """The moments of every account's stored debits, or of those stored before the write labelled `before`.
+def refresh_baselines(warehouse: Warehouse, before: str | None = None, accounts: DataFrame | None = None) -> DataFrame:
+    """The moments of the stored debits, or of those stored before the write labelled `before`, per account.
 
-    A version of the baselines bears the label of the last append that it covers. Only later appends are read,
-    and none is ever counted twice. `added_count` is the number of debits that this refresh merged in.
+    A version of the baselines bears the label of the last write that it covers. Only the changes of later writes
+    are read, none is counted twice, and only the accounts that they touch are written. A corrected or withdrawn
+    debit is taken back exactly. `added_count` is the number of debits that the last refresh added to an account.
+    `accounts` narrows the result to theirs.
     """
-    transactions, baselines = warehouse.transactions, warehouse.snapshot_table("baselines")
-    appends, pending = transactions.labels(before), transactions.labels_since(baselines.labels(), before)
-    covered = appends[: len(appends) - len(pending)]
-    if covered and not pending:
-        return baselines.written(covered[-1])
+    transactions, baselines = warehouse.transactions, warehouse.keyed_table("baselines", ACCOUNT_KEY)
+    writes = transactions.labels(before)
+    if not writes:
+        return debit_moments(transactions.written()).withColumn("added_count", F.lit(0).cast("long"))
+    if pending := transactions.labels_since(baselines.labels(), before):
+        stamp = {"added_count": F.lit(0).cast("long"), "refreshed_by": F.lit(writes[-1])}
+        if baselines.labels()[-1:] != writes[: -len(pending)][-1:] or pending == writes:
+            # There is no version to go on from: none at all, or only a later one.
+            baselines.replace(debit_moments(transactions.read(before)).withColumns(stamp), writes[-1])
+        else:
+            signed = {name: F.expr(f"if(sign > 0, {name}, -{name})") for name in MOMENT_COLUMNS}
+            fresh = debit_moments(transactions.changes(*pending), *ACCOUNT_KEY, "sign").withColumns(signed)
+            fresh = materialize(fresh.withColumn("added_count", F.col("value_count")))
+            stored = baselines.rows_of(fresh).withColumns(stamp)
+            merged = stored.unionByName(fresh, allowMissingColumns=True).groupBy(*ACCOUNT_KEY)
+            merged = merged.agg(*merged_moments(), F.sum("added_count").alias("added_count"))
+            merged = merged.withColumn("refreshed_by", stamp["refreshed_by"])
+            baselines.update(merged.to(stored.schema.toNullable()), writes[-1])
 
-    fresh = debit_moments(transactions.written(*pending))
-    nothing_added = F.lit(0).cast("long")
-    if covered:
-        merged = (
-            baselines.written(covered[-1])
-            .withColumn("added_count", nothing_added)
-            .unionByName(fresh.withColumn("added_count", F.col("value_count")))
-            .groupBy(*ACCOUNT_KEY)
-            .agg(*merged_moments(), F.sum("added_count").alias("added_count"))
-        )
-    else:
-        merged = fresh.withColumn("added_count", nothing_added)
-    return baselines.replace(merged, pending[-1]) if pending else merged
+    versions = [*baselines.labels(), None]
+    following = versions[versions.index(writes[-1]) + 1]
+    current = baselines.read(following) if accounts is None else baselines.rows_of(accounts, following)
+    added_count = F.when(F.col("refreshed_by") == writes[-1], F.col("added_count")).otherwise(0)
+    return current.where("value_count > 0").withColumn("added_count", added_count).drop("refreshed_by")

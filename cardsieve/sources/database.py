@@ -1,26 +1,28 @@
-"""Tables in a relational database, written and read over several JDBC connections at once."""
+"""Tables in a relational database, written and read over several JDBC connections at once.
+
+Rows always go to a staging table first, from which the database itself moves them in one transaction. So readers
+never see half a write, and a task that is run again adds no second copy.
+"""
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from typing import Self
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
+from cardsieve.schemas import MAX_TEXT_LENGTH
 from cardsieve.sources.scratch import materialize, runs_in_one_process
 
 SETTINGS_PREFIX = "spark.cardsieve.jdbc."
 URL_SETTING = f"{SETTINGS_PREFIX}url"
 
-# Every stored row carries a hash of its key. Readers divide a table by ranges of it, which are even
-# however the rows are spread over accounts.
-SHARD_COLUMN = "row_shard"
-SHARDS = 4096
+# The SQL states by which Derby, MySQL, PostgreSQL, Db2 and SQL Server say that there is no such table.
+_NO_SUCH_TABLE = {"42X05", "42S02", "42P01", "42704", "S0002"}
 
 
 @dataclass(frozen=True)
@@ -51,43 +53,157 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:memory:cardsieve_{uuid4().hex};create=true", options, connections)
 
-    def write(self, rows: DataFrame, table: str, key: Sequence[str]) -> None:
-        """Create `table` with the types of `rows` and fill it in batches. Only a table made this way is replaced."""
-        if self._is_foreign(rows.sparkSession, table):
-            raise PermissionError(f"the table {table} was made by another program and is not replaced")
-        shard = F.pmod(F.xxhash64(*key), F.lit(SHARDS)).cast("int")
-        sharded = rows.withColumn(SHARD_COLUMN, shard).repartition(self.connections, SHARD_COLUMN)
-        sharded.write.format("jdbc").options(**self._options(table, batchsize=10_000)).mode("overwrite").save()
+    def load_once(self, rows: DataFrame, table: str, key: Sequence[str], required: Sequence[str] = ()) -> bool:
+        """Create and fill `table`, unless it exists. Tells whether it was loaded now.
+
+        It has the columns of `rows`, the primary `key`, no nulls in the `required` columns, and texts of bounded
+        length. It gets its name only once it is full.
+        """
+        with self._connect(rows.sparkSession) as connection:
+            if connection.columns(table):
+                return False
+            draft, constraints = _new_name(), dict.fromkeys([*key, *required], "NOT NULL")
+            columns = [
+                f"{connection.quote(column.name)} {connection.type_of(column)} {constraints.get(column.name, '')}"
+                for column in rows.schema
+            ]
+            with self._staged(rows, connection) as staged:
+                connection.run(f"CREATE TABLE {draft} ({', '.join(columns)}, PRIMARY KEY ({connection.quote(*key)}))")
+                try:
+                    connection.run(f"INSERT INTO {draft} {staged}", connection.renaming(draft, table))
+                except Exception:
+                    connection.run(f"DROP TABLE {draft}")
+                    raise
+            return True
+
+    def append(self, rows: DataFrame, table: str, key: Sequence[str]) -> int:
+        """Insert the `rows` whose `key` the table lacks, and tell how many. Stored rows never leave the database."""
+        with self._connect(rows.sparkSession) as connection, self._staged(rows, connection) as staged:
+            theirs = {name.lower(): connection.quote(name) for name in connection.columns(table)}
+            if not theirs:
+                raise LookupError(f"there is no table {table}")
+            targets = ", ".join(theirs[name.lower()] for name in rows.columns)
+            same_key = " AND ".join(f"held.{theirs[name.lower()]} = staged.{connection.quote(name)}" for name in key)
+            is_new = f"NOT EXISTS (SELECT 1 FROM {table} held WHERE {same_key})"
+            return connection.run(f"INSERT INTO {table} ({targets}) {staged} WHERE {is_new}")
+
+    def write(self, rows: DataFrame, table: str, key: Sequence[str], required: Sequence[str] = ()) -> None:
+        """Create `table` as `load_once` does, or replace all its rows at once if it has exactly these columns."""
+        if self.load_once(rows, table, key, required):
+            return
+        with self._connect(rows.sparkSession) as connection:
+            if self._load(rows.sparkSession, table).dtypes != rows.dtypes:
+                raise PermissionError(f"the table {table} was made by another program and is not replaced")
+            with self._staged(rows, connection) as staged:
+                connection.run(f"DELETE FROM {table}", f"INSERT INTO {table} {staged}")
 
     def read(self, spark: SparkSession, table: str, key: Sequence[str], schema: StructType | None = None) -> DataFrame:
         """Fetch a table, or the columns of `schema` in its types, once, so that later steps spare the database.
 
-        A table that another program made is divided by ranges of its first `key` column, which must be a number.
-        A task that is lost just after it commits inserts its rows again, so copies of a key are dropped.
+        Connections share the rows by the whole numbers in the `key`, evenly however busy one account is. In a table
+        without a primary key, exact copies of a row count once, and different rows with one key raise `ValueError`.
         """
-        column, low, high = SHARD_COLUMN, 0, SHARDS
-        if self._is_foreign(spark, table):
-            column = key[0]
-            low, high = self._load(spark, f"(SELECT MIN({column}) low, MAX({column}) high FROM {table}) bounds").first()
-        ranges = {"partitionColumn": column, "lowerBound": low or 0, "upperBound": high or 0}
-        rows = self._load(spark, table, numPartitions=self.connections, **ranges)
+        parts = [column for column in self._load(spark, table).schema if column.name.lower() in key]
+        numbers = [part.name for part in parts if isinstance(part.dataType, IntegralType)]
+        with self._connect(spark) as connection:
+            residues = [f"ABS(MOD(COALESCE({connection.quote(name)}, 0), {self.connections}))" for name in numbers]
+        shares = [f"MOD({' + '.join(residues) or 0}, {self.connections}) = {n}" for n in range(self.connections)]
+        rows = self._load(spark, table, shares)
         if schema:
             rows = rows.select(*(F.col(wanted.name).cast(wanted.dataType).alias(wanted.name) for wanted in schema))
-        return materialize(rows.drop(SHARD_COLUMN).dropDuplicates(list(key)))
-
-    def _is_foreign(self, spark: SparkSession, table: str) -> bool:
+        rows = materialize(rows)
+        if not _repeated_keys(rows, key):
+            return rows
+        rows = materialize(rows.distinct())
+        if conflicts := _repeated_keys(rows, key):
+            raise ValueError(f"{conflicts} keys of the table {table} have rows that differ")
+        return rows
+
+    def _connect(self, spark: SparkSession) -> closing["_Connection"]:
+        return closing(_Connection(spark, self.url, self.options))
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, connection: "_Connection") -> Iterator[str]:
+        """A query for the distinct `rows`, from a table called `staged` that lasts as long as the block."""
+        table = _new_name()
+        options = {"batchsize": "10000", **self.options}
         try:
-            return SHARD_COLUMN not in self._load(spark, table).columns
-        except (AnalysisException, Py4JJavaError):
-            # There is no such table. If the database is out of reach instead, the next step raises.
-            return False
-
-    def _load(self, spark: SparkSession, table: str, **division: object) -> DataFrame:
-        options = self._options(table, fetchsize=10_000, preferTimestampNTZ=True, **division)
-        return spark.read.format("jdbc").options(**options).load()
-
-    def _options(self, table: str, **defaults: object) -> dict[str, object]:
-        return {**defaults, **self.options, "url": self.url, "dbtable": table}
+            rows.repartition(self.connections).write.jdbc(self.url, table, properties=options)
+            yield f"SELECT DISTINCT {', '.join(map(connection.comparable, rows.schema))} FROM {table} staged"
+        finally:
+            if connection.columns(table):
+                connection.run(f"DROP TABLE {table}")
+
+    def _load(self, spark: SparkSession, table: str, shares: list[str] | None = None) -> DataFrame:
+        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        return spark.read.jdbc(self.url, table, predicates=shares, properties=options)
+
+
+class _Connection:
+    """One connection for statements, made and spoken to in the way of Spark's dialect for the URL."""
+
+    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str]) -> None:
+        self._spark_sql = spark._jvm.org.apache.spark.sql
+        self._is_derby = url.startswith("jdbc:derby:")
+        self._dialect = self._spark_sql.jdbc.JdbcDialects.get(url)
+        parameters = spark._jvm.PythonUtils.toScalaMap(dict(options))
+        settings = self._spark_sql.execution.datasources.jdbc.JDBCOptions(url, "unused", parameters)
+        self._connection = self._dialect.createConnectionFactory(settings).apply(-1)
+        self._connection.setAutoCommit(False)
+
+    def close(self) -> None:
+        self._connection.close()
+
+    def run(self, *statements: str) -> int:
+        """Run the statements in one transaction, and tell how many rows the last one changed."""
+        with closing(self._connection.createStatement()) as cursor:
+            try:
+                counts = [cursor.executeLargeUpdate(statement) for statement in statements]
+                self._connection.commit()
+            finally:
+                self._connection.rollback()
+        return counts[-1]
+
+    def columns(self, table: str) -> list[str]:
+        """The names of a table's columns, or none if there is no such table. Any other failure is raised."""
+        with closing(self._connection.createStatement()) as cursor:
+            try:
+                described = cursor.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+                return [described.getColumnName(place + 1) for place in range(described.getColumnCount())]
+            except Py4JJavaError as error:
+                cause = error.java_exception
+                if "getSQLState" in dir(cause) and cause.getSQLState() in _NO_SUCH_TABLE:
+                    return []
+                raise
+            finally:
+                self._connection.rollback()
+
+    def quote(self, *names: str) -> str:
+        return ", ".join(map(self._dialect.quoteIdentifier, names))
+
+    def renaming(self, table: str, name: str) -> str:
+        return f"RENAME TABLE {table} TO {name}" if self._is_derby else f"ALTER TABLE {table} RENAME TO {name}"
+
+    def type_of(self, column: StructField) -> str:
+        if isinstance(column.dataType, StringType):
+            # Some databases count a character beyond the basic plane, such as an emoji, as two.
+            return f"VARCHAR({2 * MAX_TEXT_LENGTH})"
+        kind = self._spark_sql.types.DataType.fromJson(column.dataType.json())
+        utilities = self._spark_sql.execution.datasources.jdbc.JdbcUtils
+        return utilities.getJdbcType(kind, self._dialect).databaseTypeDefinition()
+
+    def comparable(self, column: StructField) -> str:
+        """A staged column as a value. Spark stages texts in Derby as large objects, which cannot be compared."""
+        needs_cast = self._is_derby and isinstance(column.dataType, StringType)
+        return f"CAST({self.quote(column.name)} AS VARCHAR(32672))" if needs_cast else self.quote(column.name)
+
+
+def _new_name() -> str:
+    return f"cardsieve_{uuid4().hex[:16]}"
+
+
+def _repeated_keys(rows: DataFrame, key: Sequence[str]) -> int:
+    return rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1").count()
 
 
 @contextmanager

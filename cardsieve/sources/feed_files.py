@@ -1,8 +1,9 @@
 """Delivered text files: their place in the load order, and restoring them from the archive.
 
-Files load in the order of their `file_id`, which is the first number in the file's name, or 0 if it has
-none: `transactions_20240902.csv` comes before `transactions_20240903.csv`. A very large file may instead
-arrive in pieces, each alone in a folder `file_id=<id>/first_line=<number of its first line>`.
+Files load in the order of their `file_id`. That is all the digits of the date, and time if any, that begins the
+numbers in a file's name, or else its first number, or else 0. So `tx_2024-09-02.csv` comes before
+`tx_20240903.csv`, and `day 9.csv` before `day 10.csv`. A very large file may instead arrive in pieces, each alone
+in a folder `file_id=<id>/first_line=<number of its first line>`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +17,8 @@ MIN_LINES_PER_PIECE = 10_000
 MAX_LINES_PER_PIECE = 2_000_000
 
 _PIECE = r"/file_id=(-?\d+)/first_line=(-?\d+)/[^/]+$"
-_NUMBER_IN_NAME = r"/(?:%\p{XDigit}{2}|[^/\d])*+(\d+)[^/]*$"
+_NAME_FROM_FIRST_DIGIT = r"/(?:%\p{XDigit}{2}|[^/\d])*+(\d[^/]*)$"
+_DATE_AND_TIME = r"^(\d{4})-?(\d\d|\d(?=-))-?(\d\d|(?<=-)\d)(?:[-T](\d\d)-?(\d\d)(?:-?(\d\d))?)?(?!\d)"
 
 
 def scan_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -29,7 +31,7 @@ def list_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_path`, `file_id` and `first_line` of every file under `folder`. No file is opened."""
     files.require(spark, folder)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return _with_place(listing.select(F.col("path").alias("file_path")))
+    return with_place(listing.select(F.col("path").alias("file_path")))
 
 
 def with_load_order(scanned: DataFrame) -> DataFrame:
@@ -72,18 +74,27 @@ def restored(archive: DataFrame) -> str:
     return folder
 
 
-def _with_place(paths: DataFrame) -> DataFrame:
+def with_place(paths: DataFrame) -> DataFrame:
     """Add the `file_id` and the `first_line` that each `file_path` stands for."""
 
-    def number(pattern: str, group: int) -> Column:
-        return F.nullif(F.regexp_extract("file_path", pattern, group), F.lit("")).cast("long")
+    def group(text: str | Column, pattern: str, number: int) -> Column:
+        return F.nullif(F.regexp_extract(text, pattern, number), F.lit(""))
 
-    return paths.withColumns(
-        {
-            "file_id": F.coalesce(number(_PIECE, 1), number(_NUMBER_IN_NAME, 1), F.lit(0)),
-            "first_line": F.coalesce(number(_PIECE, 2), F.lit(1)),
-        }
-    )
+    numbers = F.regexp_replace(F.regexp_extract("file_path", _NAME_FROM_FIRST_DIGIT, 1), r"%..|[_.: ]", "-")
+    # Each part of a date gets a leading zero, of which those that make it longer than two digits go again.
+    padded = F.regexp_replace(group(numbers, _DATE_AND_TIME, 0), _DATE_AND_TIME, "$1-0$2-0$3-$4$5$6")
+    stamp = F.regexp_replace(padded, r"-(0(?=\d\d-))?", "")
+    file_id = F.coalesce(group("file_path", _PIECE, 1), stamp, group(numbers, r"^\d+", 0), F.lit("0"))
+    first_line = F.coalesce(group("file_path", _PIECE, 2), F.lit("1"))
+    return paths.withColumns({"file_id": file_id.cast("long"), "first_line": first_line.cast("long")})
+
+
+def require_distinct_places(arrived: DataFrame, known: DataFrame) -> None:
+    """Raise if a file that has `arrived` takes the place in the load order of a different `known` one."""
+    place = ["file_id", "first_line"]
+    both = arrived.select(*place, "file_path").join(known.select(*place, F.col("file_path").alias("other")), place)
+    if clash := both.where("file_path != other").first():
+        raise ValueError(f"{clash.other} and {clash.file_path} have the same file number, so their order is unknown")
 
 
 def _locate_splits(splits: DataFrame) -> DataFrame:
@@ -91,4 +102,4 @@ def _locate_splits(splits: DataFrame) -> DataFrame:
     first_path = F.first("file_path").over(piece)
     clash = F.format_string("%s and %s have the same file number, so their order is unknown", first_path, "file_path")
     first_line = F.when(F.col("file_path") == first_path, F.col("first_line") + lines_before(piece))
-    return _with_place(splits).withColumn("first_line", first_line.otherwise(F.raise_error(clash)))
+    return with_place(splits).withColumn("first_line", first_line.otherwise(F.raise_error(clash)))

@@ -5,18 +5,24 @@ Every write goes to a new folder, `commit=<number>-<label>`, and counts only onc
 The label names the unit of work, such as a delivery or a micro-batch. Writing a label again does nothing,
 and `read(before=label)` shows the table as that unit first found it, which lets a job that writes several
 tables resume between any two of them. Each table has one writer at a time.
+
+A run removes superseded data only if it wrote them itself. `superseded()` lists the rest for a retention policy.
 """
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from functools import reduce
 from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardsieve.functions.clock import post_month
+from cardsieve.operators.joins import with_keys_of
+from cardsieve.operators.keys import last_per_key
 from cardsieve.sources import files
 
 INITIAL_LOAD = "initial"
@@ -25,6 +31,9 @@ _COMMIT = re.compile(r"commit=(\d+)-([\w.-]+)")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _HISTORY = "<history>"
 
+# The commit folders that this process has made.
+_own_commits: set[str] = set()
+
 
 def publish(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
     """Write a finished result as plain Parquet into a new or empty folder, and read it back."""
@@ -43,16 +52,22 @@ class Table:
     """A folder of labelled commits. Subclasses say how the commits make up the table.
 
     A column of `schema` that a commit lacks reads as null. `history` stands in for the first load: its rows are
-    read where they lie instead of being copied.
+    read where they lie instead of being copied. `after_write` is called whenever a write has finished.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, history: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        history: DataFrame | None = None,
+        after_write: Callable[[], None] = lambda: None,
     ) -> None:
         self.spark = spark
         self.path = path
         self._schema = schema
         self._history = history
+        self._after_write = after_write
 
     def exists(self, before: str | None = None) -> bool:
         """Whether any write has finished, or had before the one labelled `before`."""
@@ -74,12 +89,16 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return self._assemble(folders)
 
+    def read_or_empty(self, before: str | None = None) -> DataFrame:
+        """Like `read`, but a table that has a schema and no finished write is empty."""
+        return self.read(before) if self.exists(before) else self.written()
+
     def written(self, *labels: str) -> DataFrame:
-        """The table as these writes alone make it. Without any, a table that has a schema is empty."""
+        """The rows that these writes stored. Without any, a table that has a schema is empty."""
         if not labels:
             return self.spark.range(0).to(self._schema)
         commits = self._commits()
-        return self._assemble([commits[label] for label in labels])
+        return self._scan([commits[label] for label in labels])
 
     def load_once(self, make_rows: Callable[[], DataFrame]) -> bool:
         """Create and fill the table, unless it exists. Tells whether it was loaded now."""
@@ -88,8 +107,20 @@ class Table:
         self._commit(make_rows(), INITIAL_LOAD)
         return True
 
+    def superseded(self, before: str | None = None) -> list[str]:
+        """The folders whose rows have been replaced, or had been before the write labelled `before`."""
+        return []
+
+    def remove_superseded(self, before: str | None = None) -> None:
+        """Delete the `superseded` folders that this process wrote. Results that were read from them go stale."""
+        for folder in self.superseded(before):
+            if {folder, folder.rpartition("/")[0]} & _own_commits:
+                system, location = files.resolve(self.spark, folder)
+                system.delete(location, True)
+                _own_commits.discard(folder)
+
     def _assemble(self, folders: list[str]) -> DataFrame:
-        raise NotImplementedError
+        return self._scan(folders)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
@@ -104,24 +135,43 @@ class Table:
             commits[name[2]] = f"{self.path}/{name[0]}"
         return commits
 
-    def _commit(self, rows: DataFrame, label: str, markers: Iterable[str] = ()) -> str:
-        """Write `rows` and the empty files `markers`, unless `label` is written already. Returns the folder."""
+    def _commit(self, rows: DataFrame, label: str, prepare: Callable[[str], None] | None = None) -> str:
+        """Let `prepare` fill a new folder and write `rows` there, unless `label` is written. Returns the folder."""
         if not _COMMIT.fullmatch(f"commit=0-{label}"):
             raise ValueError(f"a label consists of letters, digits, '_', '.' and '-', unlike {label!r}")
-        if folder := self._commits().get(label):
-            return folder
-        attempts = [int(_COMMIT.match(name)[1]) for name in files.find(self.spark, self.path, "commit=*")]
-        folder = f"{self.path}/commit={max(attempts, default=0) + 1:09d}-{label}"
-        for marker in markers:
-            files.touch(self.spark, f"{folder}/{marker}")
-        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("append").parquet(folder)
-        self._schema = self._schema or rows.schema
+        if not (folder := self._commits().get(label)):
+            attempts = [int(_COMMIT.match(name)[1]) for name in files.find(self.spark, self.path, "commit=*")]
+            folder = f"{self.path}/commit={max(attempts, default=0) + 1:09d}-{label}"
+            _own_commits.add(folder)
+            if prepare:
+                prepare(folder)
+            else:
+                self._schema = self._schema or rows.schema
+            writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.mode("append").parquet(folder)
+        self._after_write()
         return folder
 
+    def _marked(self, marker: str) -> set[str]:
+        """The folders that hold a file which the glob `marker` matches within any commit."""
+        found = files.find(self.spark, self.path, f"commit=*/{marker}")
+        return {f"{self.path}/{name.rpartition('/')[0]}" for name in found}
+
     def _reader(self) -> DataFrameReader:
         """Stating a known schema saves the job that would infer it."""
-        return self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        return reader.schema(self._schema) if self._schema else reader
+
+    def _select(self, folders: list[str], columns: Sequence[str]) -> str:
+        """A statement that reads some `columns` from these folders."""
+        if self._history is not None:
+            raise ValueError(f"the history of {self.path} is not stored there, so no statement can read it")
+        if not folders:
+            nulls = (f"CAST(NULL AS {self._schema[name].dataType.simpleString()}) AS {name}" for name in columns)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        inner = ",".join(folder.removeprefix(f"{self.path}/") for folder in folders)
+        pattern = f"{files.literal(files.absolute(self.spark, self.path))}/{{{inner}}}".replace("`", "``")
+        return f"SELECT {', '.join(columns)} FROM parquet.`{pattern}`"
 
     def _scan(self, folders: list[str]) -> DataFrame:
         parts = [self._history.to(self._schema or self._history.schema)] if _HISTORY in folders else []
@@ -137,42 +187,176 @@ class AppendTable(Table):
         """Add `rows`, once per label, and return what is stored under that label."""
         return self._scan([self._commit(rows, label)])
 
-    def _assemble(self, folders: list[str]) -> DataFrame:
-        return self._scan(folders)
-
 
 class SnapshotTable(Table):
-    """A table that is replaced whole: its rows are those of the last commit."""
+    """A table that is replaced whole: its rows are those of the last commit. The version before stays readable."""
 
     def replace(self, rows: DataFrame, label: str) -> DataFrame:
         """Make `rows` the table's content, once per label, and return what is stored under that label."""
-        return self._scan([self._commit(rows, label)])
+        folder = self._commit(rows, label)
+        self.remove_superseded(before=label)
+        return self._scan([folder])
+
+    def superseded(self, before: str | None = None) -> list[str]:
+        folders = list(self._commits(before).values())
+        return [folder for folder in folders[: self._base(folders)] if folder != _HISTORY]
+
+    def _base(self, folders: list[str]) -> int:
+        """The index of the last commit that holds the whole table."""
+        return len(folders) - 1
 
     def _assemble(self, folders: list[str]) -> DataFrame:
         return self._scan(folders[-1:])
 
 
-class PartitionedTable(Table):
-    """A table divided by a date column: each partition's rows are those of the last commit that wrote it."""
+class KeyedTable(SnapshotTable):
+    """A table with one row per `key`, in which an update writes only the rows that it changes.
 
-    def __init__(self, spark: SparkSession, path: str, column: str) -> None:
-        super().__init__(spark, path)
-        self.column = column
+    Readers apply the updates to the last snapshot. After `MAX_UPDATES` of them, the next one writes a new snapshot.
+    """
 
-    def replace_partitions(self, rows: DataFrame, dates: Iterable[date | None], label: str) -> None:
-        """Replace the partitions of `dates` by `rows`, all at once. One that `rows` lacks becomes empty."""
-        self._commit(rows, label, [f"{self.column}={day or _NULL_PARTITION}/_REPLACED" for day in dates])
+    MAX_UPDATES = 32
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Unlike repartition, a rebalance spreads a large partition over many tasks.
-        return rows.hint("rebalance", self.column).write.partitionBy(self.column)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], **options) -> None:
+        super().__init__(spark, path, **options)
+        self.key = list(key)
 
-    def _assemble(self, folders: list[str]) -> DataFrame:
-        current = {
-            partition: f"{folder}/{partition}"
-            for folder in folders
-            for partition in files.find(self.spark, folder, f"{self.column}=*")
-        }
-        reader = self._reader().option("basePath", self.path)
-        rows = reader.parquet(*map(files.literal, current.values() or folders)).drop("commit")
-        return rows.withColumn(self.column, rows[self.column].cast("date"))
+    def update(self, rows: DataFrame, label: str, removed: DataFrame | None = None) -> None:
+        """Delete the keys of `removed`, then insert `rows` or replace those of their keys, once per label."""
+        folders = list(self._commits(before=label).values())
+        if not folders:
+            self.replace(rows, label)
+            return
+        number = len(folders) - self._base(folders)
+        # A row's version is odd, and one higher than that of a removal in the same update.
+        changes = rows.withColumn("_version", F.lit(2 * number + 1))
+        if removed is not None:
+            changes = changes.unionByName(removed.select(*self.key, F.lit(2 * number).alias("_version")), True)
+        if number > self.MAX_UPDATES:
+            self.replace(self._apply(self._assemble(folders), changes), label)
+        else:
+            self._commit(changes, label, lambda folder: files.touch(self.spark, f"{folder}/_UPDATE"))
+            self.remove_superseded(before=label)
+
+    def rows_of(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows that agree with a row of `wanted` in all the key columns that it has. No others are shuffled."""
+        keys = [name for name in self.key if name in wanted.columns]
+        folders = list(self._commits(before).values())
+        return self._assemble(folders, lambda rows: with_keys_of(rows, wanted, keys)) if folders else self.written()
+
+    def statement(self, columns: Sequence[str]) -> str:
+        """Spark SQL for the table's present rows."""
+        folders = list(self._commits().values())
+        base = self._base(folders)
+        snapshot = self._select(folders[base : base + 1], columns)
+        if not folders[base + 1 :]:
+            return snapshot
+        changes, key = self._select(folders[base + 1 :], [*columns, "_version"]), ", ".join(self.key)
+        return f"""
+            SELECT {", ".join(columns)} FROM ({snapshot}) ANTI JOIN ({changes}) USING ({key})
+            UNION ALL
+            SELECT {", ".join(columns)} FROM (SELECT *, max(_version) OVER (PARTITION BY {key}) newest FROM ({changes}))
+            WHERE _version = newest AND _version % 2 = 1"""
+
+    def _base(self, folders: list[str]) -> int:
+        updates = self._marked("_UPDATE")
+        return max((index for index, folder in enumerate(folders) if folder not in updates), default=0)
+
+    def _assemble(self, folders: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        base, *updates = folders[self._base(folders) :]
+        snapshot = self._scan([base])
+        if not updates:
+            return narrow(snapshot)
+        reader = self._reader().schema(StructType([*snapshot.schema]).add("_version", "integer"))
+        return self._apply(narrow(snapshot), narrow(reader.parquet(*map(files.literal, updates))))
+
+    def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        newest = last_per_key(changes, self.key, ["_version"]).where("_version % 2 = 1")
+        untouched = snapshot.join(changes.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(newest, allowMissingColumns=True).select(*snapshot.columns)
+
+
+class MonthlyTable(AppendTable):
+    """Rows with a `post_date`, divided by its month. A commit adds rows, or rewrites some months whole.
+
+    A rewrite also stores which rows it took back and put in, so that derived tables can follow at little cost.
+    """
+
+    _rows_per_file = 0
+
+    def read_months(self, months: Collection[date | None]) -> DataFrame:
+        """The rows of some months, each given by its first day. The files of other months are not opened."""
+        return self._assemble(list(self._commits().values()), set(map(_partition, months)))
+
+    def rewrite(
+        self,
+        months: Collection[date | None],
+        rows: DataFrame,
+        label: str,
+        changes: DataFrame | None = None,
+        rows_per_file: int = 0,
+    ) -> None:
+        """Replace `months` by `rows`, all at once. A month that `rows` lacks becomes empty.
+
+        `changes` has each row that this takes back with the `sign` -1, and each that it puts in with 1.
+        """
+
+        def prepare(folder: str) -> None:
+            (self.changes() if changes is None else changes).write.parquet(f"{folder}/_changes/rows")
+            for month in months:
+                files.touch(self.spark, f"{folder}/{_partition(month)}/_REPLACED")
+
+        if months:
+            self._rows_per_file = rows_per_file
+            self._commit(rows, label, prepare)
+
+    def appends(self, labels: Iterable[str]) -> list[str]:
+        """Those of the `labels` that are not rewrites."""
+        commits, rewrites = self._commits(), self._marked("_changes")
+        return [label for label in labels if commits[label] not in rewrites]
+
+    def changes(self, *labels: str) -> DataFrame:
+        """The rows that these writes put in, with the `sign` 1, and those that they took back, with -1."""
+        commits, appends = self._commits(), self.appends(labels)
+        added = self.written(*appends).withColumn("sign", F.lit(1))
+        logs = [files.literal(f"{commits[label]}/_changes/rows") for label in labels if label not in appends]
+        return added.unionByName(self._reader().schema(added.schema).parquet(*logs)) if logs else added
+
+    def superseded(self, before: str | None = None) -> list[str]:
+        return self._partitions(list(self._commits(before).values()))[1]
+
+    def statement(self, columns: Sequence[str]) -> str:
+        """Spark SQL for the table's present rows."""
+        return self._select(self._partitions(list(self._commits().values()))[0], columns)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        dated = rows if "post_month" in rows.columns else rows.select("*", post_month())
+        return dated.write.partitionBy("post_month").option("maxRecordsPerFile", self._rows_per_file)
+
+    def _partitions(self, folders: list[str]) -> tuple[list[str], list[str]]:
+        """The month folders of these commits that are in force, and those that are not."""
+        finished, replacing = set(folders), self._marked("post_month=*/_REPLACED")
+        live, dead, closed = [], [], set()
+        for name in reversed(files.find(self.spark, self.path, "commit=*/post_month=*")):
+            commit, _, month = (folder := f"{self.path}/{name}").rpartition("/")
+            if commit in finished:
+                (dead if month in closed else live).append(folder)
+                closed |= {month} if folder in replacing else set()
+        return live, dead
+
+    def _assemble(self, folders: list[str], wanted: set[str] | None = None) -> DataFrame:
+        replacing = self._marked("post_month=*/_REPLACED")
+        if wanted is None and not replacing:
+            return self._scan(folders)
+        months = {folder: folder.rpartition("/")[2] for folder in self._partitions(folders)[0]}
+        chosen = [folder for folder, month in months.items() if wanted is None or month in wanted]
+        rows = self._scan(chosen) if chosen else self.written()
+        if _HISTORY not in folders:
+            return rows
+        month = F.concat(F.lit("post_month="), F.coalesce(post_month().cast("string"), F.lit(_NULL_PARTITION)))
+        history = self._scan([_HISTORY]).where(~month.isin([months[folder] for folder in replacing & months.keys()]))
+        return rows.unionByName(history if wanted is None else history.where(month.isin(wanted)))
+
+
+def _partition(month: date | None) -> str:
+    return f"post_month={month or _NULL_PARTITION}"

@@ -1,13 +1,17 @@
 """Where the jobs keep their tables and reports. All of them share one layout, so they can follow each other."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.schemas import ACCOUNTS, TRANSACTIONS, with_origin
+from cardsieve.schemas import ACCOUNT_KEY, ACCOUNTS, TRANSACTIONS, with_origin
+from cardsieve.sources import files
 from cardsieve.sources.scratch import new_folder
-from cardsieve.sources.tables import AppendTable, SnapshotTable
+from cardsieve.sources.tables import AppendTable, KeyedTable, MonthlyTable, SnapshotTable
 
 
 @dataclass(frozen=True)
@@ -31,14 +35,39 @@ class Warehouse:
         return cls(spark, new_folder(spark, "warehouse"), transactions, accounts)
 
     @property
-    def transactions(self) -> AppendTable:
-        """One row per account and transaction number."""
-        return AppendTable(self.spark, self.path("transactions"), with_origin(TRANSACTIONS), self.transaction_history)
+    def transactions(self) -> MonthlyTable:
+        """One row per account and transaction number. Loads, corrections and the rules all use this one table."""
+        return MonthlyTable(
+            self.spark,
+            self.path("transactions"),
+            schema=with_origin(TRANSACTIONS),
+            history=self.transaction_history,
+            after_write=partial(self._refresh_name, "transactions"),
+        )
 
     @property
-    def accounts(self) -> SnapshotTable:
+    def accounts(self) -> KeyedTable:
         """One row per account."""
-        return SnapshotTable(self.spark, self.path("accounts"), with_origin(ACCOUNTS), self.account_history)
+        return KeyedTable(
+            self.spark,
+            self.path("accounts"),
+            ACCOUNT_KEY,
+            schema=with_origin(ACCOUNTS),
+            history=self.account_history,
+            after_write=partial(self._refresh_name, "account_info"),
+        )
+
+    def publish_names(self, namespace: str) -> None:
+        """Let all sessions that share the catalog read `<namespace>.transactions` and `<namespace>.account_info`.
+
+        The names are lasting views of the finished writes. Every later write brings them up to date.
+        """
+        if not re.fullmatch(r"\w+(\.\w+)?", namespace):
+            raise ValueError(f"a namespace is a plain name, optionally after that of a catalog, unlike {namespace!r}")
+        if not files.exists(self.spark, marker := self.path(f"namespaces/{namespace}")):
+            files.touch(self.spark, marker)
+        for name in ("transactions", "account_info"):
+            self._refresh_name(name)
 
     def quarantine(self, feed_name: str) -> AppendTable:
         """The lines of a feed that were refused, with the reasons."""
@@ -56,6 +85,17 @@ class Warehouse:
         """A table that is replaced whole."""
         return SnapshotTable(self.spark, self.path(name))
 
+    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
+        """A table whose rows are updated by key."""
+        return KeyedTable(self.spark, self.path(name), key)
+
     def path(self, name: str) -> str:
         """A place inside the warehouse."""
         return f"{self.folder.rstrip('/')}/{name}"
+
+    def _refresh_name(self, name: str) -> None:
+        table, schema = (self.transactions, TRANSACTIONS) if name == "transactions" else (self.accounts, ACCOUNTS)
+        for namespace in files.find(self.spark, self.path("namespaces"), "*"):
+            home = files.absolute(self.spark, self.path("catalog")).replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{home}/{namespace}'")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {table.statement(schema.names)}")

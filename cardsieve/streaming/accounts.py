@@ -7,27 +7,26 @@ from pyspark.sql import functions as F
 
 from cardsieve.loading.feeds import ACCOUNT_FEED
 from cardsieve.loading.loads import quarantine
+from cardsieve.loading.validation import CheckedLines
 from cardsieve.operators.keys import upsert
 from cardsieve.schemas import ACCOUNT_KEY, ACCOUNTS, LOAD_ORDER
-from cardsieve.sources.lines import scan_lines
-from cardsieve.streaming.job import StreamJob
+from cardsieve.streaming.job import FeedStream
 
 
 @dataclass
-class AccountUpsert(StreamJob):
+class AccountUpsert(FeedStream):
     """Keeps each account at its newest valid line. Rows remember theirs, so an older file cannot undo a newer one."""
 
     name = "account-upsert"
+    feed = ACCOUNT_FEED
 
-    def source(self) -> DataFrame:
-        return scan_lines(self._reader(), self.landing_folder)
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        checked = ACCOUNT_FEED.check_scanned(batch)
-        quarantine(self.warehouse, ACCOUNT_FEED, checked.invalid(), label)
+    def process_lines(self, checked: CheckedLines, label: str) -> None:
         accounts = self.warehouse.accounts
-        merged = upsert(accounts.read(before=label), checked.last_valid(), ACCOUNT_KEY, version=LOAD_ORDER)
-        accounts.replace(merged.drop("action"), label)
+        quarantine(self.warehouse, ACCOUNT_FEED, checked.invalid(), label)
+        if label not in accounts.labels():
+            stored = accounts.rows_of(checked.valid())
+            merged = upsert(stored, checked.last_valid(), ACCOUNT_KEY, origin=LOAD_ORDER, version=LOAD_ORDER)
+            accounts.update(merged.drop("action"), label)
 
     def result(self) -> DataFrame:
         return self.warehouse.accounts.read().select(*ACCOUNTS.names, F.col("file_id").alias("source_file_id"))

@@ -11,15 +11,22 @@ replayed after a stop thus repeats exactly the writes that did not finish.
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from itertools import groupby
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cardsieve.loading.validation import CheckedLines, Feed
 from cardsieve.sources import files, scratch
+from cardsieve.sources.feed_files import require_distinct_places, with_place
+from cardsieve.sources.lines import scan_lines
 from cardsieve.sources.warehouse import Warehouse
 
+# By default a file is ignored if it was last modified a week before the newest one.
+_FOR_EVER = "36500d"
+
 
 @dataclass
 class StreamJob(ABC):
@@ -68,8 +75,7 @@ class StreamJob(ABC):
         return self.warehouse.path(f"checkpoints/{self.name}")
 
     def _reader(self) -> DataStreamReader:
-        # By default a file is ignored if it was last modified a week before the newest one.
-        reader = self.warehouse.spark.readStream.option("maxFileAge", "36500d")
+        reader = self.warehouse.spark.readStream.option("maxFileAge", _FOR_EVER)
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch) if self.max_files_per_batch else reader
 
     def _parquet_stream(self, schema: StructType, folder: str) -> DataFrame:
@@ -80,3 +86,38 @@ class StreamJob(ABC):
         query_id = self.warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch.scope(self.warehouse.spark):
             self.process(batch, f"{self.name}-{query_id}-{batch_number}")
+
+
+@dataclass
+class FeedStream(StreamJob):
+    """A stream of delivered text files.
+
+    Spark would cut batches by the time at which files were modified, which says nothing about their load order. So
+    the stream only announces all the files that have landed, and they are taken from there in the order of their
+    numbers, `max_files_per_batch` at a time. A number that an earlier file had stops the job. Keep the batch size
+    when restarting after a failure, since the unfinished batch must be cut as before.
+    """
+
+    feed: ClassVar[Feed]
+
+    @abstractmethod
+    def process_lines(self, checked: CheckedLines, label: str) -> None:
+        """Take some files into the tables. Doing so again under the same label changes nothing."""
+
+    def source(self) -> DataFrame:
+        listing = "path string, modificationTime timestamp, length long, content binary"
+        reader = self.warehouse.spark.readStream.format("binaryFile").schema(listing)
+        reader = reader.options(maxFileAge=_FOR_EVER, recursiveFileLookup=True)
+        return reader.load(files.literal(self.landing_folder)).selectExpr("path AS file_path")
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        spark, seen = self.warehouse.spark, self.warehouse.append_table(f"streamed_files/{self.name}")
+        landed = with_place(batch)
+        require_distinct_places(landed, landed.union(seen.read()) if seen.exists() else landed)
+        pieces = sorted(seen.append(landed.coalesce(1), label).select("file_id", "file_path").collect())
+        whole = [[path for _, path in group] for _, group in groupby(pieces, lambda piece: piece.file_id)]
+        size = self.max_files_per_batch or len(whole) + 1
+        for first in range(0, max(len(whole), 1), size):
+            paths = [path for group in whole[first : first + size] for path in group]
+            with scratch.scope(spark):
+                self.process_lines(self.feed.check_scanned(scan_lines(spark.read, paths)), f"{label}-{first}-{size}")

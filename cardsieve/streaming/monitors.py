@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import seconds_between, wall_clock
 from cardsieve.functions.transactions import amount_total, is_debit, is_timed
-from cardsieve.operators.joins import lookup
+from cardsieve.operators.joins import lookup, sifted
 from cardsieve.operators.keys import add_up
 from cardsieve.operators.ordered import OrderedGroups, previous, running_count
 from cardsieve.rules.screening import away_from_home, with_holders
 from cardsieve.schemas import ACCOUNT_KEY, DISPUTES, TOTAL, TRANSACTION_KEY, TRANSACTIONS
 from cardsieve.sources.scratch import materialize
+from cardsieve.sources.tables import KeyedTable
 from cardsieve.streaming.job import StreamJob
 
+_WINDOW = ["window_start", "merchant_state"]
+_BURST = [*ACCOUNT_KEY, "started_at"]
 _CHARGE = [*TRANSACTION_KEY, "transaction_datetime", "transaction_amount"]
 _DISPUTE = ["dispute_id", *TRANSACTION_KEY, "reported_at", "outcome"]
 
@@ -32,9 +35,9 @@ class LocationAlertWindows(StreamJob):
         return self._parquet_stream(TRANSACTIONS, self.landing_folder).where(is_timed())
 
     def process(self, batch: DataFrame, label: str) -> None:
-        table, away = self.warehouse.snapshot_table("location_windows"), F.col("away")
-        windows = (
-            with_holders(batch, self.warehouse.accounts.read())
+        table, away = self.warehouse.keyed_table("location_windows", _WINDOW), F.col("away")
+        windows = materialize(
+            with_holders(batch, self.warehouse.accounts.rows_of(batch))
             .withColumn("away", away_from_home())
             .groupBy(
                 F.window("transaction_datetime", self.length, self.slide)["start"].alias("window_start"),
@@ -47,12 +50,12 @@ class LocationAlertWindows(StreamJob):
             )
         )
         if table.exists(before=label):
-            windows = add_up(table.read(before=label), windows, ["window_start", "merchant_state"])
-        table.replace(windows, label)
+            windows = add_up(table.rows_of(windows, before=label), windows, _WINDOW)
+        table.update(windows, label)
 
     def result(self) -> DataFrame:
         """The windows that hold an alert. The others are kept too, since a late alert may still reach them."""
-        return self.warehouse.snapshot_table("location_windows").read().where(F.col("alert_count") > 0)
+        return self.warehouse.keyed_table("location_windows", _WINDOW).read().where(F.col("alert_count") > 0)
 
 
 @dataclass
@@ -71,7 +74,7 @@ class DebitBursts(StreamJob):
         return self._parquet_stream(TRANSACTIONS, self.landing_folder).where(is_debit() & is_timed())
 
     def process(self, batch: DataFrame, label: str) -> None:
-        cells, bursts = self.warehouse.append_table("debit_cells"), self.warehouse.snapshot_table("debit_bursts")
+        cells, bursts = self.warehouse.append_table("debit_cells"), self.warehouse.keyed_table("debit_bursts", _BURST)
         debits = batch.select(
             *ACCOUNT_KEY,
             F.col("transaction_datetime").alias("started_at"),
@@ -83,16 +86,17 @@ class DebitBursts(StreamJob):
         if not bursts.exists(before=label):
             bursts.replace(self._bursts(new_cells), label)
             return
-        earlier = bursts.read(before=label)
+        earlier = materialize(bursts.rows_of(new_cells.select(*ACCOUNT_KEY), before=label))
         horizons = materialize(self._horizons(new_cells, earlier))
-        is_reopened = F.coalesce(F.col("ended_at") >= F.col("horizon"), F.lit(False))
+        is_reopened = F.col("ended_at") >= F.col("horizon")
         recent = _not_before(cells.read(), "ended_at", horizons.select(F.min("horizon")))
+        recent = sifted(recent, horizons, ACCOUNT_KEY)
         reopened = materialize(self._cells(lookup(recent, horizons, ACCOUNT_KEY).where(is_reopened)))
-        settled = lookup(earlier, horizons, ACCOUNT_KEY, "left").where(~is_reopened).drop("horizon")
-        bursts.replace(settled.unionByName(self._bursts(reopened)), label)
+        outdated = lookup(earlier, horizons, ACCOUNT_KEY).where(is_reopened)
+        bursts.update(self._bursts(reopened), label, removed=outdated)
 
     def result(self) -> DataFrame:
-        return self.warehouse.snapshot_table("debit_bursts").read()
+        return self.warehouse.keyed_table("debit_bursts", _BURST).read()
 
     def _horizons(self, new_cells: DataFrame, bursts: DataFrame) -> DataFrame:
         """Per touched account, a time that splits no burst and precedes every run that a new cell can join."""
@@ -141,21 +145,24 @@ class DisputeMatches(StreamJob):
         return charges.unionByName(disputes, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        charges, table = self.warehouse.append_table("charges"), self.warehouse.snapshot_table("dispute_matches")
+        charges, table = self.warehouse.append_table("charges"), self._matches()
         new_charges = charges.append(batch.where(F.isnull("dispute_id")).select(*_CHARGE), label)
         arrived = batch.where(F.isnotnull("dispute_id")).select(*_DISPUTE).distinct()
         if not table.exists(before=label):
             table.replace(self._match(materialize(arrived), new_charges), label)
             return
-        earlier = table.read(before=label)
-        fresh = materialize(arrived.join(earlier, "dispute_id", "left_anti"))
+        fresh = materialize(arrived.join(table.rows_of(arrived, before=label), "dispute_id", "left_anti"))
         reach = fresh.select(F.min("reported_at") - F.lit(self.period))
-        first_tries = self._match(fresh, _not_before(charges.read(), "transaction_datetime", reach))
-        retries = self._match(earlier.where(~F.col("matched")).select(*_DISPUTE), new_charges)
-        table.replace(earlier.where("matched").unionByName(first_tries).unionByName(retries), label)
+        reachable = sifted(_not_before(charges.read(), "transaction_datetime", reach), fresh, TRANSACTION_KEY)
+        waiting = sifted(table.read(before=label).where("NOT matched").select(*_DISPUTE), new_charges, TRANSACTION_KEY)
+        settled = self._match(materialize(waiting), new_charges).where("matched")
+        table.update(self._match(fresh, reachable).unionByName(settled), label)
 
     def result(self) -> DataFrame:
-        return self.warehouse.snapshot_table("dispute_matches").read().drop("reported_at")
+        return self._matches().read().drop("reported_at")
+
+    def _matches(self) -> KeyedTable:
+        return self.warehouse.keyed_table("dispute_matches", ["dispute_id"])
 
     def _match(self, disputes: DataFrame, charges: DataFrame) -> DataFrame:
         # An inner join can broadcast the disputes if they are few; a left join would have to shuffle the charges.

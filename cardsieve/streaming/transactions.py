@@ -1,4 +1,4 @@
-"""Streams of raw transaction files, which must land in the order of their file numbers.
+"""Streams of raw transaction files, of which none may land after one with a higher number has been loaded.
 
 All of them load the warehouse's transactions, so a warehouse runs one of them at a time.
 """
@@ -13,29 +13,26 @@ from cardsieve.functions.moments import MOMENT_COLUMNS, Factor, Moments, moment_
 from cardsieve.functions.transactions import amount_total, cents, is_debit
 from cardsieve.loading.feeds import TRANSACTION_FEED
 from cardsieve.loading.loads import append_delivery
-from cardsieve.operators.joins import lookup
+from cardsieve.loading.validation import CheckedLines
+from cardsieve.operators.joins import lookup, sifted
 from cardsieve.operators.keys import add_up
 from cardsieve.operators.ordered import OrderedGroups, running_sum
 from cardsieve.plans.stored_baselines import refresh_baselines
 from cardsieve.rules.baselines import DEFAULT_FACTOR, account_bands, outliers_with_baseline
 from cardsieve.rules.screening import ALERT_KEY, holders, one_row_per_rule, with_verdicts
 from cardsieve.schemas import ACCOUNT_KEY, LOAD_ORDER, TRANSACTION_KEY
-from cardsieve.sources.lines import scan_lines
 from cardsieve.sources.scratch import materialize
-from cardsieve.streaming.job import StreamJob
+from cardsieve.streaming.job import FeedStream
 
 
 @dataclass
-class TransactionIngest(StreamJob):
+class TransactionIngest(FeedStream):
     """Appends each key's first valid line to the transactions table and quarantines all other lines."""
 
     name = "ingest"
+    feed = TRANSACTION_FEED
 
-    def source(self) -> DataFrame:
-        return scan_lines(self._reader(), self.landing_folder)
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        checked = TRANSACTION_FEED.check_scanned(batch)
+    def process_lines(self, checked: CheckedLines, label: str) -> None:
         self.process_added(append_delivery(self.warehouse, self.warehouse.transactions, checked, label), label)
 
     def process_added(self, added: DataFrame, label: str) -> None:
@@ -55,8 +52,9 @@ class Screening(TransactionIngest):
     def process_added(self, added: DataFrame, label: str) -> None:
         warehouse = self.warehouse
         stored, bands = warehouse.transactions, warehouse.snapshot_table("fixed_bands")
-        bands.load_once(lambda: account_bands(stored.written(*stored.labels(before=label)), self.factor))
-        profiles = holders(warehouse.accounts.read()).join(bands.read(), ACCOUNT_KEY, "left")
+        bands.load_once(lambda: account_bands(stored.read_or_empty(before=label), self.factor))
+        nearby_bands = sifted(bands.read(), added, ACCOUNT_KEY)
+        profiles = holders(warehouse.accounts.rows_of(added)).join(nearby_bands, ACCOUNT_KEY, "left")
         alerts = one_row_per_rule(with_verdicts(lookup(added, profiles, ACCOUNT_KEY)))
         columns = [*ALERT_KEY, "name", "merchant_name", "merchant_state", "transaction_amount"]
         warehouse.append_table("stream_alerts").append(alerts.select(*columns), label)
@@ -73,8 +71,7 @@ class RunningAmountAlerts(TransactionIngest):
     factor: Factor = DEFAULT_FACTOR
 
     def process_added(self, added: DataFrame, label: str) -> None:
-        touched = added.select(*ACCOUNT_KEY).distinct()
-        stored = refresh_baselines(self.warehouse, before=label).join(touched, ACCOUNT_KEY, "left_semi")
+        stored = refresh_baselines(self.warehouse, before=label, accounts=added)
         own_debit = F.when(is_debit(), cents())
         # An account's stored moments have no place in the load order, which puts them before all its lines.
         steps = (

@@ -11,12 +11,15 @@ from pyspark.errors import AnalysisException
 from cardsieve.cli import main
 from cardsieve.loading.feeds import ACCOUNT_FEED, TRANSACTION_FEED
 from cardsieve.loading.loads import append_transactions
-from cardsieve.plans import database_job, merges, nightly
+from cardsieve.loading.replay import replay_quarantine
+from cardsieve.plans import database_job, merges, nightly, upkeep
 from cardsieve.plans.resumable_load import ResumableLoad
 from cardsieve.plans.screening_job import screen_feeds
 from cardsieve.plans.sql_reports import expose_tables, write_sql_report
 from cardsieve.plans.stored_baselines import refresh_baselines
+from cardsieve.rules.baselines import debit_moments
 from cardsieve.rules.screening import ALERT_KEY
+from cardsieve.schemas import LOAD_ORDER
 from cardsieve.sources.database import SETTINGS_PREFIX, Database
 from cardsieve.sources.warehouse import Warehouse
 from tests.support import (
@@ -163,7 +166,7 @@ def test_commands_load_a_landing_folder_merge_corrections_and_export(spark, tmp_
     main(["export", "--secret-file", str(tmp_path / "secret"), "--output", str(tmp_path / "export"), *place])
 
     assert values(warehouse.append_table(nightly.ALERTS_TABLE).read(), *ALERT_KEY) == [("location", 1, 1)]
-    corrected = merges.monthly_transactions(warehouse, warehouse.transactions.read()).read()
+    corrected = warehouse.transactions.read()
     assert values(corrected, "tran_number", "transaction_amount") == [(1, 10), (2, 12)]
     exported = spark.read.parquet(str(tmp_path / "export"))
     assert values(exported, "rule", "account_token") == [("location", sha256(b"made-up:1").hexdigest())]
@@ -203,22 +206,23 @@ def test_a_baseline_refresh_does_not_read_old_amounts(spark, tmp_path):
 def test_a_correction_moves_a_row_and_leaves_other_months_untouched(spark):
     history = [debit(post_date=date(2023, 1, 5)), debit(post_date=date(2023, 2, 5)), debit(post_date=None)]
     warehouse = Warehouse.temporary(spark)
-    table = merges.monthly_transactions(warehouse, transactions(spark, history))
+    table = warehouse.transactions
+    table.load_once(lambda: transactions(spark, history))
     checked = TRANSACTION_FEED.check(
         archive(spark, {1: [transaction_line(number=number) for number in (2, 3, 4, "x")]})
     )
-    with stopping_before(merges.MONTHLY_TABLE):
-        merges.merge_corrections(warehouse, table, checked)
+    with stopping_before("transactions"):
+        merges.merge_corrections(warehouse, checked)
 
-    merged = merges.merge_corrections(warehouse, table, checked)
+    merged = merges.merge_corrections(warehouse, checked)
     actions = dict(values(merged, "tran_number", "action"))
     assert actions == {1: "unchanged", 2: "updated", 3: "updated", 4: "inserted"}
     assert merged.count() == 4
-    assert values(table.read()) == values(merged.drop("action"))
+    assert values(table.read().drop(*LOAD_ORDER)) == values(merged.drop("post_month", "action"))
     files = sorted(table.read().inputFiles())
     assert {path.split("/")[-2] for path in files if "-initial/" in path} == {"post_month=2023-01-01"}
 
-    assert set(values(merges.merge_corrections(warehouse, table, checked), "action")) == {"unchanged"}
+    assert set(values(merges.merge_corrections(warehouse, checked), "action")) == {"unchanged"}
     assert sorted(table.read().inputFiles()) == files
     assert warehouse.quarantine("transactions").read().count() == 1
 
@@ -250,3 +254,77 @@ def test_a_resumed_load_loses_and_doubles_nothing(spark, tmp_path, stop):
     assert values(loaded, "tran_number", "file_id", "line_number") == [(1, 9, 2), (2, 10, 3)]
     refused = load.warehouse.quarantine("transactions").read()
     assert values(refused, "file_id", "line_number", "reason") == [(9, 3, "field_count"), (10, 2, "duplicate_key")]
+
+
+def delivery(spark, files: dict[int, list[str]]):
+    return TRANSACTION_FEED.check(archive(spark, files))
+
+
+def test_a_correction_reaches_the_rules_and_the_baselines(spark):
+    warehouse = Warehouse.temporary(spark, accounts=accounts(spark, 1))
+    append_transactions(warehouse, delivery(spark, {1: [transaction_line(descriptor=AWAY), transaction_line(2)]}))
+    assert values(merges.rescreen(warehouse, "monday"), "status") == ["raised"]
+    assert values(merges.refresh_open_alerts(warehouse)) == [("location", 1, 1)]
+    corrections = delivery(spark, {2: [transaction_line(amount="7"), transaction_line(2, amount="10+")]})
+    merges.merge_corrections(warehouse, corrections)
+    append_transactions(warehouse, delivery(spark, {3: [transaction_line(descriptor=AWAY), transaction_line(1, 2)]}))
+
+    assert values(merges.rescreen(warehouse, "tuesday"), "status") == ["cleared"]
+    assert merges.refresh_open_alerts(warehouse).isEmpty()
+    recomputed = values(debit_moments(warehouse.transactions.read()))
+    assert values(refresh_baselines(warehouse).drop("added_count")) == recomputed == [(1, 2, 1700, 1_490_000)]
+    merges.merge_accounts(warehouse, ACCOUNT_FEED.check(archive(spark, {1: [account_line(state="HI")]})))
+    assert merges.refresh_open_alerts(warehouse).count() == 2
+
+
+def test_overlapping_deliveries_quarantine_each_refused_line_once(spark):
+    files = {1: [transaction_line(), "made-up broken line"], 2: [transaction_line(), transaction_line(number=2)]}
+    warehouse = Warehouse.temporary(spark)
+    deliveries = [{1: files[1]}, files, {2: files[2]}]
+    assert [append_transactions(warehouse, delivery(spark, some)) for some in deliveries] == [1, 1, 0]
+    refused = warehouse.quarantine("transactions").read()
+    assert values(refused, *LOAD_ORDER, "reason") == [(1, 3, "field_count"), (2, 2, "duplicate_key")]
+
+
+def test_withdrawn_files_give_way_one_by_one_and_are_never_loaded_again(spark):
+    files = {day: [transaction_line(amount=day), transaction_line(number=10 + day)] for day in (1, 2, 3)}
+    warehouse = Warehouse.temporary(spark)
+    append_transactions(warehouse, delivery(spark, files))
+    refresh_baselines(warehouse)
+    with stopping_before("transactions"):
+        upkeep.withdraw_files(warehouse, [1])
+    assert warehouse.transactions.read().count() == 4
+    assert [upkeep.withdraw_files(warehouse, [day]).count() for day in (1, 2, 1)] == [2, 2, 0]
+    assert append_transactions(warehouse, delivery(spark, {1: [transaction_line(number=99)]})) == 0
+    assert values(warehouse.transactions.read(), "tran_number", "file_id") == [(1, 3), (13, 3)]
+    assert values(refresh_baselines(warehouse), "value_count") == [2]
+
+
+def test_compaction_keeps_all_rows_bounds_files_and_then_has_nothing_to_do(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    table = warehouse.transactions
+    table.load_once(lambda: transactions(spark, [debit(account=9, post_date=None)]))
+    refresh_baselines(warehouse)
+    for night in range(3):
+        table.append(transactions(spark, [debit(tran_number=3 * n + night) for n in range(9)]), f"night-{night}")
+    rows = values(table.read())
+    with stopping_before("transactions"):
+        upkeep.compact(warehouse, rows_per_file=10)
+    assert [upkeep.compact(warehouse, rows_per_file=10) for _ in range(2)] == [1, 0]
+    assert values(table.read()) == rows
+    assert values(upkeep.file_layout(table)) == [(None, 1, 1, 1, False), (date(2024, 3, 1), 27, 3, 10, False)]
+    assert len(list(tmp_path.glob("transactions/*/post_month=*/part-*"))) == 4
+    assert values(refresh_baselines(warehouse), "value_count") == [1, 27]
+
+
+def test_a_replay_forgives_three_slips_once_even_if_it_is_stopped(spark):
+    slips = {"amount": "$5-", "time": "2023-05-17 08:04:09", "descriptor": ' "INN, THE WA" '}
+    lines = [transaction_line(**slips), transaction_line(**slips), transaction_line(number=2, amount="$$5")]
+    warehouse = Warehouse.temporary(spark)
+    append_transactions(warehouse, delivery(spark, {1: lines}))
+    with stopping_before("transactions"):
+        replay_quarantine(warehouse)
+    for _ in range(2):
+        outcomes = values(replay_quarantine(warehouse), "line_number", "outcome")
+        assert outcomes == [(2, "recovered"), (3, "known_key"), (4, "invalid")]
+        assert values(warehouse.transactions.read(), "merchant_name", "merchant_state") == [("INN,", "WA")]

@@ -58,6 +58,24 @@ def test_lines_keep_their_numbers_across_splits_and_files_load_in_numeric_order(
     ]
 
 
+def test_all_digits_of_a_date_in_a_name_make_the_file_number(spark, tmp_path):
+    numbers = {
+        "tx_2024-09-02.csv": 20240902,
+        "tx 2024_9_3 v2.csv": 20240903,
+        "tx_20240904_1.csv": 20240904,
+        "2024.10.10.csv": 20241010,
+        "tx_2024-09-05T0830.csv": 202409050830,
+        "tx_20240906_083001.csv": 20240906083001,
+        "batch_123456.csv": 123456,
+        "batch_1234567_2.csv": 1234567,
+        "plain.csv": 0,
+    }
+    for name in numbers:
+        deliver(tmp_path / name, [name])
+    lines = with_load_order(scan_feed(spark, str(tmp_path))).where("line_number = 2")
+    assert dict(values(lines, "line", "file_id")) == numbers
+
+
 def test_files_whose_order_is_unknown_are_refused(spark, tmp_path):
     for name in ("east.csv", "west.csv"):
         deliver(tmp_path / name, [transaction_line()])

@@ -1,19 +1,25 @@
 """What the executed plans must look like for the jobs to scale."""
 
 import re
+from collections.abc import Callable
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.loading.feeds import TRANSACTION_FEED
+from cardsieve.loading.loads import append_transactions
+from cardsieve.operators.bipartite import personalized_pagerank
+from cardsieve.plans.stored_baselines import refresh_baselines
 from cardsieve.review.exports import masked_alerts
 from cardsieve.review.summaries import account_risk_summary
 from cardsieve.review.worklists import daily_queue
-from cardsieve.rules import amounts, screening
+from cardsieve.rules import amounts, behaviour, screening
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.scratch import materialize
-from tests.support import settings
+from cardsieve.sources.warehouse import Warehouse
+from tests.support import archive, settings, transaction_line
 
 # Limits under which small tables are planned like ones that are far too large to broadcast.
 AS_IF_HUGE = {
@@ -39,6 +45,20 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(spark, job: Callable[[], object]) -> int:
+    """The rows that all stages of a job write to shuffles when nothing is small enough to be broadcast."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        job()
+    context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for info in jobs for stage in info.stageIds if context.statusTracker().getStageInfo(stage)}
+    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @pytest.fixture(scope="module")
 def data(spark, sample_dir) -> Dataset:
     return Dataset(spark, sample_dir)
@@ -80,3 +100,28 @@ def test_a_load_splits_each_line_once_and_drops_repeats_before_its_only_shuffle(
 def test_the_queue_is_limited_before_its_shuffle(data):
     plan = final_plan(daily_queue(screening.flagged_transactions(data.transactions, data.accounts)))
     assert re.search("WindowGroupLimit .* Partial", plan)
+
+
+def test_an_append_and_its_baseline_refresh_shuffle_none_of_the_history(spark, data):
+    warehouse = Warehouse.temporary(spark, data.transactions)
+    refresh_baselines(warehouse)
+    delivery = TRANSACTION_FEED.check(archive(spark, {1: [transaction_line()]}))
+    assert 0 < shuffled_rows(spark, lambda: append_transactions(warehouse, delivery)) < 20
+    assert 0 < shuffled_rows(spark, lambda: refresh_baselines(warehouse)) < 20
+
+
+@pytest.mark.parametrize("rule", [behaviour.velocity_alerts, behaviour.dormant_reactivations])
+def test_sliced_windows_scan_and_shuffle_their_rows_once(spark, skewed, rule):
+    with settings(spark, {"spark.cardsieve.minSliceRows": 1000}):
+        plan = final_plan(rule(skewed))
+    assert len(re.findall(r"FileScan parquet \[[^]]*transaction_datetime", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*_slice", plan)) == 1
+
+
+def test_further_steps_of_risk_propagation_move_node_values_but_no_edges(spark):
+    edges = materialize(spark.range(40_000).selectExpr("id div 200 AS left", "string(id % 200) AS right"))
+
+    def cost(steps: int) -> int:
+        return shuffled_rows(spark, lambda: personalized_pagerank(edges, spark.range(1).toDF("left"), steps, 0.85))
+
+    assert cost(10) - cost(2) < 40_000 / 2

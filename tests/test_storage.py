@@ -1,5 +1,6 @@
 """Tables, reports, databases and scratch space."""
 
+from contextlib import closing
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
@@ -17,7 +18,7 @@ from cardsieve.session import side_by_side
 from cardsieve.sources import files, scratch
 from cardsieve.sources.database import SETTINGS_PREFIX, Database, using_database
 from cardsieve.sources.reports import preview_report, read_report, write_report
-from cardsieve.sources.tables import AppendTable, PartitionedTable, SnapshotTable, publish
+from cardsieve.sources.tables import AppendTable, KeyedTable, MonthlyTable, SnapshotTable, publish
 from tests.support import debit, frame, settings, transactions, values
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -85,12 +86,48 @@ def test_a_failed_replacement_leaves_the_table_readable(spark, tmp_path):
 
 
 def test_partitions_are_replaced_emptied_or_left_alone(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), "month")
-    table.load_once(lambda: frame(spark, "id int, month date", [(1, JANUARY), (2, FEBRUARY), (3, None)]))
-    table.replace_partitions(frame(spark, "id int, month date", [(3, FEBRUARY)]), [FEBRUARY, None], "move")
-    rows = PartitionedTable(spark, str(tmp_path), "month").read()
+    schema = StructType.fromDDL("id int, post_date date")
+    table = MonthlyTable(spark, str(tmp_path), schema)
+    table.load_once(lambda: frame(spark, schema, [(1, JANUARY), (2, FEBRUARY), (3, None)]))
+    table.rewrite([FEBRUARY, None], frame(spark, schema, [(3, FEBRUARY)]), "move")
+    rows = MonthlyTable(spark, str(tmp_path), schema).read()
     assert values(rows) == [(1, JANUARY), (3, FEBRUARY)]
     assert ["initial" in path for path in sorted(rows.inputFiles())] == [True, False]
+    table.append(frame(spark, schema, [(4, None)]), "later")
+    assert values(table.read_months([None, JANUARY]), "id") == [1, 4]
+    assert values(spark.sql(table.statement(["id"])), "id") == [1, 3, 4]
+
+
+def test_updates_write_only_their_rows_until_a_snapshot_lets_old_commits_expire(spark, tmp_path, monkeypatch):
+    def rows(*pairs):
+        return frame(spark, "id int, note string", list(pairs))
+
+    monkeypatch.setattr(KeyedTable, "MAX_UPDATES", 2)
+    rows((1, "old"), (2, "old"), (3, "old")).write.parquet(f"{tmp_path}/commit=000000001-earlier-run")
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.update(rows((1, "a"), (4, "a")), "a")
+    table.update(rows((1, "b")), "b", removed=rows((1, None), (2, None), (4, None)))
+    assert table.written("a").count() == 2
+    assert values(table.read()) == values(spark.sql(table.statement(["id", "note"]))) == [(1, "b"), (3, "old")]
+    assert values(table.rows_of(rows((2, None), (4, None)), before="b")) == [(2, "old"), (4, "a")]
+
+    for label in "cdd":
+        table.update(rows((5, label)), label)
+    assert values(table.read()) == [(1, "b"), (3, "old"), (5, "d")]
+    assert table.labels() == ["earlier-run", "c", "d"]
+    assert table.superseded() == [f"{tmp_path}/commit=000000001-earlier-run"]
+
+
+@pytest.mark.parametrize("mode", ["replace", "append"])
+def test_a_report_survives_a_failure_at_run_time_byte_for_byte(spark, tmp_path, mode):
+    def content() -> dict:
+        return {path: path.is_file() and path.read_bytes() for path in tmp_path.rglob("*")}
+
+    write_report(spark.range(3), str(tmp_path / "report"))
+    before = content()
+    with pytest.raises(SparkRuntimeException):
+        write_report(failing_rows(spark), str(tmp_path / "report"), mode=mode)
+    assert content() == before
 
 
 def test_report_cells_are_padded_and_never_cut(spark, tmp_path):
@@ -142,6 +179,44 @@ def test_values_survive_the_database_and_rows_from_a_retried_task_count_once(spa
     assert (fetched.dtypes, values(fetched)) == (rows.dtypes, values(rows))
 
 
+def execute(spark, database: Database, *statements: str) -> None:
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database.url)) as connection:
+        for statement in statements:
+            connection.createStatement().execute(statement)
+
+
+def test_a_database_table_is_loaded_once_grows_by_key_and_enforces_its_constraints(spark):
+    def rows(*pairs):
+        return frame(spark, "id long, note string", list(pairs))
+
+    database = Database.from_session(spark)
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.load_once(rows((1, "a"), (1, "b")), "notes", ["id"])
+    assert [database.load_once(rows((1, note)), "notes", ["id"], ["note"]) for note in "ab"] == [True, False]
+    assert [database.append(rows((1, "c"), (-2, "c")), "notes", ["id"]) for _ in range(2)] == [1, 0]
+    for refused in ("1, 'x'", "NULL, 'x'", "3, NULL", f"3, '{'x' * 600}'"):
+        with pytest.raises(Py4JJavaError):
+            execute(spark, database, f"INSERT INTO notes VALUES ({refused})")
+    with pytest.raises(Py4JJavaError):
+        database.write(rows((7, "d"), (8, None)), "notes", ["id"])
+    assert values(database.read(spark, "notes", ["id"])) == [(-2, "c"), (1, "a")]
+
+
+def test_copies_in_a_table_without_a_key_count_once_but_conflicts_are_reported(spark):
+    database = Database.from_session(spark)
+    execute(spark, database, "CREATE TABLE theirs (id INT, n INT)")
+    execute(spark, database, "INSERT INTO theirs VALUES (1, 5), (1, 5), (NULL, 6)")
+    assert values(database.read(spark, "theirs", ["id"])) == [(None, 6), (1, 5)]
+    execute(spark, database, "INSERT INTO theirs VALUES (1, 7)")
+    with pytest.raises(ValueError, match="1 keys"):
+        database.read(spark, "theirs", ["id"])
+
+
+def test_a_failed_probe_is_not_taken_for_a_missing_table(spark):
+    with pytest.raises(Py4JJavaError, match="Schema 'ELSEWHERE' does not exist"):
+        Database.from_session(spark).write(spark.range(1), "elsewhere.sample", ["id"])
+
+
 def test_only_a_database_made_for_a_block_is_freed_after_it(spark):
     with using_database(spark) as own:
         own.write(spark.range(2), "sample", ["id"])

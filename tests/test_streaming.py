@@ -1,11 +1,14 @@
 """The streaming jobs, stopped in the middle of a batch and fed out of order."""
 
+import os
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardsieve import schemas
+from cardsieve.loading.feeds import ACCOUNT_FEED
+from cardsieve.plans.merges import merge_accounts
 from cardsieve.reference_sql import reference_sql
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.warehouse import Warehouse
@@ -13,7 +16,7 @@ from cardsieve.streaming.accounts import AccountUpsert
 from cardsieve.streaming.health import FeedHealth
 from cardsieve.streaming.monitors import DebitBursts, DisputeMatches, LocationAlertWindows
 from cardsieve.streaming.replay import in_waves, land_rows, replay_rows
-from cardsieve.streaming.transactions import LateTransactions, RunningAmountAlerts, Screening
+from cardsieve.streaming.transactions import LateTransactions, RunningAmountAlerts, Screening, TransactionIngest
 from tests.comparison import assert_matches_sql
 from tests.support import (
     NOON,
@@ -146,3 +149,40 @@ def test_feed_health_counts_a_replayed_batch_once(spark, warehouse, tmp_path):
         ("transaction_amount", 1, 0.25),
         ("valid", 3, 0.75),
     ]
+
+
+@pytest.mark.parametrize("job_type", [TransactionIngest, Screening, RunningAmountAlerts, LateTransactions])
+def test_results_depend_neither_on_the_batch_size_nor_on_file_times(spark, tmp_path, job_type):
+    for day, modified in {1: 300, 2: 100, 3: 100, 4: 200}.items():
+        time = f"{day * 5 % 9:02d}012024 8:00:00"
+        lines = [transaction_line(1, number, 10 * day**2, time=time) for number in (2, 10 + day)]
+        os.utime(deliver(tmp_path / f"tx_2024-09-0{day}.csv", lines), (modified, modified))
+
+    def result(files_per_batch: int | None) -> list:
+        warehouse = Warehouse.temporary(spark, transactions(spark, [debit(10)]), accounts(spark, 1))
+        job = job_type(warehouse, str(tmp_path), files_per_batch)
+        job.catch_up()
+        assert values(warehouse.transactions.read().where("tran_number = 2"), "file_id") == [20240901]
+        return values(job.result())
+
+    assert result(1) == result(3) == result(None) != []
+
+
+def test_a_file_number_that_an_earlier_batch_had_stops_the_stream(warehouse, tmp_path):
+    job = AccountUpsert(warehouse, str(tmp_path))
+    deliver(tmp_path / "east_7.csv", [account_line()])
+    job.catch_up()
+    deliver(tmp_path / "west_7.csv", [account_line(state="WA")])
+    with pytest.raises(Exception, match="same file number"):
+        job.catch_up()
+
+
+def test_a_merge_keeps_origins_and_a_batch_writes_only_its_accounts(spark, warehouse, tmp_path):
+    job = AccountUpsert(warehouse, str(tmp_path))
+    deliver(tmp_path / "10.csv", [account_line(1, state="WA")])
+    job.catch_up()
+    assert warehouse.accounts.written(warehouse.accounts.labels()[-1]).count() == 1
+    merge_accounts(warehouse, ACCOUNT_FEED.check(archive(spark, {8: [account_line(1), account_line(2, state="TX")]})))
+    deliver(tmp_path / "9.csv", [account_line(1, state="HI")])
+    job.catch_up()
+    assert values(job.result(), "state", "source_file_id") == [("TX", 8), ("WA", 10)]
