@@ -92,7 +92,7 @@ def _compress_runs(sequence: Symbols, words: np.ndarray) -> tuple[Symbols, Symbo
     np.maximum.at(shorter.highs, hosts, new_highs[absorbed])
     np.maximum.at(shorter.ends, hosts, ends[absorbed])
     hosts, repetitions = np.unique(hosts, return_counts=True)
-    shorter.names[hosts] = mix(shorter.names[hosts] ^ mix(repetitions))
+    shorter.names[hosts] = mix(mix(shorter.names[hosts]) + repetitions.view(np.uint64))
     return shorter, shorter.take(hosts)
 
 
