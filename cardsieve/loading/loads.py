@@ -1,17 +1,14 @@
 """Storing checked feed lines: the first load of a table, later appends, and the quarantine."""
 
 import logging
-from collections.abc import Callable
 from functools import partial
-from operator import call
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cardsieve.loading.validation import CheckedLines, Feed, delivery_label
-from cardsieve.session import side_by_side
 from cardsieve.sources import scratch
-from cardsieve.sources.tables import INITIAL_LOAD, AppendTable, Table
+from cardsieve.sources.tables import INITIAL_LOAD, AppendTable, Step, Table
 from cardsieve.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,15 +26,9 @@ def quarantine(warehouse: Warehouse, feed: Feed, refused: DataFrame, label: str)
 
 def load_feed(warehouse: Warehouse, table: Table, feed: Feed, path: str) -> bool:
     """Create `table` from the files at `path`, unless it exists. Tells whether it was loaded now."""
-
-    def accepted_rows() -> DataFrame:
-        accepted, refused = feed.check_files(warehouse.spark, path).admit()
-        # The table is written last, because its existence tells a restart that all of this is done.
-        quarantine(warehouse, feed, refused, INITIAL_LOAD)
-        return accepted
-
-    with scratch.scope(warehouse.spark):
-        loaded = table.load_once(accepted_rows)
+    if loaded := not table.exists():
+        with scratch.scope(warehouse.spark):
+            _store(warehouse, table, feed.check_files(warehouse.spark, path), INITIAL_LOAD)
     log.info("%s table: %s", feed.name, "loaded" if loaded else "exists and is left as it is")
     return loaded
 
@@ -54,23 +45,17 @@ def without_withdrawn(warehouse: Warehouse, checked: CheckedLines) -> CheckedLin
 
 
 def append_delivery(
-    warehouse: Warehouse, table: AppendTable, checked: CheckedLines, label: str, *records: Callable[[], object]
+    warehouse: Warehouse, table: AppendTable, checked: CheckedLines, label: str, *records: Step
 ) -> DataFrame:
     """Append the lines whose keys are new to `table` and quarantine all others, once per label.
 
-    `records` are further writes that must be done before the table's. Returns the appended rows even if an earlier
-    attempt stored them, so that a job can go on from here after a stop.
+    `records` are further writes that must finish before the table's counts. Returns the appended rows even if an
+    earlier attempt stored them, so that a job can go on from here after a stop.
     """
-    if label in table.labels():
-        return table.written(label)
-
-    def admit() -> DataFrame:
-        accepted, refused = without_withdrawn(warehouse, checked).admit(table.read() if table.exists() else None)
-        quarantine(warehouse, checked.feed, refused, label)
-        return accepted
-
-    with scratch.scope(warehouse.spark):
-        return table.append(side_by_side(warehouse.spark, call, [admit, *records])[0], label)
+    if label not in table.labels():
+        with scratch.scope(warehouse.spark):
+            _store(warehouse, table, without_withdrawn(warehouse, checked), label, *records)
+    return table.written(label)
 
 
 def append_transactions(warehouse: Warehouse, checked: CheckedLines) -> int:
@@ -82,7 +67,7 @@ def append_transactions(warehouse: Warehouse, checked: CheckedLines) -> int:
     checksums = checked.checksums()
     columns = {"file_id": list(checksums), "checksum": list(checksums.values())}
     delivered = spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.int64()))))
-    # The ledger is written first, so an entry counts only once the table has its label too.
+    # The ledger is finished first, so an entry counts only once the table has its label too.
     if finished := set(ledger.labels()) & set(table.labels()):
         repeated = delivered.intersect(ledger.written(*finished))
         for row in repeated.collect():
@@ -95,3 +80,13 @@ def append_transactions(warehouse: Warehouse, checked: CheckedLines) -> int:
         added = append_delivery(warehouse, table, checked, label, record).count()
     log.info("transactions table: added %d rows", added)
     return added
+
+
+def _store(warehouse: Warehouse, table: Table, checked: CheckedLines, label: str, *records: Step) -> None:
+    """Write the accepted and the refused lines. The table's commit tells a restart that all of this is done."""
+    accepted, refused = checked.admit(table.read() if table.exists() else None)
+    held = warehouse.quarantine(checked.feed.name)
+    # A run that stopped, or a merge, may have quarantined some of these lines under another label.
+    if others := set(held.labels()) - {label, *table.labels()}:
+        refused = refused.subtract(held.written(*others))
+    table.write(accepted, label, partial(quarantine, warehouse, checked.feed, refused, label), *records)

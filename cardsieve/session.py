@@ -44,6 +44,8 @@ def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Ite
 
     The steps keep the caller's job group and scratch scope. A failure is raised once all of them have ended.
     """
+    if len(items := list(items)) == 1:
+        return [step(items[0])]
     as_caller = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as threads:
         running = [threads.submit(copy_context().run, as_caller(step), item) for item in items]

@@ -1,7 +1,7 @@
 """Parquet tables that a job can stop writing at any moment and write again.
 
-Every write goes to a new folder, `commit=<number>-<label>`, and counts only once Spark has left its
-`_SUCCESS` file there. So readers never see half a write, and no write touches what an earlier one stored.
+Every write goes to a new folder, `commit=<number>-<label>`, and counts only once it has a
+`_SUCCESS` file. So readers never see half a write, and no write touches what an earlier one stored.
 The label names the unit of work, such as a delivery or a micro-batch. Writing a label again does nothing,
 and `read(before=label)` shows the table as that unit first found it, which lets a job that writes several
 tables resume between any two of them. Each table has one writer at a time.
@@ -12,8 +12,9 @@ A run removes superseded data only if it wrote them itself. `superseded()` lists
 import re
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from itertools import takewhile
+from operator import call
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -23,10 +24,13 @@ from pyspark.sql.types import StructType
 from cardsieve.functions.clock import post_month
 from cardsieve.operators.joins import with_keys_of
 from cardsieve.operators.keys import last_per_key
+from cardsieve.session import side_by_side
 from cardsieve.sources import files
 
 INITIAL_LOAD = "initial"
 
+Step = Callable[[], object]
+
 _COMMIT = re.compile(r"commit=(\d+)-([\w.-]+)")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _HISTORY = "<history>"
@@ -107,6 +111,13 @@ class Table:
         self._commit(make_rows(), INITIAL_LOAD)
         return True
 
+    def write(self, rows: DataFrame, label: str, *alongside: Step) -> DataFrame:
+        """Commit `rows`, once per label, and return what is stored under that label.
+
+        The steps `alongside` run at the same time, and the commit counts only once they have all finished too.
+        """
+        return self._scan([self._commit(rows, label, None, alongside)])
+
     def superseded(self, before: str | None = None) -> list[str]:
         """The folders whose rows have been replaced, or had been before the write labelled `before`."""
         return []
@@ -135,7 +146,9 @@ class Table:
             commits[name[2]] = f"{self.path}/{name[0]}"
         return commits
 
-    def _commit(self, rows: DataFrame, label: str, prepare: Callable[[str], None] | None = None) -> str:
+    def _commit(
+        self, rows: DataFrame, label: str, prepare: Callable[[str], None] | None = None, alongside: Sequence[Step] = ()
+    ) -> str:
         """Let `prepare` fill a new folder and write `rows` there, unless `label` is written. Returns the folder."""
         if not _COMMIT.fullmatch(f"commit=0-{label}"):
             raise ValueError(f"a label consists of letters, digits, '_', '.' and '-', unlike {label!r}")
@@ -147,8 +160,9 @@ class Table:
                 prepare(folder)
             else:
                 self._schema = self._schema or rows.schema
-            writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.mode("append").parquet(folder)
+            writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            side_by_side(self.spark, call, [partial(writer.mode("append").parquet, folder), *alongside])
+            files.touch(self.spark, f"{folder}/_SUCCESS")
         self._after_write()
         return folder
 
@@ -185,7 +199,7 @@ class AppendTable(Table):
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add `rows`, once per label, and return what is stored under that label."""
-        return self._scan([self._commit(rows, label)])
+        return self.write(rows, label)
 
 
 class SnapshotTable(Table):
@@ -193,9 +207,9 @@ class SnapshotTable(Table):
 
     def replace(self, rows: DataFrame, label: str) -> DataFrame:
         """Make `rows` the table's content, once per label, and return what is stored under that label."""
-        folder = self._commit(rows, label)
+        stored = self.write(rows, label)
         self.remove_superseded(before=label)
-        return self._scan([folder])
+        return stored
 
     def superseded(self, before: str | None = None) -> list[str]:
         folders = list(self._commits(before).values())

@@ -280,6 +280,8 @@ def test_a_correction_reaches_the_rules_and_the_baselines(spark):
 def test_overlapping_deliveries_quarantine_each_refused_line_once(spark):
     files = {1: [transaction_line(), "made-up broken line"], 2: [transaction_line(), transaction_line(number=2)]}
     warehouse = Warehouse.temporary(spark)
+    with stopping_before("delivered_files"):
+        append_transactions(warehouse, delivery(spark, files))
     deliveries = [{1: files[1]}, files, {2: files[2]}]
     assert [append_transactions(warehouse, delivery(spark, some)) for some in deliveries] == [1, 1, 0]
     refused = warehouse.quarantine("transactions").read()
