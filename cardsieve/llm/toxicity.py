@@ -8,6 +8,7 @@ Labels belong to texts, not to windows. Training therefore alternates between fi
 fitting those. It runs in one process on a bounded sample; scoring is a scan without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -29,7 +30,7 @@ HIDDEN_SIZE = 8
 TABLE_BITS = 18
 
 _WINDOWS_PER_PASS = 512
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -93,12 +94,16 @@ def fit(texts: list[bytes], toxic: np.ndarray, importance: np.ndarray, training:
         return model
 
     slices = list(portions(np.array([len(text) for text in texts]), _PORTION_BYTES))
-    parts = [Windows.of(Texts.joining(texts[rows])) for rows in slices]
-    _seed_embeddings(model, parts, [toxic[rows] for rows in slices])
+
+    def parts() -> Iterator[Windows]:
+        """The sample's windows, found anew for each pass, since keeping them takes ten times the room of the texts."""
+        return (Windows.of(Texts.joining(texts[rows])) for rows in slices)
+
+    _seed_embeddings(model, parts(), [toxic[rows] for rows in slices])
     chances = importance**0.5 / (importance**0.5).sum()
     for number in range(training.rounds):
         judge = Windows.logits if number else Windows.evidence
-        passages = [passage for part in parts for passage in part.passages(part.worst(judge(part, model)))]
+        passages = [passage for part in parts() for passage in part.passages(part.worst(judge(part, model)))]
         for step in range(training.steps_per_round):
             batch = random.choice(len(texts), training.batch_size, p=chances)
             windows = Windows.of(Texts.joining([passages[index] for index in batch]))
@@ -234,7 +239,7 @@ def _distinct_pairs(highs: np.ndarray, lows: np.ndarray) -> tuple[np.ndarray, np
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _seed_embeddings(model: recurrent.Weights, parts: list[Windows], labels: list[np.ndarray]) -> None:
+def _seed_embeddings(model: recurrent.Weights, parts: Iterator[Windows], labels: list[np.ndarray]) -> None:
     """Start one coordinate of each embedding at a cautious log ratio of its use in toxic and in clean texts.
 
     Gradients alone would need many passes to single out the few telling words of a long text.
@@ -257,7 +262,7 @@ def _verdicts(model: recurrent.Weights, texts: Texts, threshold: float) -> pa.St
     logits = windows.logits(model)
     worst = windows.worst(logits)
     # Rounding hides the last bits, which depend on the windows that share a matrix product.
-    scores = recurrent.sigmoid(logits[worst].astype(float)).round(5)
+    scores = recurrent.sigmoid(logits[worst].astype(float).round(3))
     passages = pa.array(windows.passages(worst), pa.binary()).view(pa.string())
     predicted = (scores >= threshold).astype(np.int32)
     return pa.StructArray.from_arrays([scores, predicted, passages], ["score", "predicted", "worst_passage"])
@@ -285,6 +290,6 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[lis
 
     wanted = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(list(chosen), pa.int64())}))
     sample = texts.join(F.broadcast(wanted), "draw").groupBy("draw").agg(F.first("text").alias("text"))
-    sample = sample.toArrow().sort_by("draw")
-    toxic, importance = np.array([chosen[draw] for draw in sample["draw"].to_pylist()]).reshape(-1, 2).T
-    return sample["text"].to_pylist(), toxic.astype(bool), importance
+    sample = sorted(sample.collect())
+    toxic, importance = np.array([chosen[row.draw] for row in sample]).reshape(-1, 2).T
+    return [bytes(row.text) for row in sample], toxic.astype(bool), importance
