@@ -10,9 +10,9 @@ plain window, and the rows are still shuffled only once.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cache, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -106,6 +106,8 @@ class OrderedGroups:
     _keys: list[str]
     _order: list[str]
     _is_cut: bool
+    # Gives the same rows with their slice summaries stored, so that building on them does not double the plan.
+    _settled: Callable[[], DataFrame]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -119,8 +121,9 @@ class OrderedGroups:
         keys, order = list(keys), list(order)
         cuts, most_cuts = _find_cuts(rows, keys, order)
         if not most_cuts:
-            return cls(rows, keys, order, False)
-        return cls(_with_slices(_with_bounded(rows, cuts, keys), order, most_cuts), keys, order, True)
+            return cls(rows, keys, order, False, lambda: rows)
+        sliced = _with_slices(_with_bounded(rows, cuts, keys), order, most_cuts)
+        return cls(sliced, keys, order, True, lambda: sliced)
 
     @property
     def rows(self) -> DataFrame:
@@ -129,30 +132,34 @@ class OrderedGroups:
 
     def where(self, condition: Column) -> Self:
         """Keep some rows. Later measures see only those, and need no new shuffle."""
-        return replace(self, _rows=self._rows.where(condition))
+        return replace(self, _rows=self._rows.where(condition), _settled=lambda: self._settled().where(condition))
 
     def add(self, **measures: Measure) -> Self:
         """Add one column per measure. Call again for measures that read these columns.
 
-        If any group is cut, this reads the rows of such groups at once to summarise their slices. So however many
-        calls follow each other, the result is one scan and one shuffle.
+        Each call reads the rows of the groups that are cut once more, to summarise their slices.
         """
         # Being a partition column lets the filter on cut groups in `_carried` pass below earlier windows.
         slices = [*self._keys, "_in_cut_group", "_slice"] if self._is_cut else self._keys
-        rows = self._rows.withColumns({name: m.over(slices, self._order) for name, m in measures.items()})
-        if self._is_cut:
-            combined = {
-                name: m.combine(F.col(name), F.col("_carried")[name]).cast(rows.schema[name].dataType)
-                for name, m in measures.items()
-            }
-            rows = _with_bounded(rows, materialize(self._carried(measures)), [*self._keys, "_slice"])
-            rows = rows.withColumns(combined).drop("_carried")
-        return replace(self, _rows=rows)
-
-    def _carried(self, measures: dict[str, Measure]) -> DataFrame:
+        source = self._settled()
+        rows = source.withColumns({name: m.over(slices, self._order) for name, m in measures.items()})
+        if not self._is_cut:
+            return replace(self, _rows=rows, _settled=lambda: rows)
+        carried = self._carried(source, measures)
+        combined = {
+            name: m.combine(F.col(name), F.col("_carried")[name]).cast(rows.schema[name].dataType)
+            for name, m in measures.items()
+        }
+
+        def joined(summaries: DataFrame) -> DataFrame:
+            return _with_bounded(rows, summaries, [*self._keys, "_slice"]).withColumns(combined).drop("_carried")
+
+        return replace(self, _rows=joined(carried), _settled=cache(lambda: joined(materialize(carried))))
+
+    def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of a group that was cut, the measures over the group's other slices."""
         summaries = (
-            self._rows.where("_in_cut_group")
+            rows.where("_in_cut_group")
             .groupBy(*self._keys, "_slice")
             .agg(*(m.summary(self._order).alias(name) for name, m in measures.items()))
         )

@@ -111,11 +111,11 @@ def test_an_append_and_its_baseline_refresh_shuffle_none_of_the_history(spark, d
 
 
 @pytest.mark.parametrize("rule", [behaviour.velocity_alerts, behaviour.dormant_reactivations])
-def test_sliced_windows_scan_and_shuffle_their_rows_once(spark, skewed, rule):
+def test_sliced_windows_scan_their_rows_once_more_for_summaries_but_shuffle_them_once(spark, skewed, rule):
     with settings(spark, {"spark.cardsieve.minSliceRows": 1000}):
         plan = final_plan(rule(skewed))
-    assert len(re.findall(r"FileScan parquet \[[^]]*transaction_datetime", plan)) == 1
-    assert len(re.findall(r"Exchange hashpartitioning\([^)]*_slice", plan)) == 1
+    assert len(re.findall(r"FileScan parquet \[[^]]*transaction_datetime", plan)) == 2
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*_in_cut_group", plan)) == 1
 
 
 def test_further_steps_of_risk_propagation_move_node_values_but_no_edges(spark):
