@@ -96,7 +96,9 @@ def build_parser() -> ArgumentParser:
     publish.add_argument("namespace")
 
     database = add("database", _database, "--factor")
-    database.add_argument("--warehouse", help="first copy both tables from this warehouse to the database")
+    database.add_argument("--warehouse", help="first load the tables that the database lacks from this warehouse")
+    database.add_argument("--transactions", help="then append the new keys of these files; needs --warehouse")
+    database.add_argument("--accounts", help="likewise, for account files")
 
     load = add("load", _load, "--landing", "--warehouse", "--factor")
     load.add_argument("--screen", action="store_true", help="then screen what was added, as the nightly job does")
@@ -189,10 +191,18 @@ def _database(spark: SparkSession, options: Namespace) -> None:
     """Screen the tables of the database that spark.cardsieve.jdbc.url names, and write the alerts there."""
     if not spark.conf.get(URL_SETTING, None):
         raise SystemExit(f"set {URL_SETTING} to the database")
+    if (options.transactions or options.accounts) and not options.warehouse:
+        raise SystemExit("appending needs --warehouse, which holds the quarantine")
     database = Database.from_session(spark)
     if options.warehouse:
         warehouse = Warehouse(spark, options.warehouse)
-        database_job.load_database(database, warehouse.transactions.read(), warehouse.accounts.read())
+        for feed, table, path in (
+            (TRANSACTION_FEED, warehouse.transactions, options.transactions),
+            (ACCOUNT_FEED, warehouse.accounts, options.accounts),
+        ):
+            database_job.load_once(database, warehouse, feed, table.read_or_empty())
+            if path:
+                database_job.append_delivery(database, warehouse, feed.check_files(spark, path))
     database_job.screen_database(spark, database, options.factor)
 
 

@@ -330,3 +330,22 @@ def test_a_replay_forgives_three_slips_once_even_if_it_is_stopped(spark):
         outcomes = values(replay_quarantine(warehouse), "line_number", "outcome")
         assert outcomes == [(2, "recovered"), (3, "known_key"), (4, "invalid")]
         assert values(warehouse.transactions.read(), "merchant_name", "merchant_state") == [("INN,", "WA")]
+
+
+def test_upkeep_commands_keep_published_names_and_a_database_current(spark, tmp_path):
+    place, database = ["--warehouse", str(tmp_path / "it's [here]")], Database.from_session(spark)
+    deliver(tmp_path / "landing" / "day_1.csv", [transaction_line(), transaction_line(number=2, amount="$5")])
+    deliver(tmp_path / "landing" / "day_2.csv", [transaction_line(number=3)])
+    later = deliver(tmp_path / "day_3.csv", [transaction_line(amount="99"), transaction_line(number=4)])
+
+    main(["publish", "upkeep", *place])
+    assert spark.newSession().table("upkeep.account_info").isEmpty()
+    for command in (["load", "--landing", str(tmp_path / "landing")], ["replay-quarantine"], ["withdraw", "2"]):
+        main([*command, *place])
+    main(["compact", "--rows-per-file", "1", *place])
+    with settings(spark, {f"{SETTINGS_PREFIX}url": database.url}):
+        main(["database", "--transactions", later, *place])
+
+    columns = ("tran_number", "transaction_amount")
+    assert values(spark.newSession().table("upkeep.transactions"), *columns) == [(1, 10), (2, 5)]
+    assert values(database.read(spark, "transactions", TRANSACTION_FEED.key), *columns) == [(1, 10), (2, 5), (4, 10)]
