@@ -110,12 +110,13 @@ def test_an_append_and_its_baseline_refresh_shuffle_none_of_the_history(spark, d
     assert 0 < shuffled_rows(spark, lambda: refresh_baselines(warehouse)) < 20
 
 
-@pytest.mark.parametrize("rule", [behaviour.velocity_alerts, behaviour.dormant_reactivations])
-def test_sliced_windows_scan_their_rows_once_more_for_summaries_but_shuffle_them_once(spark, skewed, rule):
+# A measure that builds on another shuffles the rows of cut groups a second time, to summarise their slices.
+@pytest.mark.parametrize(("rule", "shuffles"), [(behaviour.velocity_alerts, 1), (behaviour.dormant_reactivations, 2)])
+def test_sliced_windows_scan_their_rows_only_once_more_for_summaries(spark, skewed, rule, shuffles):
     with settings(spark, {"spark.cardsieve.minSliceRows": 1000}):
         plan = final_plan(rule(skewed))
     assert len(re.findall(r"FileScan parquet \[[^]]*transaction_datetime", plan)) == 2
-    assert len(re.findall(r"Exchange hashpartitioning\([^)]*_in_cut_group", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*_in_cut_group", plan)) == shuffles
 
 
 def test_further_steps_of_risk_propagation_move_node_values_but_no_edges(spark):
