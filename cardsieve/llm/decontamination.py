@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import changes, merge_spans, offsets_of, piece_of
 from cardsieve.llm.frames import hash_range, packed, store, unpacked, with_offsets
-from cardsieve.llm.texts import ALPHANUMERIC, SPANS, Texts, Words, flat_spans, span_lists, text_portions
+from cardsieve.llm.texts import ALPHANUMERIC, PORTION_BYTES, SPANS, Texts, Words, flat_spans, span_lists, text_portions
 from cardsieve.operators.joins import lookup
 
 MAX_BLOCK_BYTES = 2 << 20
@@ -197,7 +197,7 @@ def _findings(spark: SparkSession, automaton: SuffixAutomaton, known: Column) ->
     def benchmark_findings(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         received = SuffixAutomaton(**shared.value)
         # Looking words up hashes the vocabulary anew, so portions must be large beside it.
-        portions = text_portions(texts, 2 * MAX_BLOCK_BYTES)
+        portions = text_portions(texts, PORTION_BYTES + 4 * received.vocabulary.nbytes)
         return pa.concat_arrays([_examine(received, Texts.of(texts[rows]), earlier[rows]) for rows in portions])
 
     # This keeps Spark from running it once for a filter and again for the result.

@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 from cardsieve.session import shuffle_partitions
 from cardsieve.sources.scratch import materialize
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Spark would otherwise keep shuffle files until a garbage collection, and each can be as large as the corpus.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and the Python worker hold several batches at once, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Materialize `rows` in the shared folder and free the shuffle files that led to them.
-
-    Spark would otherwise keep those until a garbage collection, and each can be as large as the corpus.
-    """
+    """Materialize `rows` in the shared folder, in small batches, and free the shuffle files that led to them."""
     conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
+    before = {name: conf.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            conf.set(name, value)
         return materialize(rows)
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:

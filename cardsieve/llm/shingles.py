@@ -16,7 +16,9 @@ from cardsieve.session import shuffle_partitions
 
 # A task sorts about this many shingles at once when it looks for shared ones.
 _SHINGLES_PER_SLOT = 1 << 20
-_PACKET_SOURCE_BYTES = 8 << 20
+
+# The text that one batch of packets is made from, and how often a shingle may occur in it without being frequent.
+_PACKET_SOURCE_BYTES = 4 << 20
 _FREQUENT = 16
 
 
