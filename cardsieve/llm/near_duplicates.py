@@ -191,8 +191,8 @@ def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     index = index.toDF("list", "partner", "partner_size", "partner_own", "partner_reach", "partner_rank")
     # A side is a component's part of a list, described by the most favourable figures of its nodes.
     best = [F.max(name).alias(name) for name in ("partner_size", "partner_reach")]
-    sides = index.groupBy("list", "partner_rank")
-    sides = store(sides.agg(F.count("*").alias("length"), F.min("partner_own").alias("partner_own"), *best))
+    best += [F.min("partner_size").alias("least_size"), F.min("partner_own").alias("partner_own")]
+    sides = store(index.groupBy("list", "partner_rank").agg(F.count("*").alias("length"), *best))
     lists = sides.groupBy("list").agg(F.sum("length").alias("length"), F.max("partner_rank").alias("top_rank"))
 
     # The first step of an allowance looks for an equal segment, and the second for a shingle more or less.
@@ -201,9 +201,10 @@ def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     probes = store(_allocated(lookup(steps, lists, ["list"]).where("rank < top_rank"), similarity))
 
     is_needed = similarity.allows(F.expr("cheaper_steps + own + partner_own"), F.col("size"), F.col("partner_size"))
-    may_link = is_needed & F.expr("rank < partner_rank AND partner_size <= reach AND size <= partner_reach")
-    met = lookup(probes, sides, ["list"]).where(may_link).select(*probes.columns, "partner_rank")
-    needed = lookup(met, index, ["list", "partner_rank"]).where(may_link)
+    may_link = is_needed & F.expr("rank < partner_rank AND size <= partner_reach")
+    met = lookup(probes, sides, ["list"]).where(may_link & F.expr("least_size <= reach"))
+    pairs = lookup(met.select(*probes.columns, "partner_rank"), index, ["list", "partner_rank"])
+    needed = pairs.where(may_link & F.expr("partner_size <= reach"))
     ends = ["node", "rank.component", "partner", "partner_rank.component AS partner_component"]
     return store(needed.selectExpr(*ends).distinct())
 
