@@ -1,12 +1,12 @@
 """Rules that look at the pace and the pattern of debits rather than at one amount or place."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.clock import seconds_between
+from cardsieve.functions.clock import seconds_between, wall_clock
 from cardsieve.functions.moments import Factor
 from cardsieve.functions.transactions import (
     amount_total,
@@ -18,8 +18,8 @@ from cardsieve.functions.transactions import (
     is_timed,
 )
 from cardsieve.operators.as_of import with_version_in_force
-from cardsieve.operators.joins import lookup
-from cardsieve.operators.ordered import OrderedGroups, latest, previous, running_sum
+from cardsieve.operators.joins import lookup, sifted
+from cardsieve.operators.ordered import OrderedGroups, previous, running_sum
 from cardsieve.operators.trailing import with_trailing_sums
 from cardsieve.rules.baselines import DEFAULT_FACTOR, account_bands
 from cardsieve.rules.screening import is_flagged, screening_profiles, with_verdicts
@@ -127,18 +127,22 @@ def card_testing_alerts(
 
 
 def dormant_reactivations(transactions: DataFrame, silence: timedelta = timedelta(days=90)) -> DataFrame:
-    """Transactions that end a long `silence`, with the debits of the 24 hours that they start."""
-    time, earlier = F.col("transaction_datetime"), F.col("before.transaction_datetime")
-    silent_days = F.floor(seconds_between(earlier, time) / _ONE_DAY.total_seconds()).cast("int")
-    waking = F.struct("tran_number", time.alias("woke_at"), silent_days.alias("silent_days"))
+    """Transactions that end a `silence` of a day or more, with the debits of the 24 hours that they start.
+
+    Only the debits near such a transaction are shuffled, so a busy account costs no more than its scan.
+    """
+    if silence < _ONE_DAY:
+        raise ValueError("a silence lasts at least a day")
+    time, woke_at, account_day = F.col("transaction_datetime"), F.col("woke_at"), [*ACCOUNT_KEY, "day"]
+    wakings, first_day = materialize(_wakings(transactions, silence)), woke_at.cast("date")
+    days = wakings.withColumn("day", F.explode(F.array(first_day, F.date_add(first_day, 1))))
+    debits = _timed_debits(transactions).select(*ACCOUNT_KEY, time, "transaction_amount")
+    nearby = lookup(sifted(debits.withColumn("day", time.cast("date")), days, account_day), days, account_day)
     return (
-        OrderedGroups.of(transactions.where(is_timed()), ACCOUNT_KEY, TIME_ORDER)
-        .add(before=previous(time))
-        .add(waking=latest(F.when(time - earlier >= F.lit(silence), waking)))
-        .rows.where(time - F.col("waking.woke_at") < F.lit(_ONE_DAY))
-        .select(*ACCOUNT_KEY, "waking.*", "transaction_type", "transaction_amount")
-        .groupBy(*TRANSACTION_KEY, "woke_at", "silent_days")
-        .agg(F.count_if(is_debit()).alias("first_day_count"), amount_total(is_debit()).alias("first_day_total"))
+        nearby.where((time >= woke_at) & (time - woke_at < F.lit(_ONE_DAY)))
+        .unionByName(wakings, allowMissingColumns=True)
+        .groupBy(*wakings.columns)
+        .agg(F.count(time).alias("first_day_count"), amount_total().alias("first_day_total"))
     )
 
 
@@ -182,3 +186,24 @@ def takeover_alerts(
 
 def _timed_debits(transactions: DataFrame) -> DataFrame:
     return transactions.where(is_debit() & is_timed())
+
+
+def _wakings(transactions: DataFrame, silence: timedelta) -> DataFrame:
+    """The key, `woke_at` and `silent_days` of each transaction that comes a `silence` or more after the one before.
+
+    Time is cut into periods no longer than the silence, so only a period's first transaction can end one. Each
+    period is summarised on the map side, and an account's window holds one row per period however busy it is.
+    """
+    time, woke_at, last_seen = F.col("transaction_datetime"), F.col("woke_at"), F.col("last_seen")
+    period = F.floor(seconds_between(wall_clock(date.min), time) / int(silence.total_seconds())).alias("period")
+    first = F.min(F.struct(time.alias("woke_at"), "tran_number")).alias("first")
+    silent_days = F.floor(seconds_between(last_seen, woke_at) / _ONE_DAY.total_seconds()).cast("int")
+    return (
+        transactions.where(is_timed())
+        .groupBy(*ACCOUNT_KEY, period)
+        .agg(first, F.max(time).alias("last"))
+        .withColumn("last_seen", F.lag("last").over(Window.partitionBy(*ACCOUNT_KEY).orderBy("period")))
+        .select(*ACCOUNT_KEY, "first.*", "last_seen")
+        .where(woke_at - last_seen >= F.lit(silence))
+        .select(*TRANSACTION_KEY, woke_at, silent_days.alias("silent_days"))
+    )

@@ -110,13 +110,16 @@ def test_an_append_and_its_baseline_refresh_shuffle_none_of_the_history(spark, d
     assert 0 < shuffled_rows(spark, lambda: refresh_baselines(warehouse)) < 20
 
 
-# A measure that builds on another shuffles the rows of cut groups a second time, to summarise their slices.
-@pytest.mark.parametrize(("rule", "shuffles"), [(behaviour.velocity_alerts, 1), (behaviour.dormant_reactivations, 2)])
-def test_sliced_windows_scan_their_rows_only_once_more_for_summaries(spark, skewed, rule, shuffles):
+def test_sliced_windows_scan_their_rows_only_once_more_for_summaries(spark, skewed):
     with settings(spark, {"spark.cardsieve.minSliceRows": 1000}):
-        plan = final_plan(rule(skewed))
+        plan = final_plan(behaviour.velocity_alerts(skewed))
     assert len(re.findall(r"FileScan parquet \[[^]]*transaction_datetime", plan)) == 2
-    assert len(re.findall(r"Exchange hashpartitioning\([^)]*_in_cut_group", plan)) == shuffles
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*_in_cut_group", plan)) == 1
+
+
+def test_finding_dormant_accounts_shuffles_no_transactions_of_a_busy_one(spark, data):
+    busy = materialize(data.transactions.withColumns({"account_number": F.lit(1), "tran_number": F.xxhash64("*")}))
+    assert 0 < shuffled_rows(spark, lambda: behaviour.dormant_reactivations(busy).collect()) < busy.count() / 1000
 
 
 def test_further_steps_of_risk_propagation_move_node_values_but_no_edges(spark):
