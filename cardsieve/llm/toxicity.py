@@ -2,10 +2,11 @@
 
 Each word enters as the embedding of the word beside the summed embeddings of its character 4-grams, which carry
 what was learned over to unseen inflections and spellings. The network scores a window, and a text is as toxic as its
-worst window, so one insult is not drowned by a long text.
+worst window, so one insult is not drowned by a long text. Within a window, a word enters as a blank from its third
+use on, so that a faintly suspect one does not become an insult by being repeated.
 
 Labels belong to texts, not to windows. Training therefore alternates between finding each text's worst window and
-fitting those. It runs in one process on a bounded sample; scoring is a scan without a shuffle.
+fitting all that were found so far. It runs in one process on a bounded sample; scoring is a scan without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from cardsieve.operators.joins import lookup
 
 WINDOW_WORDS = 48
 STRIDE_WORDS = 40
+USES_PER_WINDOW = 2
 EMBEDDING_SIZE = 4
 HIDDEN_SIZE = 8
 TABLE_BITS = 18
@@ -101,18 +103,21 @@ def fit(texts: list[bytes], toxic: np.ndarray, importance: np.ndarray, training:
 
     _seed_embeddings(model, parts(), [toxic[rows] for rows in slices])
     chances = importance**0.5 / (importance**0.5).sum()
+    # Earlier windows stay in use and the steps shrink, so that a later round cannot undo what has been learned.
+    passages: list[list[bytes]] = []
     for number in range(training.rounds):
         judge = Windows.logits if number else Windows.evidence
-        passages = [passage for part in parts() for passage in part.passages(part.worst(judge(part, model)))]
+        passages.append([passage for part in parts() for passage in part.passages(part.worst(judge(part, model)))])
         for step in range(training.steps_per_round):
             batch = random.choice(len(texts), training.batch_size, p=chances)
-            windows = Windows.of(Texts.joining([passages[index] for index in batch]))
+            drawn = zip(random.integers(len(passages), size=len(batch)), batch, strict=True)
+            windows = Windows.of(Texts.joining([passages[found_in][index] for found_in, index in drawn]))
             windows = windows.disguised(training.disguised_share, random)
             logits, backward = recurrent.forward(model, *windows.inputs(windows.vectors(model)))
             shares = importance[batch] / chances[batch]
             errors = (recurrent.sigmoid(logits) - toxic[batch]) * shares / shares.sum()
             gradients, d_inputs = backward(errors.astype(np.float32))
-            decay = 1 - step / training.steps_per_round
+            decay = (1 - step / training.steps_per_round) * (1 - number / training.rounds)
             optimizer.step(gradients, training.learning_rate * decay)
             windows.shift_embeddings(model, -training.embedding_rate * decay * d_inputs)
     return model
@@ -129,6 +134,8 @@ class Windows:
     word_rows: np.ndarray
     gram_rows: np.ndarray
     gram_kinds: np.ndarray
+    # For each word, the place of its kind `USES_PER_WINDOW` uses earlier, or -1.
+    earlier_uses: np.ndarray
     # The words that each window spans, and the first window of each text.
     firsts: np.ndarray
     stops: np.ndarray
@@ -151,6 +158,7 @@ class Windows:
             word_rows=_table_rows(Words.of(marked, ALPHANUMERIC).hashes()),
             gram_rows=_table_rows(mix(grams[ranges(marked.offsets[:-1], gram_counts)])),
             gram_kinds=np.repeat(np.arange(len(marked), dtype=np.int32), gram_counts),
+            earlier_uses=_earlier_uses(coded.indices.to_numpy()),
             firsts=firsts,
             stops=np.minimum(firsts + WINDOW_WORDS, np.repeat(words.offsets[1:], counts)),
             offsets=offsets_of(counts),
@@ -222,9 +230,11 @@ class Windows:
         }
 
     def _grid(self, which: slice) -> np.ndarray:
-        """The kind at each step of some windows, or -1 past a window's end."""
+        """The kind at each step of some windows, or -1 past a window's end and for a word that it has used up."""
         places = self.firsts[which] + np.arange(WINDOW_WORDS)[:, None]
         grid, filled = np.full(places.shape, -1), places < self.stops[which]
+        if filled.any():
+            filled &= self.earlier_uses.take(places, mode="clip") < self.firsts[which]
         grid[filled] = self.kinds[places[filled]]
         return grid
 
@@ -233,6 +243,14 @@ def _table_rows(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 64 - TABLE_BITS).astype(np.int32)
 
 
+def _earlier_uses(kinds: np.ndarray) -> np.ndarray:
+    kinds, places = _distinct_pairs(kinds.astype(np.int64), np.arange(len(kinds)))
+    early, late = slice(-USES_PER_WINDOW), slice(USES_PER_WINDOW, None)
+    earlier = np.full(len(places), -1)
+    earlier[places[late]] = np.where(kinds[early] == kinds[late], places[early], -1)
+    return earlier
+
+
 def _distinct_pairs(highs: np.ndarray, lows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pairs = np.sort(highs << 32 | lows)
     pairs = pairs[changes(pairs)]

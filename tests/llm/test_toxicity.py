@@ -50,6 +50,21 @@ def test_windows_overlap_and_cover_every_word():
         assert (firsts[1:] < stops[:-1]).all()
 
 
+def test_each_window_reads_the_first_two_uses_of_every_word_in_it():
+    random = np.random.default_rng(0)
+    texts = [[b"w%d" % kind for kind in random.integers(20, size=count)] for count in (0, 1, 2, 3, 48, 300)]
+    windows, words = Windows.of(Texts.joining([b" ".join(text) for text in texts])), sum(texts, [])
+    _, present = windows.inputs(np.zeros((len(words), 1)))
+    for read, first, stop in zip(present.T, windows.firsts, windows.stops, strict=True):
+        expected = [place - first for place in range(first, stop) if words[first:place].count(words[place]) < 2]
+        assert np.flatnonzero(read).tolist() == expected
+
+
+def test_repeating_a_word_does_not_raise_its_score(spark, model):
+    rows = [(count, "zorba " * count) for count in (2, 3, 48, 500)]
+    assert len(bag(score_toxicity(documents(spark, rows), model), "score")) == 1
+
+
 def test_unseen_texts_and_unseen_inflections_are_told_apart(spark, model):
     rows = [(0, prose(-n, 100)) for n in range(1, 101)] + [(1, insulting(-n, 100, "ette")) for n in range(1, 101)]
     verdicts = bag(score_toxicity(documents(spark, rows), model), "doc_id", "predicted")
