@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from itertools import accumulate
 
 from cardsieve import schemas
 from cardsieve.loading.feeds import ACCOUNT_FEED
@@ -46,6 +47,20 @@ def test_a_deposit_can_wake_an_account(spark):
     assert values(behaviour.dormant_reactivations(transactions(spark, rows))) == [(1, 2, NOON + 90 * DAY, 90, 1, 7)]
 
 
+def test_every_silence_is_found_wherever_it_lies_in_the_calendar(spark):
+    draws = random.Random(0)
+    gaps = draws.choices([0 * DAY, 7 * HOUR, DAY - TICK, DAY, 3 * DAY - TICK, 3 * DAY, 7 * DAY], k=400)
+    times = list(accumulate(gaps))
+    first_days = [sum(start <= time < start + DAY for time in times) for start in times]
+    expected = [
+        (1, number, NOON + time, gap.days, count, 10 * count)
+        for number, (time, gap, count) in enumerate(zip(times, gaps, first_days, strict=True), 1)
+        if number > 1 and gap >= 3 * DAY
+    ]
+    rows = transactions(spark, [debit(after=time) for time in times])
+    assert values(behaviour.dormant_reactivations(rows, silence=3 * DAY)) == expected
+
+
 def test_travel_is_measured_by_the_wall_clock_across_the_daylight_saving_gap(spark):
     states = frame(spark, schemas.STATES, [("OR", ["WA"]), ("WA", None), ("HI", [])])
     stops = {13.5: "OR", 14: "42", 14.5: "hi", 16: "OR", 16.5: "WA", 17: "OR"}
