@@ -183,12 +183,15 @@ class CheckedLines:
     def admit(self, stored: DataFrame | None = None) -> Admission:
         """Accept each key's first valid line, unless a `stored` row holds that key, and refuse all other lines.
 
-        If the contested keys are few enough for Spark to broadcast, the lines themselves never move. They are
-        read several times, so materialize them first.
+        If the contested keys are few enough for Spark to broadcast, the lines themselves never move. Otherwise
+        the table's columns move once, and the raw text of hardly any but the contested lines. The lines are read
+        several times, so materialize them first.
         """
-        place, winner = F.struct(*LOAD_ORDER), F.col("winner")
-        judged = lookup(self.valid(), self.contested_keys(stored), self.feed.key, "left")
-        repeats = judged.where(winner != place).withColumn("reason", F.lit(DUPLICATE_KEY))
+        place, winner, key = F.struct(*LOAD_ORDER), F.col("winner"), self.feed.key
+        valid, contested = self.valid(), self.contested_keys(stored)
+        judged = lookup(valid, contested, key, "left")
+        rivals = lookup(sifted(valid, contested, key), contested, key)
+        repeats = rivals.where(winner != place).withColumn("reason", F.lit(DUPLICATE_KEY))
         return Admission(
             accepted=self._for_table(judged.where(winner.isNull() | (winner == place))),
             refused=self.invalid().unionByName(self._for_quarantine(repeats)),

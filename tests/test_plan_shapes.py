@@ -110,6 +110,13 @@ def test_an_append_and_its_baseline_refresh_shuffle_none_of_the_history(spark, d
     assert 0 < shuffled_rows(spark, lambda: refresh_baselines(warehouse)) < 20
 
 
+def test_the_quarantine_shuffles_only_the_contested_lines(spark):
+    lines = [transaction_line(number=number) for number in [*range(1000), 7]]
+    refused = TRANSACTION_FEED.check(archive(spark, {1: lines})).materialized().admit().refused
+    assert 0 < shuffled_rows(spark, refused.collect) < 20
+    assert [(row.reason, row.line) for row in refused.collect()] == [("duplicate_key", lines[7])]
+
+
 def test_sliced_windows_scan_their_rows_only_once_more_for_summaries(spark, skewed):
     with settings(spark, {"spark.cardsieve.minSliceRows": 1000}):
         plan = final_plan(behaviour.velocity_alerts(skewed))
