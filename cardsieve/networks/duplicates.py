@@ -44,7 +44,9 @@ def duplicate_holders(accounts: DataFrame) -> DataFrame:
 def _candidates(spellings: DataFrame) -> DataFrame:
     """Two spellings `id_a` and `id` that share a signature, or one spelling twice if several accounts have it."""
     as_given = _signatures(spellings, "name").withColumnRenamed("id", "id_a")
-    near = lookup(as_given, _signatures(spellings, "name", "turned"), ["signature"]).select("id_a", "id")
+    # Spark expects as many signatures as spellings, not dozens for each, and would broadcast them on that estimate.
+    either_way = _signatures(spellings, "name", "turned").hint("merge")
+    near = lookup(as_given, either_way, ["signature"]).select("id_a", "id")
     shared = spellings.where(F.col("holders") > 1).select(F.col("id").alias("id_a"), "id")
     return near.where(F.col("id_a") != F.col("id")).distinct().unionByName(shared)
 

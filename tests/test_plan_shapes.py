@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.loading.feeds import TRANSACTION_FEED
 from cardsieve.loading.loads import append_transactions
+from cardsieve.networks.duplicates import duplicate_holders
 from cardsieve.operators.bipartite import personalized_pagerank
 from cardsieve.plans.stored_baselines import refresh_baselines
 from cardsieve.review.exports import masked_alerts
@@ -136,3 +137,8 @@ def test_further_steps_of_risk_propagation_move_node_values_but_no_edges(spark):
         return shuffled_rows(spark, lambda: personalized_pagerank(edges, spark.range(1).toDF("left"), steps, 0.85))
 
     assert cost(10) - cost(2) < 40_000 / 2
+
+
+def test_name_signatures_are_not_broadcast_although_their_spellings_could_be(data):
+    plan = final_plan(duplicate_holders(data.accounts))
+    assert re.findall(r"(\w+Join)\S* \[signature", plan) == ["SortMergeJoin"]
