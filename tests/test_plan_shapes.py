@@ -20,7 +20,7 @@ from cardsieve.rules import amounts, behaviour, screening
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.warehouse import Warehouse
-from tests.support import archive, settings, transaction_line
+from tests.support import archive, settings, transaction_line, values
 
 # Limits under which small tables are planned like ones that are far too large to broadcast.
 AS_IF_HUGE = {
@@ -142,3 +142,18 @@ def test_further_steps_of_risk_propagation_move_node_values_but_no_edges(spark):
 def test_name_signatures_are_not_broadcast_although_their_spellings_could_be(data):
     plan = final_plan(duplicate_holders(data.accounts))
     assert re.findall(r"(\w+Join)\S* \[signature", plan) == ["SortMergeJoin"]
+
+
+@pytest.mark.parametrize("splits_partitions", [True, False])
+def test_transactions_meet_many_holders_without_being_sorted(spark, data, skewed, splits_partitions):
+    expected = skewed.join(screening.holders(data.accounts), "account_number")
+    with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.skewJoin.enabled": splits_partitions}):
+        joined = screening.with_holders(skewed, data.accounts)
+        plan = final_plan(joined)
+    assert re.search("ShuffledHashJoin.*BuildRight", plan)
+    assert "Sort" not in plan
+    assert values(joined) == values(expected)
+
+
+def test_transactions_meet_few_holders_without_being_shuffled(data):
+    assert "hashpartitioning" not in final_plan(screening.with_holders(data.transactions, data.accounts))
