@@ -17,6 +17,7 @@ from cardsieve.review.exports import masked_alerts
 from cardsieve.review.summaries import account_risk_summary
 from cardsieve.review.worklists import daily_queue
 from cardsieve.rules import amounts, behaviour, screening
+from cardsieve.rules.steps import filter_state_differs
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.warehouse import Warehouse
@@ -157,3 +158,10 @@ def test_transactions_meet_many_holders_without_being_sorted(spark, data, skewed
 
 def test_transactions_meet_few_holders_without_being_shuffled(data):
     assert "hashpartitioning" not in final_plan(screening.with_holders(data.transactions, data.accounts))
+
+
+def test_comparing_states_sorts_no_transactions(spark, sample_dir):
+    with settings(spark, AS_IF_HUGE):
+        away = filter_state_differs(spark, sample_dir)
+        assert "Sort" not in final_plan(away)
+    assert values(away) == values(filter_state_differs(spark, sample_dir))
