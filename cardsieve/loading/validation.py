@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.functions.fields import cast_field, clean_field, split_fields
-from cardsieve.operators.joins import lookup, sifted
+from cardsieve.operators.joins import lookup, sifted, sifted_apart
 from cardsieve.operators.keys import first_per_key, last_per_key
 from cardsieve.operators.projections import with_columns_once
 from cardsieve.schemas import LOAD_ORDER
@@ -156,8 +156,14 @@ class CheckedLines:
         return first_per_key(self._for_table(self.valid()), self.feed.key, LOAD_ORDER)
 
     def last_valid(self) -> DataFrame:
-        """Each key's last valid line, which is the one that a merge keeps."""
-        return last_per_key(self._for_table(self.valid()), self.feed.key, LOAD_ORDER)
+        """Each key's last valid line, which is the one that a merge keeps.
+
+        Beyond their keys, hardly any lines are shuffled but those of repeated keys. The lines are read several times,
+        so materialize them first.
+        """
+        rows, key = self._for_table(self.valid()), self.feed.key
+        rivals, sole = sifted_apart(rows, rows.groupBy(*key).count().where("count > 1"), key)
+        return last_per_key(rivals, key, LOAD_ORDER).unionByName(sole)
 
     def table_rows(self) -> DataFrame:
         """The table that a load of these lines gives."""

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from cardsieve.functions.clock import post_month
 from cardsieve.functions.moments import MOMENT_COLUMNS, Factor, as_ratio
 from cardsieve.loading.loads import quarantine, without_withdrawn
-from cardsieve.loading.validation import CheckedLines
-from cardsieve.operators.joins import lookup, with_keys_of
+from cardsieve.loading.validation import CheckedLines, delivery_label
+from cardsieve.operators.joins import lookup, sifted_apart, with_keys_of
 from cardsieve.operators.keys import upsert
 from cardsieve.operators.outliers import with_band
 from cardsieve.plans.stored_baselines import refresh_baselines
@@ -43,27 +43,41 @@ def merge_accounts(warehouse: Warehouse, checked: CheckedLines) -> DataFrame:
 def merge_corrections(warehouse: Warehouse, checked: CheckedLines) -> DataFrame:
     """Let each key's last valid line replace or create its row in the stored transactions.
 
-    Only the months that gain, lose or change a row are written again. Returns the table with each row's
-    `post_month` and `action`.
+    Only the months that gain, lose or change a row are written again, and hardly any stored rows are shuffled but
+    those of the delivered keys. Returns the table with each row's `post_month` and `action`.
     """
     checked = without_withdrawn(warehouse, checked)
-    quarantine(warehouse, checked.feed, checked.invalid(), checked.label())
+    checksums = checked.checksums()
+    quarantine(warehouse, checked.feed, checked.invalid(), delivery_label(checksums))
     table, incoming = warehouse.transactions, materialize(checked.last_valid())
     stored = materialize(with_keys_of(table.read_or_empty(), incoming, TRANSACTION_KEY))
-    changed = materialize(upsert(stored, incoming, TRANSACTION_KEY, LOAD_ORDER).where("action != 'unchanged'"))
-    replaced = stored.join(changed, TRANSACTION_KEY, "left_semi")
+    maybe_known, new = sifted_apart(incoming, stored, TRANSACTION_KEY)
+    compared = upsert(stored, maybe_known, TRANSACTION_KEY, LOAD_ORDER)
+    differing = materialize(compared.where("action != 'unchanged'"))
+    changed = differing.unionByName(new.withColumn("action", F.lit("inserted")))
+    replaced = materialize(stored.join(differing, TRANSACTION_KEY, "left_semi"))
     exchange_rows(table, replaced, changed.drop("action"), CORRECTIONS + new_label())
-    return _with_actions(table.read_or_empty().select("*", post_month()), changed, TRANSACTION_KEY)
+
+    # A row that this merge has changed names one of the delivered files as its origin.
+    is_delivered = F.col("file_id").isin(list(checksums)).eqNullSafe(True)
+    rows = table.read_or_empty().select("*", post_month())
+    others = rows.where(~is_delivered).drop(*LOAD_ORDER).withColumn("action", F.lit("unchanged"))
+    return _with_actions(rows.where(is_delivered), changed, TRANSACTION_KEY).unionByName(others)
 
 
 def exchange_rows(table: MonthlyTable, leaving: DataFrame, entering: DataFrame, label: str) -> None:
-    """Take the stored rows `leaving` out and put `entering` in, in one rewrite of just their months."""
-    changes = materialize(entering.withColumn("sign", F.lit(1)).unionByName(leaving.withColumn("sign", F.lit(-1))))
+    """Take the stored rows `leaving` out and put `entering` in, in one rewrite of just their months.
+
+    An entering key must be new or among the leaving ones. Both inputs are read several times. Nearly all rows that
+    stay are copied by the task that reads them, without a shuffle.
+    """
+    changes = entering.withColumn("sign", F.lit(1)).unionByName(leaving.withColumn("sign", F.lit(-1)))
     months: list[date | None] = [row.post_month for row in changes.select(post_month()).distinct().collect()]
-    staying = table.read_months(months).join(changes.select(*TRANSACTION_KEY), TRANSACTION_KEY, "left_anti")
-    rows = changes.where("sign > 0").drop("sign").unionByName(staying).select("*", post_month())
+    doubtful, staying = sifted_apart(table.read_months(months), leaving, TRANSACTION_KEY)
+    moving = entering.unionByName(doubtful.join(leaving.select(*TRANSACTION_KEY), TRANSACTION_KEY, "left_anti"))
     # Unlike repartition, a rebalance spreads a large month over many tasks.
-    table.rewrite(months, rows.hint("rebalance", "post_month"), label, changes)
+    by_month = moving.select("*", post_month()).hint("rebalance", "post_month")
+    table.rewrite(months, by_month.unionByName(staying.select("*", post_month())), label, changes)
 
 
 def refresh_open_alerts(warehouse: Warehouse, factor: Factor = DEFAULT_FACTOR) -> DataFrame:

@@ -12,6 +12,7 @@ from cardsieve.loading.feeds import TRANSACTION_FEED
 from cardsieve.loading.loads import append_transactions
 from cardsieve.networks.duplicates import duplicate_holders
 from cardsieve.operators.bipartite import personalized_pagerank
+from cardsieve.plans import merges
 from cardsieve.plans.stored_baselines import refresh_baselines
 from cardsieve.review.exports import masked_alerts
 from cardsieve.review.summaries import account_risk_summary
@@ -21,7 +22,7 @@ from cardsieve.rules.steps import filter_state_differs
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.warehouse import Warehouse
-from tests.support import archive, settings, transaction_line, values
+from tests.support import archive, debit, settings, transaction_line, transactions, values
 
 # Limits under which small tables are planned like ones that are far too large to broadcast.
 AS_IF_HUGE = {
@@ -165,3 +166,13 @@ def test_comparing_states_sorts_no_transactions(spark, sample_dir):
         away = filter_state_differs(spark, sample_dir)
         assert "Sort" not in final_plan(away)
     assert values(away) == values(filter_state_differs(spark, sample_dir))
+
+
+def test_a_merge_shuffles_none_of_the_rows_that_stay_in_a_corrected_month(spark):
+    warehouse = Warehouse.temporary(spark)
+    warehouse.transactions.load_once(lambda: transactions(spark, [debit()] * 2000))
+    lines = [transaction_line(number=7), transaction_line(number=7, amount="3.00-"), transaction_line(number=2001)]
+    delivery, rows = TRANSACTION_FEED.check(archive(spark, {1: lines})).materialized(), []
+    assert 0 < shuffled_rows(spark, lambda: rows.extend(merges.merge_corrections(warehouse, delivery).collect())) < 100
+    expected = dict.fromkeys(range(1, 2001), (10, "unchanged")) | {7: (3, "updated"), 2001: (10, "inserted")}
+    assert sorted((row.tran_number, (row.transaction_amount, row.action)) for row in rows) == sorted(expected.items())
