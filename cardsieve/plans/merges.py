@@ -10,13 +10,13 @@ from cardsieve.functions.clock import post_month
 from cardsieve.functions.moments import MOMENT_COLUMNS, Factor, as_ratio
 from cardsieve.loading.loads import quarantine, without_withdrawn
 from cardsieve.loading.validation import CheckedLines, delivery_label
-from cardsieve.operators.joins import lookup, sifted_apart, with_keys_of
+from cardsieve.operators.joins import lookup_one, sifted, sifted_apart, with_keys_of
 from cardsieve.operators.keys import upsert
 from cardsieve.operators.outliers import with_band
 from cardsieve.plans.stored_baselines import refresh_baselines
 from cardsieve.rules.baselines import DEFAULT_FACTOR
 from cardsieve.rules.screening import ALERT_KEY, holders, one_row_per_rule, screen, with_verdicts
-from cardsieve.schemas import ACCOUNT_KEY, LOAD_ORDER, TRANSACTION_KEY
+from cardsieve.schemas import ACCOUNT_KEY, LOAD_ORDER, TRANSACTION_KEY, TRANSACTIONS
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import MonthlyTable, new_label
 from cardsieve.sources.warehouse import Warehouse
@@ -80,11 +80,26 @@ def exchange_rows(table: MonthlyTable, leaving: DataFrame, entering: DataFrame,
     table.rewrite(months, by_month.unionByName(staying.select("*", post_month())), label, changes)
 
 
+def corrected_counts(table: MonthlyTable) -> DataFrame:
+    """Each account's `corrected_count`: how many rows of the table's first write now have other values.
+
+    Only a row that a later write has taken back can differ, so hardly any others are shuffled.
+    """
+    first, *later = table.labels()
+    taken_back, row = table.changes(*later).where("sign < 0"), F.struct(*TRANSACTIONS.names)
+    originals = sifted(table.written(first), taken_back, TRANSACTION_KEY).select(*TRANSACTION_KEY, row.alias("was"))
+    compared = sifted(table.read(), taken_back, TRANSACTION_KEY).join(originals, TRANSACTION_KEY)
+    verdicts = compared.select(*ACCOUNT_KEY, (F.col("was") != row).alias("differs"))
+    everyone = verdicts.unionByName(table.read().select(*ACCOUNT_KEY), allowMissingColumns=True)
+    return everyone.groupBy(*ACCOUNT_KEY).agg(F.count_if("differs").alias("corrected_count"))
+
+
 def refresh_open_alerts(warehouse: Warehouse, factor: Factor = DEFAULT_FACTOR) -> DataFrame:
     """Bring the stored baselines and the table of alerts that hold now up to date, and return that table.
 
-    Only the accounts whose transactions have changed since the last call are screened again. All are the first
-    time, and when the holders or the `factor` have changed.
+    Only the accounts whose transactions have changed since the last call are screened again, and only the alerts
+    that they gain or lose are written. All are screened the first time, and when the holders or the `factor` have
+    changed.
     """
     transactions, alerts = warehouse.transactions, warehouse.keyed_table(OPEN_ALERTS_TABLE, ALERT_KEY)
     # A label tells for which holders and factor the alerts hold, and ends with the last write that they cover.
@@ -95,12 +110,17 @@ def refresh_open_alerts(warehouse: Warehouse, factor: Factor = DEFAULT_FACTOR) -
         rows, accounts, changed = transactions.read(), warehouse.accounts.read(), None
         if covered:
             changed = materialize(transactions.changes(*pending).select(*ACCOUNT_KEY).distinct())
-            rows, accounts = with_keys_of(rows, changed, ACCOUNT_KEY), warehouse.accounts.rows_of(changed)
+            # The few other rows that pass the sieve find no holder below.
+            rows, accounts = sifted(rows, changed, ACCOUNT_KEY), warehouse.accounts.rows_of(changed)
         moments = refresh_baselines(warehouse, accounts=changed).select(*ACCOUNT_KEY, *MOMENT_COLUMNS)
         profiles = holders(accounts).join(with_band(moments, factor), ACCOUNT_KEY, "left")
-        current = one_row_per_rule(with_verdicts(lookup(rows, profiles, ACCOUNT_KEY))).select(*ALERT_KEY)
+        current = one_row_per_rule(with_verdicts(lookup_one(rows, profiles, ACCOUNT_KEY))).select(*ALERT_KEY)
         if covered:
-            alerts.update(current, label, removed=alerts.rows_of(changed))
+            held = alerts.rows_of(changed).withColumn("holds", F.lit(False))
+            verdicts = held.unionByName(current.withColumn("holds", F.lit(True))).groupBy(*ALERT_KEY)
+            verdicts = verdicts.agg(F.count_if("holds").alias("now"), F.count_if(~F.col("holds")).alias("before"))
+            differing = materialize(verdicts.where("now = 0 OR before != 1"))
+            alerts.update(differing.where("now > 0").select(*ALERT_KEY), label, removed=differing.where("now = 0"))
         else:
             alerts.replace(current, label)
     return alerts.read()

@@ -13,6 +13,7 @@ from cardsieve.loading.loads import append_transactions
 from cardsieve.networks.duplicates import duplicate_holders
 from cardsieve.operators.bipartite import personalized_pagerank
 from cardsieve.plans import merges
+from cardsieve.plans.queries import propagate_corrections
 from cardsieve.plans.stored_baselines import refresh_baselines
 from cardsieve.review.exports import masked_alerts
 from cardsieve.review.summaries import account_risk_summary
@@ -22,7 +23,7 @@ from cardsieve.rules.steps import filter_state_differs
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.warehouse import Warehouse
-from tests.support import archive, debit, settings, transaction_line, transactions, values
+from tests.support import archive, debit, settings, transaction_line, transactions, values, write_tables
 
 # Limits under which small tables are planned like ones that are far too large to broadcast.
 AS_IF_HUGE = {
@@ -176,3 +177,18 @@ def test_a_merge_shuffles_none_of_the_rows_that_stay_in_a_corrected_month(spark)
     assert 0 < shuffled_rows(spark, lambda: rows.extend(merges.merge_corrections(warehouse, delivery).collect())) < 100
     expected = dict.fromkeys(range(1, 2001), (10, "unchanged")) | {7: (3, "updated"), 2001: (10, "inserted")}
     assert sorted((row.tran_number, (row.transaction_amount, row.action)) for row in rows) == sorted(expected.items())
+
+
+def test_propagating_corrections_shuffles_the_history_once_per_screening(spark, tmp_path):
+    files = {1: [transaction_line(number=1, amount="500.00-")], 2: [transaction_line(number=2)]}
+    folder = write_tables(
+        tmp_path,
+        card_transactions=[debit(tran_number=n, merchant_state="WA" if n in (2, 3) else "OR") for n in range(2000)],
+        account_info=[{"account_number": 1, "state": "OR"}],
+        transaction_feed=[row.asDict() for row in archive(spark, files).collect()],
+    )
+    rows = []
+    # There are three screenings: one at the start and one after each file.
+    assert 0 < shuffled_rows(spark, lambda: rows.extend(propagate_corrections(spark, folder).collect())) < 3.5 * 2000
+    counts = ["corrected_count", "amount_alerts", "location_alerts", "raised_count", "cleared_count"]
+    assert [[row[name] for name in counts] for row in rows] == [[2, 1, 1, 1, 1]]
