@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.models.features import log_amount, log_seconds_since
-from cardsieve.operators.joins import lookup
+from cardsieve.operators.joins import lookup_one
 from cardsieve.operators.ordered import OrderedGroups, previous, with_rank
 from cardsieve.rules.screening import away_from_home, holders
 from cardsieve.schemas import ACCOUNT_KEY, TIME_ORDER, TRANSACTION_KEY
@@ -37,7 +37,7 @@ def anomaly_scores(transactions: DataFrame, accounts: DataFrame, one_in: int = 1
 def _bins(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     usual = transactions.groupBy(*ACCOUNT_KEY).agg(F.avg(log_amount()).alias("usual"))
     timeline = OrderedGroups.of(transactions, ACCOUNT_KEY, TIME_ORDER).add(before=previous("transaction_datetime"))
-    rows = lookup(timeline.rows, usual.join(holders(accounts), ACCOUNT_KEY, "left"), ACCOUNT_KEY)
+    rows = lookup_one(timeline.rows, usual.join(holders(accounts), ACCOUNT_KEY, "left"), ACCOUNT_KEY)
     bins = {
         "amount": F.rint((log_amount() - F.col("usual")) * 2),
         "place": away_from_home(),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import seconds_between
-from cardsieve.operators.joins import lookup
+from cardsieve.operators.joins import lookup_one
 from cardsieve.operators.ordered import OrderedGroups, latest, previous, running_count, running_sum
 from cardsieve.rules.screening import away_from_home, holders
 from cardsieve.schemas import ACCOUNT_KEY, TIME_ORDER, TRANSACTION_KEY
@@ -47,7 +47,8 @@ def log_seconds_since(earlier: Column) -> Column:
 
 def with_away(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add `away`, the location rule's verdict, which is null where the home state is unknown."""
-    return lookup(transactions, holders(accounts), ACCOUNT_KEY, "left").withColumn("away", away_from_home())
+    homes = holders(accounts).drop("name")
+    return lookup_one(transactions, homes, ACCOUNT_KEY, "left").withColumn("away", away_from_home())
 
 
 def transaction_traits(transactions: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from cardsieve.functions.transactions import (
     is_timed,
 )
 from cardsieve.operators.as_of import with_version_in_force
-from cardsieve.operators.joins import lookup, sifted
+from cardsieve.operators.joins import lookup, lookup_one, sifted
 from cardsieve.operators.ordered import OrderedGroups, previous, running_sum
 from cardsieve.operators.trailing import with_trailing_sums
 from cardsieve.rules.baselines import DEFAULT_FACTOR, account_bands
@@ -151,7 +151,7 @@ def recurring_charges(
 ) -> DataFrame:
     """Monthly bills, which repeat one amount at one merchant, with the number of alerts that they cause."""
     debits = _timed_debits(transactions).where(has_merchant())
-    screened = with_verdicts(lookup(debits, screening_profiles(transactions, accounts), ACCOUNT_KEY, "left"))
+    screened = with_verdicts(lookup_one(debits, screening_profiles(transactions, accounts), ACCOUNT_KEY, "left"))
     # However many debits a charge has, the calendar bounds its set of dates.
     charges = screened.groupBy(*CHARGE).agg(
         F.sort_array(F.collect_set(F.col("transaction_datetime").cast("date"))).alias("dates"),

@@ -9,7 +9,7 @@ from cardsieve.functions.clock import seconds_between
 from cardsieve.functions.text import ignoring_case_and_accents, plain_capitals, states_differ
 from cardsieve.functions.transactions import amount_total, is_debit, is_timed
 from cardsieve.operators.as_of import with_version_in_force
-from cardsieve.operators.joins import lookup
+from cardsieve.operators.joins import lookup, lookup_one
 from cardsieve.operators.ordered import OrderedGroups, previous, running_count
 from cardsieve.rules.screening import away_from_home, holders, with_holders
 from cardsieve.schemas import ACCOUNT_KEY, TIME_ORDER, TRANSACTION_KEY
@@ -36,8 +36,9 @@ def mismatches_with_inferred_home(
     transactions: DataFrame, accounts: DataFrame, states: DataFrame, min_transactions: int = 5
 ) -> DataFrame:
     """The location rule for accounts without a home state, whose home is where over half their transactions are."""
+    settled = accounts.where(F.isnotnull("state")).select(*ACCOUNT_KEY)
     homeless = materialize(
-        lookup(transactions, accounts.where(F.isnotnull("state")), ACCOUNT_KEY, "left_anti").select(
+        lookup_one(transactions, settled, ACCOUNT_KEY, "left_anti").select(
             *TRANSACTION_KEY, "merchant_state", "transaction_amount"
         )
     )
@@ -46,7 +47,8 @@ def mismatches_with_inferred_home(
         .where((F.col("count") >= min_transactions) & (F.col("likely_count") * 2 > F.col("count")))
         .select(*ACCOUNT_KEY, "likely_state")
     )
-    return lookup(homeless, homes, ACCOUNT_KEY).where(states_differ(F.col("merchant_state"), F.col("likely_state")))
+    is_away = states_differ(F.col("merchant_state"), F.col("likely_state"))
+    return lookup_one(homeless, homes, ACCOUNT_KEY).where(is_away)
 
 
 def new_state_alerts(transactions: DataFrame, accounts: DataFrame, memory: timedelta = timedelta(days=90)) -> DataFrame:

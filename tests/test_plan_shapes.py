@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable
+from datetime import timedelta
 from uuid import uuid4
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.loading.feeds import TRANSACTION_FEED
 from cardsieve.loading.loads import append_transactions
+from cardsieve.models import anomalies, features
 from cardsieve.networks.duplicates import duplicate_holders
 from cardsieve.operators.bipartite import personalized_pagerank
 from cardsieve.plans import merges
@@ -18,7 +20,7 @@ from cardsieve.plans.stored_baselines import refresh_baselines
 from cardsieve.review.exports import masked_alerts
 from cardsieve.review.summaries import account_risk_summary
 from cardsieve.review.worklists import daily_queue
-from cardsieve.rules import amounts, behaviour, screening
+from cardsieve.rules import amounts, behaviour, locations, screening
 from cardsieve.rules.steps import filter_state_differs
 from cardsieve.sources.dataset import Dataset
 from cardsieve.sources.scratch import materialize
@@ -43,6 +45,15 @@ JOBS = {
     "export": lambda rows, data: masked_alerts(screening.screen(rows, data.accounts), data.accounts, "made-up"),
 }
 
+STATE_COMPARISONS = {
+    "model traits": lambda data: features.with_away(data.transactions, data.accounts),
+    "anomaly bins": lambda data: anomalies._bins(data.transactions, data.accounts),
+    "monthly bills": lambda data: behaviour.recurring_charges(data.transactions, data.accounts),
+    "inferred home": lambda data: locations.mismatches_with_inferred_home(
+        data.transactions, data.accounts, data.states
+    ),
+}
+
 
 def final_plan(result: DataFrame) -> str:
     result.collect()
@@ -169,6 +180,26 @@ def test_comparing_states_sorts_no_transactions(spark, sample_dir):
     assert values(away) == values(filter_state_differs(spark, sample_dir))
 
 
+@pytest.mark.parametrize("job", STATE_COMPARISONS)
+def test_transactions_are_not_sorted_to_find_their_home_state(spark, tmp_path, monkeypatch, job):
+    bills = [
+        debit(account=account, after=timedelta(days=30 * month), tran_number=month, merchant_state=state)
+        for account in (1, 2, 3)
+        for month, state in enumerate(["OR"] * 5 + ["WA"])
+    ]
+    known = [{"account_number": 1, "state": "OR"}, {"account_number": 2, "state": None}]
+    folder = write_tables(tmp_path, card_transactions=bills, account_info=known, state_codes=[{"state": "OR"}])
+    data = Dataset(spark, folder)
+    expected = values(STATE_COMPARISONS[job](data))
+    # A stored step would hide its join from the plan of the result.
+    monkeypatch.setattr(locations, "materialize", lambda rows: rows)
+    with settings(spark, AS_IF_HUGE):
+        result = STATE_COMPARISONS[job](data)
+        joins = re.findall(r"(\w+Join).*\[_lookup_account_number", final_plan(result))
+        assert expected and values(result) == expected
+    assert set(joins) == {"ShuffledHashJoin"}
+
+
 def test_a_merge_shuffles_none_of_the_rows_that_stay_in_a_corrected_month(spark):
     warehouse = Warehouse.temporary(spark)
     warehouse.transactions.load_once(lambda: transactions(spark, [debit()] * 2000))
